@@ -1,0 +1,44 @@
+"""Reading many CSV files at once, each by its own header."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from backlog_gate.functions.csv import first_fault, split_fields, split_records
+from backlog_gate.operators.columns import with_costly_columns
+
+
+def parse_stage_files(files: DataFrame) -> DataFrame:
+    """Replace each file's ``csv_text`` by its ``header``, its ``records`` and their ``n_rows``.
+
+    A record is an array of fields. A broken file has a ``fault`` and, like an empty file, neither
+    columns nor records. Spark's CSV reader would impose the first file's header on all the others.
+    """
+    split = with_costly_columns(files, lines=split_records("csv_text"))
+    split = with_costly_columns(split, rows=F.transform("lines", split_fields))
+
+    header = F.get("rows", 0)
+    overflows = F.exists(
+        "rows", lambda row: F.array_join(F.slice(row, F.size(header) + 1, F.size(row)), "") != ""
+    )
+    checked = with_costly_columns(
+        split, fault=F.coalesce(first_fault("lines"), F.when(overflows, "extra_field"))
+    )
+
+    readable = F.expr("fault IS NULL AND size(rows) > 0")
+    return checked.select(
+        *(name for name in files.columns if name != "csv_text"),
+        "fault",
+        F.when(readable, header).otherwise(F.array()).alias("header"),
+        F.when(readable, F.slice("rows", 2, F.size("rows"))).otherwise(F.array()).alias("records"),
+        F.when(readable, F.size("rows") - 1).otherwise(0).cast("long").alias("n_rows"),
+    )
+
+
+def column_index(name: Column) -> Column:
+    """Where a file's header first has ``name``, counted from 0; -1 if it doesn't."""
+    return (F.array_position("header", name) - 1).cast("int")
+
+
+def column_values(index: Column) -> Column:
+    """One column of a file as an array, with nulls where a record is too short."""
+    return F.transform("records", lambda record: F.get(record, index))

@@ -1,0 +1,110 @@
+"""Shared storage: scratch tables that outlive executors, and small file operations.
+
+Paths may be on any file system that Hadoop supports.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# Unique to this process, so that nothing in the folder belongs to anyone else.
+_SCRATCH_NAME = f"backlog-gate-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="backlog-gate-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in this process's part of the shared folder that has not been used before."""
+    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove all that this process put in the shared folder, once no DataFrame needs it."""
+    remove_own_folder(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table, and continue from that table.
+
+    This cuts the lineage in a way that survives the loss of any executor. Later steps also read
+    only the columns they need, and joins are planned from the table's real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether an output was written to its end. Spark adds the marker after all data files."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of several outputs the way Spark marks a single one."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
+def last_finished(spark: SparkSession, folder: str, label: str) -> int | None:
+    """The largest N for which the output ``folder/label=N`` is finished, if any."""
+    file_system, pattern = _locate(spark, f"{folder}/{label}=*")
+    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+    numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+    return next((n for n in numbers if is_finished(spark, f"{folder}/{label}={n}")), None)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small settings file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small settings file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created earlier in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``; PySpark has no wrapper for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
