@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from backlog_gate.operators.columns import empty_table
 from backlog_gate.sources.storage import last_finished, remove_own_folder
@@ -107,5 +107,6 @@ class AppendTable:
         last = self.last_batch()
         if last is None:
             return empty_table(self.spark, self.schema)
-        batches = self.spark.read.schema(self.schema).parquet(self.path)
+        with_batch = StructType([*self.schema, StructField("batch", LongType())])
+        batches = self.spark.read.schema(with_batch).parquet(self.path)
         return batches.where(F.col("batch") <= last).drop("batch")
