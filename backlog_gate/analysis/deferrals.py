@@ -10,8 +10,7 @@ from backlog_gate.functions.labels import all_that_hold, first_that_holds
 from backlog_gate.operators.gate import Gate, tally_verdicts
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import for_each_k, running_totals
-from backlog_gate.operators.columns import source_order
-from backlog_gate.operators.ranking import SORT_COLUMNS, priority_order
+from backlog_gate.operators.ranking import priority_order, sort_keys
 from backlog_gate.operators.signals import is_complete
 from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, RANK, SCORE_COLUMNS
 
@@ -21,7 +20,7 @@ def deferral_curve(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFrame:
 
     The rank is just one more running total, so a single sort yields it and all the counts.
     """
-    tallied = tally_verdicts(rows.select(*SORT_COLUMNS, *source_order(rows)), scores, gate)
+    tallied = tally_verdicts(sort_keys(rows), scores, gate)
     curve = running_totals(
         tallied.withColumn("k", F.lit(1)), priority_order(rows), ["k", *gate.marks]
     )
@@ -57,7 +56,8 @@ def project_funnel(
     """
     faults = ranking_faults(min_len)
     checked = issues.select("project", "issue_key", first_that_holds(faults).alias("fault"))
-    best = scores.where(is_complete()).groupBy("issue_key").agg(F.max(gate.is_ready).alias("passes"))
+    complete = scores.where(is_complete())
+    best = complete.groupBy("issue_key").agg(F.max(gate.is_ready).alias("passes"))
     verdicts = {"unscored": F.isnull("passes"), "ready": F.col("passes")}
     fate = F.coalesce("fault", first_that_holds(verdicts, otherwise="deferred"))
     return (

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import run_together
 from backlog_gate.functions.dates import utc_week_start
 from backlog_gate.functions.labels import first_that_holds
-from backlog_gate.operators.backlog import as_standings, latest_versions, rank_changes
+from backlog_gate.operators.backlog import (
+    as_standings,
+    current_ranks,
+    latest_versions,
+    rank_changes,
+)
 from backlog_gate.operators.gate import Gate, resolve_gate, scores_of
 from backlog_gate.operators.ordering import first_rows_per_group
 from backlog_gate.operators.ranking import SORT_COLUMNS
@@ -31,21 +36,22 @@ def ready_set_changes(
     A state is ``ready``, ``deferred`` or ``outside``. Each side is gated by its own limits.
     """
 
-    def contenders() -> DataFrame:
-        moves = rank_changes(issues, updates).select("issue_key", "old_rank", "new_rank")
-        return materialize(moves.where(F.least("old_rank", "new_rank") <= depth))
-
     def gated(one_per_key: DataFrame) -> tuple[DataFrame, Gate]:
         stored = materialize(one_per_key)
         return stored, resolve_gate(stored, policy)
 
-    top, old, new = run_together(
+    old_ranks, new_ranks, old, new = run_together(
         issues.sparkSession,
-        contenders,
+        lambda: current_ranks([issues]),
+        lambda: current_ranks([issues, updates]),
         lambda: gated(latest_scores(scores)),
         lambda: gated(upsert_scores(latest_scores(scores), signals)),
     )
-    states = top
+    keys = old_ranks.unionByName(new_ranks).where(F.col(RANK) <= depth).select("issue_key")
+    top = materialize(keys.distinct())
+    ranks = (ranking.join(top, "issue_key", "left_semi") for ranking in (old_ranks, new_ranks))
+
+    states = rank_changes(*ranks).select("issue_key", "old_rank", "new_rank")
     for side, (stored, gate) in {"old": old, "new": new}.items():
         verdicts = scores_of(top, stored).select("issue_key", gate.is_ready.alias("is_ready"))
         inside = F.col(f"{side}_rank") <= depth

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.labels import first_that_holds
-from backlog_gate.operators.backlog import as_standings
 from backlog_gate.operators.columns import union_all
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import running_totals
 from backlog_gate.operators.quantiles import exact_quantiles
-from backlog_gate.operators.ranking import priority_rank, rankable
+from backlog_gate.operators.ranking import SORT_COLUMNS, priority_rank, with_standing
 from backlog_gate.operators.signals import is_complete, latest_scores, latest_signals
 from backlog_gate.schemas import DEFAULT_DEPTH, SCORE_COLUMNS
 from backlog_gate.sources.storage import materialize
@@ -23,9 +22,11 @@ def score_coverage(issues: DataFrame, scores: DataFrame, depth: int = DEFAULT_DE
 
     Scores of keys that are unranked or not exported still move the gate's quantiles.
     """
+    exported = materialize(with_standing(issues).select(*SORT_COLUMNS, "row_no", "rankable"))
+    top = priority_rank(exported.where("rankable"), depth=depth)
     mentions = [
-        priority_rank(rankable(issues), depth=depth).selectExpr("issue_key", "true AS top"),
-        as_standings(issues).select("issue_key", "rankable"),
+        top.selectExpr("issue_key", "true AS top"),
+        exported.select("issue_key", "rankable"),
         scores.select("issue_key", is_complete().alias("complete")),
     ]
     standings = {
@@ -119,8 +120,8 @@ def weighted_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     They are null if either column is constant. Values are centred before they are multiplied,
     which keeps the sums accurate over many rows.
     """
-    centres = df.agg(
-        *(F.expr(f"if(min({x}) < max({x}), sum({x} * weight) / sum(weight), NULL)") for x in columns)
+    centres = df.selectExpr(
+        *(f"if(min({x}) < max({x}), sum({x} * weight) / sum(weight), NULL)" for x in columns)
     ).first()
     centred = with_mean_ranks(df, columns).withColumns(
         {x: F.col(x) - F.lit(centre).cast("double") for x, centre in zip(columns, centres)}

@@ -7,12 +7,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import run_together
 from backlog_gate.operators.columns import union_all
 from backlog_gate.operators.gate import MISSING_SCORES, Gate, attach_scores, scores_of
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.operators.quantiles import exact_quantiles
-from backlog_gate.operators.ranking import priority_rank
+from backlog_gate.operators.ranking import priority_rank, sort_keys
 from backlog_gate.operators.signals import is_complete
 from backlog_gate.policy import DECILE_POLICY, QUANTILE_RULE, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_DEPTH, DEFAULT_KS, RANK
@@ -26,14 +27,18 @@ def threshold_sensitivity(
     v_percents: Sequence[int] = (75, 80, 85, 90, 95, 100),
     depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
-    """Ready and deferred counts for each pair of quantiles, over all ``rows`` and the top ``depth``.
+    """Ready and deferred counts for each pair of quantiles, overall and in the top ``depth``.
 
     A score matters only through how many of the limits it passes. Verdicts are counted by those
     two numbers in one join, and every pair of quantiles is then read off these few counts.
     """
     # From the most lenient to the strictest: passing one limit means passing all before it.
     ladders = {"s": sorted(set(s_percents)), "v": sorted(set(v_percents), reverse=True)}
-    limits = exact_quantiles(scores, [(x, p / 100) for x in ladders for p in ladders[x]])
+    keys, limits = run_together(
+        rows.sparkSession,
+        lambda: materialize(sort_keys(rows)),
+        lambda: exact_quantiles(scores, [(x, p / 100) for x in ladders for p in ladders[x]]),
+    )
 
     def limit(x: str, percent: int) -> Column:
         return F.lit(limits[x, percent / 100]).cast("double")
@@ -47,9 +52,9 @@ def threshold_sensitivity(
         steps = (F.struct(F.lit(i), F.lit(p), limit(x, p)) for i, p in enumerate(ladders[x], 1))
         return F.inline(F.array(*steps)).alias(f"{x}_rung", f"{x}_pct", f"{x}_q")
 
-    top = priority_rank(rows, depth=depth)
+    top = priority_rank(keys, depth=depth)
     weights = (
-        union_all([rows.selectExpr("issue_key", "1 AS n"), top.selectExpr("issue_key", "1 AS top")])
+        union_all([keys.selectExpr("issue_key", "1 AS n"), top.selectExpr("issue_key", "1 AS top")])
         .groupBy("issue_key")
         .agg(F.count("n").alias("n"), F.count("top").alias("top"))
     )
@@ -87,6 +92,7 @@ def scope_sensitivity(
     The scopes are each top-k set, all rankable ``rows``, and the whole scores table, against which
     the others are compared.
     """
+    rows = materialize(sort_keys(rows))
     top = materialize(priority_rank(rows, depth=max(ks)).select("issue_key", RANK))
     keys = (
         union_all([rows.select("issue_key"), top])

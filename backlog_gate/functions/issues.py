@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.text import has_min_length
-from backlog_gate.functions.values import ColumnOrName, fill_default, to_number_lenient
+from backlog_gate.functions.values import ColumnOrName, as_column, fill_default, to_number_lenient
 from backlog_gate.schemas import MIN_TEXT_LEN, PRIORITIES
 
 
@@ -14,8 +14,8 @@ def priority_ordinal(
     priority: ColumnOrName = "priority", order: Sequence[str] = PRIORITIES
 ) -> Column:
     """A priority's place in ``order``, counted from 1. Null unless it matches exactly."""
-    places = F.map_from_arrays(F.lit(list(order)), F.sequence(F.lit(1), F.lit(len(order))))
-    return F.try_element_at(places, priority)
+    priority = as_column(priority)
+    return F.coalesce(*(F.when(priority == name, place) for place, name in enumerate(order, 1)))
 
 
 def issue_class(issue_type: ColumnOrName = "issue_type") -> Column:

@@ -54,3 +54,17 @@ def tokens(text: ColumnOrName) -> Column:
 def has_tokens(text: ColumnOrName) -> Column:
     """Whether a text has any letter or digit."""
     return as_column(text).rlike(_TOKEN)
+
+
+def squared_count_sum(token_list: ColumnOrName) -> Column:
+    """The sum over distinct tokens of each one's count squared, computed within the row.
+
+    Sorting brings equal tokens together, and the n-th of a run raises the square by 2n - 1.
+    """
+
+    def step(run: Column, token: Column) -> Column:
+        n = F.when(token == run["token"], run["n"] + 1).otherwise(1)
+        return F.struct(token.alias("token"), n.alias("n"), (run["sum"] + 2 * n - 1).alias("sum"))
+
+    start = F.expr("struct('' AS token, 0L AS n, 0L AS sum)")
+    return F.aggregate(F.sort_array(token_list), start, step)["sum"]

@@ -32,7 +32,7 @@ MISSING_MARKERS = (
 )
 
 # Stricter than a cast, which also takes "1d", "0x1p-1" and "inf".
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NUMBER = r"\A(?> *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *)\z"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -40,12 +40,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def null_if_missing(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def null_if_missing(
+    text: ColumnOrName, markers: Sequence[str | Column] = MISSING_MARKERS
+) -> Column:
     """Null for a missing-value marker; any other text unchanged."""
     text = as_column(text)
-    if not markers:
-        return text
-    return F.when(~F.array_contains(F.split(F.lit("\n".join(markers)), "\n"), text), text)
+    return F.when(~text.isin(*markers), text)
 
 
 def finite(number: ColumnOrName) -> Column:

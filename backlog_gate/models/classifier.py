@@ -2,13 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Together these fix the model's size. Rarer labels are stray spellings, and are never predicted.
-HASH_BUCKETS = 2**12
+# Bounds the model's size. Rarer labels are stray spellings, and are never predicted.
 MAX_LABELS = 256
 
 
@@ -19,12 +18,10 @@ def common_labels(examples: DataFrame, label: str) -> list[str]:
 
 
 def train_classifier(examples: DataFrame, label: str, labels: list[str]) -> PipelineModel:
-    """Learn to tell the ``labels`` apart from the ``tokens`` of the training rows."""
+    """Learn to tell the ``labels`` apart from the ``features`` of the training rows."""
     index = F.array_position(F.lit(labels), F.col(label)) - 1
-    training = examples.where("split = 'train'").select("tokens", index.alias("label"))
+    training = examples.where("split = 'train'").select("features", index.alias("label"))
     stages = [
-        # A word counts once per issue, so a pasted log doesn't drown out the rest.
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
@@ -32,8 +29,8 @@ def train_classifier(examples: DataFrame, label: str, labels: list[str]) -> Pipe
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace ``tokens`` by the ``predicted`` label and its probability; nulls without a model."""
-    kept = examples.drop("tokens").columns
+    """Replace ``features`` by the likeliest label and its probability; nulls without a model."""
+    kept = examples.drop("features").columns
     if model is None:
         return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
     confidence = F.array_max(vector_to_array(F.col("probability")))

@@ -25,7 +25,8 @@ def assign_clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
     distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
     nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return points.withColumn("distances", distances).withColumn("cluster_no", nearest).drop("distances")
+    measured = points.withColumn("distances", distances)
+    return measured.withColumn("cluster_no", nearest).drop("distances")
 
 
 def _means() -> list[Column]:

@@ -3,8 +3,9 @@
 The normal equations are summed up in one scan per score, so training does not iterate.
 """
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,39 +13,37 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import run_together
 
 ESTIMATED_SCORES = ("s", "v")
-HASH_BUCKETS = 1024
 
 # The penalty weighs as much as this many rows, so it fades as the training set grows.
 PENALTY_ROWS = 20.0
 
 
 def train_estimators(examples: DataFrame) -> PipelineModel | None:
-    """Learn both scores from the ``tokens`` of the training rows. None if there are no such rows."""
+    """Learn both scores from the ``features`` of the training rows. None if there are none."""
     training = examples.where("split = 'train'")
     n_rows = training.count()
     if n_rows == 0:
         return None
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
-    features = hashing.transform(training)
-
-    def fit(score: str):
-        regression = LinearRegression(
+    regressions = [
+        LinearRegression(
             labelCol=score,
             predictionCol=f"raw_{score}",
             solver="normal",
             regParam=PENALTY_ROWS / n_rows,
             standardization=False,
         )
-        return lambda: regression.fit(features)
-
-    return PipelineModel([hashing, *run_together(examples.sparkSession, *map(fit, ESTIMATED_SCORES))])
+        for score in ESTIMATED_SCORES
+    ]
+    fits = [partial(regression.fit, training) for regression in regressions]
+    return PipelineModel(run_together(examples.sparkSession, *fits))
 
 
 def estimate_scores(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace ``tokens`` by ``estimated_s`` and ``estimated_v`` in 0..1; nulls without a model."""
-    kept = examples.drop("tokens").columns
+    """Replace ``features`` by the two estimates, kept within 0..1; nulls without a model."""
+    kept = examples.drop("features").columns
     if model is None:
-        return examples.selectExpr(*kept, *(f"double(NULL) AS estimated_{x}" for x in ESTIMATED_SCORES))
+        blanks = (f"double(NULL) AS estimated_{x}" for x in ESTIMATED_SCORES)
+        return examples.selectExpr(*kept, *blanks)
     estimates = (f"least(greatest(raw_{x}, 0d), 1d) AS estimated_{x}" for x in ESTIMATED_SCORES)
     return model.transform(examples).selectExpr(*kept, *estimates)
 

@@ -8,42 +8,48 @@ from backlog_gate.functions.text import to_text, tokens
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.signals import latest_scores
 from backlog_gate.operators.text import filter_min_length
+from backlog_gate.scoring.features import hashed_words
 
 # One labelled row in this many is held out for testing.
 HOLD_OUT_EVERY = 5
 
+# Regression needs memory for the square of its features, so it gets fewer.
+CLASSIFIER_BUCKETS = 4096
+REGRESSION_BUCKETS = 1024
+
 
 def _split(labelled: Column) -> Column:
     held_out = F.col("row_no") % HOLD_OUT_EVERY == 0
     return F.when(~labelled, "unlabelled").when(held_out, "test").otherwise("train").alias("split")
 
 
-def _words() -> Column:
-    return tokens(to_text("summary"))
+def _with_tokens(issues: DataFrame) -> DataFrame:
+    return filter_min_length(issues).withColumn("tokens", tokens(to_text("summary")))
 
 
 def type_examples(issues: DataFrame) -> DataFrame:
-    """Each issue with enough text: its ``tokens``, labelled with its type."""
-    return filter_min_length(issues).select(
-        "row_no", _split(F.isnotnull("issue_type")), "issue_type", _words().alias("tokens")
+    """Each issue with enough text, labelled with its type.
+
+    Here and below a word counts once per issue, so that a pasted log doesn't drown out the rest.
+    """
+    return hashed_words(_with_tokens(issues), CLASSIFIER_BUCKETS, binary=True).select(
+        "row_no", _split(F.isnotnull("issue_type")), "issue_type", "features"
     )
 
 
 def priority_examples(issues: DataFrame) -> DataFrame:
-    """Each issue with enough text, labelled if its priority is known. Its type is a token too."""
-    type_token = F.concat(F.lit("type:"), issue_class())
-    return filter_min_length(issues).select(
-        "row_no",
-        "issue_key",
-        _split(F.isnotnull(priority_ordinal())),
-        "priority",
-        F.array_append(_words(), type_token).alias("tokens"),
+    """Each issue with enough text, labelled if its priority is known. Its type counts as a word."""
+    words = F.array_append("tokens", F.concat(F.lit("type:"), issue_class()))
+    typed = _with_tokens(issues).withColumn("tokens", words)
+    return hashed_words(typed, CLASSIFIER_BUCKETS, binary=True).select(
+        "row_no", "issue_key", _split(F.isnotnull(priority_ordinal())), "priority", "features"
     )
 
 
 def score_examples(issues: DataFrame, scores: DataFrame) -> DataFrame:
     """Each issue with enough text, labelled with its last ``s`` and ``v`` that both lie in 0..1."""
+    described = hashed_words(_with_tokens(issues), REGRESSION_BUCKETS, binary=True)
     labels = latest_scores(scores.where("s BETWEEN 0 AND 1 AND v BETWEEN 0 AND 1"))
-    return balanced_join(filter_min_length(issues), labels, ["issue_key"], "left").select(
-        "row_no", "issue_key", _split(F.isnotnull("s")), "s", "v", _words().alias("tokens")
+    return balanced_join(described, labels, ["issue_key"], "left").select(
+        "row_no", "issue_key", _split(F.isnotnull("s")), "s", "v", "features"
     )

@@ -10,16 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import run_together
 from backlog_gate.functions.issues import issue_class, version_order
 from backlog_gate.functions.labels import first_that_holds
-from backlog_gate.functions.text import clean_text, has_min_length
-from backlog_gate.operators.columns import with_costly_columns
-from backlog_gate.operators.ranking import priority_rank, with_sort_keys
+from backlog_gate.functions.text import clean_text
+from backlog_gate.operators.columns import union_all, with_costly_columns
+from backlog_gate.operators.ranking import SORT_COLUMNS, priority_rank, with_standing
 from backlog_gate.operators.signals import is_complete
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.schemas import ISSUE_FIELDS, MIN_TEXT_LEN, RANK
-from backlog_gate.sources.storage import materialize
 
 _BOOKKEEPING = ("version", "exported")
 
@@ -51,9 +49,10 @@ def latest_versions(versions: DataFrame, by: Sequence[str] = ("issue_key",)) ->
     )
 
 
-def current_issues(rows: DataFrame) -> DataFrame:
-    """One row per key of an export or a change feed, with all issue fields."""
-    return latest_versions(as_versions(rows).select(*ISSUE_FIELDS, *_BOOKKEEPING))
+def current_issues(*sources: DataFrame) -> DataFrame:
+    """One row per key, with all issue fields, from an export, a change feed or both."""
+    versions = [as_versions(rows).select(*ISSUE_FIELDS, *_BOOKKEEPING) for rows in sources]
+    return latest_versions(union_all(versions))
 
 
 def with_outcome(backlog: DataFrame) -> DataFrame:
@@ -66,27 +65,26 @@ def with_outcome(backlog: DataFrame) -> DataFrame:
     )
 
 
-def as_standings(rows: DataFrame, min_len: int = MIN_TEXT_LEN, keep: Sequence[str] = ()) -> DataFrame:
+def as_standings(
+    rows: DataFrame, min_len: int = MIN_TEXT_LEN, keep: Sequence[str] = ()
+) -> DataFrame:
     """`as_versions`, reduced to what ranking needs, so that no text is shuffled or stored.
 
     Versions that are not ``rankable`` stay in: one of them may still displace a rankable one.
     """
-    rankable = has_min_length("summary", min_len) & F.expr(
-        "priority_ordinal IS NOT NULL AND created_at IS NOT NULL"
-    )
-    return with_sort_keys(as_versions(rows)).select(
-        "issue_key",
-        *keep,
-        "priority",
-        "priority_ordinal",
-        "created_at",
-        rankable.alias("rankable"),
-        *_BOOKKEEPING,
+    return with_standing(as_versions(rows), min_len).select(
+        *SORT_COLUMNS, *keep, "priority", "rankable", *_BOOKKEEPING
     )
 
 
+def current_ranks(sources: Sequence[DataFrame], min_len: int = MIN_TEXT_LEN) -> DataFrame:
+    """Rank each issue by its newest version. If that is not rankable, the issue has no rank."""
+    standings = latest_versions(union_all(as_standings(rows, min_len) for rows in sources))
+    return priority_rank(standings.where("rankable"), carry=["priority"])
+
+
 def before_and_after(exported: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per key, its ``old`` version, null if it was not exported, and its ``new`` one, as structs."""
+    """Per key, its ``old`` version, null unless it was exported, and its ``new`` one."""
 
     def newest(versions: DataFrame, name: str) -> DataFrame:
         return latest_versions(versions).select("issue_key", F.struct("*").alias(name))
@@ -97,19 +95,12 @@ def before_and_after(exported: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def rank_changes(issues: DataFrame, updates: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
-    """Each key's rank and priority before and after the updates, and its ``movement``."""
-    sides = materialize(
-        before_and_after(as_standings(issues, min_len), as_standings(updates, min_len))
+def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key's rank and priority in two rankings of one row per key, and its ``movement``."""
+    old, new = (
+        ranking.selectExpr("issue_key", f"{RANK} AS {side}_rank", f"priority AS {side}_priority")
+        for side, ranking in (("old", old), ("new", new))
     )
-
-    def ranks(side: str) -> DataFrame:
-        ranked = priority_rank(sides.select(f"{side}.*").where("rankable"), carry=["priority"])
-        return ranked.selectExpr(
-            "issue_key", f"{RANK} AS {side}_rank", f"priority AS {side}_priority"
-        )
-
-    old, new = run_together(issues.sparkSession, lambda: ranks("old"), lambda: ranks("new"))
     movements = {
         "entered": F.isnull("old_rank"),
         "left": F.isnull("new_rank"),

@@ -33,7 +33,8 @@ def missing_as_null(
     df: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Replace the missing-value markers in the given string columns by null."""
-    return df.withColumns({name: null_if_missing(df[quoted(name)], markers) for name in columns})
+    literals = [F.lit(marker) for marker in markers]
+    return df.withColumns({name: null_if_missing(df[quoted(name)], literals) for name in columns})
 
 
 def number_in(df: DataFrame, column: str) -> Column:
@@ -60,13 +61,15 @@ def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that must be evaluated only once per row.
+    """Add or replace columns that must be evaluated only once per row.
 
     Spark copies a plain column's expression into every filter that uses it. What a generator
     returns is never copied, so these columns come out of a generator of one row.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    replaced = [df[name] for name in columns if name in df.columns]
+    extended = df.select("*", F.inline(F.array(row)))
+    return extended.drop(*replaced) if replaced else extended
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from backlog_gate.functions.values import safe_rate
 from backlog_gate.operators.joins import balanced_join, balanced_left_join
 from backlog_gate.operators.ordering import for_each_k, set_sizes
 from backlog_gate.operators.quantiles import exact_quantiles
-from backlog_gate.operators.signals import is_complete
+from backlog_gate.operators.signals import is_complete, score_notes
 from backlog_gate.policy import (
     DECILE_POLICY,
     FIXED_RULE,
@@ -124,10 +124,12 @@ def scores_of(rows: DataFrame, scores: DataFrame) -> DataFrame:
 def attach_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Pair each row with every score row of its key, or with nulls. Null keys match nothing.
 
-    A score row's position comes along as ``score_row_no``. Scores already on the rows are replaced.
+    A score row's notes come along, and its position as ``score_row_no``. Scores that the rows
+    already have are replaced.
     """
     numbered = scores.withColumnRenamed("row_no", "score_row_no")
     attached = [name for name in ("score_row_no", *SCORE_COLUMNS) if name in numbered.columns]
+    attached += score_notes(scores)
     bare = rows.drop(*attached)
     paired = balanced_left_join(bare, numbered.select("issue_key", *attached), ["issue_key"])
     return paired.select(*bare.columns, *attached)

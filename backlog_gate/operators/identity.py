@@ -68,7 +68,7 @@ def identity_groups(sightings: DataFrame, scores: DataFrame) -> DataFrame:
         .where("parent < largest")
     )
     links = balanced_join(keyed, shared_ids, ["internal_id"]).where("issue_key > parent")
-    stars = connected_components(links.select(F.col("issue_key").alias("node"), "parent").distinct())
+    stars = connected_components(links.selectExpr("issue_key AS node", "parent").distinct())
 
     flags = [
         keyed.selectExpr("issue_key", "true AS seen"),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from backlog_gate.functions.nesting import frequency_list, ordered_list
 from backlog_gate.operators.columns import source_order, union_all
-from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group
 from backlog_gate.schemas import ISSUE_FIELDS
 
@@ -125,18 +124,20 @@ def preview(issues: DataFrame, n: int = 50) -> DataFrame:
 def duplicate_keys(issues: DataFrame) -> DataFrame:
     """Per repeated key: its rows, how many different versions they hold, and how many priorities.
 
-    One version means harmless copies. Texts are compared only for keys that do repeat.
+    One version means harmless copies. The long fields are compared by their SHA-256 digests, so
+    that no text is shuffled.
     """
-    repeated = issues.groupBy("issue_key").count().where("count > 1 AND issue_key IS NOT NULL")
     versions = (
-        balanced_join(issues, repeated, ["issue_key"], "left_semi")
+        issues.where("issue_key IS NOT NULL")
+        .withColumns({field: F.sha2(field, 256) for field in ("summary", "description")})
         .groupBy(*ISSUE_FIELDS)
         .agg(F.count("*").alias("n"), F.min("row_no").alias("first"), F.max("row_no").alias("last"))
     )
-    return versions.groupBy("issue_key").agg(
+    keys = versions.groupBy("issue_key").agg(
         F.sum("n").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.count_distinct("priority").alias("n_priorities"),
         F.min("first").alias("first_row_no"),
         F.max("last").alias("last_row_no"),
     )
+    return keys.where("n_rows > 1")

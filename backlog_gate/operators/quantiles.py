@@ -6,6 +6,7 @@ same reason the position ``(n - 1) * q`` is computed without rounding.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -42,9 +43,8 @@ def exact_quantiles(
     brackets = [_Bracket(column, q, accuracy) for column, q in dict.fromkeys(wanted)]
     found = {}
     while brackets:
-        for bracket, sketch in zip(brackets, df.agg(*(b.sketch() for b in brackets)).first()):
-            bracket.narrow(sketch)
-        contents = df.agg(*(b.contents(max_bracket_size) for b in brackets)).first()
+        _narrow(df, brackets, accuracy)
+        contents = df.selectExpr(*(b.contents(max_bracket_size) for b in brackets)).first()
         for bracket, content in zip(brackets, contents):
             if bracket.settle(content):
                 found[bracket.column, bracket.q] = bracket.quantile
@@ -52,6 +52,23 @@ def exact_quantiles(
     return found
 
 
+def _narrow(df: DataFrame, brackets: Sequence["_Bracket"], accuracy: int) -> None:
+    """Sketch what lies inside the brackets, once for those that are alike, and tighten them."""
+    shares = defaultdict(list)
+    for bracket in brackets:
+        shares[bracket.inside] += bracket.next_ends()
+    sketches = df.agg(
+        *(
+            F.struct(F.count(F.expr(inside)), F.percentile_approx(F.expr(inside), ends, accuracy))
+            for inside, ends in shares.items()
+        )
+    ).first()
+    results = dict(zip(shares, sketches))
+    for bracket in brackets:
+        n_inside, estimates = results[bracket.inside]
+        bracket.narrow(n_inside, dict(zip(shares[bracket.inside], estimates or ())))
+
+
 @dataclass
 class _Bracket:
     """Two values, ``low`` and ``high``, that enclose both neighbours of one quantile."""
@@ -74,10 +91,11 @@ class _Bracket:
     def neighbours(self) -> tuple[int, int]:
         return math.floor(self.position), math.ceil(self.position)
 
-    def inside(self) -> Column:
-        """The values strictly inside, so that any number of ties at either end costs nothing."""
-        value = F.col(self.column)
-        return F.when((value > self.low) & (value < self.high), value)
+    @property
+    def inside(self) -> str:
+        """SQL for the values strictly inside, so that ties at either end cost nothing."""
+        x = self.column
+        return f"if({x} > double('{self.low}') AND {x} < double('{self.high}'), {x}, NULL)"
 
     def next_ends(self) -> tuple[float, float]:
         """Where the next, narrower bracket should begin and end, as shares of this one."""
@@ -87,30 +105,26 @@ class _Bracket:
         margin = _SAFETY / self.accuracy
         return max(share - margin, 0.0), min(share + margin, 1.0)
 
-    def sketch(self) -> Column:
-        inside = self.inside()
-        ends = F.percentile_approx(inside, list(self.next_ends()), self.accuracy)
-        return F.struct(F.count(inside).alias("n"), ends.alias("ends"))
-
-    def narrow(self, sketch: Row) -> None:
+    def narrow(self, n_inside: int, value_at_share: Mapping[float, float]) -> None:
+        """Move the ends inwards, to a sketch's estimates of `next_ends`."""
         start, end = self.next_ends()
         if self.n_values is None:
-            self.n_values = sketch.n
-        self.n_inside = sketch.n
+            self.n_values = n_inside
+        self.n_inside = n_inside
         # With fewer values the margin would be less than the step to a neighbour.
-        if sketch.n >= self.accuracy:
-            self.low = sketch.ends[0] if start > 0 else self.low
-            self.high = sketch.ends[1] if end < 1 else self.high
-            self.n_inside = math.ceil(sketch.n * 2 * (_SAFETY + 1) / self.accuracy)
-
-    def contents(self, max_size: int) -> Column:
-        inside = self.inside()
-        up_to_low = F.count_if(F.col(self.column) <= self.low)
-        picks = [F.lit(None), F.lit(None)]
+        if n_inside >= self.accuracy:
+            self.low = value_at_share[start] if start > 0 else self.low
+            self.high = value_at_share[end] if end < 1 else self.high
+            self.n_inside = math.ceil(n_inside * 2 * (_SAFETY + 1) / self.accuracy)
+
+    def contents(self, max_size: int) -> str:
+        """SQL for the exact counts and, if few enough values are inside, the two neighbours."""
+        up_to_low = f"count_if({self.column} <= double('{self.low}'))"
+        picks = ["NULL", "NULL"]
         if self.n_inside <= max_size:
-            ordered = F.sort_array(F.collect_list(inside))
-            picks = [F.get(ordered, (p - up_to_low).try_cast("int")) for p in self.neighbours]
-        return F.struct(up_to_low, F.count(inside), F.array(*picks))
+            ordered = f"sort_array(collect_list({self.inside}))"
+            picks = [f"get({ordered}, try_cast({p} - {up_to_low} AS int))" for p in self.neighbours]
+        return f"struct({up_to_low}, count({self.inside}), array({', '.join(picks)}))"
 
     def settle(self, contents: Row) -> bool:
         """Take in the exact counts, and tell whether they fix the quantile."""
@@ -130,21 +144,17 @@ class _Bracket:
         return pick if position < self.n_up_to_low + self.n_inside else self.high
 
 
-def grouped_quantiles(
-    df: DataFrame, by: Sequence[str], wanted: Mapping[str, float], weight: str | None = None
-) -> DataFrame:
+def grouped_quantiles(df: DataFrame, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per group, the quantile ``wanted[X]`` of each column X, as ``X_q``. Nulls are skipped.
 
     This serves any number of groups of any size: equal values are counted together, and a
-    running total over the counts finds the two neighbours. ``weight`` names a column that tells
-    how many times a row counts. Groups without any value are left out.
+    running total over the counts finds the two neighbours. Groups without any value are left out.
     """
     counts = (
-        df.withColumn("n", F.col(weight) if weight else F.lit(1))
-        .unpivot([*by, "n"], list(wanted), "column", "value")
+        df.unpivot(list(by), list(wanted), "column", "value")
         .where("value IS NOT NULL")
         .groupBy(*by, "column", "value")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
 
     def quantile(column: str, q: float) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from backlog_gate.functions.issues import priority_ordinal, sort_key_faults
 from backlog_gate.functions.labels import all_that_hold
 from backlog_gate.functions.nesting import nonzero_counts, ordered_list
+from backlog_gate.functions.text import has_min_length
 from backlog_gate.functions.values import to_number_lenient, to_number_strict
-from backlog_gate.operators.columns import source_order
+from backlog_gate.operators.columns import source_order, with_costly_columns
 from backlog_gate.operators.ordering import SMALL_TOP_N, first_rows, for_each_k, number_rows
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.schemas import (
@@ -23,14 +24,15 @@ from backlog_gate.schemas import (
 
 SORT_COLUMNS = ("priority_ordinal", "created_at", "issue_key")
 
+_HAS_SORT_KEYS = "priority_ordinal IS NOT NULL AND created_at IS NOT NULL"
+
 
 def with_sort_keys(issues: DataFrame, priorities: Sequence[str] = PRIORITIES) -> DataFrame:
     """Add ``priority_ordinal`` and ``created_at``, the numeric value of ``created_ts``."""
-    return issues.withColumns(
-        {
-            "priority_ordinal": priority_ordinal(order=priorities),
-            "created_at": to_number_lenient("created_ts"),
-        }
+    return with_costly_columns(
+        issues,
+        priority_ordinal=priority_ordinal(order=priorities),
+        created_at=to_number_lenient("created_ts"),
     )
 
 
@@ -39,9 +41,13 @@ def rankable(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
 
     Most questions about the whole backlog need only these rows, and so never pay for a sort.
     """
-    return with_sort_keys(filter_min_length(issues, min_len)).where(
-        "priority_ordinal IS NOT NULL AND created_at IS NOT NULL"
-    )
+    return with_sort_keys(filter_min_length(issues, min_len)).where(_HAS_SORT_KEYS)
+
+
+def with_standing(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
+    """All raw issues with their sort keys, and a flag that tells which are ``rankable``."""
+    flag = F.expr(_HAS_SORT_KEYS) & has_min_length("summary", min_len)
+    return with_sort_keys(issues).withColumn("rankable", flag)
 
 
 def rejected_rows(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
@@ -52,12 +58,14 @@ def rejected_rows(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
 
 def ranking_rejects(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
     """Each unknown priority and unreadable creation time, with its row count and its first row."""
-    checked_value = F.expr("map('unknown_priority', priority, 'bad_created_ts', created_ts)")
+    checked_value = F.expr("if(check_name = 'unknown_priority', priority, created_ts)")
+    place = source_order(issues)
+    first_row = [F.min_by(column, F.struct(*place)).alias(f"first_{column}") for column in place]
     return (
         rejected_rows(issues, min_len)
         .withColumn("check_name", F.explode(F.split("reason", ";")))
-        .groupBy("check_name", checked_value[F.col("check_name")].alias("bad_value"))
-        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
+        .groupBy("check_name", checked_value.alias("bad_value"))
+        .agg(F.count("*").alias("n_rows"), *first_row)
     )
 
 
@@ -66,17 +74,23 @@ def priority_order(rows: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(column) for column in (*SORT_COLUMNS, *source_order(rows))]
 
 
+def sort_keys(rows: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """Only what it takes to rank the rows, and the ``carry`` columns."""
+    return rows.select(*dict.fromkeys([*SORT_COLUMNS, *source_order(rows), *carry]))
+
+
+def priority_sort(rows: DataFrame) -> DataFrame:
+    """`rankable` rows in the baseline's order, without numbers."""
+    return rows.orderBy(*priority_order(rows))
+
+
 def priority_rank(
-    rows: DataFrame, carry: Iterable[str] = (), depth: int | None = None, name: str = RANK
+    rows: DataFrame, carry: Iterable[str] = (), depth: int | None = None
 ) -> DataFrame:
-    """Number `rankable` rows 1..N in `priority_order`, or only the first ``depth`` of them.
-
-    Besides the sort columns, only the ``carry`` columns go through the sort.
-    """
-    narrow = rows.select(*dict.fromkeys([*SORT_COLUMNS, *source_order(rows), *carry]))
+    """Number the `sort_keys` of `rankable` rows 1..N, or return only the first ``depth``."""
     if depth is None:
-        return number_rows(narrow, priority_order(rows), name)
-    return first_rows(narrow, priority_order(rows), depth, name)
+        return number_rows(sort_keys(rows, carry), priority_order(rows), RANK)
+    return first_rows(sort_keys(rows, carry), priority_order(rows), depth, RANK)
 
 
 def build_baseline(
@@ -139,6 +153,6 @@ def leading_rows(stored: DataFrame, order_by: str = RANK, n: int = DEFAULT_DEPTH
 
 
 def freeze_top_k(baseline: DataFrame, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
-    """For each ``k``, the best-ranked k rows and their ``set_name``; all rows if there are fewer."""
+    """For each ``k``, the best-ranked k rows, or all if there are fewer, and a ``set_name``."""
     sets = for_each_k(leading_rows(baseline, RANK, max(ks)), ks, "position")
     return sets.withColumn("set_name", F.concat(F.lit("baseline_topk_"), "k")).drop("position")

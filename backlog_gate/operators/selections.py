@@ -14,7 +14,7 @@ from backlog_gate.operators.columns import number_in, union_all
 from backlog_gate.operators.gate import MISSING_SCORES, Gate, gate_summary, tally_verdicts
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group, for_each_k
-from backlog_gate.operators.signals import is_complete
+from backlog_gate.operators.signals import is_complete, score_notes
 from backlog_gate.schemas import DEFAULT_KS, SCORE_COLUMNS
 
 _KEY = ["issue_key"]
@@ -135,11 +135,13 @@ def attach_scores_strict(selections: DataFrame, score_texts: DataFrame) -> DataF
         F.count("*").alias("_score_rows"),
         F.every(is_complete()).alias("_complete"),
         *(F.min(number_in(score_texts, column)).alias(column) for column in SCORE_COLUMNS),
+        *(F.min(note).alias(note) for note in score_notes(score_texts)),
     )
     repeats = repeated_keys(selections, ["file_name"]).select(
         "file_name", "issue_key", F.lit(True).alias("_repeated")
     )
-    flagged = balanced_join(selections.drop(*SCORE_COLUMNS), repeats, ["file_name", *_KEY], "left")
+    bare = selections.drop(*SCORE_COLUMNS, *score_notes(score_texts))
+    flagged = balanced_join(bare, repeats, ["file_name", *_KEY], "left")
     reject_reason = first_that_holds(
         {
             "missing_key": F.isnull("issue_key"),

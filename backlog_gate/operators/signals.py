@@ -10,7 +10,7 @@ from backlog_gate.errors import DataCheckError
 from backlog_gate.functions.values import null_if_missing
 from backlog_gate.operators.columns import number_in, project_columns, source_order, union_all
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.schemas import SCORE_COLUMNS, Signal
+from backlog_gate.schemas import SCORE_COLUMNS, SCORE_NOTES, Signal
 
 
 def resolve_score_column(df: DataFrame, candidates: Sequence[str]) -> str:
@@ -33,13 +33,21 @@ def as_signal(output: DataFrame, signal: Signal, keep: Sequence[str] = ()) -> Da
     )
 
 
+def score_notes(scores: DataFrame) -> list[str]:
+    """The scorers' optional explanation columns that a scores table has."""
+    return [name for name in SCORE_NOTES if name in scores.columns]
+
+
 def score_columns(scores: DataFrame) -> DataFrame:
-    """Reduce a scores table to its row order, ``issue_key, c, s, v``. Raises if one is absent."""
+    """Reduce a scores table to its row order, notes and ``issue_key, c, s, v``.
+
+    Raises if the key or a score is absent.
+    """
     found = [resolve_score_column(scores, [column.upper()]) for column in SCORE_COLUMNS]
-    identity = [*source_order(scores), "issue_key"]
-    if scores.columns == [*identity, *SCORE_COLUMNS]:
+    kept = [*source_order(scores), *score_notes(scores), "issue_key"]
+    if scores.columns == [*kept, *SCORE_COLUMNS]:
         return scores
-    return project_columns(scores, [*identity, *found]).toDF(*identity, *SCORE_COLUMNS)
+    return project_columns(scores, [*kept, *found]).toDF(*kept, *SCORE_COLUMNS)
 
 
 def parse_scores(scores: DataFrame) -> DataFrame:

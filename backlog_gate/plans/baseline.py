@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together
@@ -13,6 +14,7 @@ from backlog_gate.operators.ranking import (
     baseline_report,
     build_baseline,
     freeze_top_k,
+    ranking_rejects,
     rejected_rows,
 )
 from backlog_gate.operators.selections import check_freezable
@@ -49,14 +51,14 @@ def rank_backlog(
     Rows with an unknown priority or an unreadable creation time go to ``rejected``, with their
     reason. With ``strict``, any such row stops the job before it writes.
     """
-    rejected = rejected_rows(issues, min_len)
-    if strict and (counts := dict(rejected.groupBy("reason").count().collect())):
-        raise DataCheckError(f"Some issues can't be ranked: {counts}")
+    if strict and (worst := ranking_rejects(issues, min_len).orderBy(F.desc("n_rows")).take(20)):
+        counts = {(row.check_name, row.bad_value): row.n_rows for row in worst}
+        raise DataCheckError(f"Some issues can't be ranked, most often for: {counts}")
 
     baseline, _ = run_together(
         issues.sparkSession,
         lambda: write_table(build_baseline(issues, min_len), f"{out_dir}/baseline"),
-        lambda: write_table(rejected, f"{out_dir}/rejected"),
+        lambda: write_table(rejected_rows(issues, min_len), f"{out_dir}/rejected"),
     )
     write_report(baseline_report(baseline), f"{out_dir}/baseline_report.json")
     return baseline

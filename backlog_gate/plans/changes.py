@@ -12,14 +12,16 @@ from backlog_gate.analysis.history import weekly_top_sets
 from backlog_gate.execution import run_together
 from backlog_gate.operators.backlog import (
     current_issues,
+    current_ranks,
     latest_versions,
     rank_changes,
     rescoring_worklist,
     with_outcome,
 )
 from backlog_gate.operators.columns import union_all
+from backlog_gate.operators.ranking import build_baseline
 from backlog_gate.operators.signals import latest_scores, upsert_scores
-from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN, RANK
+from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN
 from backlog_gate.scoring.inputs import prepare_scoring_input
 from backlog_gate.sources.snapshots import SnapshotTable
 from backlog_gate.sources.storage import materialize
@@ -62,13 +64,18 @@ def merge_new_scores(scores: DataFrame, signals: Sequence[DataFrame], out_dir: s
 def refresh_baseline(
     issues: DataFrame, updates: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN
 ) -> DataFrame:
-    """Replace the stored ``baseline`` by the ranking after the updates; return the movements."""
-    movements = write_table(rank_changes(issues, updates, min_len), f"{out_dir}/movements")
-    refreshed = movements.where("new_rank IS NOT NULL").selectExpr(
-        f"new_rank AS {RANK}", "issue_key", "new_priority AS priority"
+    """Rank the backlog after the updates, and return how each issue moved against the export.
+
+    The new ranking, with all its columns, replaces the stored ``baseline`` once it is complete.
+    """
+    spark = issues.sparkSession
+    baseline = SnapshotTable(spark, f"{out_dir}/baseline")
+    old, new = run_together(
+        spark,
+        lambda: current_ranks([issues], min_len),
+        lambda: baseline.commit(build_baseline(current_issues(issues, updates), min_len)),
     )
-    SnapshotTable(issues.sparkSession, f"{out_dir}/baseline").commit(refreshed)
-    return movements
+    return rank_changes(old, new)
 
 
 def write_rescoring_worklist(

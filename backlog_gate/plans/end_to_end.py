@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together, spread
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
@@ -14,7 +16,7 @@ from backlog_gate.plans.gate import gate_top_sets
 from backlog_gate.plans.scoring import score_selection
 from backlog_gate.policy import policy_json
 from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN
-from backlog_gate.sources.exports import read_export_files
+from backlog_gate.sources.exports import export_loads, raw_issues, read_export_files
 from backlog_gate.sources.policies import load_gate_policy
 from backlog_gate.sources.storage import exists, is_finished, mark_finished, read_text, write_text
 
@@ -68,13 +70,11 @@ def export_to_report(
         stage("text", lambda folder: construct_text(issues, folder, min_len))
         stage("ranking", lambda folder: rank_backlog(stored(processed), folder, min_len))
         stage("scoring", lambda folder: score_selection(stored(baseline), folder, ks[-1]))
-        stage("gate", lambda folder: gate_top_sets(spark, baseline, scores, policy_path, folder, ks))
+        stage("gate", partial(gate_top_sets, spark, baseline, scores, policy_path, ks=ks))
 
     files = spread(read_export_files(spark, export_path), "file_id")
-    # Files that arrive after the first load are left out, so that all stages see the same issues.
-    loaded = is_finished(spark, f"{out_dir}/ingest")
-    issues = ingest_exports(files.limit(0) if loaded else files, f"{out_dir}/ingest")
-    mark_finished(spark, f"{out_dir}/ingest")
+    stage("ingest", lambda folder: ingest_exports(files, folder))
+    issues = raw_issues(export_loads(files, f"{out_dir}/ingest").read())
     run_together(
         spark,
         lambda: stage("profile", lambda folder: profile_export(issues, folder)),
@@ -91,4 +91,4 @@ def _claim_folder(spark: SparkSession, out_dir: str, **settings: object) -> None
     if not recorded:
         write_text(spark, path, text)
     elif recorded != text:
-        raise ValueError(f"{out_dir} holds a run with other settings: {recorded}")
+        raise DataCheckError(f"{out_dir} holds a run with other settings: {recorded}")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from backlog_gate.execution import run_together
 from backlog_gate.operators.profile import nest_profile, preview, profile_counts, profile_report
-from backlog_gate.sources.exports import parse_export_files, raw_issues
-from backlog_gate.sources.snapshots import AppendTable
+from backlog_gate.sources.exports import export_loads, parse_export_files, raw_issues
+from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import (
     write_report,
     write_report_per,
@@ -22,16 +22,16 @@ def ingest_exports(files: DataFrame, out_dir: str) -> DataFrame:
     complete, and it is itself the record of what was loaded. So each file is loaded exactly once,
     however often the job is stopped or repeated.
     """
-    parsed = parse_export_files(files)
-    loads = AppendTable(files.sparkSession, f"{out_dir}/loads", parsed.schema)
+    loads = export_loads(files, out_dir)
     last_batch = loads.last_batch()
     if last_batch is None:
-        loads.append(parsed, 0, partition_by=["part"])
+        loads.append(parse_export_files(files), 0)
     else:
         loaded = loads.read().where("record_no IS NULL OR record_no = 1")
-        pending = files.join(loaded, "file_id", "left_anti")
-        if not pending.isEmpty():
-            loads.append(parse_export_files(pending), last_batch + 1, partition_by=["part"])
+        new_ids = materialize(files.select("file_id").join(loaded, "file_id", "left_anti"))
+        if not new_ids.isEmpty():
+            pending = files.join(new_ids, "file_id", "left_semi")
+            loads.append(parse_export_files(pending), last_batch + 1)
     return raw_issues(loads.read())
 
 

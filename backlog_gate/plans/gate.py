@@ -38,9 +38,10 @@ from backlog_gate.sources.tables import (
 
 @dataclass(frozen=True)
 class GateRun:
-    """Every set's verdicts, and for each set one row with its totals, the rule and the limits."""
+    """Every set's verdicts, its stored ready rows, and its totals with the rule and the limits."""
 
     verdicts: DataFrame
+    gated: DataFrame
     summary: DataFrame
 
 
@@ -72,12 +73,12 @@ def gate_top_sets(
     sets = for_each_k(verdicts, ks, "position").drop("position")
     ready, _ = split_ready_deferred(sets)
 
-    summary, _ = run_together(
+    summary, gated = run_together(
         spark,
         lambda: _write_reports(verdicts, gate, policy, ks, out_dir),
         lambda: write_per_k(ready, f"{out_dir}/gated"),
     )
-    return GateRun(sets, summary)
+    return GateRun(sets, gated, summary)
 
 
 def _write_reports(

@@ -37,6 +37,7 @@ def suggest_priorities(issues: DataFrame, out_dir: str) -> DataFrame:
 
 def _train_and_classify(examples: DataFrame, label: str, out_dir: str) -> DataFrame:
     """Write the ``model``, its ``predictions`` for all rows, and ``evaluation.json``."""
+    examples = materialize(examples)
     labels = common_labels(examples, label)
     model = _saved_copy(train_classifier(examples, label, labels), out_dir) if labels else None
     predictions = write_table(classify(examples, model), f"{out_dir}/predictions")

@@ -4,12 +4,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import cached
 from backlog_gate.plans.scoring import write_signal
 from backlog_gate.schemas import CRITICALITY, SPECIFICITY, VOLATILITY
 from backlog_gate.scoring import embedding
 from backlog_gate.scoring.inputs import preflight
-from backlog_gate.scoring.lexical import CONCRETE_LENGTH, tokenize
+from backlog_gate.scoring.lexical import CONCRETE_LENGTH
 from backlog_gate.scoring.specificity import VAGUE_WORDS, score_system_specificity
 from backlog_gate.sources.tables import write_stage_table
 
@@ -23,15 +22,14 @@ def run_embedding_criticality(
     to later runs keeps their scores comparable.
     """
     preflight(scorer_input)
+    counts = embedding.word_counts(scorer_input, row_id)
     if model_path is None:
         model_path = f"{out_dir}/embedding_model"
-        with cached(tokenize(scorer_input, row_id).select("tokens")) as tokenized:
-            model = embedding.fit_embedding(tokenized)
+        model = embedding.fit_embedding(counts)
         model.write().overwrite().save(model_path)
     else:
         model = PipelineModel.load(model_path)
-    scored = embedding.score_embedding_criticality(scorer_input, model, row_id)
-    signal = write_signal(scored, CRITICALITY, out_dir)
+    signal = write_signal(embedding.embedding_criticality(counts, model), CRITICALITY, out_dir)
     _write_metadata(signal, "criticality", f"{out_dir}/criticality_meta.csv", model=model_path)
     return signal
 

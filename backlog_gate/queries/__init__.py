@@ -4,3 +4,24 @@ A query takes ``(spark, data_dir)``, uses the default settings, and returns a Da
 writes outputs, they go to a new folder below ``spark.checkpoint.dir``. To choose settings or the
 output folder, call the job in `backlog_gate.plans` or `backlog_gate.streaming` instead.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in functions:
+            takes_site = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if takes_site and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.analysis.estimates import approx_distinct_profile
 from backlog_gate.execution import spread
-from backlog_gate.operators.profile import duplicate_keys
+from backlog_gate.operators.profile import duplicate_keys, preview
 from backlog_gate.plans.exports import ingest_exports, profile_export, profile_projects
 from backlog_gate.sources.exports import check_export_files
 from backlog_gate.sources.storage import scratch_path
@@ -33,6 +33,11 @@ def export_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_export(ingest_exports(_delivery(spark, data_dir), out_dir), out_dir)
 
 
+def export_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's first 50 rows without their internal fields, for a person to glance at."""
+    return preview(Tracker(spark, data_dir).issues())
+
+
 def project_profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested profile of each project of the export."""
     return profile_projects(Tracker(spark, data_dir).issues(), scratch_path(spark, "profiles"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.analysis.estimates import approx_gate, verdicts_by_priority
 from backlog_gate.execution import run_together
-from backlog_gate.operators.gate import resolve_gate, resolve_gates, scores_of
+from backlog_gate.operators.gate import reason_counts, resolve_gate, resolve_gates, scores_of
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.operators.selections import label_three_ways
 from backlog_gate.plans.end_to_end import export_to_report
 from backlog_gate.plans.gate import GateRun, gate_backlog, gate_by_each_policy, gate_top_sets
 from backlog_gate.plans.projects import gate_projects
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY, Policy, QuantilePolicy
-from backlog_gate.schemas import DEFAULT_DEPTH, RANK, SCORE_COLUMNS
+from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, RANK, SCORE_COLUMNS
 from backlog_gate.sources.policies import parse_policies, save_gate_policy
 from backlog_gate.sources.storage import materialize, scratch_path
 from backlog_gate.sources.tables import write_table
@@ -44,7 +44,7 @@ def _gate_top_sets(spark: SparkSession, data_dir: str, policy: Policy) -> GateRu
 
 
 def quantile_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts on each top-K set when the least specific and most volatile tenth is deferred."""
+    """The verdicts on each top-K set, deferring the least specific and most volatile tenths."""
     return _gate_top_sets(spark, data_dir, DECILE_POLICY).verdicts.select("k", *_VERDICT)
 
 
@@ -59,6 +59,17 @@ def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr("k", "gate_rule", *_QUANTILE_TOTALS)
 
 
+def gated_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored top-K sets after the decile gate: only ready issues, under their old ranks."""
+    gated = _gate_top_sets(spark, data_dir, DECILE_POLICY).gated
+    return gated.select("k", *BASELINE_COLUMNS, "score_row_no", *SCORE_COLUMNS)
+
+
+def gate_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reason for a deferral occurs in each top-K set under fixed limits."""
+    return reason_counts(_gate_top_sets(spark, data_dir, QUARTER_POLICY).verdicts)
+
+
 def export_to_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate report of the delivered CSV files, scored from their text alone."""
     out_dir = scratch_path(spark, "export-to-report")

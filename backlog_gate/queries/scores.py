@@ -69,6 +69,6 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_priority_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations that show whether a score is just the priority, or another score, in disguise."""
+    """Correlations that show if a score is just the priority, or another score, in disguise."""
     tracker = Tracker(spark, data_dir)
     return analysis.signal_correlations(rankable(tracker.issues()), tracker.scores())

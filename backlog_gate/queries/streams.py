@@ -30,7 +30,7 @@ def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_issue_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest state of each changed issue, from a feed with late, stale and repeated messages."""
+    """The latest state of each changed issue, despite late, stale and repeated messages."""
     states = track_issue_states(_feeds(spark, data_dir).updates(), scratch_path(spark, "states"))
     fields = ("update_id", "updated_ts", "project", "status", "priority")
     return states.select("issue_key", *fields, "first_received_at", "last_received_at")

@@ -1,14 +1,14 @@
 """Scorers that compare issues by text embeddings instead of by exact words.
 
 The embedding is latent semantic analysis: hashed TF-IDF vectors, projected on their principal
-components, so that words used together count as alike. It is learned from the issues in two scans,
+components, so that words used together count as alike. It is learned from the issues themselves,
 and its size depends on neither the number of issues nor the vocabulary.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, PCA, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, PCA, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from backlog_gate.execution import cached
 from backlog_gate.operators.joins import balanced_join
+from backlog_gate.scoring.features import hashed_words
 from backlog_gate.scoring.inputs import PEER_GROUP
-from backlog_gate.scoring.lexical import identity_columns, tokenize
+from backlog_gate.scoring.lexical import tokenize
 from backlog_gate.sources.storage import materialize
 
 HASH_BUCKETS = 512
@@ -27,77 +28,94 @@ DIMENSIONS = 32
 NEIGHBOURHOOD_COMPONENTS = 6
 
 
-def fit_embedding(tokenized: DataFrame) -> PipelineModel:
-    """Learn a model that turns ``tokens`` into an ``embedding`` of length 1.
+def word_counts(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+    """The stored identity and hashed word counts, ``features``, of each row that has tokens."""
+    return materialize(hashed_words(tokenize(scorer_input, row_id), HASH_BUCKETS))
 
-    A single text has nothing to vary against, so it is then embedded by its hashed words alone.
+
+def fit_embedding(counts: DataFrame) -> PipelineModel:
+    """Learn a model that turns `word_counts` into an ``embedding`` of length 1.
+
+    Texts that are all alike have no components, so they are then embedded by their counts alone.
     """
-    stages = [HashingTF(inputCol="tokens", outputCol="counts", numFeatures=HASH_BUCKETS)]
-    if len(tokenized.select().take(2)) > 1:
-        stages += [
-            IDF(inputCol="counts", outputCol="weights"),
+    fingerprint = F.xxhash64("features")
+    if not counts.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return PipelineModel([Normalizer(inputCol="features", outputCol="embedding")])
+    weighting = Pipeline(
+        stages=[
+            IDF(inputCol="features", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="unit_weights"),
-            PCA(inputCol="unit_weights", outputCol="components", k=DIMENSIONS),
         ]
-    stages.append(Normalizer(inputCol=stages[-1].getOutputCol(), outputCol="embedding"))
-    return Pipeline(stages=stages).fit(tokenized)
+    ).fit(counts)
+    with cached(weighting.transform(counts).select("unit_weights")) as weighted:
+        pca = PCA(inputCol="unit_weights", outputCol="components", k=DIMENSIONS).fit(weighted)
+    to_unit_length = Normalizer(inputCol="components", outputCol="embedding")
+    return PipelineModel([*weighting.stages, pca, to_unit_length])
 
 
-def score_embedding_criticality(
-    scorer_input: DataFrame, model: Transformer, row_id: str = "req_id"
-) -> DataFrame:
-    """``criticality``: how closely a row points the way of its peer group, from 0 to 1.
-
-    ``model`` is any transformer from ``tokens`` to an ``embedding``, such as `fit_embedding`'s.
-    """
-    identity = identity_columns(row_id)
-    embedded = model.transform(tokenize(scorer_input, row_id)).select(*identity, "embedding")
-    compared = _with_group_sum(materialize(embedded), PEER_GROUP)
-    return compared.select(*identity, _closeness("vector", "group_sum").alias("criticality"))
+def embedding_criticality(counts: DataFrame, model: Transformer) -> DataFrame:
+    """``criticality``: how closely a row points the way of its peer group, from 0 to 1."""
+    return _with_group_sum(model.transform(counts), PEER_GROUP).select(
+        *counts.drop("features").columns, _closeness("vector", "group_sum").alias("criticality")
+    )
 
 
-def score_embedding_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+def embedding_volatility(counts: DataFrame, model: Transformer) -> DataFrame:
     """``v_final``: how far a row is even from the peers most like it, from 0 to 1.
 
-    The embedding is learned from the input itself. A row is compared with the mean of the other
-    rows in its neighbourhood, never with each of them. A row without ``n_neighbours`` gets 1.
+    A row is compared with the mean of the other rows in its neighbourhood, never with each of
+    them. A row without ``n_neighbours`` gets 1.
     """
-    identity = identity_columns(row_id)
     leading = F.slice(vector_to_array(F.col("embedding")), 1, NEIGHBOURHOOD_COMPONENTS)
-    neighbourhood = F.aggregate(leading, F.lit(0), lambda bits, x: 2 * bits + (x > 0).cast("int"))
-    with cached(tokenize(scorer_input, row_id)) as tokenized:
-        embedded = fit_embedding(tokenized).transform(tokenized)
-        placed = materialize(embedded.select(*identity, "embedding", neighbourhood.alias("cell")))
+    signs = F.aggregate(leading, F.lit(0), lambda bits, x: 2 * bits + (x > 0).cast("int"))
+    placed = model.transform(counts).withColumn("neighbourhood", signs)
 
     others = F.zip_with("group_sum", "vector", lambda total, own: total - own)
     closeness = F.when(F.col("group_size") > 1, _closeness("vector", "others")).otherwise(0.0)
     return (
-        _with_group_sum(placed, [*PEER_GROUP, "cell"])
+        _with_group_sum(placed, [*PEER_GROUP, "neighbourhood"])
         .withColumn("others", others)
         .select(
-            *identity,
+            *counts.drop("features").columns,
             (F.col("group_size") - 1).alias("n_neighbours"),
             (1 - closeness).alias("v_final"),
         )
     )
 
 
+def score_embedding_criticality(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+    """`embedding_criticality` as a scorer that learns the embedding from its input."""
+    counts = word_counts(scorer_input, row_id)
+    return embedding_criticality(counts, fit_embedding(counts))
+
+
+def score_embedding_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+    """`embedding_volatility` as a scorer that learns the embedding from its input."""
+    counts = word_counts(scorer_input, row_id)
+    return embedding_volatility(counts, fit_embedding(counts))
+
+
 def _with_group_sum(embedded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row its embedding as an array, ``vector``, and its group's sum and size."""
-    groups = embedded.groupBy(*by).agg(
-        vector_to_array(Summarizer.sum(F.col("embedding"))).alias("group_sum"),
-        F.count("*").alias("group_size"),
+    """Give each row its embedding as an array, ``vector``, and its group's sum and size.
+
+    The sums are stored first. Spark then knows if they are few, and spares the rows a shuffle.
+    """
+    groups = materialize(
+        embedded.groupBy(*by).agg(
+            vector_to_array(Summarizer.sum(F.col("embedding"))).alias("group_sum"),
+            F.count("*").alias("group_size"),
+        )
     )
     rows = embedded.withColumn("vector", vector_to_array(F.col("embedding")))
-    return balanced_join(rows, groups, by)
+    return balanced_join(rows, groups, by, "left")
 
 
-def _closeness(a: str, b: str) -> Column:
-    """The cosine of two arrays, with opposite and undefined directions counting as 0."""
+def _closeness(unit: str, other: str) -> Column:
+    """The cosine of a unit array with another; opposite and undefined directions count as 0."""
 
     def dot(left: str, right: str) -> Column:
         products = F.zip_with(left, right, lambda x, y: x * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    cosine = F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
+    cosine = F.try_divide(dot(unit, other), F.sqrt(dot(other, other)))
     return F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))

@@ -1,0 +1,14 @@
+"""Word counts as vectors, for the embedding and the text models."""
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+
+
+def hashed_words(tokenized: DataFrame, buckets: int, binary: bool = False) -> DataFrame:
+    """Replace ``tokens`` by ``features``: their counts, or just their presence, per hash bucket.
+
+    Hashing needs no vocabulary, so a model's size doesn't grow with the data. Storing the result
+    lets training and prediction share one pass over the text.
+    """
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=binary)
+    return hashing.transform(tokenized).drop("tokens")

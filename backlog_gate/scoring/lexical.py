@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.functions.text import tokens
+from backlog_gate.functions.text import squared_count_sum, tokens
 from backlog_gate.operators.columns import with_costly_columns
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import running_totals
@@ -19,6 +19,10 @@ from backlog_gate.sources.storage import materialize
 # A token of at least this many characters counts as concrete, as does any that holds a digit.
 CONCRETE_LENGTH = 8
 
+# The most terms that are broadcast, and the most bytes that one of them may have.
+COMMON_TERMS = 500_000
+COMMON_TERM_BYTES = 100
+
 _TERM = (*PEER_GROUP, "token")
 
 
@@ -33,29 +37,49 @@ def tokenize(scorer_input: DataFrame, row_id: str) -> DataFrame:
     return tokenized.select(*identity_columns(row_id), "tokens").where("size(tokens) > 0")
 
 
-def score_criticality(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+def score_criticality(
+    scorer_input: DataFrame, row_id: str = "req_id", common_terms: int = COMMON_TERMS
+) -> DataFrame:
     """``c``: how central a row's wording is to its peers.
 
-    It is the cosine between the row's token counts and the summed counts of its peer group.
+    It is the cosine between the row's token counts and the summed counts of its peer group. The
+    frequent terms, which make up most of any text and would skew a join, are looked up in a
+    broadcast. Only the tokens that aren't found there are shuffled to the rest of the vocabulary.
     """
-    identity = identity_columns(row_id)
-    occurrences = tokenize(scorer_input, row_id).select(*identity, F.explode("tokens").alias("token"))
+    rows = tokenize(scorer_input, row_id)
+    each_token = F.explode_outer("tokens").alias("token")
     vocabulary = materialize(
-        occurrences.groupBy(*_TERM).agg(F.count("*").cast("double").alias("in_group"))
+        rows.select(*PEER_GROUP, each_token)
+        .groupBy(*_TERM)
+        .agg(F.count("*").cast("double").alias("in_group"))
     )
     groups = vocabulary.groupBy(*PEER_GROUP).agg(F.expr("sum(in_group * in_group) AS group_square"))
 
-    terms = occurrences.groupBy(*identity, "token").agg(F.count("*").alias("in_row"))
-    rows = (
-        balanced_join(terms, vocabulary, _TERM)
-        .groupBy(*identity)
-        .agg(F.expr("sum(in_row * in_group) AS dot"), F.expr("sum(in_row * in_row) AS row_square"))
+    row = [*identity_columns(row_id), "row_square"]
+    partial_dots = (
+        rows.withColumn("row_square", squared_count_sum("tokens"))
+        .select(*row, each_token)
+        .join(F.broadcast(_common_terms(vocabulary, common_terms)), list(_TERM), "left")
+        .groupBy(*row, F.expr("if(in_group IS NULL, token, NULL) AS token"))
+        .agg(F.sum("in_group").alias("common_dot"), F.count("*").alias("in_row"))
+    )
+    dots = (
+        balanced_join(partial_dots, vocabulary, _TERM, "left")
+        .groupBy(*row)
+        .agg(F.expr("sum(coalesce(common_dot, in_row * in_group)) AS dot"))
     )
-    return balanced_join(rows, groups, PEER_GROUP).select(
-        *identity, F.expr("least(dot / sqrt(row_square * group_square), 1d) AS c")
+    return balanced_join(dots, groups, PEER_GROUP).select(
+        *identity_columns(row_id), F.expr("least(dot / sqrt(row_square * group_square), 1d) AS c")
     )
 
 
+def _common_terms(vocabulary: DataFrame, limit: int) -> DataFrame:
+    """The short terms with at least a ``1 / limit`` share of all tokens; at most ``limit`` can."""
+    total = vocabulary.agg(F.sum("in_group")).scalar()
+    is_short = F.octet_length(F.concat(*_TERM)) <= COMMON_TERM_BYTES
+    return vocabulary.where((F.col("in_group") * limit >= total) & is_short)
+
+
 def concrete_share(token_list: str = "tokens") -> Column:
     """The share of tokens, repeats counted, that are long or hold a digit."""
     concrete = F.filter(token_list, lambda t: (F.length(t) >= CONCRETE_LENGTH) | t.rlike("[0-9]"))
@@ -76,7 +100,7 @@ def with_percent_rank(df: DataFrame, value: str, name: str, by: Sequence[str]) -
 
 
 def score_specificity(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
-    """``s``: the percent rank, within its system, of a row's share of concrete words, ``detail``."""
+    """``detail``: a row's share of concrete words. ``s``: its percent rank within the system."""
     details = tokenize(scorer_input, row_id).withColumn("detail", concrete_share()).drop("tokens")
     return with_percent_rank(materialize(details), "detail", "s", by=["system"])
 
@@ -85,21 +109,21 @@ def score_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFra
     """``v``: the share of a row's distinct tokens that none of its peers uses.
 
     A token used once remembers its only user, so common tokens are never joined back to the rows.
+    Each row also sends a null token, in a group of its own, that carries the row's details through
+    the same aggregation. That way the text is read only once.
     """
-    rows = tokenize(scorer_input, row_id).withColumn("tokens", F.array_distinct("tokens"))
-    own_tokens = (
-        rows.withColumn("token", F.explode_outer("tokens"))
-        .groupBy(*_TERM)
-        .agg(F.count("*").alias("users"), F.min(row_id).alias(row_id))
-        .where("users = 1")
-        .groupBy(row_id)
-        .agg(F.count("*").alias("n_own"))
-    )
-    sizes = rows.select(*identity_columns(row_id), F.size("tokens").cast("long").alias("n_tokens"))
+    details = F.struct(*identity_columns(row_id), F.size("tokens").cast("long").alias("n_tokens"))
     return (
-        sizes.join(own_tokens, row_id, "left")
-        .fillna({"n_own": 0})
-        .withColumn("v", F.expr("n_own / n_tokens"))
+        tokenize(scorer_input, row_id)
+        .withColumn("tokens", F.array_distinct("tokens"))
+        .withColumn("details", details)
+        .withColumn("token", F.expr("explode(array_append(tokens, string(NULL)))"))
+        .groupBy(*_TERM, F.expr("if(token IS NULL, details, NULL) AS details"))
+        .agg(F.count("*").alias("users"), F.min(row_id).alias("user"))
+        .where("users = 1")
+        .groupBy("user")
+        .agg(F.max("details").alias("details"), F.count("token").alias("n_own"))
+        .selectExpr("details.*", "n_own", "n_own / details.n_tokens AS v")
     )
 
 

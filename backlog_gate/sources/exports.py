@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backlog_gate.functions.csv import (
     QUOTING,
@@ -17,6 +18,7 @@ from backlog_gate.functions.text import WHITE_SPACE
 from backlog_gate.functions.values import MISSING_MARKERS
 from backlog_gate.operators.columns import missing_as_null, with_costly_columns
 from backlog_gate.schemas import ISSUE_FIELDS, ISSUE_SCHEMA
+from backlog_gate.sources.snapshots import AppendTable
 
 RAW_ISSUES = "raw_issues"
 QUARANTINE = "quarantine"
@@ -97,6 +99,16 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     return missing_as_null(parsed.drop("index", "record"), ISSUE_FIELDS)
 
 
+def export_loads(files: DataFrame, out_dir: str) -> AppendTable:
+    """The table in ``out_dir`` that stores the parsed ``files``, with a folder for each part."""
+    file_columns = files.select("file_id", "file_name", "received_at").schema
+    parsed_columns = StructType.fromDDL(
+        f"fault string, csv_text string, part string, record_no long, {ISSUE_SCHEMA}"
+    )
+    schema = StructType([*file_columns, *parsed_columns])
+    return AppendTable(files.sparkSession, f"{out_dir}/loads", schema, partition_by=["part"])
+
+
 def raw_issues(parsed: DataFrame, *file_columns: str) -> DataFrame:
     """The issues among `parse_export_files`' rows, with any further columns of their file."""
     issues = parsed.where(F.col("part") == RAW_ISSUES)

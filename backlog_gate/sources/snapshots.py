@@ -84,17 +84,19 @@ class AppendTable:
     Writing a batch again replaces it, so a retried batch is never stored twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if any."""
         return last_finished(self.spark, self.path, "batch")
 
-    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return the stored copy."""
         folder = f"{self.path}/batch={batch}"
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def append_new(self, rows: DataFrame, key: str, batch: int) -> None:

@@ -21,6 +21,9 @@ from backlog_gate.operators.columns import missing_as_null, quoted, source_order
 from backlog_gate.operators.ordering import number_rows
 from backlog_gate.sources.storage import is_finished
 
+# Columns that stages compute as integers, and that get their type back when read from CSV.
+_COUNTERS = {"record_no": "long", "row_no": "long", "text_len": "int", "priority_ordinal": "int"}
+
 
 def is_csv(path: str) -> bool:
     """Whether a file or folder is named as CSV. Anything else is taken to be Parquet."""
@@ -85,8 +88,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not is_csv(path):
         return spark.read.parquet(path)
     table = with_row_numbers(read_stage_table(spark, path))
-    counters = [name for name in ("record_no", "row_no") if name in table.columns]
-    return table.withColumns({name: F.col(name).cast("long") for name in counters})
+    present = {name: kind for name, kind in _COUNTERS.items() if name in table.columns}
+    return table.withColumns({name: F.col(name).cast(kind) for name, kind in present.items()})
 
 
 def write_stage_table(df: DataFrame, path: str) -> None:

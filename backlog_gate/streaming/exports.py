@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import spread
 from backlog_gate.functions.issues import ranking_faults
 from backlog_gate.functions.labels import first_that_holds
-from backlog_gate.sources.exports import parse_export_files, raw_issues
-from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.exports import export_loads, parse_export_files, raw_issues
+from backlog_gate.sources.snapshots import SnapshotTable
 from backlog_gate.streaming.runner import run_stream
 
 _COUNTS = ("n_files", "n_records", "n_short", "n_rankable")
@@ -18,12 +19,12 @@ def ingest_export_feed(files: DataFrame, out_dir: str, every: str | None = None)
     Records go to ``part=raw_issues`` and broken files to ``part=quarantine``, as in the batch job.
     """
     spark = files.sparkSession
-    parsed = parse_export_files(files)
-    loads = AppendTable(spark, f"{out_dir}/loads", parsed.schema)
-    quality = SnapshotTable(spark, f"{out_dir}/quality", _file_counts(parsed).schema)
+    loads = export_loads(files, out_dir)
+    quality = SnapshotTable(spark, f"{out_dir}/quality", _file_counts(loads.read()).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts = _file_counts(loads.append(batch, batch_id, partition_by=["part"]))
+        parsed = parse_export_files(spread(batch, "file_id"))
+        counts = _file_counts(loads.append(parsed, batch_id))
         # A file lies in one batch only, so all counts simply add up.
         totals = (
             counts.unionByName(quality.read())
@@ -35,7 +36,7 @@ def ingest_export_feed(files: DataFrame, out_dir: str, every: str | None = None)
         )
         quality.commit(totals, batch_id)
 
-    run_stream(parsed, load, out_dir, every)
+    run_stream(files, load, out_dir, every)
     return quality.read()
 
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from backlog_gate.execution import cached, run_together
 from backlog_gate.operators.backlog import as_standings, latest_versions
+from backlog_gate.operators.columns import union_all
 from backlog_gate.operators.gate import apply_gate, resolve_gate, scores_of, split_ready_deferred
 from backlog_gate.operators.ranking import priority_rank
 from backlog_gate.policy import DECILE_POLICY, Policy
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK
 from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.tables import reuse_or_compute
 from backlog_gate.streaming.runner import drop_redeliveries, run_stream
 
 URGENT_PRIORITIES = ("Blocker", "Critical")
@@ -26,25 +28,40 @@ def track_gated_top(
 ) -> DataFrame:
     """Publish the verdicts on the top ``depth`` as ``gated`` after each batch; return the last.
 
-    When an issue drops out, the next one must move up from anywhere in the backlog. So the sort
-    keys of all issues are kept, in ``standings``, starting from the exported ``issues``.
+    When an issue drops out, the next one moves up from anywhere in the backlog. The export is
+    ranked once and never rewritten; only the issues that updates have ``touched`` are kept current.
+    If there are n of those, the top lies among them and the export's first ``depth + n`` ranks.
     """
     spark = issues.sparkSession
-    standings = SnapshotTable(spark, f"{out_dir}/standings")
-    gated = SnapshotTable(spark, f"{out_dir}/gated")
-    gate, _ = run_together(
+    exported, gate = run_together(
         spark,
+        lambda: reuse_or_compute(
+            spark, f"{out_dir}/exported", lambda: latest_versions(as_standings(issues))
+        ),
         lambda: resolve_gate(scores, policy),
-        lambda: standings.commit(latest_versions(as_standings(issues)), version=0),
     )
+    export_ranking = reuse_or_compute(
+        spark,
+        f"{out_dir}/export_ranking",
+        lambda: priority_rank(exported.where("rankable"), ["priority"]),
+    )
+    touched = SnapshotTable(spark, f"{out_dir}/touched", exported.schema)
+    gated = SnapshotTable(spark, f"{out_dir}/gated")
 
     def publish(version: int) -> None:
-        ranked = priority_rank(standings.read().where("rankable"), ["priority"], depth)
+        changed = touched.read()
+        reserve = export_ranking.where(F.col(RANK) <= depth + changed.count())
+        contenders = [reserve.join(changed, "issue_key", "left_anti"), changed.where("rankable")]
+        ranked = priority_rank(union_all(contenders), ["priority"], depth)
         with cached(ranked.select(RANK, "issue_key", "priority")) as top:
             gated.commit(apply_gate(top, scores_of(top, scores), gate), version)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        standings.upsert(latest_versions(batch), ["issue_key"], latest_versions, batch_id + 1)
+        with cached(latest_versions(batch)) as newest:
+            # The exported row competes too, since an update may be older than it.
+            rivals = exported.join(newest, "issue_key", "left_semi").unionByName(newest)
+            with cached(latest_versions(rivals)) as changes:
+                touched.upsert(changes, ["issue_key"], latest_versions, batch_id)
         publish(batch_id + 1)
 
     run_stream(as_standings(updates), refresh, out_dir, every)

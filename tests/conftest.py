@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from backlog_gate.execution import session_builder
+from tests.helpers import configured
 from tests.sites import write_awkward_site, write_empty_site
 
 settings.register_profile(
@@ -28,7 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("backlog-gate-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any result that depends on the time zone goes wrong.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -57,3 +57,10 @@ def sites(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 def out(tmp_path: Path) -> str:
     """An output folder that doesn't exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles from being merged into one partition, as they wouldn't be at scale."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

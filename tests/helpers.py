@@ -1,15 +1,17 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,14 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], inputs: Iterable, kind: str = "string"
+) -> list:
+    """What a column function returns for each input, in order."""
+    df = table(spark, f"i int, x {kind}", list(enumerate(inputs))).repartition(1)
+    return [result for _, result in sorted(df.select("i", function("x").alias("y")).collect())]
+
+
 def issue(issue_key: str | None, **fields: str | None) -> tuple:
     """The ten fields of an issue that is rankable unless ``fields`` say otherwise."""
     usual = {"issue_key": issue_key, "priority": "Major", "created_ts": "1", "summary": LONG_TEXT}
@@ -38,6 +48,13 @@ def issue_table(spark: SparkSession, *issues: tuple) -> DataFrame:
     return table(spark, f"row_no long, {ISSUE_SCHEMA}", numbered)
 
 
+def export_text(*issues: tuple) -> str:
+    """The given issues as a headerless CSV file."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows(issues)
+    return text.getvalue()
+
+
 def score_table(spark: SparkSession, *scores: tuple, kind: str = "double") -> DataFrame:
     """A scores table of ``(issue_key, c, s, v)`` rows, numbered in order."""
     schema = f"row_no long, issue_key string, c {kind}, s {kind}, v {kind}"
@@ -98,6 +115,14 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def assert_within_rank_error(estimate: float, numbers: list, q: float, error: float) -> None:
+    """Check that an estimate's rank is within ``error * n + 1`` of the quantile's."""
+    target, slack = q * len(numbers), error * len(numbers) + 1
+    assert min(numbers) <= estimate <= max(numbers)
+    assert sum(number < estimate for number in numbers) <= target + slack
+    assert sum(number <= estimate for number in numbers) >= target - slack
+
+
 def _same_value(a: Any, b: Any) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
@@ -108,6 +133,8 @@ def _sort_key(row: tuple) -> list[tuple]:
     def key(value: Any) -> tuple:
         if isinstance(value, list | dict):
             return (1, repr(value))
-        return (0,) if value is None else (1, round(value, 9) if isinstance(value, float) else value)
+        if isinstance(value, float):
+            return (1, round(value, 9))
+        return (0,) if value is None else (1, value)
 
     return [key(value) for value in row]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from backlog_gate.schemas import ISSUE_FIELDS
 from backlog_gate.sources.tracker import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -24,7 +25,7 @@ WORDS = (
     "the a cache Cache login times out some stuff maybe v2 build 8a3f7230 regression Überlauf "
     'ТЕСТ 砂梯 🔥 é "quoted" a,b back\\slash\\ #hash 𝓥ector ７'
 ).split()
-GAPS = [" "] * 8 + ["  ", "\n", "\r\n", "\r", "\t", "\x1f", "\xa0", "　 ", "​", "\x85"]
+GAPS = [" "] * 8 + ["  ", "\n", "\r\n", "\r", "\t", "\x1f", "\xa0", "\u3000 ", "\u200b", "\x85"]
 
 
 def write_rows(folder: Path, table: str, rows: list[tuple], name: str | None = None) -> None:
@@ -58,9 +59,10 @@ class AwkwardSite:
 
     def tables(self) -> dict[str, list[tuple]]:
         """All tables, each in no particular row order."""
-        updates = [(i, self.time(), *self.issue()) for i in self.ids(500)]
+        export = self.export()
+        updates = [(i, self.time(), *self.update(export)) for i in self.ids(500)]
         tables = {
-            "issue_export": self.export(),
+            "issue_export": export,
             "issue_updates": updates + self.random.choices(updates, k=80),
             "export_files": [
                 (i, f"exports/page {i % 20}.csv", self.time(), self.export_file())
@@ -118,7 +120,7 @@ class AwkwardSite:
             self.usually(f"Status {self.random.randrange(13)}", *MISSING),
             self.usually(priority, "major", "Major ", "High", *MISSING),
             self.summary(),
-            self.usually(None, '"', "\\", " ", "\r", "﻿", "text", *MISSING, share=0.3),
+            self.usually(None, '"', "\\", " ", "\r", "\ufeff", "text", *MISSING, share=0.3),
         )
 
     def export(self) -> list[tuple]:
@@ -126,6 +128,14 @@ class AwkwardSite:
         issues += self.random.choices(issues, k=100)
         return [(i, *issue) for i, issue in zip(self.ids(len(issues)), issues)]
 
+    def update(self, export: list[tuple]) -> tuple:
+        """Any issue's new state; now and then an exported one's, with its text merely respaced."""
+        fields, exported = list(self.issue()), self.random.choice(export)[1:]
+        key, summary = ISSUE_FIELDS.index("issue_key"), ISSUE_FIELDS.index("summary")
+        if self.random.random() < 0.3:
+            fields[key], fields[summary] = exported[key], f"{exported[summary]}\n"
+        return tuple(fields)
+
     def score(self) -> str | None:
         usual = f"{self.random.randrange(41) / 40}"
         return self.usually(usual, " .5 ", "25e-2", "-0.0", "-3", "7", *NOT_NUMBERS, *MISSING)
@@ -167,7 +177,7 @@ class AwkwardSite:
             lines.insert(self.usually(len(lines), len(lines) // 2, share=0.5), fault)
         ends = ["\n", "\n", "\r\n", "\r", "\n\n", "\n \t\xa0\r\n"]
         text = "".join(line + self.random.choice(ends) for line in lines)
-        return self.usually(text, "﻿" + text, text.rstrip("\r\n"), "\n" + text, share=0.5)
+        return self.usually(text, "\ufeff" + text, text.rstrip("\r\n"), "\n" + text, share=0.5)
 
     def export_file(self) -> str:
         return self.csv([self.issue() for _ in range(self.random.choice([0, 1, 5, 40, 70]))])
