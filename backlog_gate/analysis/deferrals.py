@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.functions.issues import issue_class, ranking_faults
 from backlog_gate.functions.labels import all_that_hold, first_that_holds
-from backlog_gate.operators.gate import Gate, tally_verdicts
+from backlog_gate.operators.gate import Gate, tally_groups, tally_verdicts
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import for_each_k, running_totals
 from backlog_gate.operators.ranking import priority_order, sort_keys
@@ -35,13 +35,8 @@ def deferral_breakdown(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFr
     ``grouped_by`` names the columns in use, which tells a subtotal from a missing project.
     """
     facets = ["project", "priority", "class"]
-    classed = rows.withColumn("class", issue_class()).select("issue_key", *facets)
     # The cube copies its input eight times, so it gets the finest groups rather than the rows.
-    finest = (
-        tally_verdicts(classed, scores, gate)
-        .groupBy(*facets)
-        .agg(F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in gate.marks))
-    )
+    finest = tally_groups(rows.withColumn("class", issue_class()), facets, scores, gate)
     grouped_by = all_that_hold({facet: F.grouping(facet) == 0 for facet in facets}, ",")
     cube = finest.cube(*facets).agg(grouped_by.alias("grouped_by"), *gate.totals(F.sum("n_rows")))
     return cube.select("grouped_by", *(name for name in cube.columns if name != "grouped_by"))
@@ -55,18 +50,19 @@ def project_funnel(
     An issue is ready if any of its complete score rows passes the gate.
     """
     faults = ranking_faults(min_len)
-    checked = issues.select("project", "issue_key", first_that_holds(faults).alias("fault"))
+    checked = issues.groupBy("project", "issue_key", first_that_holds(faults).alias("fault"))
     complete = scores.where(is_complete())
     best = complete.groupBy("issue_key").agg(F.max(gate.is_ready).alias("passes"))
     verdicts = {"unscored": F.isnull("passes"), "ready": F.col("passes")}
     fate = F.coalesce("fault", first_that_holds(verdicts, otherwise="deferred"))
+    fates = [*faults, *verdicts, "deferred"]
     return (
-        balanced_join(checked, best, ["issue_key"], "left")
-        .select("project", fate.alias("fate"))
+        balanced_join(checked.count(), best, ["issue_key"], "left")
+        .withColumn("fate", fate)
         .groupBy("project")
         .agg(
-            F.count("*").alias("n_rows"),
-            *(F.count_if(F.col("fate") == x).alias(x) for x in [*faults, *verdicts, "deferred"]),
+            F.sum("count").alias("n_rows"),
+            *(F.expr(f"sum(if(fate = '{name}', count, 0)) AS {name}") for name in fates),
         )
     )
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.operators.gate import Gate, tally_verdicts
+from backlog_gate.execution import limit_fan_in
+from backlog_gate.operators.gate import Gate, tally_groups
 from backlog_gate.operators.text import with_text
 from backlog_gate.policy import DECILE_POLICY, QuantilePolicy
 from backlog_gate.schemas import MIN_TEXT_LEN
@@ -27,7 +28,7 @@ def approx_distinct_profile(issues: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_BUCKET_BITS)
 
     projects = (
-        with_text(issues)
+        limit_fan_in(with_text(issues))
         .groupBy("project")
         .agg(
             F.count("*").alias("n_rows"),
@@ -54,7 +55,7 @@ def approx_length_quartiles(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> D
     """Per project: exact counts and extremes of the text length, and its estimated quartiles."""
     quartiles = F.percentile_approx("text_len", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
     return (
-        with_text(issues)
+        limit_fan_in(with_text(issues))
         .groupBy("project")
         .agg(
             F.count("*").alias("n_rows"),
@@ -68,22 +69,21 @@ def approx_length_quartiles(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> D
 
 def approx_gate(scores: DataFrame, policy: QuantilePolicy = DECILE_POLICY) -> Gate:
     """The policy's gate with estimated limits."""
-    s_limit, v_limit = scores.agg(
+    limits = limit_fan_in(scores).agg(
         F.percentile_approx("s", policy.s_min_quantile, THRESHOLD_ACCURACY),
         F.percentile_approx("v", policy.v_max_quantile, THRESHOLD_ACCURACY),
-    ).first()
-    return Gate(policy.rule, s_limit, v_limit)
+    )
+    return Gate(policy.rule, *limits.first())
 
 
 def verdicts_by_priority(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFrame:
     """Count the verdicts on all rankable ``rows`` by priority; exact for the gate's limits."""
-    return (
-        tally_verdicts(rows.select("issue_key", "priority"), scores, gate)
-        .groupBy("priority")
-        .agg(
-            gate.limit("s").alias("s_q"),
-            gate.limit("v").alias("v_q"),
-            F.expr("sum(ready_count + deferred_count) AS n_verdicts"),
-            *(F.sum(x).alias(x) for x in ("missing_scores", "ready_count", "deferred_count")),
-        )
+    return tally_groups(rows, ["priority"], scores, gate).select(
+        "priority",
+        gate.limit("s").alias("s_q"),
+        gate.limit("v").alias("v_q"),
+        F.expr("ready_count + deferred_count AS n_verdicts"),
+        "missing_scores",
+        "ready_count",
+        "deferred_count",
     )

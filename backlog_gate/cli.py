@@ -1,4 +1,4 @@
-"""The command line: one subcommand per stage, one for all stages, and one for named queries.
+"""The command line: a subcommand for each stage, for a whole run, for queries and for streams.
 
 A table is read as CSV with a header if its name ends in ``.csv``, and as Parquet otherwise. The
 exit status is 2 if the input is refused.
@@ -14,11 +14,12 @@ from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import session_builder
 from backlog_gate.operators.columns import number_in
 from backlog_gate.operators.ordering import set_sizes
+from backlog_gate.operators.ranking import skip_trailing_rows
 from backlog_gate.operators.signals import as_signal, merge_signals
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.end_to_end import export_to_report
 from backlog_gate.plans.exports import ingest_exports, profile_export
-from backlog_gate.plans.gate import gate_top_sets
+from backlog_gate.plans.gate import gate_stored_baseline
 from backlog_gate.plans.scoring import audit_scores, score_selection, write_scorer_input
 from backlog_gate.plans.selections import annotate_selections
 from backlog_gate.queries import all_queries
@@ -43,6 +44,8 @@ from backlog_gate.sources.tables import (
     write_stage_table,
     write_table,
 )
+from backlog_gate.sources.tracker import Tracker
+from backlog_gate.streaming.site import STREAMS, run_site_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -59,6 +62,8 @@ _OPTIONS = {
     "out": {"help": "where the output goes"},
     "data-dir": {"help": "the folder with the tracker's Parquet tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "job": {"choices": list(STREAMS), "help": "the streaming job"},
+    "every": {"default": None, "help": "poll this often, e.g. '1 minute', instead of stopping"},
     **{signal.name: {"help": f"the {signal.name} scorer's output"} for signal in SIGNALS},
     "min-len": {"type": int, "default": MIN_TEXT_LEN, "help": "the shortest text that is kept"},
     "ks": {"type": _k_list, "default": DEFAULT_KS, "help": "set sizes, separated by commas"},
@@ -141,7 +146,8 @@ def check(spark: SparkSession, args: Namespace) -> None:
 @_command("table", "out", "depth")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the top of a baseline from its text, reusing signals that are finished."""
-    result = score_selection(read_table(spark, args.table), args.out, args.depth)
+    selection = skip_trailing_rows(read_table(spark, args.table), RANK, args.depth)
+    result = score_selection(selection, args.out, args.depth)
     print(f"Ran {result.ran}, skipped {result.skipped}; {result.scores.count()} rows of scores.")
 
 
@@ -164,7 +170,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Gate the top-K sets of a baseline, and write the ready issues and the reports."""
     paths = (args.table, args.scores, args.policy, args.out)
-    gate_top_sets(spark, *paths, args.ks, args.order_by).summary.orderBy("k").show()
+    gate_stored_baseline(spark, *paths, args.ks, args.order_by).summary.orderBy("k").show()
 
 
 @_command("export", "policy", "out", "min-len", "ks")
@@ -187,6 +193,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _write(all_queries()[args.name](spark, args.data_dir), args.out)
 
 
+@_command("job", "data-dir", "out", "every")
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job on the files that arrive in the tracker's tables."""
+    run_site_stream(Tracker(spark, args.data_dir), args.job, args.out, args.every)
+
+
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     """Parse a command line. Options without a default are required."""
     parser = ArgumentParser(prog="backlog-gate", description=__doc__)
@@ -206,7 +218,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in the given session, and return its exit status."""
     try:
         args.command(spark, args)
-    except DataCheckError as refusal:
+    except (DataCheckError, FileExistsError) as refusal:
         print(refusal, file=sys.stderr)
         return 2
     return 0

@@ -13,11 +13,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most partial results that one task is asked to merge.
+MAX_FAN_IN = 10_000
+
 
 def session_builder(app_name: str = "backlog-gate") -> SparkSession.Builder:
     """A builder with the recommended settings. Results don't depend on any of them."""
@@ -53,3 +60,18 @@ def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *row_id)
+
+
+def limit_fan_in(df: DataFrame) -> DataFrame:
+    """Bundle the partitions of a huge table, without a shuffle, ahead of a top-N or a sketch.
+
+    Every partition sends its own top rows or sketch to one final task. With a million partitions,
+    that task would read more than any other.
+    """
+    return df.coalesce(MAX_FAN_IN)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

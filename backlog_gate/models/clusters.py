@@ -17,11 +17,16 @@ Centre = tuple[float, ...]
 CORNERS: tuple[Centre, ...] = tuple(product((0.25, 0.75), repeat=len(SCORE_COLUMNS)))
 
 
+def _literals(centre: Centre) -> list[str]:
+    return [f"double('{coordinate}')" for coordinate in centre]
+
+
 def assign_clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``cluster_no``, the index of the nearest centre; the smaller one on a tie."""
 
     def squared_distance(centre: Centre) -> str:
-        return " + ".join(f"power({x} - {at!r}d, 2)" for x, at in zip(SCORE_COLUMNS, centre))
+        gaps = (f"({x} - {at})" for x, at in zip(SCORE_COLUMNS, _literals(centre)))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
     nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
@@ -50,9 +55,7 @@ def move_centres(points: DataFrame, centres: Sequence[Centre], iterations: int)
 
 def describe_clusters(assigned: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Each cluster's size and mean. An empty one keeps the centre that it was assigned by."""
-    rows = ", ".join(
-        f"({i}, {', '.join(f'{at!r}d' for at in centre)})" for i, centre in enumerate(centres)
-    )
+    rows = ", ".join(f"({i}, {', '.join(_literals(centre))})" for i, centre in enumerate(centres))
     start = assigned.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS start(cluster_no, c, s, v)")
     found = assigned.groupBy("cluster_no").agg(F.count("*").alias("n_points"), *_means())
     return start.join(found, "cluster_no", "left").selectExpr(

@@ -8,30 +8,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlog_gate.operators.columns import number_in
+from backlog_gate.operators.columns import missing_as_null, number_in
 from backlog_gate.operators.signals import parse_scores, score_columns
 from backlog_gate.schemas import SCORE_COLUMNS
 
-_POSITION_BITS = 64
-_BLOCK_BITS = 16
+# Each fold gathers 2 ** 12 neighbouring positions into one block.
+_BLOCK_BITS = 12
 
 
 def count_steps(df: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """One row per column of a non-empty table: how often it rises and falls from row to row.
 
     ``position`` is a unique integer that may have gaps. A step to or from null is neither. Rows are
-    folded into blocks of at most 65,536 positions that keep their counts and their first and last
-    values; the blocks are folded in the same way until one is left. No task sorts more than a block
-    of them at a time, and only the first fold shuffles many rows.
+    folded into blocks of neighbouring positions that keep their counts and their first and last
+    values, and the blocks are folded in the same way until one is left. No window spans more than
+    4,096 rows, and only the first fold shuffles many.
     """
     blocks = df.select(
         F.col(position).cast("long").alias("position"),
         *(F.col(x).alias(f"{end}_{x}") for x in columns for end in ("first", "last")),
         *(F.lit(0).alias(f"{step}_{x}") for x in columns for step in ("rises", "falls")),
     )
-    in_block = Window.partitionBy("block").orderBy("position")
-    previous = {f"before_{x}": F.lag(f"last_{x}").over(in_block) for x in columns}
-    fold = [
+    low, high = df.agg(F.min(position), F.max(position)).first()
+    while low is not None and (high - low) >> _BLOCK_BITS:
+        blocks = _fold(blocks, columns, into=F.shiftright("position", _BLOCK_BITS))
+        low, high = low >> _BLOCK_BITS, high >> _BLOCK_BITS
+    steps = [
+        F.expr(f"struct('{x}' AS column_name, rises_{x} AS n_rises, falls_{x} AS n_falls)")
+        for x in columns
+    ]
+    return _fold(blocks, columns, into=F.lit(0)).select(F.inline(F.array(*steps)))
+
+
+def _fold(blocks: DataFrame, columns: Sequence[str], into: Column) -> DataFrame:
+    """Merge blocks into larger ones, adding the steps from each block's end to the next's start."""
+    neighbours = Window.partitionBy("block").orderBy("position")
+    aggregates = [
         F.expr(aggregate)
         for x in columns
         for aggregate in (
@@ -41,16 +53,13 @@ def count_steps(df: DataFrame, columns: Sequence[str], position: str) -> DataFra
             f"sum(falls_{x}) + count_if(first_{x} < before_{x}) AS falls_{x}",
         )
     ]
-    for bits_left in range(_POSITION_BITS - _BLOCK_BITS, -1, -_BLOCK_BITS):
-        # The last fold must also bring negative and positive positions together.
-        block = F.shiftright("position" if bits_left else F.abs("position"), _BLOCK_BITS)
-        folded = blocks.withColumn("block", block).withColumns(previous).groupBy("block").agg(*fold)
-        blocks = folded.withColumnRenamed("block", "position")
-    steps = [
-        F.expr(f"struct('{x}' AS column_name, rises_{x} AS n_rises, falls_{x} AS n_falls)")
-        for x in columns
-    ]
-    return blocks.select(F.inline(F.array(*steps)))
+    return (
+        blocks.withColumn("block", into)
+        .withColumns({f"before_{x}": F.lag(f"last_{x}").over(neighbours) for x in columns})
+        .groupBy("block")
+        .agg(*aggregates)
+        .withColumnRenamed("block", "position")
+    )
 
 
 def column_findings(table: DataFrame) -> DataFrame:
@@ -79,10 +88,10 @@ def column_findings(table: DataFrame) -> DataFrame:
 def score_audit(scores: DataFrame) -> DataFrame:
     """One row of findings for the key and for each score. Raises only if a column is absent.
 
-    ``row_no`` gives the row order. Scores may be text or numbers, with missing values as null.
-    A score is ``monotonic`` if all its values are numbers that never rise or never fall.
+    ``row_no`` gives the row order. Scores may be text or numbers. A score is ``monotonic`` if
+    all its values are numbers that never rise or never fall.
     """
-    table = score_columns(scores)
+    table = missing_as_null(score_columns(scores), ["issue_key", *SCORE_COLUMNS])
     steps = count_steps(parse_scores(table), SCORE_COLUMNS, "row_no")
     for_scores = {
         "n_rises": "coalesce(n_rises, 0)",

@@ -32,9 +32,15 @@ def quoted(name: str) -> str:
 def missing_as_null(
     df: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """Replace the missing-value markers in the given string columns by null."""
-    literals = [F.lit(marker) for marker in markers]
-    return df.withColumns({name: null_if_missing(df[quoted(name)], literals) for name in columns})
+    """Replace missing values in the given columns by null: markers in text, NaN in doubles."""
+    kinds, literals = dict(df.dtypes), [F.lit(marker) for marker in markers]
+    cleaned = {}
+    for name in columns:
+        if kinds[name] == "string":
+            cleaned[name] = null_if_missing(df[quoted(name)], literals)
+        elif kinds[name] in ("float", "double"):
+            cleaned[name] = finite(df[quoted(name)])
+    return df.withColumns(cleaned)
 
 
 def number_in(df: DataFrame, column: str) -> Column:

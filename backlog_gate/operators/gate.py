@@ -158,6 +158,17 @@ def tally_verdicts(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFrame:
     return fill_unscored(balanced_join(rows, per_key, ["issue_key"], "left"), gate)
 
 
+def tally_groups(rows: DataFrame, by: Sequence[str], scores: DataFrame, gate: Gate) -> DataFrame:
+    """Each group's ``n_rows`` and the sums of its `tally_verdicts`.
+
+    Copies of a row are counted together before the shuffle, however many there are.
+    """
+    counted = rows.groupBy("issue_key", *by).agg(F.count("*").alias("copies"))
+    sums = [F.expr(f"sum(copies * {name}) AS {name}") for name in gate.marks]
+    groups = tally_verdicts(counted, scores, gate).groupBy(*by)
+    return groups.agg(F.sum("copies").alias("n_rows"), *sums)
+
+
 def fill_unscored(tallied: DataFrame, gate: Gate) -> DataFrame:
     """Give rows that found no tallies their single verdict: deferred for missing scores."""
     return tallied.fillna(dict.fromkeys(gate.marks, 0) | {"deferred_count": 1, MISSING_SCORES: 1})

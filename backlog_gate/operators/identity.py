@@ -8,7 +8,7 @@ links keys sharing an id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.operators.columns import union_all
+from backlog_gate.execution import run_together
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.sources.storage import materialize
 
@@ -60,28 +60,14 @@ def identity_groups(sightings: DataFrame, scores: DataFrame) -> DataFrame:
     ``group_key`` is the group's smallest key. ``scored_key`` is the key itself if it has a score
     row, else the group's smallest key that has one. Only the few linked keys enter the graph.
     """
-    keyed = sightings.select("issue_key", "internal_id").where("issue_key IS NOT NULL")
-    shared_ids = (
-        keyed.where("internal_id IS NOT NULL")
-        .groupBy("internal_id")
-        .agg(F.min("issue_key").alias("parent"), F.max("issue_key").alias("largest"))
-        .where("parent < largest")
+    keyed = materialize(
+        sightings.select("issue_key", "internal_id").where("issue_key IS NOT NULL").distinct()
     )
-    links = balanced_join(keyed, shared_ids, ["internal_id"]).where("issue_key > parent")
-    stars = connected_components(links.selectExpr("issue_key AS node", "parent").distinct())
-
-    flags = [
-        keyed.selectExpr("issue_key", "true AS seen"),
-        scores.selectExpr("issue_key", "true AS scored"),
-    ]
-    keys = materialize(
-        union_all(flags)
-        .groupBy("issue_key")
-        .agg(F.max("seen").alias("seen"), F.max("scored").alias("scored"))
-        .where("seen")
-        .selectExpr("issue_key", "if(scored, issue_key, NULL) AS own_scores")
+    stars, keys = run_together(
+        sightings.sparkSession,
+        lambda: connected_components(_links(keyed)),
+        lambda: materialize(_keys_with_own_scores(keyed, scores)),
     )
-
     members = stars.selectExpr("explode(array(node, parent)) AS issue_key", "parent").distinct()
     groups = (
         members.join(keys, "issue_key")
@@ -94,3 +80,21 @@ def identity_groups(sightings: DataFrame, scores: DataFrame) -> DataFrame:
         "coalesce(size, 1) AS n_keys",
         "coalesce(own_scores, group_scores) AS scored_key",
     )
+
+
+def _links(keyed: DataFrame) -> DataFrame:
+    """Link the keys of each shared id to the smallest of them, rather than all to each other."""
+    shared_ids = (
+        keyed.where("internal_id IS NOT NULL")
+        .groupBy("internal_id")
+        .agg(F.min("issue_key").alias("parent"), F.count("*").alias("n_keys"))
+        .where("n_keys > 1")
+    )
+    links = balanced_join(keyed, shared_ids, ["internal_id"]).where("issue_key > parent")
+    return links.selectExpr("issue_key AS node", "parent").distinct()
+
+
+def _keys_with_own_scores(keyed: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each distinct key, and the key again as ``own_scores`` if it has any score row."""
+    scored = scores.select("issue_key").distinct().withColumn("own_scores", F.col("issue_key"))
+    return keyed.select("issue_key").distinct().join(scored, "issue_key", "left")

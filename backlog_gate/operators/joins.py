@@ -15,7 +15,8 @@ def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which a hot key of ``left`` is split, or of either side if it is inner."""
-    return _forget_partitioning(left, keys).join(_forget_partitioning(right, keys), list(keys), how)
+    left, right = _forget_partitioning(left, keys), _forget_partitioning(right, keys)
+    return _forget_partitioning(left.join(right, list(keys), how), keys)
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,9 +26,9 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
 
 
 def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the keys a new identity but the same values, so that a join shuffles ``df`` itself.
+    """Give the keys a new identity but the same values, so that Spark can't tell where they lie.
 
-    After an aggregation or another join on the same keys, Spark would reuse the existing
-    partitions, and could then no longer split them.
+    Otherwise a join would share its partitions with an aggregation or another join on the same
+    keys, before or after it, and shared partitions can't be split.
     """
     return df.withColumns({key: F.greatest(key, key) for key in keys})

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import limit_fan_in, shuffle_partitions
 from backlog_gate.functions.values import ColumnOrName
 from backlog_gate.sources.storage import materialize
 
 # The largest top-N that is merged and numbered in one task.
-SMALL_TOP_N = 20_000
+SMALL_TOP_N = 2_000
 
 
 def set_sizes(ks: Iterable[int]) -> list[int]:
@@ -54,7 +55,7 @@ def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, name: str)
     if n > SMALL_TOP_N:
         return number_rows(df, order, name).where(F.col(name) <= n)
     number = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return df.orderBy(*order).limit(n).withColumn(name, number)
+    return limit_fan_in(df).orderBy(*order).limit(n).withColumn(name, number)
 
 
 def first_rows_per_group(
@@ -71,7 +72,7 @@ def first_rows_per_group(
     ``row_id``, and each hand keeps its best ``n``. However large a group is, the task that numbers
     it sees only these.
     """
-    hands = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hands = shuffle_partitions(df.sparkSession)
 
     def keep_first(rows: DataFrame, *group: ColumnOrName) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -86,32 +87,33 @@ def running_totals(
     """For each amount X add ``running_X``, its sum up to and including the row, and ``total_X``.
 
     Sums run within each ``by`` group, in an ``order`` that has no ties. As in `number_rows`, the
-    table is stored in even ranges, so a large group spans many. Each stretch of a group is summed
-    on its own and then raised by the total of the stretches before it.
+    table is stored in even ranges, so a large group spans many. Each stretch of a group is then
+    summed on its own, like a page of a ledger: after an opening row with the sum brought forward.
     """
     ranges = materialize(
         df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    # Joining on a struct lets groups with null keys find each other.
-    ranges = ranges.withColumn("_stretch", F.struct("_range", *by))
-
     group = Window.partitionBy(*by).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = (
-        ranges.groupBy("_range", *by)
-        .agg(*(F.sum(x).alias(x) for x in amounts))
-        .select(
-            F.struct("_range", *by).alias("_stretch"),
-            *(F.zeroifnull(F.sum(x).over(earlier)).alias(f"running_{x}") for x in amounts),
-            *(F.sum(x).over(whole).alias(f"total_{x}") for x in amounts),
-        )
+    openings = ranges.groupBy("_range", *by).agg(
+        F.lit(True).alias("_opening"),
+        *(F.sum(F.sum(x)).over(earlier).alias(x) for x in amounts),
+        *(F.sum(F.sum(x)).over(whole).alias(f"total_{x}") for x in amounts),
     )
 
     so_far = (
-        Window.partitionBy("_stretch")
-        .orderBy(*order)
+        Window.partitionBy("_range", *by)
+        .orderBy(F.desc("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {f"running_{x}": F.col(f"running_{x}") + F.sum(x).over(so_far) for x in amounts}
-    return ranges.join(stretches, "_stretch").withColumns(totals).drop("_range", "_stretch")
+    totals = {f"running_{x}": F.sum(x).over(so_far) for x in amounts}
+    totals |= {f"total_{x}": F.first(f"total_{x}").over(so_far) for x in amounts}
+    return (
+        ranges.unionByName(openings, allowMissingColumns=True)
+        # One range per task. Hashing would give some tasks several and others none.
+        .repartitionById(shuffle_partitions(df.sparkSession), "_range")
+        .withColumns(totals)
+        .where("_opening IS NULL")
+        .drop("_range", "_opening")
+    )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import limit_fan_in
 from backlog_gate.functions.nesting import frequency_list, ordered_list
 from backlog_gate.operators.columns import source_order, union_all
 from backlog_gate.operators.ordering import first_rows_per_group
@@ -118,7 +119,7 @@ def profile_report(counts: DataFrame) -> DataFrame:
 
 def preview(issues: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` issues in source order, for a person to glance at."""
-    return issues.orderBy(*source_order(issues)).limit(n).select(*PREVIEW_COLUMNS)
+    return limit_fan_in(issues).orderBy(*source_order(issues)).limit(n).select(*PREVIEW_COLUMNS)
 
 
 def duplicate_keys(issues: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import limit_fan_in
 from backlog_gate.operators.ordering import running_totals
 
 # The most values that one task sorts for one quantile.
@@ -57,13 +58,11 @@ def _narrow(df: DataFrame, brackets: Sequence["_Bracket"], accuracy: int) -> Non
     shares = defaultdict(list)
     for bracket in brackets:
         shares[bracket.inside] += bracket.next_ends()
-    sketches = df.agg(
-        *(
-            F.struct(F.count(F.expr(inside)), F.percentile_approx(F.expr(inside), ends, accuracy))
-            for inside, ends in shares.items()
-        )
-    ).first()
-    results = dict(zip(shares, sketches))
+    sketches = [
+        F.struct(F.count(F.expr(inside)), F.percentile_approx(F.expr(inside), ends, accuracy))
+        for inside, ends in shares.items()
+    ]
+    results = dict(zip(shares, limit_fan_in(df).agg(*sketches).first()))
     for bracket in brackets:
         n_inside, estimates = results[bracket.inside]
         bracket.narrow(n_inside, dict(zip(shares[bracket.inside], estimates or ())))

@@ -10,8 +10,8 @@ from backlog_gate.functions.labels import all_that_hold
 from backlog_gate.functions.nesting import nonzero_counts, ordered_list
 from backlog_gate.functions.text import has_min_length
 from backlog_gate.functions.values import to_number_lenient, to_number_strict
-from backlog_gate.operators.columns import source_order, with_costly_columns
-from backlog_gate.operators.ordering import SMALL_TOP_N, first_rows, for_each_k, number_rows
+from backlog_gate.operators.columns import require_columns, source_order, with_costly_columns
+from backlog_gate.operators.ordering import first_rows, for_each_k, number_rows
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.schemas import (
     BASELINE_COLUMNS,
@@ -134,22 +134,28 @@ def baseline_report(baseline: DataFrame) -> DataFrame:
     )
 
 
-def leading_rows(stored: DataFrame, order_by: str = RANK, n: int = DEFAULT_DEPTH) -> DataFrame:
-    """The ``n`` rows of a stored table that come first by ``order_by``, with their ``position``.
+def leading_rows(table: DataFrame, order_by: str = RANK, n: int = DEFAULT_DEPTH) -> DataFrame:
+    """The ``n`` rows that come first by the number in ``order_by``, with their ``position``.
 
-    Nulls come last and ties keep source order. Text that is not a number fails the query. For an
-    integer column, the n-th value is looked up first from that column alone; as a filter it then
-    lets the scan skip nearly all of a table that was written in order.
+    Nulls come last and ties keep source order. Text that is not a number fails the query.
     """
-    key = F.col(order_by)
-    stored_type = dict(stored.dtypes)[order_by]
-    if stored_type == "string":
-        key = to_number_strict(key)
-    elif stored_type in ("int", "bigint") and n <= SMALL_TOP_N:
-        firsts = stored.select(key).where(key.isNotNull()).orderBy(key).limit(n)
-        found, last = firsts.agg(F.count(key), F.max(key)).first()
-        stored = stored.where(key <= last) if found == n else stored
-    return first_rows(stored, [key.asc_nulls_last(), *source_order(stored)], n, "position")
+    is_text = dict(table.dtypes)[order_by] == "string"
+    key = to_number_strict(order_by) if is_text else F.col(order_by)
+    return first_rows(table, [key.asc_nulls_last(), *source_order(table)], n, "position")
+
+
+def skip_trailing_rows(stored: DataFrame, order_by: str, n: int) -> DataFrame:
+    """Filter a stored table down to the rows that can be among its ``n`` `leading_rows`.
+
+    The n-th value is looked up from the integer column alone. As a filter, it then lets the scan
+    skip nearly all of a table that was written in that order.
+    """
+    require_columns(stored, [order_by], "baseline")
+    if dict(stored.dtypes)[order_by] not in ("int", "bigint"):
+        return stored
+    firsts = first_rows(stored.select(order_by).dropna(), [order_by], n, "position")
+    last = firsts.where(F.col("position") == n).first()
+    return stored.where(F.col(order_by) <= last[order_by]) if last else stored
 
 
 def freeze_top_k(baseline: DataFrame, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:

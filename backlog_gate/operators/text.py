@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import limit_fan_in
 from backlog_gate.functions.nesting import ordered_list
 from backlog_gate.functions.text import clean_text, has_min_length, text_length
 from backlog_gate.operators.columns import source_order
@@ -56,7 +57,7 @@ def describe_lengths() -> list[Column]:
 
 def length_statistics(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
     """One row: what the length filter removes, and how lengths are distributed before it."""
-    return with_text(issues).agg(
+    return limit_fan_in(with_text(issues)).agg(
         F.lit(min_len).alias("min_len"), *filter_attrition(min_len), *describe_lengths()
     )
 

@@ -16,6 +16,7 @@ from backlog_gate.operators.ranking import (
     freeze_top_k,
     ranking_rejects,
     rejected_rows,
+    skip_trailing_rows,
 )
 from backlog_gate.operators.selections import check_freezable
 from backlog_gate.operators.text import filter_min_length, text_report, with_text
@@ -77,11 +78,16 @@ def freeze_sets(
     and the job returns no rows or, with ``strict``, raises. Ranks that aren't numbers always raise.
     """
     baseline = read_table(spark, baseline_path)
-    check = check_freezable(baseline, set_sizes(ks)[-1:], rank=RANK, by=()).first()
+    largest = set_sizes(ks)[-1]
+    top, check = run_together(
+        spark,
+        lambda: skip_trailing_rows(baseline, RANK, largest),
+        lambda: check_freezable(baseline, [largest], rank=RANK, by=()).first(),
+    )
     if check.bad_ranks:
         raise DataCheckError(f"{check.bad_ranks} ranks in {baseline_path} are not numbers.")
 
-    sets = freeze_top_k(baseline, ks)
+    sets = freeze_top_k(top, ks)
     if check.shortfall:
         refusal = f"No set is frozen: a top {check.k} needs more than {check.n_rows} ranked rows."
         if strict:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together, spread
 from backlog_gate.operators.ordering import set_sizes
+from backlog_gate.operators.ranking import skip_trailing_rows
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.exports import ingest_exports, profile_export
-from backlog_gate.plans.gate import gate_top_sets
+from backlog_gate.plans.gate import gate_stored_baseline
 from backlog_gate.plans.scoring import score_selection
 from backlog_gate.policy import policy_json
-from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN
+from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, RANK
 from backlog_gate.sources.exports import export_loads, raw_issues, read_export_files
 from backlog_gate.sources.policies import load_gate_policy
 from backlog_gate.sources.storage import exists, is_finished, mark_finished, read_text, write_text
@@ -66,11 +67,14 @@ def export_to_report(
     )
     stored = spark.read.parquet
 
+    def score_top(folder: str) -> None:
+        score_selection(skip_trailing_rows(stored(baseline), RANK, ks[-1]), folder, ks[-1])
+
     def rank_and_gate(issues: DataFrame) -> None:
         stage("text", lambda folder: construct_text(issues, folder, min_len))
         stage("ranking", lambda folder: rank_backlog(stored(processed), folder, min_len))
-        stage("scoring", lambda folder: score_selection(stored(baseline), folder, ks[-1]))
-        stage("gate", partial(gate_top_sets, spark, baseline, scores, policy_path, ks=ks))
+        stage("scoring", score_top)
+        stage("gate", partial(gate_stored_baseline, spark, baseline, scores, policy_path, ks=ks))
 
     files = spread(read_export_files(spark, export_path), "file_id")
     stage("ingest", lambda folder: ingest_exports(files, folder))

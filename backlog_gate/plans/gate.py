@@ -21,7 +21,7 @@ from backlog_gate.operators.gate import (
     split_ready_deferred,
 )
 from backlog_gate.operators.ordering import for_each_k, set_sizes
-from backlog_gate.operators.ranking import leading_rows
+from backlog_gate.operators.ranking import leading_rows, skip_trailing_rows
 from backlog_gate.operators.signals import parse_scores
 from backlog_gate.policy import Policy, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS, RANK, SCORE_COLUMNS
@@ -45,7 +45,7 @@ class GateRun:
     summary: DataFrame
 
 
-def gate_top_sets(
+def gate_stored_baseline(
     spark: SparkSession,
     baseline_path: str,
     scores_path: str,
@@ -54,21 +54,41 @@ def gate_top_sets(
     ks: Sequence[int] = DEFAULT_KS,
     order_by: str = RANK,
 ) -> GateRun:
-    """Gate the first k rows of a stored baseline for each k, or all rows if there are fewer.
+    """Run `gate_top_sets` on stored tables, reading no more of the baseline than its top.
+
+    To take a CSV baseline in file order, whatever its ranks, pass ``order_by="row_no"``.
+    """
+    baseline, scores = run_together(
+        spark,
+        lambda: skip_trailing_rows(read_table(spark, baseline_path), order_by, set_sizes(ks)[-1]),
+        lambda: read_table(spark, scores_path),
+    )
+    return gate_top_sets(baseline, scores, policy_path, out_dir, ks, order_by)
+
+
+def gate_top_sets(
+    baseline: DataFrame,
+    scores: DataFrame,
+    policy_path: str,
+    out_dir: str,
+    ks: Sequence[int] = DEFAULT_KS,
+    order_by: str = RANK,
+) -> GateRun:
+    """Gate the first k rows of a baseline for each k, or all rows if there are fewer.
 
     Writes each set's ready rows to ``gated/k=K``, all ``verdicts``, one report per k in
     ``set_reports.json`` and the combined ``gate_report.json``. A policy that can't be applied is
-    refused before anything is written. The sets are nested, so only the largest is gated. To take
-    a CSV baseline in file order, whatever its ranks, pass ``order_by="row_no"``.
+    refused before any of these is written. The sets are nested, so only the largest is gated.
     """
-    ks = set_sizes(ks)
-    policy, scores, top = run_together(
-        spark,
-        lambda: load_gate_policy(spark, policy_path),
-        lambda: parse_scores(read_table(spark, scores_path)),
-        lambda: materialize(leading_rows(read_table(spark, baseline_path), order_by, ks[-1])),
+    spark, ks, scores = baseline.sparkSession, set_sizes(ks), parse_scores(scores)
+
+    def resolve_policy() -> tuple[Policy, Gate]:
+        declared = load_gate_policy(spark, policy_path)
+        return declared, resolve_gate(scores, declared)
+
+    top, (policy, gate) = run_together(
+        spark, lambda: materialize(leading_rows(baseline, order_by, ks[-1])), resolve_policy
     )
-    gate = resolve_gate(scores, policy)
     verdicts = write_table(apply_gate(top, scores_of(top, scores), gate), f"{out_dir}/verdicts")
     sets = for_each_k(verdicts, ks, "position").drop("position")
     ready, _ = split_ready_deferred(sets)

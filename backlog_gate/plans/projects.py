@@ -5,23 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from backlog_gate.analysis.projects import project_gate_summary, project_reports, project_top_sets
-from backlog_gate.functions.values import folder_name
 from backlog_gate.policy import DECILE_POLICY, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS
 from backlog_gate.sources.storage import materialize
-from backlog_gate.sources.tables import write_report_per, write_table
+from backlog_gate.sources.tables import write_per_group_and_k, write_report_per, write_table
 
 
 def freeze_project_sets(rows: DataFrame, out_dir: str, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
     """Write each project's top sets to ``project_sets/folder=PROJECT/k=K``, and return them."""
     sets = materialize(project_top_sets(rows, ks))
-    (
-        sets.withColumn("folder", folder_name("project"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "folder")
-        .write.mode("overwrite")
-        .partitionBy("folder", "k")
-        .parquet(f"{out_dir}/project_sets")
-    )
+    write_per_group_and_k(sets, "project", f"{out_dir}/project_sets")
     return sets
 
 

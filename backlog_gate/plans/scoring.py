@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import run_together
 from backlog_gate.operators.audit import score_audit
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.operators.ordering import number_rows
 from backlog_gate.operators.scoring_runs import merge_signal_files, preflight_files, signal_status
 from backlog_gate.operators.signals import as_signal, merge_signals
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK, SCORE_COLUMNS, SIGNALS, Signal
@@ -106,7 +105,8 @@ def score_selection(
     placed = balanced_join(
         merged, scorer_input.select("issue_key", "position", RANK, "class"), ["issue_key"]
     )
-    numbered = number_rows(placed, ["position", *SCORE_COLUMNS], "row_no")
+    ordered = placed.orderBy("position", *SCORE_COLUMNS)
+    numbered = ordered.withColumn("row_no", F.monotonically_increasing_id())
     scores = write_table(
         numbered.select("row_no", "issue_key", RANK, "class", *SCORE_COLUMNS), f"{out_dir}/scores"
     )

@@ -14,7 +14,6 @@ from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY, Policy, QuantileP
 from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, RANK, SCORE_COLUMNS
 from backlog_gate.sources.policies import parse_policies, save_gate_policy
 from backlog_gate.sources.storage import materialize, scratch_path
-from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
 
 # Issues that pass the decile gate but would fail this one are close calls.
@@ -35,12 +34,12 @@ _QUANTILE_TOTALS = (
 
 
 def _gate_top_sets(spark: SparkSession, data_dir: str, policy: Policy) -> GateRun:
-    """Run the gate job. It reads no rank beyond the largest set, so no other is stored for it."""
+    """Run the gate job. It reads no rank beyond the largest set, so the rest is never sorted."""
     tracker, out_dir = Tracker(spark, data_dir), scratch_path(spark, "gate")
-    baseline_path, policy_path = f"{out_dir}/baseline", f"{out_dir}/policy.json"
+    policy_path = f"{out_dir}/policy.json"
     save_gate_policy(spark, policy, policy_path)
-    write_table(build_baseline(tracker.issues(), depth=DEFAULT_DEPTH), baseline_path)
-    return gate_top_sets(spark, baseline_path, tracker.path("issue_scores"), policy_path, out_dir)
+    baseline = build_baseline(tracker.issues(), depth=DEFAULT_DEPTH)
+    return gate_top_sets(baseline, tracker.table("issue_scores"), policy_path, out_dir)
 
 
 def quantile_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def signal_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and ranges of the scores file, and whether any score follows its row order."""
-    return audit_scores(Tracker(spark, data_dir).score_texts(), scratch_path(spark, "audit"))
+    scores = Tracker(spark, data_dir).table("issue_scores")
+    return audit_scores(scores, scratch_path(spark, "audit"))
 
 
 def score_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:

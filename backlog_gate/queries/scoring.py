@@ -20,7 +20,7 @@ from backlog_gate.schemas import (
 )
 from backlog_gate.scoring.inputs import backlog_scoring_input
 from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
-from backlog_gate.sources.storage import materialize, scratch_path
+from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
 
 
@@ -29,7 +29,7 @@ def _whole_backlog(spark: SparkSession, data_dir: str, per_project: bool = False
 
 
 def _top_selection(tracker: Tracker) -> DataFrame:
-    return materialize(build_baseline(tracker.issues(), depth=DEFAULT_DEPTH))
+    return build_baseline(tracker.issues(), depth=DEFAULT_DEPTH)
 
 
 def scorer_input_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def read_issues(spark: SparkSession, path: str) -> DataFrame:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """A scores table as it was delivered, with missing values as null and a ``row_no``."""
     table = with_row_numbers(read_table(spark, path))
-    return missing_as_null(table, [name for name, kind in table.dtypes if kind == "string"])
+    return missing_as_null(table, table.columns)
 
 
 def read_selections(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from backlog_gate.operators.columns import empty_table
-from backlog_gate.sources.storage import last_finished, remove_own_folder
+from backlog_gate.sources.storage import last_finished, remove_own_folder, replacing_writer
 
 
 class SnapshotTable:
@@ -48,7 +48,7 @@ class SnapshotTable:
         following = 0 if current is None else current + 1
         if version is None or version >= following:
             folder = f"{self.path}/version={following if version is None else version}"
-            state.write.mode("overwrite").parquet(folder)
+            replacing_writer(state, folder).parquet(folder)
             self.schema = state.schema
             self._written.append(folder)
             while len(self._written) > self.keep:
@@ -96,7 +96,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return the stored copy."""
         folder = f"{self.path}/batch={batch}"
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
+        replacing_writer(rows, folder).partitionBy(*self.partition_by).parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def append_new(self, rows: DataFrame, key: str, batch: int) -> None:

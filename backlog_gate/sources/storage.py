@@ -3,16 +3,20 @@
 Paths may be on any file system that Hadoop supports.
 """
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Unique to this process, so that nothing in the folder belongs to anyone else.
 _SCRATCH_NAME = f"backlog-gate-{uuid.uuid4().hex}"
 
+# What an output folder holds: data files, partition folders, and the committer's own files.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging.*")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
@@ -48,6 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. Raises if anything else is there."""
+    file_system, location = _locate(df.sparkSession, path)
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        if file_system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
+            raise FileExistsError(f"{path} holds something other than an earlier output.")
+    return df.write.mode("overwrite")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """The tables and reports that stages hand to each other.
 
 Stages write Parquet. CSV with a header is for exchanging tables with people and outside scorers.
-Every writer replaces earlier output, so a job can be run again.
+Every writer replaces earlier output, and nothing else, so a job can be run again.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,7 @@ from backlog_gate.functions.values import (
 )
 from backlog_gate.operators.columns import missing_as_null, quoted, source_order
 from backlog_gate.operators.ordering import number_rows
-from backlog_gate.sources.storage import is_finished
+from backlog_gate.sources.storage import is_finished, replacing_writer
 
 # Columns that stages compute as integers, and that get their type back when read from CSV.
 _COUNTERS = {"record_no": "long", "row_no": "long", "text_len": "int", "priority_ordinal": "int"}
@@ -99,7 +99,7 @@ def write_stage_table(df: DataFrame, path: str) -> None:
         for field in df.schema
         if isinstance(field.dataType, ArrayType | MapType | StructType)
     }
-    df.withColumns(nested).write.mode("overwrite").options(**QUOTING).csv(
+    replacing_writer(df.withColumns(nested), path).options(**QUOTING).csv(
         path,
         header=True,
         lineSep="\n",
@@ -112,7 +112,7 @@ def write_stage_table(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return the stored copy."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(df, path).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
@@ -124,21 +124,28 @@ def write_per_k(sets: DataFrame, path: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report as JSON, one document per row, with null fields spelled out."""
-    report.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing_writer(report, path).json(path, ignoreNullFields=False)
 
 
 def write_report_per(reports: DataFrame, column: str, path: str) -> None:
     """Write the report of each value of ``column`` to its own folder, ``report=VALUE``."""
-    writers = reports.sparkSession.sparkContext.defaultParallelism
-    (
-        reports.withColumn("report", folder_name(F.col(column).cast("string")))
-        .repartition(writers, "report")
-        .write.mode("overwrite")
-        .partitionBy("report")
-        .json(path, ignoreNullFields=False)
+    filed = _by_folder(reports, column, "report")
+    replacing_writer(filed, path).partitionBy("report").json(path, ignoreNullFields=False)
+
+
+def write_per_group_and_k(sets: DataFrame, column: str, path: str) -> None:
+    """Write the sets of each value of ``column`` to folders of their own, ``folder=VALUE/k=K``."""
+    replacing_writer(_by_folder(sets, column, "folder"), path).parquet(
+        path, partitionBy=["folder", "k"]
     )
 
 
+def _by_folder(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Name a folder after ``column``, and share the folders out so that each gets one file."""
+    writers = df.sparkSession.sparkContext.defaultParallelism
+    return df.withColumn(name, folder_name(F.col(column).cast("string"))).repartition(writers, name)
+
+
 def reuse_or_compute(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, built and stored first unless a finished one is there.
 

@@ -38,6 +38,7 @@ def drop_redeliveries(updates: DataFrame) -> DataFrame:
     """Let each ``update_id`` through once.
 
     There is no watermark, since a message may be repeated after any time. The state holds the ids
-    alone, and is meant for the RocksDB state store once they outgrow the executors' memory.
+    alone, and the recommended session settings keep it in RocksDB rather than on the heap. Copies
+    of one id meet in one task, but only as many as fit in a micro-batch, whose size is limited.
     """
     return updates.dropDuplicates(["update_id"])

@@ -11,7 +11,7 @@ from backlog_gate.errors import PolicyError
 from backlog_gate.operators.gate import apply_gate, resolve_gate, resolve_gates, tally_verdicts
 from backlog_gate.operators.ranking import build_baseline, rankable
 from backlog_gate.operators.signals import parse_scores
-from backlog_gate.plans.gate import gate_backlog, gate_by_each_policy, gate_top_sets
+from backlog_gate.plans.gate import gate_backlog, gate_by_each_policy, gate_stored_baseline
 from backlog_gate.plans.projects import gate_projects
 from backlog_gate.policy import (
     DECILE_POLICY,
@@ -57,7 +57,7 @@ def run_gate(spark, baseline, tmp_path, out):
         write_table(baseline, f"{tmp_path}/baseline")
         write_table(score_table(spark, *score_rows, kind="string"), f"{tmp_path}/scores")
         paths = (f"{tmp_path}/{name}" for name in ("baseline", "scores", "policy.json"))
-        return gate_top_sets(spark, *paths, out, ks=[10, 3])
+        return gate_stored_baseline(spark, *paths, out, ks=[10, 3])
 
     return run
 

@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlog_gate.operators.joins import balanced_join, balanced_left_join
-from backlog_gate.operators.ranking import build_baseline, leading_rows, priority_rank, rankable
+from backlog_gate.operators.ranking import (
+    build_baseline,
+    priority_rank,
+    rankable,
+    skip_trailing_rows,
+)
 from backlog_gate.operators.signals import merge_signals
 from backlog_gate.queries import all_queries
+from backlog_gate.schemas import RANK
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
 from tests.helpers import configured
@@ -40,12 +46,13 @@ def keyed(spark, key: str, column: str, hot: bool):
     )
 
 
-def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan):
+def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark, plan):
     with configured(spark, SMALL_CLUSTER):
         per_key = keyed(spark, "key", "b", hot=False).groupBy("key").sum("b")
         joined = balanced_join(keyed(spark, "key", "a", hot=True), per_key, ["key"], "left")
-        assert len(joined.collect()) == 30_000
-        assert "skew=true" in plan(joined, "simple")
+        counts = joined.groupBy("key").agg(F.count("sum(b)"), F.sum("a"))
+        assert sum(n for _, n, _ in counts.collect()) == 30_000
+        assert "skew=true" in plan(counts, "simple")
 
 
 def test_a_hot_key_is_split_on_the_optional_side_of_a_left_join(spark, plan):
@@ -73,7 +80,7 @@ def test_a_top_set_needs_no_sort_and_no_unused_column(spark, sites, plan):
 
 def test_the_top_of_a_stored_baseline_is_found_by_a_pushed_filter(spark, sites, plan, out):
     stored = write_table(build_baseline(Tracker(spark, sites["tiny"]).issues()), out)
-    assert "LessThanOrEqual(rank_priority_only,50)" in plan(leading_rows(stored, n=50))
+    assert "LessThanOrEqual(rank_priority_only,50)" in plan(skip_trailing_rows(stored, RANK, 50))
 
 
 @pytest.mark.parametrize("name", ["score_file_types", "score_file_audit"])

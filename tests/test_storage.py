@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from backlog_gate.execution import run_together, spread
 from backlog_gate.sources import storage
 from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.tables import write_per_k, write_table
 from tests.helpers import rows, table, values
 
 
@@ -46,6 +47,17 @@ def test_a_local_session_gets_one_folder_of_its_own():
     assert storage.shared_folder(session) == storage.shared_folder(session)
 
 
+def test_a_writer_replaces_earlier_output_but_nothing_else(spark, tmp_path, out):
+    write_per_k(spark.range(3).selectExpr("id", "id AS k"), out)
+    assert values(write_table(spark.range(1), out), "id") == [0]
+
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_stopped_commit_leaves_the_previous_state(spark, out):
     snapshots = SnapshotTable(spark, out)
     with pytest.raises(FileNotFoundError):

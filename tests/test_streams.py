@@ -1,6 +1,5 @@
 """Streams reach the same state whatever the arrival order, the batches, and the restarts."""
 
-from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,9 +14,10 @@ from backlog_gate.sources.feeds import read_export_feed
 from backlog_gate.sources.snapshots import SnapshotTable
 from backlog_gate.sources.tracker import TABLE_SCHEMAS, Tracker
 from backlog_gate.streaming.exports import ingest_export_feed
-from backlog_gate.streaming.gate import alert_on_deferrals, track_gated_top
-from backlog_gate.streaming.signals import merge_signal_feeds, track_thresholds
-from backlog_gate.streaming.updates import clean_updates, monitor_daily_quality, track_issue_states
+from backlog_gate.streaming.gate import track_gated_top
+from backlog_gate.streaming.signals import track_thresholds
+from backlog_gate.streaming.site import run_site_stream
+from backlog_gate.streaming.updates import clean_updates
 from tests.helpers import (
     assert_same_result,
     assert_within_rank_error,
@@ -28,20 +28,14 @@ from tests.helpers import (
     values,
 )
 
-JOBS = {
-    "stream_export_ingest": lambda feed, _, out: ingest_export_feed(
-        feed.table("export_files"), out
-    ),
-    "stream_clean_updates": lambda feed, _, out: clean_updates(feed.updates(), out),
-    "stream_issue_state": lambda feed, _, out: track_issue_states(feed.updates(), out),
-    "stream_daily_quality": lambda feed, _, out: monitor_daily_quality(feed.updates(), out),
-    "stream_signal_merge": lambda feed, _, out: merge_signal_feeds(feed.signals(), out),
-    "stream_gate_alerts": lambda feed, site, out: alert_on_deferrals(
-        feed.updates(), site.scores(), out
-    ),
-    "stream_topk_gate": lambda feed, site, out: track_gated_top(
-        site.issues(), feed.updates(), site.scores(), out
-    ),
+DEFINITIONS = {
+    "exports": "stream_export_ingest",
+    "updates": "stream_clean_updates",
+    "states": "stream_issue_state",
+    "daily": "stream_daily_quality",
+    "top": "stream_topk_gate",
+    "alerts": "stream_gate_alerts",
+    "signals": "stream_signal_merge",
 }
 
 
@@ -59,33 +53,33 @@ def run_with_restarts(spark, site, tmp_path, out):
             whole = pq.read_table(site.path(name))
             folder = tmp_path / "feed" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(whole[third::3], folder / f"{third}.parquet")
+            if name not in ("issue_export", "issue_scores"):
+                pq.write_table(whole[third::3], folder / f"{third}.parquet")
+            elif third == 0:
+                pq.write_table(whole, folder / "whole.parquet")
 
-    def run(job: Callable[[Tracker, Tracker, str], DataFrame]) -> DataFrame:
-        feed = Tracker(spark, str(tmp_path / "feed"), streaming=True)
+    def run(job: str) -> DataFrame:
+        arriving = Tracker(spark, str(tmp_path / "feed"))
         for third in range(2):
             deliver(third)
-            job(feed, site, out)
+            run_site_stream(arriving, job, out)
         # As if the job had stopped after writing the second batch but before recording that.
         for record in Path(out, "checkpoint", "commits").glob("*1*"):
             record.unlink()
         deliver(2)
-        return job(feed, site, out)
+        return run_site_stream(arriving, job, out)
 
     return run
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_replays_change_nothing(spark, site, run_with_restarts, out, name):
-    expected = run_sql(site.folder, definition(name))
-    assert_same_result(run_with_restarts(JOBS[name]).select(*expected.column_names), expected)
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_restarts_and_replays_change_nothing(site, run_with_restarts, job):
+    expected = run_sql(site.folder, definition(DEFINITIONS[job]))
+    assert_same_result(run_with_restarts(job).select(*expected.column_names), expected)
 
 
 def test_thresholds_keep_their_count_and_bound_across_restarts(site, run_with_restarts):
-    def job(feed, _, out):
-        return track_thresholds(feed.signal(SPECIFICITY), feed.signal(VOLATILITY), out)
-
-    found = {row.signal_name: row for row in run_with_restarts(job).collect()}
+    found = {row.signal_name: row for row in run_with_restarts("thresholds").collect()}
     for signal, q in ((SPECIFICITY, 0.1), (VOLATILITY, 0.9)):
         scores = values(site.signal(signal).dropna(subset=signal.column), signal.column)
         assert found[signal.column].n_values == len(scores)
@@ -110,7 +104,7 @@ def test_streams_can_start_before_any_file_has_arrived(spark, site, tmp_path, ou
 
 
 def test_updates_without_a_key_are_set_aside_once(spark, site, run_with_restarts, out):
-    run_with_restarts(JOBS["stream_issue_state"])
+    run_with_restarts("states")
     keyless = site.updates().where("issue_key IS NULL").distinct()
     assert values(spark.read.parquet(f"{out}/keyless"), "update_id") == values(keyless, "update_id")
 
