@@ -1,31 +1,46 @@
-"""A naive Bayes text classifier. Training is one aggregation, whatever the number of issues."""
+"""Text classifiers whose size and number of scans don't depend on the number of issues."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import limit_fan_in
+from backlog_gate.models.examples import PENALTY_ROWS
+
 # Bounds the model's size. Rarer labels are stray spellings, and are never predicted.
 MAX_LABELS = 256
+LOGISTIC_ITERATIONS = 10
 
 
-def common_labels(examples: DataFrame, label: str) -> list[str]:
-    """The labels of the training rows that a model should know, the most frequent first."""
+def common_labels(examples: DataFrame, label: str) -> dict[str, int]:
+    """The labels that a model should know with their training rows, the most frequent first."""
     counts = examples.where("split = 'train'").groupBy(label).count()
-    return [row[label] for row in counts.orderBy(F.desc("count"), label).take(MAX_LABELS)]
-
-
-def train_classifier(examples: DataFrame, label: str, labels: list[str]) -> PipelineModel:
-    """Learn to tell the ``labels`` apart from the ``features`` of the training rows."""
+    return dict(counts.orderBy(F.desc("count"), label).take(MAX_LABELS))
+
+
+def train_classifier(
+    examples: DataFrame, label: str, label_counts: dict[str, int], calibrated: bool
+) -> PipelineModel:
+    """Learn to tell the `common_labels` apart from the ``features`` of the training rows.
+
+    Naive Bayes needs one scan, but is far surer than it is right. Where people will read the
+    probability, ``calibrated`` spends a few more scans on logistic regression instead.
+    """
+    classifier = NaiveBayes()
+    if calibrated and len(label_counts) > 1:
+        classifier = LogisticRegression(
+            maxIter=LOGISTIC_ITERATIONS,
+            regParam=PENALTY_ROWS / sum(label_counts.values()),
+            standardization=False,
+        )
+    labels = list(label_counts)
     index = F.array_position(F.lit(labels), F.col(label)) - 1
     training = examples.where("split = 'train'").select("features", index.alias("label"))
-    stages = [
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(training.where("label >= 0"))
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return Pipeline(stages=[classifier, to_name]).fit(limit_fan_in(training.where("label >= 0")))
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.execution import run_together
+from backlog_gate.models.examples import PENALTY_ROWS
 
 ESTIMATED_SCORES = ("s", "v")
 
-# The penalty weighs as much as this many rows, so it fades as the training set grows.
-PENALTY_ROWS = 20.0
-
 
 def train_estimators(examples: DataFrame) -> PipelineModel | None:
     """Learn both scores from the ``features`` of the training rows. None if there are none."""

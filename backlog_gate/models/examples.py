@@ -1,5 +1,6 @@
 """The examples that the text models learn from, and their split into training and test rows."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +9,14 @@ from backlog_gate.functions.text import to_text, tokens
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.signals import latest_scores
 from backlog_gate.operators.text import filter_min_length
-from backlog_gate.scoring.features import hashed_words
 
 # One labelled row in this many is held out for testing.
 HOLD_OUT_EVERY = 5
 
-# Regression needs memory for the square of its features, so it gets fewer.
+# A regression's penalty weighs as much as this many rows, so it fades as the data grows.
+PENALTY_ROWS = 20.0
+
+# Least squares needs memory for the square of its features, so it gets fewer.
 CLASSIFIER_BUCKETS = 4096
 REGRESSION_BUCKETS = 1024
 
@@ -27,12 +30,18 @@ def _with_tokens(issues: DataFrame) -> DataFrame:
     return filter_min_length(issues).withColumn("tokens", tokens(to_text("summary")))
 
 
-def type_examples(issues: DataFrame) -> DataFrame:
-    """Each issue with enough text, labelled with its type.
+def _with_features(tokenized: DataFrame, buckets: int) -> DataFrame:
+    """Hash the words, so that no vocabulary is needed and a model's size is fixed.
 
-    Here and below a word counts once per issue, so that a pasted log doesn't drown out the rest.
+    A word counts once per issue, so that a pasted log doesn't drown out the rest.
     """
-    return hashed_words(_with_tokens(issues), CLASSIFIER_BUCKETS, binary=True).select(
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
+    return hashing.transform(tokenized)
+
+
+def type_examples(issues: DataFrame) -> DataFrame:
+    """Each issue with enough text, labelled with its type."""
+    return _with_features(_with_tokens(issues), CLASSIFIER_BUCKETS).select(
         "row_no", _split(F.isnotnull("issue_type")), "issue_type", "features"
     )
 
@@ -41,14 +50,14 @@ def priority_examples(issues: DataFrame) -> DataFrame:
     """Each issue with enough text, labelled if its priority is known. Its type counts as a word."""
     words = F.array_append("tokens", F.concat(F.lit("type:"), issue_class()))
     typed = _with_tokens(issues).withColumn("tokens", words)
-    return hashed_words(typed, CLASSIFIER_BUCKETS, binary=True).select(
+    return _with_features(typed, CLASSIFIER_BUCKETS).select(
         "row_no", "issue_key", _split(F.isnotnull(priority_ordinal())), "priority", "features"
     )
 
 
 def score_examples(issues: DataFrame, scores: DataFrame) -> DataFrame:
     """Each issue with enough text, labelled with its last ``s`` and ``v`` that both lie in 0..1."""
-    described = hashed_words(_with_tokens(issues), REGRESSION_BUCKETS, binary=True)
+    described = _with_features(_with_tokens(issues), REGRESSION_BUCKETS)
     labels = latest_scores(scores.where("s BETWEEN 0 AND 1 AND v BETWEEN 0 AND 1"))
     return balanced_join(described, labels, ["issue_key"], "left").select(
         "row_no", "issue_key", _split(F.isnotnull("s")), "s", "v", "features"

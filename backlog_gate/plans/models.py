@@ -29,17 +29,22 @@ def predict_issue_types(issues: DataFrame, out_dir: str) -> DataFrame:
 
 def suggest_priorities(issues: DataFrame, out_dir: str) -> DataFrame:
     """Learn priorities from text and type; issues without a known one go to a ``review_list``."""
-    predictions = _train_and_classify(priority_examples(issues), "priority", out_dir)
+    examples = priority_examples(issues)
+    predictions = _train_and_classify(examples, "priority", out_dir, calibrated=True)
     suggestions = predictions.withColumnRenamed("predicted", "suggested_priority")
     write_table(suggestions.where("split = 'unlabelled'").drop("split"), f"{out_dir}/review_list")
     return suggestions
 
 
-def _train_and_classify(examples: DataFrame, label: str, out_dir: str) -> DataFrame:
+def _train_and_classify(
+    examples: DataFrame, label: str, out_dir: str, calibrated: bool = False
+) -> DataFrame:
     """Write the ``model``, its ``predictions`` for all rows, and ``evaluation.json``."""
     examples = materialize(examples)
     labels = common_labels(examples, label)
-    model = _saved_copy(train_classifier(examples, label, labels), out_dir) if labels else None
+    model = None
+    if labels:
+        model = _saved_copy(train_classifier(examples, label, labels, calibrated), out_dir)
     predictions = write_table(classify(examples, model), f"{out_dir}/predictions")
     report = accuracy_report(predictions, label, commonest=next(iter(labels), None))
     write_report(report, f"{out_dir}/evaluation.json")

@@ -1,6 +1,5 @@
 """Jobs for the scorers that work per system. Each writes its signal and metadata on the run."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from backlog_gate.scoring import embedding
 from backlog_gate.scoring.inputs import preflight
 from backlog_gate.scoring.lexical import CONCRETE_LENGTH
 from backlog_gate.scoring.specificity import VAGUE_WORDS, score_system_specificity
+from backlog_gate.scoring.word_vectors import DIMENSIONS, HASH_BUCKETS, WordVectors
 from backlog_gate.sources.tables import write_stage_table
 
 
@@ -22,14 +22,13 @@ def run_embedding_criticality(
     to later runs keeps their scores comparable.
     """
     preflight(scorer_input)
-    counts = embedding.word_counts(scorer_input, row_id)
-    if model_path is None:
+    spark = scorer_input.sparkSession
+    given = WordVectors.load(spark, model_path) if model_path else None
+    embedded, model = embedding.embed_issues(scorer_input, given, row_id)
+    if given is None:
         model_path = f"{out_dir}/embedding_model"
-        model = embedding.fit_embedding(counts)
-        model.write().overwrite().save(model_path)
-    else:
-        model = PipelineModel.load(model_path)
-    signal = write_signal(embedding.embedding_criticality(counts, model), CRITICALITY, out_dir)
+        model.save(spark, model_path)
+    signal = write_signal(embedding.embedding_criticality(embedded), CRITICALITY, out_dir)
     _write_metadata(signal, "criticality", f"{out_dir}/criticality_meta.csv", model=model_path)
     return signal
 
@@ -65,9 +64,9 @@ def run_embedding_volatility(
         signal,
         "v_final",
         f"{out_dir}/volatility_meta.csv",
-        hash_buckets=embedding.HASH_BUCKETS,
-        dimensions=embedding.DIMENSIONS,
-        neighbourhood_components=embedding.NEIGHBOURHOOD_COMPONENTS,
+        hash_buckets=HASH_BUCKETS,
+        dimensions=DIMENSIONS,
+        neighbourhood_components=len(embedding.NEIGHBOURHOOD_COMPONENTS),
     )
     return signal
 

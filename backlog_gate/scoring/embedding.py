@@ -1,82 +1,60 @@
-"""Scorers that compare issues by text embeddings instead of by exact words.
-
-The embedding is latent semantic analysis: hashed TF-IDF vectors, projected on their principal
-components, so that words used together count as alike. It is learned from the issues themselves,
-and its size depends on neither the number of issues nor the vocabulary.
-"""
+"""Scorers that compare issues by text embeddings instead of by exact words."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, PCA, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import cached
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.scoring.features import hashed_words
 from backlog_gate.scoring.inputs import PEER_GROUP
 from backlog_gate.scoring.lexical import tokenize
+from backlog_gate.scoring.word_vectors import DIMENSIONS, WordVectors, word_buckets
 from backlog_gate.sources.storage import materialize
 
-HASH_BUCKETS = 512
-DIMENSIONS = 32
+# The signs of these components divide a peer group into neighbourhoods. The very first component
+# is what all texts have in common, so it would divide nothing.
+NEIGHBOURHOOD_COMPONENTS = range(1, 7)
 
-# The signs of this many leading components divide a peer group into neighbourhoods.
-NEIGHBOURHOOD_COMPONENTS = 6
+# Smaller components are rounding noise, and count as not positive.
+NOISE = 1e-5
 
 
-def word_counts(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
-    """The stored identity and hashed word counts, ``features``, of each row that has tokens."""
-    return materialize(hashed_words(tokenize(scorer_input, row_id), HASH_BUCKETS))
+def embed_issues(
+    scorer_input: DataFrame, model: WordVectors | None = None, row_id: str = "req_id"
+) -> tuple[DataFrame, WordVectors]:
+    """The stored identity and ``embedding`` of each row that has tokens, and the model behind it.
 
+    Unless a model is given, it is learned from the input.
+    """
+    texts = tokenize(scorer_input, row_id).withColumn("buckets", word_buckets()).drop("tokens")
+    if model is None:
+        texts = materialize(texts)
+        model = WordVectors.fit(texts)
+    return materialize(texts.withColumn("embedding", model.embed()).drop("buckets")), model
 
-def fit_embedding(counts: DataFrame) -> PipelineModel:
-    """Learn a model that turns `word_counts` into an ``embedding`` of length 1.
 
-    Texts that are all alike have no components, so they are then embedded by their counts alone.
-    """
-    fingerprint = F.xxhash64("features")
-    if not counts.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
-        return PipelineModel([Normalizer(inputCol="features", outputCol="embedding")])
-    weighting = Pipeline(
-        stages=[
-            IDF(inputCol="features", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="unit_weights"),
-        ]
-    ).fit(counts)
-    with cached(weighting.transform(counts).select("unit_weights")) as weighted:
-        pca = PCA(inputCol="unit_weights", outputCol="components", k=DIMENSIONS).fit(weighted)
-    to_unit_length = Normalizer(inputCol="components", outputCol="embedding")
-    return PipelineModel([*weighting.stages, pca, to_unit_length])
-
-
-def embedding_criticality(counts: DataFrame, model: Transformer) -> DataFrame:
+def embedding_criticality(embedded: DataFrame) -> DataFrame:
     """``criticality``: how closely a row points the way of its peer group, from 0 to 1."""
-    return _with_group_sum(model.transform(counts), PEER_GROUP).select(
-        *counts.drop("features").columns, _closeness("vector", "group_sum").alias("criticality")
+    return _with_group_sum(embedded, PEER_GROUP).select(
+        *embedded.drop("embedding").columns, _closeness_to("group_sum").alias("criticality")
     )
 
 
-def embedding_volatility(counts: DataFrame, model: Transformer) -> DataFrame:
+def embedding_volatility(embedded: DataFrame) -> DataFrame:
     """``v_final``: how far a row is even from the peers most like it, from 0 to 1.
 
     A row is compared with the mean of the other rows in its neighbourhood, never with each of
     them. A row without ``n_neighbours`` gets 1.
     """
-    leading = F.slice(vector_to_array(F.col("embedding")), 1, NEIGHBOURHOOD_COMPONENTS)
-    signs = F.aggregate(leading, F.lit(0), lambda bits, x: 2 * bits + (x > 0).cast("int"))
-    placed = model.transform(counts).withColumn("neighbourhood", signs)
-
-    others = F.zip_with("group_sum", "vector", lambda total, own: total - own)
-    closeness = F.when(F.col("group_size") > 1, _closeness("vector", "others")).otherwise(0.0)
+    signs = " + ".join(f"if(embedding[{i}] > {NOISE}, {2**i}, 0)" for i in NEIGHBOURHOOD_COMPONENTS)
+    placed = embedded.withColumn("neighbourhood", F.expr(signs))
+    others = F.zip_with("group_sum", "embedding", lambda total, own: total - own)
+    closeness = F.when(F.col("group_size") > 1, _closeness_to("others")).otherwise(0.0)
     return (
         _with_group_sum(placed, [*PEER_GROUP, "neighbourhood"])
         .withColumn("others", others)
         .select(
-            *counts.drop("features").columns,
+            *embedded.drop("embedding").columns,
             (F.col("group_size") - 1).alias("n_neighbours"),
             (1 - closeness).alias("v_final"),
         )
@@ -85,37 +63,35 @@ def embedding_volatility(counts: DataFrame, model: Transformer) -> DataFrame:
 
 def score_embedding_criticality(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
     """`embedding_criticality` as a scorer that learns the embedding from its input."""
-    counts = word_counts(scorer_input, row_id)
-    return embedding_criticality(counts, fit_embedding(counts))
+    embedded, _ = embed_issues(scorer_input, row_id=row_id)
+    return embedding_criticality(embedded)
 
 
 def score_embedding_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
     """`embedding_volatility` as a scorer that learns the embedding from its input."""
-    counts = word_counts(scorer_input, row_id)
-    return embedding_volatility(counts, fit_embedding(counts))
+    embedded, _ = embed_issues(scorer_input, row_id=row_id)
+    return embedding_volatility(embedded)
 
 
 def _with_group_sum(embedded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row its embedding as an array, ``vector``, and its group's sum and size.
+    """Give each row the sum of its group's embeddings, and the group's size.
 
     The sums are stored first. Spark then knows if they are few, and spares the rows a shuffle.
     """
-    groups = materialize(
-        embedded.groupBy(*by).agg(
-            vector_to_array(Summarizer.sum(F.col("embedding"))).alias("group_sum"),
-            F.count("*").alias("group_size"),
-        )
+    sums = ", ".join(f"sum(embedding[{i}])" for i in range(DIMENSIONS))
+    groups = embedded.groupBy(*by).agg(
+        F.expr(f"array({sums}) AS group_sum"), F.count("*").alias("group_size")
     )
-    rows = embedded.withColumn("vector", vector_to_array(F.col("embedding")))
-    return balanced_join(rows, groups, by, "left")
+    return balanced_join(embedded, materialize(groups), by)
 
 
-def _closeness(unit: str, other: str) -> Column:
-    """The cosine of a unit array with another; opposite and undefined directions count as 0."""
+def _closeness_to(other: str) -> Column:
+    """The cosine of the embedding with another array; opposite or undefined directions give 0."""
 
     def dot(left: str, right: str) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x * y)
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    cosine = F.try_divide(dot(unit, other), F.sqrt(dot(other, other)))
+    lengths = F.sqrt(dot("embedding", "embedding") * dot(other, other))
+    cosine = F.try_divide(dot("embedding", other), lengths)
     return F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))

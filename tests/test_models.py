@@ -43,6 +43,9 @@ def test_priorities_are_learned_and_suggested_for_review(spark, tracker, out):
     result = suggest_priorities(tracker.issues(), out).toPandas()
     assert_beats_the_commonest_label(result, "priority", "suggested_priority", 0.05, out)
     assert result.confidence.between(0.2, 1).all()
+    held_out = result[result.split == "test"]
+    hits = held_out.priority == held_out.suggested_priority
+    assert held_out.confidence.mean() == pytest.approx(hits.mean(), abs=0.05)
     unknown = sorted(result.row_no[~result.priority.isin(PRIORITIES)])
     assert values(spark.read.parquet(f"{out}/review_list"), "row_no") == unknown
 
@@ -77,6 +80,14 @@ def test_held_out_rows_teach_the_models_nothing(spark, out):
     assert rows(estimates, "estimated_s", "estimated_v") == [(0.25, 0.0)] * 4
 
 
+@pytest.mark.parametrize("priorities", [["Major"], ["Major", "Minor", "Major"]])
+def test_priorities_can_be_learned_from_next_to_nothing(spark, out, priorities):
+    issues = issue_table(spark, *(issue("A", priority=p) for p in [*priorities, "High"]))
+    suggestions = suggest_priorities(issues, out)
+    assert set(values(suggestions, "suggested_priority")) == {"Major"}
+    assert all(0.5 < confidence <= 1 for confidence in values(suggestions, "confidence"))
+
+
 def test_without_training_rows_there_is_no_advice(spark, out):
     issues = issue_table(spark, issue("A")).withColumn("row_no", F.lit(5))
     suggestions = suggest_priorities(issues, f"{out}/priorities")

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
@@ -28,8 +27,19 @@ from backlog_gate.scoring import embedding
 from backlog_gate.scoring.inputs import missing_inputs, preflight
 from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
 from backlog_gate.scoring.specificity import score_system_specificity
+from backlog_gate.scoring.word_vectors import DIMENSIONS, HASH_BUCKETS, WordVectors
 from backlog_gate.sources.tables import read_stage_table
-from tests.helpers import file_times, issue, issue_table, json_documents, rows, table, values
+from tests.helpers import (
+    configured,
+    evaluate,
+    file_times,
+    issue,
+    issue_table,
+    json_documents,
+    rows,
+    table,
+    values,
+)
 
 INPUT = "req_id string, system string, class string, text string"
 
@@ -38,6 +48,10 @@ def scorer_input(spark, issues):
     return table(spark, INPUT, issues).withColumn("source", F.lit("test"))
 
 
+def cosine(a, b) -> float:
+    return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+
+
 @pytest.fixture(scope="module")
 def random_issues() -> list[tuple]:
     draw = random.Random(8)
@@ -134,21 +148,36 @@ def test_system_specificity_ranks_each_system_on_its_own_scale(spark, out):
     assert described == [("P", "3", "-0.6"), ("Q", "2", "0.25")]
 
 
+def test_word_vectors_match_a_plain_singular_value_decomposition(spark):
+    draw = random.Random(10)
+    texts = [draw.choices(range(0, HASH_BUCKETS, 7), k=draw.randint(1, 30)) for _ in range(300)]
+    counts = np.array([np.bincount(text, minlength=HASH_BUCKETS) for text in texts])
+    weights = np.log1p(counts) * np.log((len(texts) + 2) / ((counts > 0).sum(axis=0) + 1))
+    left, strengths, _ = np.linalg.svd(weights / np.linalg.norm(weights, axis=1, keepdims=True))
+    expected = (left * strengths)[:, :DIMENSIONS]
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        df = table(spark, "buckets array<int>", [(text,) for text in texts]).repartition(3)
+        found = np.array(evaluate(spark, WordVectors.fit(df).embed, texts, "array<int>"))
+    assert np.abs(found @ found.T - expected @ expected.T).max() < 1e-3
+
+
 def test_embedding_criticality_is_the_cosine_to_the_peer_centre(spark, topical_issues, out):
     issues = scorer_input(spark, topical_issues)
     found = dict(rows(run_embedding_criticality(issues, out), "req_id", "criticality"))
 
-    model = PipelineModel.load(f"{out}/embedding_model")
-    embedded = model.transform(embedding.word_counts(issues)).collect()
+    model = WordVectors.load(spark, f"{out}/embedding_model")
+    embedded = embedding.embed_issues(issues, model)[0].collect()
     expected = {}
     for row in embedded:
-        centre = sum(r.embedding.toArray() for r in embedded if r[1:3] == row[1:3])
-        expected[row.req_id] = max(row.embedding.dot(centre) / np.linalg.norm(centre), 0)
-    assert found == pytest.approx(expected)
+        centre = np.sum([r.embedding for r in embedded if r[1:3] == row[1:3]], axis=0)
+        expected[row.req_id] = max(cosine(centre, row.embedding), 0)
+    assert found == pytest.approx(expected, abs=1e-6)
     assert found.pop("stray") < 0.2 < 0.7 < min(found.values())
 
     again = run_embedding_criticality(issues, f"{out}/later", f"{out}/embedding_model")
-    assert dict(rows(again, "req_id", "criticality")) == pytest.approx(expected)
+    assert dict(rows(again, "req_id", "criticality")) == pytest.approx(expected, abs=1e-6)
 
 
 def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, topical_issues, out):
@@ -160,16 +189,15 @@ def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, top
     assert 0 <= min(found.values()) <= np.median(list(found.values())) < 0.2
     assert values(read_stage_table(spark, f"{out}/volatility_meta.csv"), "n_rows") == ["1", "121"]
 
-    counts = embedding.word_counts(issues)
-    model = embedding.fit_embedding(counts)
-    vectors = {row[:3]: row.embedding.toArray() for row in model.transform(counts).collect()}
-    leading = embedding.NEIGHBOURHOOD_COMPONENTS
-    places = {row: (*row[1:], *(vector[:leading] > 0)) for row, vector in vectors.items()}
+    embedded, _ = embedding.embed_issues(issues)
+    vectors = {row[:3]: np.array(row.embedding) for row in embedded.collect()}
+    leading = list(embedding.NEIGHBOURHOOD_COMPONENTS)
+    places = {row: (*row[1:], *(vectors[row][leading] > embedding.NOISE)) for row in vectors}
     expected = {}
     for row, vector in vectors.items():
         near = [vectors[r] for r in vectors if r != row and places[r] == places[row]]
-        expected[row[0]] = 1 - max(vector @ sum(near) / np.linalg.norm(sum(near)), 0) if near else 1
-    scored = embedding.embedding_volatility(counts, model)
+        expected[row[0]] = 1 - max(cosine(vector, sum(near)), 0) if near else 1
+    scored = embedding.embedding_volatility(embedded)
     assert dict(rows(scored, "req_id", "v_final")) == pytest.approx(expected, abs=1e-9)
 
 
@@ -178,11 +206,10 @@ def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, top
 )
 def test_embedding_scorers_need_no_variety(spark, n_copies, criticality, volatility):
     issues = scorer_input(spark, [(str(i), "P", "Bug", "same words") for i in range(n_copies)])
-    counts = embedding.word_counts(issues)
-    model = embedding.fit_embedding(counts)
-    found = values(embedding.embedding_criticality(counts, model), "criticality")
+    embedded, _ = embedding.embed_issues(issues)
+    found = values(embedding.embedding_criticality(embedded), "criticality")
     assert found == pytest.approx(criticality)
-    found = values(embedding.embedding_volatility(counts, model), "v_final")
+    found = values(embedding.embedding_volatility(embedded), "v_final")
     assert found == pytest.approx(volatility, abs=1e-9)
 
 
