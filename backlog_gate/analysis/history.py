@@ -20,7 +20,7 @@ from backlog_gate.operators.ranking import SORT_COLUMNS
 from backlog_gate.operators.signals import latest_scores, upsert_scores
 from backlog_gate.policy import DECILE_POLICY, Policy
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 
 def ready_set_changes(

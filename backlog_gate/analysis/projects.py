@@ -21,7 +21,7 @@ from backlog_gate.operators.quantiles import grouped_quantiles
 from backlog_gate.operators.ranking import priority_order, sort_keys
 from backlog_gate.policy import DECILE_POLICY, QUANTILE_RULE, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 _PROJECT_KEY = ["project", "issue_key"]
 

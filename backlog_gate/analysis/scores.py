@@ -14,7 +14,7 @@ from backlog_gate.operators.quantiles import exact_quantiles
 from backlog_gate.operators.ranking import SORT_COLUMNS, priority_rank, with_standing
 from backlog_gate.operators.signals import is_complete, latest_scores, latest_signals
 from backlog_gate.schemas import DEFAULT_DEPTH, SCORE_COLUMNS
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 
 def score_coverage(issues: DataFrame, scores: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:

@@ -17,7 +17,7 @@ from backlog_gate.operators.ranking import priority_rank, sort_keys
 from backlog_gate.operators.signals import is_complete
 from backlog_gate.policy import DECILE_POLICY, QUANTILE_RULE, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_DEPTH, DEFAULT_KS, RANK
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 
 def threshold_sensitivity(

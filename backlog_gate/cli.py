@@ -35,7 +35,6 @@ from backlog_gate.scoring.inputs import DEFAULT_SOURCE, DEFAULT_SYSTEM, prefligh
 from backlog_gate.sources.exports import read_export_files, read_issue_export
 from backlog_gate.sources.inputs import read_issues, read_scores, read_selections
 from backlog_gate.sources.policies import load_gate_policy
-from backlog_gate.sources.storage import remove_scratch
 from backlog_gate.sources.tables import (
     is_csv,
     read_score_table,
@@ -45,6 +44,7 @@ from backlog_gate.sources.tables import (
     write_table,
 )
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import remove_scratch
 from backlog_gate.streaming.site import STREAMS, run_site_stream
 
 Command = Callable[[SparkSession, Namespace], None]

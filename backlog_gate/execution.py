@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,14 +52,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(scan: DataFrame, *row_id: str) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of heavy per-row work.
+def is_one_wave(scan: DataFrame) -> bool:
+    """Whether a file scan has no more partitions than there are cores.
 
-    A few row groups would otherwise pin that work to a few cores. A scan with more partitions than
-    there are cores is left alone, so large inputs are never shuffled for this.
+    It then takes as long as its slowest task, and a few row groups can leave most cores idle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *row_id)
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def deal_out(df: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle the rows into one partition per core."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def spread(scan: DataFrame, *row_id: str) -> DataFrame:
+    """Deal a small scan out ahead of heavy per-row work. Large ones are never shuffled for this."""
+    return deal_out(scan, *row_id) if is_one_wave(scan) else scan
 
 
 def limit_fan_in(df: DataFrame) -> DataFrame:

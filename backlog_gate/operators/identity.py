@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.execution import run_together
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.execution import limit_fan_in, shuffle_partitions
 from backlog_gate.functions.values import ColumnOrName
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 # The largest top-N that is merged and numbered in one task.
 SMALL_TOP_N = 2_000

@@ -11,8 +11,8 @@ from backlog_gate.functions.labels import absent_names, first_that_holds
 from backlog_gate.functions.values import is_bad_number, null_if_missing, to_number_lenient
 from backlog_gate.operators.columns import with_costly_columns
 from backlog_gate.operators.signals import merge_signals
+from backlog_gate.operators.stage_files import column_index, column_values, parse_stage_files
 from backlog_gate.schemas import SCORE_FILE_COLUMNS, SIGNALS, Signal
-from backlog_gate.sources.stage_files import column_index, column_values, parse_stage_files
 
 _SIGNAL_KINDS = [signal.name for signal in SIGNALS]
 

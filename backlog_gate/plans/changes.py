@@ -24,8 +24,8 @@ from backlog_gate.operators.signals import latest_scores, upsert_scores
 from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN
 from backlog_gate.scoring.inputs import prepare_scoring_input
 from backlog_gate.sources.snapshots import SnapshotTable
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import write_table
+from backlog_gate.storage import materialize
 
 
 def merge_updates(issues: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
-from backlog_gate.execution import run_together, spread
+from backlog_gate.execution import run_together
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.operators.ranking import skip_trailing_rows
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
@@ -19,7 +19,7 @@ from backlog_gate.policy import policy_json
 from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, RANK
 from backlog_gate.sources.exports import export_loads, raw_issues, read_export_files
 from backlog_gate.sources.policies import load_gate_policy
-from backlog_gate.sources.storage import exists, is_finished, mark_finished, read_text, write_text
+from backlog_gate.storage import exists, is_finished, mark_finished, read_text, write_text
 
 
 def export_to_sets(
@@ -32,7 +32,7 @@ def export_to_sets(
 ) -> DataFrame:
     """Parse, clean, validate and rank the files at ``export_path``, and freeze the top-k sets."""
     ks = set_sizes(ks)
-    files = spread(read_export_files(spark, export_path), "file_id")
+    files = read_export_files(spark, export_path)
     issues = ingest_exports(files, f"{out_dir}/ingest")
     processed = construct_text(issues, f"{out_dir}/text", min_len)
     rank_backlog(processed, f"{out_dir}/ranking", min_len, strict)
@@ -76,7 +76,7 @@ def export_to_report(
         stage("scoring", score_top)
         stage("gate", partial(gate_stored_baseline, spark, baseline, scores, policy_path, ks=ks))
 
-    files = spread(read_export_files(spark, export_path), "file_id")
+    files = read_export_files(spark, export_path)
     stage("ingest", lambda folder: ingest_exports(files, folder))
     issues = raw_issues(export_loads(files, f"{out_dir}/ingest").read())
     run_together(

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from backlog_gate.execution import run_together
 from backlog_gate.operators.profile import nest_profile, preview, profile_counts, profile_report
 from backlog_gate.sources.exports import export_loads, parse_export_files, raw_issues
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import (
     write_report,
     write_report_per,
     write_stage_table,
     write_table,
 )
+from backlog_gate.storage import materialize
 
 
 def ingest_exports(files: DataFrame, out_dir: str) -> DataFrame:

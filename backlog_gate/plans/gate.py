@@ -26,7 +26,6 @@ from backlog_gate.operators.signals import parse_scores
 from backlog_gate.policy import Policy, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS, RANK, SCORE_COLUMNS
 from backlog_gate.sources.policies import load_gate_policy, parse_policies
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import (
     read_table,
     write_per_k,
@@ -34,6 +33,7 @@ from backlog_gate.sources.tables import (
     write_report_per,
     write_table,
 )
+from backlog_gate.storage import materialize
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from backlog_gate.models.clusters import CORNERS, assign_clusters, describe_clus
 from backlog_gate.models.estimator import error_report, estimate_scores, train_estimators
 from backlog_gate.models.examples import priority_examples, score_examples, type_examples
 from backlog_gate.operators.signals import is_complete
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import write_report, write_table
+from backlog_gate.storage import materialize
 
 
 def predict_issue_types(issues: DataFrame, out_dir: str) -> DataFrame:

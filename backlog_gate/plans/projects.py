@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from backlog_gate.analysis.projects import project_gate_summary, project_reports, project_top_sets
 from backlog_gate.policy import DECILE_POLICY, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import write_per_group_and_k, write_report_per, write_table
+from backlog_gate.storage import materialize
 
 
 def freeze_project_sets(rows: DataFrame, out_dir: str, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:

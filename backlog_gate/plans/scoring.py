@@ -1,5 +1,6 @@
 """Jobs that prepare, run, merge and audit the three scorers."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +23,10 @@ from backlog_gate.scoring.inputs import (
     scoring_selection,
 )
 from backlog_gate.scoring.lexical import DEFAULT_SCORERS
-from backlog_gate.sources.storage import is_finished
 from backlog_gate.sources.tables import reuse_or_compute, write_report, write_table
+from backlog_gate.storage import is_finished
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,10 @@ def write_scorer_input(
 def preflight_inputs(files: DataFrame, out_dir: str) -> Preflight:
     """Check every scorer-input file by its own header, and write the findings to ``preflight``."""
     findings = write_table(preflight_files(files), f"{out_dir}/preflight")
-    return Preflight(findings, passed=findings.where("NOT file_ok").isEmpty())
+    passed = findings.where("NOT file_ok").isEmpty()
+    if not passed:
+        log.warning("Some scorer inputs lack columns; see %s/preflight.", out_dir)
+    return Preflight(findings, passed)
 
 
 def signal_path(out_dir: str, signal: Signal) -> str:
@@ -79,8 +85,9 @@ def score_selection(
 ) -> ScoringRun:
     """Score the top ``depth`` of a ranked selection, and write the merged and audited ``scores``.
 
-    ``scorers`` replaces any of the default scorers, by signal name. A signal that is already
-    finished in ``out_dir`` is used as it stands, so a stopped run can simply be started again.
+    ``scorers`` replaces any of the default scorers, by signal name. The scorer input and any
+    signal that are already finished in ``out_dir`` are used as they stand. So a stopped run can
+    simply be started again, and another selection needs another folder.
     """
     spark = selection.sparkSession
     if unknown := set(scorers) - set(DEFAULT_SCORERS):

@@ -17,8 +17,8 @@ from backlog_gate.operators.selections import (
 from backlog_gate.operators.signals import parse_scores, score_columns
 from backlog_gate.policy import DECILE_POLICY, Policy
 from backlog_gate.schemas import SCORE_COLUMNS
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tables import write_report, write_table
+from backlog_gate.storage import materialize
 
 _EXAMPLES = 20
 

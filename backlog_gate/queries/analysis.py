@@ -8,8 +8,8 @@ from backlog_gate.operators.gate import apply_gate, resolve_gate, resolve_gates,
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY
 from backlog_gate.schemas import DEFAULT_DEPTH
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import materialize
 
 
 def _issues_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

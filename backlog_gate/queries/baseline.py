@@ -9,9 +9,9 @@ from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlo
 from backlog_gate.plans.end_to_end import export_to_sets
 from backlog_gate.plans.projects import freeze_project_sets
 from backlog_gate.schemas import RANK
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 _SET_COLUMNS = ("issue_key", "priority", "created_ts", "text_len")
 

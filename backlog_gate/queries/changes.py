@@ -12,8 +12,8 @@ from backlog_gate.plans.changes import (
     refresh_baseline,
     write_rescoring_worklist,
 )
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 _STATE = ("project", "created_ts", "updated_ts", "issue_type", "status", "priority", "summary")
 

@@ -8,13 +8,13 @@ from backlog_gate.execution import spread
 from backlog_gate.operators.profile import duplicate_keys, preview
 from backlog_gate.plans.exports import ingest_exports, profile_export, profile_projects
 from backlog_gate.sources.exports import check_export_files
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tables import read_stage_table, write_stage_table
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tracker(spark, data_dir).table("export_files"), "file_id")
+    return Tracker(spark, data_dir).table("export_files")
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

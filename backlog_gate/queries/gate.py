@@ -8,13 +8,20 @@ from backlog_gate.operators.gate import reason_counts, resolve_gate, resolve_gat
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.operators.selections import label_three_ways
 from backlog_gate.plans.end_to_end import export_to_report
-from backlog_gate.plans.gate import GateRun, gate_backlog, gate_by_each_policy, gate_top_sets
+from backlog_gate.plans.gate import (
+    GateRun,
+    gate_backlog,
+    gate_by_each_policy,
+    gate_stored_baseline,
+    gate_top_sets,
+)
 from backlog_gate.plans.projects import gate_projects
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY, Policy, QuantilePolicy
 from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, RANK, SCORE_COLUMNS
 from backlog_gate.sources.policies import parse_policies, save_gate_policy
-from backlog_gate.sources.storage import materialize, scratch_path
+from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import materialize, scratch_path
 
 # Issues that pass the decile gate but would fail this one are close calls.
 INSPECTION_MARGIN = QuantilePolicy(s_min_quantile=0.15, v_max_quantile=0.85)
@@ -33,13 +40,22 @@ _QUANTILE_TOTALS = (
 )
 
 
+def _new_run(spark: SparkSession, policy: Policy) -> tuple[str, str]:
+    """The paths of a policy file and of the new output folder that it was saved in."""
+    out_dir = scratch_path(spark, "gate")
+    save_gate_policy(spark, policy, f"{out_dir}/policy.json")
+    return f"{out_dir}/policy.json", out_dir
+
+
+def _baseline_top(tracker: Tracker) -> DataFrame:
+    """The gate reads no rank beyond its largest set, so the rest of the backlog is never sorted."""
+    return build_baseline(tracker.issues(), depth=DEFAULT_DEPTH)
+
+
 def _gate_top_sets(spark: SparkSession, data_dir: str, policy: Policy) -> GateRun:
-    """Run the gate job. It reads no rank beyond the largest set, so the rest is never sorted."""
-    tracker, out_dir = Tracker(spark, data_dir), scratch_path(spark, "gate")
-    policy_path = f"{out_dir}/policy.json"
-    save_gate_policy(spark, policy, policy_path)
-    baseline = build_baseline(tracker.issues(), depth=DEFAULT_DEPTH)
-    return gate_top_sets(baseline, tracker.table("issue_scores"), policy_path, out_dir)
+    tracker = Tracker(spark, data_dir)
+    scores = tracker.table("issue_scores")
+    return gate_top_sets(_baseline_top(tracker), scores, *_new_run(spark, policy))
 
 
 def quantile_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +70,12 @@ def fixed_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the top 50, 100, 250 and 500 issues the decile gate defers, and why."""
-    summary = _gate_top_sets(spark, data_dir, DECILE_POLICY).summary
-    return summary.selectExpr("k", "gate_rule", *_QUANTILE_TOTALS)
+    tracker = Tracker(spark, data_dir)
+    policy_path, out_dir = _new_run(spark, DECILE_POLICY)
+    baseline_path, scores_path = f"{out_dir}/baseline", tracker.path("issue_scores")
+    write_table(_baseline_top(tracker), baseline_path)
+    run = gate_stored_baseline(spark, baseline_path, scores_path, policy_path, out_dir)
+    return run.summary.selectExpr("k", "gate_rule", *_QUANTILE_TOTALS)
 
 
 def gated_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +91,8 @@ def gate_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate report of the delivered CSV files, scored from their text alone."""
-    out_dir = scratch_path(spark, "export-to-report")
-    delivery, policy_path = Tracker(spark, data_dir).path("export_files"), f"{out_dir}/policy.json"
-    save_gate_policy(spark, DECILE_POLICY, policy_path)
-    summary = export_to_report(spark, delivery, policy_path, out_dir)
+    delivery = Tracker(spark, data_dir).path("export_files")
+    summary = export_to_report(spark, delivery, *_new_run(spark, DECILE_POLICY))
     return summary.selectExpr("k", "scored_count", *_QUANTILE_TOTALS)
 
 

@@ -9,8 +9,8 @@ from backlog_gate.plans.models import (
     predict_issue_types,
     suggest_priorities,
 )
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:

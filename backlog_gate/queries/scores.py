@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.analysis import scores as analysis
+from backlog_gate.execution import spread
 from backlog_gate.operators import scoring_runs, signals
 from backlog_gate.operators.ranking import rankable
 from backlog_gate.plans.scoring import audit_scores, merge_scoring_runs, preflight_inputs
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 
 def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tracker(spark, data_dir).table("stage_files")
+    return spread(Tracker(spark, data_dir).table("stage_files"), "file_id")
 
 
 def scorer_preflight_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from backlog_gate.schemas import (
 )
 from backlog_gate.scoring.inputs import backlog_scoring_input
 from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 
 def _whole_backlog(spark: SparkSession, data_dir: str, per_project: bool = False) -> DataFrame:

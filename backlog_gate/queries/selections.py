@@ -10,8 +10,8 @@ from backlog_gate.operators.selections import (
     prefix_gate,
 )
 from backlog_gate.plans.selections import annotate_selections, freeze_selections
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 
 
 def selection_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

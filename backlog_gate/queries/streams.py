@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.schemas import RANK, SPECIFICITY, VOLATILITY
-from backlog_gate.sources.storage import scratch_path
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import scratch_path
 from backlog_gate.streaming.exports import ingest_export_feed
 from backlog_gate.streaming.gate import alert_on_deferrals, track_gated_top
 from backlog_gate.streaming.signals import merge_signal_feeds, track_thresholds

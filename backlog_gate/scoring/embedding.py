@@ -9,7 +9,7 @@ from backlog_gate.operators.joins import balanced_join
 from backlog_gate.scoring.inputs import PEER_GROUP
 from backlog_gate.scoring.lexical import tokenize
 from backlog_gate.scoring.word_vectors import DIMENSIONS, WordVectors, word_buckets
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 # The signs of these components divide a peer group into neighbourhoods. The very first component
 # is what all texts have in common, so it would divide nothing.

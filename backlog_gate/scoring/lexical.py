@@ -14,7 +14,7 @@ from backlog_gate.operators.columns import with_costly_columns
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import running_totals
 from backlog_gate.scoring.inputs import PEER_GROUP
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 # A token of at least this many characters counts as concrete, as does any that holds a digit.
 CONCRETE_LENGTH = 8

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.scoring.lexical import concrete_share, tokenize, with_percent_rank
-from backlog_gate.sources.storage import materialize
+from backlog_gate.storage import materialize
 
 # English words that leave open what is meant or whether it is wanted.
 VAGUE_WORDS = (

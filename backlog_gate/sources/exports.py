@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backlog_gate.execution import deal_out, is_one_wave, spread
 from backlog_gate.functions.csv import (
     QUOTING,
     first_fault,
@@ -25,6 +26,9 @@ QUARANTINE = "quarantine"
 
 _WIDTH = len(ISSUE_FIELDS)
 
+# Neighbouring records are dealt out together, because they compress better that way.
+_RECORDS_PER_RUN = 256
+
 
 def read_issue_export(
     spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
@@ -79,9 +83,12 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     A sound file gives a ``raw_issues`` row for each record, numbered by ``record_no``. A broken
     file gives a single ``quarantine`` row with its ``fault`` and its whole text, and a file without
     records gives an ``empty_files`` row.
+
+    In a delivery small enough for one file to dominate it, the records are dealt out before their
+    fields are parsed. Only finding that file's record boundaries is then left to a single task.
     """
-    sound = F.isnull("fault")
-    records = _split_files(files).select(
+    is_small, sound = is_one_wave(files), F.isnull("fault")
+    records = _split_files(deal_out(files, "file_id") if is_small else files).select(
         "file_id",
         "file_name",
         "received_at",
@@ -89,6 +96,8 @@ def parse_export_files(files: DataFrame) -> DataFrame:
         F.when(~sound, F.col("csv_text")).alias("csv_text"),
         F.posexplode_outer(F.when(sound, F.col("records"))).alias("index", "record"),
     )
+    if is_small:
+        records = deal_out(records, "file_id", F.expr(f"index div {_RECORDS_PER_RUN}"))
     parts = {QUARANTINE: ~sound, RAW_ISSUES: F.isnotnull("record")}
     parsed = records.select(
         "*",
@@ -123,7 +132,7 @@ def quarantined_files(parsed: DataFrame) -> DataFrame:
 
 def check_export_files(files: DataFrame) -> DataFrame:
     """Say of each file whether it is sound, and if not, why and after how many records it fails."""
-    split = _split_files(files).withColumn(
+    split = _split_files(spread(files, "file_id")).withColumn(
         "sound_records", F.size("records") - F.isnotnull("fault").cast("int")
     )
     sound = F.slice("records", 1, F.col("sound_records"))

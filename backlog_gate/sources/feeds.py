@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.sources.exports import as_export_files
-from backlog_gate.sources.storage import is_file
+from backlog_gate.storage import is_file
 
 # What one core takes on per micro-batch. A long backlog is worked off in several batches.
 _BYTES_PER_CORE = 256 * 1024**2

@@ -17,7 +17,7 @@ from backlog_gate.policy import (
     QuantilePolicy,
     policy_json,
 )
-from backlog_gate.sources.storage import write_text
+from backlog_gate.storage import write_text
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT = "map<string, string>"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from backlog_gate.operators.columns import empty_table
-from backlog_gate.sources.storage import last_finished, remove_own_folder, replacing_writer
+from backlog_gate.storage import last_finished, remove_own_folder, replacing_writer
 
 
 class SnapshotTable:

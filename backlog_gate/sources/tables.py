@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from backlog_gate.execution import deal_out
 from backlog_gate.functions.csv import QUOTING
 from backlog_gate.functions.values import (
     MISSING_MARKERS,
@@ -19,7 +20,7 @@ from backlog_gate.functions.values import (
 )
 from backlog_gate.operators.columns import missing_as_null, quoted, source_order
 from backlog_gate.operators.ordering import number_rows
-from backlog_gate.sources.storage import is_finished, replacing_writer
+from backlog_gate.storage import is_finished, replacing_writer
 
 # Columns that stages compute as integers, and that get their type back when read from CSV.
 _COUNTERS = {"record_no": "long", "row_no": "long", "text_len": "int", "priority_ordinal": "int"}
@@ -142,8 +143,7 @@ def write_per_group_and_k(sets: DataFrame, column: str, path: str) -> None:
 
 def _by_folder(df: DataFrame, column: str, name: str) -> DataFrame:
     """Name a folder after ``column``, and share the folders out so that each gets one file."""
-    writers = df.sparkSession.sparkContext.defaultParallelism
-    return df.withColumn(name, folder_name(F.col(column).cast("string"))).repartition(writers, name)
+    return deal_out(df.withColumn(name, folder_name(F.col(column).cast("string"))), name)
 
 
 def reuse_or_compute(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

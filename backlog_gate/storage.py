@@ -14,6 +14,12 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Unique to this process, so that nothing in the folder belongs to anyone else.
 _SCRATCH_NAME = f"backlog-gate-{uuid.uuid4().hex}"
 
+# Whatever the cluster's defaults, an output is replaced as a whole and marked when it is finished.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 # What an output folder holds: data files, partition folders, and the committer's own files.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging.*")
 
@@ -59,7 +65,7 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         if file_system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
             raise FileExistsError(f"{path} holds something other than an earlier output.")
-    return df.write.mode("overwrite")
+    return df.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import spread
 from backlog_gate.functions.issues import ranking_faults
 from backlog_gate.functions.labels import first_that_holds
 from backlog_gate.sources.exports import export_loads, parse_export_files, raw_issues
@@ -23,8 +22,7 @@ def ingest_export_feed(files: DataFrame, out_dir: str, every: str | None = None)
     quality = SnapshotTable(spark, f"{out_dir}/quality", _file_counts(loads.read()).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_export_files(spread(batch, "file_id"))
-        counts = _file_counts(loads.append(parsed, batch_id))
+        counts = _file_counts(loads.append(parse_export_files(batch), batch_id))
         # A file lies in one batch only, so all counts simply add up.
         totals = (
             counts.unionByName(quality.read())

@@ -12,6 +12,8 @@ from backlog_gate.execution import session_builder
 from tests.helpers import configured
 from tests.sites import write_awkward_site, write_empty_site
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark",
     max_examples=8,
@@ -25,6 +27,8 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # Test queries are over before the JVM's optimising compiler would pay off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_COMPILER)
     session = (
         session_builder("backlog-gate-tests")
         .master("local[*]")

@@ -18,8 +18,8 @@ from backlog_gate.queries.definitions import definition
 from backlog_gate.schemas import BASELINE_COLUMNS, ISSUE_FIELDS, RANK
 from backlog_gate.scoring.inputs import preflight
 from backlog_gate.sources.snapshots import SnapshotTable
-from backlog_gate.sources.storage import materialize
 from backlog_gate.sources.tracker import Tracker
+from backlog_gate.storage import materialize
 from tests.helpers import assert_same_result, rows, run_sql, score_table, table, values
 
 

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from backlog_gate.functions.values import MISSING_MARKERS
+from backlog_gate.operators.stage_files import parse_stage_files
 from backlog_gate.schemas import ISSUE_FIELDS
 from backlog_gate.sources.exports import (
     check_export_files,
@@ -15,7 +16,6 @@ from backlog_gate.sources.exports import (
     raw_issues,
     read_issue_export,
 )
-from backlog_gate.sources.stage_files import parse_stage_files
 from backlog_gate.sources.tables import (
     read_score_table,
     read_stage_table,

@@ -12,6 +12,11 @@ from backlog_gate.operators.ranking import (
     rankable,
     skip_trailing_rows,
 )
+from backlog_gate.operators.scoring_runs import (
+    audit_score_files,
+    infer_column_types,
+    preflight_files,
+)
 from backlog_gate.operators.signals import merge_signals
 from backlog_gate.queries import all_queries
 from backlog_gate.schemas import RANK
@@ -83,9 +88,9 @@ def test_the_top_of_a_stored_baseline_is_found_by_a_pushed_filter(spark, sites,
     assert "LessThanOrEqual(rank_priority_only,50)" in plan(skip_trailing_rows(stored, RANK, 50))
 
 
-@pytest.mark.parametrize("name", ["score_file_types", "score_file_audit"])
-def test_file_checks_read_only_their_kinds_and_shuffle_nothing(spark, sites, plan, name):
-    text = plan(all_queries()[name](spark, sites["tiny"]))
+@pytest.mark.parametrize("check", [infer_column_types, audit_score_files, preflight_files])
+def test_file_checks_read_only_their_kinds_and_shuffle_nothing(spark, sites, plan, check):
+    text = plan(check(Tracker(spark, sites["tiny"]).table("stage_files")))
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(kind", text)
     assert "Exchange" not in text
     assert text.count("regexp_extract_all(csv_text") == 1

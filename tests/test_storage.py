@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from backlog_gate import storage
 from backlog_gate.execution import run_together, spread
-from backlog_gate.sources import storage
 from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
 from backlog_gate.sources.tables import write_per_k, write_table
 from tests.helpers import rows, table, values
