@@ -13,12 +13,15 @@ from backlog_gate.operators.gate import (
     REASONS,
     Gate,
     attach_scores,
+    resolve_gates,
+    scores_of,
+)
+from backlog_gate.operators.gate_reports import (
     combined_report,
     gate_summary,
     quantile_thresholds,
-    resolve_gates,
-    scores_of,
     set_reports,
+    with_blank_rows,
 )
 from backlog_gate.policy import FIXED_RULE, QUANTILE_RULE
 from backlog_gate.schemas import DEFAULT_KS, RANK, SCORE_COLUMNS
@@ -48,8 +51,8 @@ def compare_policies(
         ]
         each_policy = F.inline(F.array(*limits).cast(f"array<struct<{_LIMITS}>>"))
         tallied = scored.select("*", each_policy).withColumns(gate.marks)
-        groups = top.sparkSession.range(1, numPartitions=1).select(each_policy)
-        return gate_summary(tallied, gate, ks, groups=groups)
+        by = ["policy_name", "gate_rule", *(f"{x}_limit" for x in SCORE_COLUMNS)]
+        return gate_summary(with_blank_rows(tallied, RANK, each_policy), gate, ks, by=by)
 
     usable = policies.where("status = 'ok'").toLocalIterator()
     summaries = [summarize(rows) for rows in batched(usable, POLICIES_PER_PASS)]

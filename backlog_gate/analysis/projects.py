@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.operators.columns import source_order
-from backlog_gate.operators.gate import (
-    Gate,
+from backlog_gate.operators.gate import Gate, fill_unscored
+from backlog_gate.operators.gate_reports import (
     combined_report,
-    fill_unscored,
     gate_summary,
     occurring_reasons,
     quantile_thresholds,

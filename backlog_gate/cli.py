@@ -108,10 +108,11 @@ def text(spark: SparkSession, args: Namespace) -> None:
     print(f"Kept {processed.count()} issues.")
 
 
-@_command("table", "out", "min-len", "strict")
+@_command("table", "out", "strict")
 def rank(spark: SparkSession, args: Namespace) -> None:
-    """Rank issues by priority, then age, then key."""
-    baseline = rank_backlog(read_issues(spark, args.table), args.out, args.min_len, args.strict)
+    """Rank processed issues by priority, then age, then key."""
+    # Which texts are long enough was settled by the text stage.
+    baseline = rank_backlog(read_issues(spark, args.table), args.out, min_len=0, strict=args.strict)
     print(f"Ranked {baseline.count()} issues.")
 
 

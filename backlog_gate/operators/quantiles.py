@@ -118,18 +118,22 @@ class _Bracket:
 
     def contents(self, max_size: int) -> str:
         """SQL for the exact counts and, if few enough values are inside, the two neighbours."""
-        up_to_low = f"count_if({self.column} <= double('{self.low}'))"
+        x, low, high = self.column, f"double('{self.low}')", f"double('{self.high}')"
+        up_to_low = f"count_if({x} <= {low})"
         picks = ["NULL", "NULL"]
         if self.n_inside <= max_size:
             ordered = f"sort_array(collect_list({self.inside}))"
             picks = [f"get({ordered}, try_cast({p} - {up_to_low} AS int))" for p in self.neighbours]
-        return f"struct({up_to_low}, count({self.inside}), array({', '.join(picks)}))"
+        span = f"count_if({x} < {low}), count_if({x} <= {high})"
+        return f"struct({span}, {up_to_low}, count({self.inside}), array({', '.join(picks)}))"
 
     def settle(self, contents: Row) -> bool:
         """Take in the exact counts, and tell whether they fix the quantile."""
         if self.n_values == 0:
             return True
-        self.n_up_to_low, self.n_inside, picks = contents
+        start, end, self.n_up_to_low, self.n_inside, picks = contents
+        if not all(start <= position < end for position in self.neighbours):
+            raise RuntimeError(f"The values of {self.column} changed between two scans.")
         lower, upper = map(self._value_at, self.neighbours, picks)
         if lower is None or upper is None:
             return False

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from backlog_gate.functions.labels import all_that_hold, first_that_holds
 from backlog_gate.functions.values import source_stem
 from backlog_gate.operators.columns import number_in, union_all
-from backlog_gate.operators.gate import MISSING_SCORES, Gate, gate_summary, tally_verdicts
+from backlog_gate.operators.gate import MISSING_SCORES, Gate, tally_verdicts
+from backlog_gate.operators.gate_reports import gate_summary
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group, for_each_k
 from backlog_gate.operators.signals import is_complete, score_notes

@@ -23,7 +23,7 @@ from backlog_gate.operators.ranking import build_baseline
 from backlog_gate.operators.signals import latest_scores, upsert_scores
 from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN
 from backlog_gate.scoring.inputs import prepare_scoring_input
-from backlog_gate.sources.snapshots import SnapshotTable
+from backlog_gate.sources.snapshots import KeyedTable, SnapshotTable
 from backlog_gate.sources.tables import write_table
 from backlog_gate.storage import materialize
 
@@ -35,7 +35,7 @@ def merge_updates(issues: DataFrame, updates: DataFrame, out_dir: str) -> DataFr
     without a key can't be merged and are collected in ``keyless``.
     """
     spark = issues.sparkSession
-    backlog = SnapshotTable(spark, f"{out_dir}/backlog")
+    backlog = KeyedTable(spark, f"{out_dir}/backlog", combine=latest_versions)
     keyless = SnapshotTable(spark, f"{out_dir}/keyless")
 
     def set_keyless_aside() -> None:
@@ -45,10 +45,11 @@ def merge_updates(issues: DataFrame, updates: DataFrame, out_dir: str) -> DataFr
     changes, _, _ = run_together(
         spark,
         lambda: materialize(current_issues(updates)),
-        lambda: backlog.commit(current_issues(issues), version=0),
+        lambda: backlog.create(current_issues(issues)),
         set_keyless_aside,
     )
-    return with_outcome(backlog.upsert(changes, ["issue_key"], combine=latest_versions))
+    backlog.upsert(changes)
+    return with_outcome(backlog.read())
 
 
 def merge_new_scores(scores: DataFrame, signals: Sequence[DataFrame], out_dir: str) -> DataFrame:

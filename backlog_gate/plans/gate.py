@@ -11,14 +11,16 @@ from backlog_gate.execution import run_together
 from backlog_gate.operators.gate import (
     Gate,
     apply_gate,
+    resolve_gate,
+    scores_of,
+    split_ready_deferred,
+)
+from backlog_gate.operators.gate_reports import (
     combined_report,
     gate_summary,
     occurring_reasons,
     quantile_thresholds,
-    resolve_gate,
-    scores_of,
     set_reports,
-    split_ready_deferred,
 )
 from backlog_gate.operators.ordering import for_each_k, set_sizes
 from backlog_gate.operators.ranking import leading_rows, skip_trailing_rows

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.analysis.estimates import approx_gate, verdicts_by_priority
 from backlog_gate.execution import run_together
-from backlog_gate.operators.gate import reason_counts, resolve_gate, resolve_gates, scores_of
+from backlog_gate.operators.gate import resolve_gate, resolve_gates, scores_of
+from backlog_gate.operators.gate_reports import reason_counts
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.operators.selections import label_three_ways
 from backlog_gate.plans.end_to_end import export_to_report

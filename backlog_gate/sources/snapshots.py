@@ -1,6 +1,6 @@
 """Stored tables that change over time, yet stay readable when a writer is stopped halfway.
 
-Both kinds are plain Parquet folders and assume one writer at a time.
+They are plain Parquet folders and assume one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -55,27 +55,74 @@ class SnapshotTable:
                 remove_own_folder(self.spark, self._written.pop(0))
         return self.read()
 
-    def upsert(
+
+class KeyedTable:
+    """A table with one row per key, kept current by upserts.
+
+    Rewriting a large table for every small batch would cost far more than the batch. So changed
+    rows are kept in a snapshot of their own, ``recent``, which overrides the ``base`` snapshot
+    until it has grown to a tenth of it. The next upsert then writes a new base.
+
+    A change replaces the stored row of its key, unless ``combine`` is given to reduce the two rows
+    to one.
+    """
+
+    MAX_RECENT_SHARE = 0.1
+
+    def __init__(
         self,
-        changes: DataFrame,
-        keys: Sequence[str],
+        spark: SparkSession,
+        path: str,
+        key: str = "issue_key",
+        schema: StructType | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        version: int | None = None,
-    ) -> DataFrame:
-        """Commit the table with ``changes``, one row per non-null key, merged in.
+    ):
+        self.key, self.combine = key, combine
+        self.base = SnapshotTable(spark, f"{path}/base", schema)
+        self.recent = SnapshotTable(spark, f"{path}/recent", schema)
 
-        A change replaces the stored row of its key, unless ``combine`` is given to reduce the two
-        rows to one. Rows without a change are copied, unshuffled if the changes are few.
-        """
-        if self.version() is None:
-            return self.commit(changes, version)
-        stored = self.read()
-        if combine is not None:
-            changed = combine(stored.join(changes, list(keys), "left_semi").unionByName(changes))
+    def version(self) -> int | None:
+        """The current version. Both snapshots draw from one sequence of numbers."""
+        return max({self.base.version(), self.recent.version()} - {None}, default=None)
+
+    def read(self) -> DataFrame:
+        """The current state."""
+        base = self.base.read()
+        if not self._has_recent():
+            return base
+        recent = self.recent.read()
+        return self._without(base, recent).unionByName(recent)
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first state, unless the table already has one."""
+        self.base.commit(rows, version=0)
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Merge in ``changes``, one row per non-null key; not again if ``version`` is reached."""
+        current = self.version()
+        if current is None:
+            self.base.commit(changes, version)
+            return
+        version = current + 1 if version is None else version
+        if version <= current:
+            return
+
+        merged = changes
+        if self.combine is not None:
+            merged = self.combine(self.read().join(changes, self.key, "semi").unionByName(changes))
+        if not self._has_recent():
+            self.recent.commit(merged, version)
+        elif self.recent.read().count() <= self.MAX_RECENT_SHARE * self.base.read().count():
+            earlier = self._without(self.recent.read(), changes)
+            self.recent.commit(earlier.unionByName(merged), version)
         else:
-            changed = changes
-        unchanged = stored.join(changes, list(keys), "left_anti").select(*stored.columns)
-        return self.commit(unchanged.unionByName(changed), version)
+            self.base.commit(self._without(self.read(), changes).unionByName(merged), version)
+
+    def _has_recent(self) -> bool:
+        return self.version() != self.base.version()
+
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others, self.key, "anti").select(*rows.columns)
 
 
 class AppendTable:

@@ -54,10 +54,15 @@ def read_stage_table(
 ) -> DataFrame:
     """Read CSV by its header, with every column as a string and missing values as null.
 
-    The line end is detected per file unless it is given.
+    All files must have the same header. The line end is detected per file unless it is given.
     """
     table = spark.read.options(**QUOTING).csv(
-        path, header=True, multiLine=True, lineSep=line_end, unescapedQuoteHandling="RAISE_ERROR"
+        path,
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        lineSep=line_end,
+        unescapedQuoteHandling="RAISE_ERROR",
     )
     return missing_as_null(table, table.columns, markers)
 

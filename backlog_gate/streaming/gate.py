@@ -10,7 +10,7 @@ from backlog_gate.operators.gate import apply_gate, resolve_gate, scores_of, spl
 from backlog_gate.operators.ranking import priority_rank
 from backlog_gate.policy import DECILE_POLICY, Policy
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK
-from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.snapshots import AppendTable, KeyedTable, SnapshotTable
 from backlog_gate.sources.tables import reuse_or_compute
 from backlog_gate.streaming.runner import drop_redeliveries, run_stream
 
@@ -45,7 +45,7 @@ def track_gated_top(
         f"{out_dir}/export_ranking",
         lambda: priority_rank(exported.where("rankable"), ["priority"]),
     )
-    touched = SnapshotTable(spark, f"{out_dir}/touched", exported.schema)
+    touched = KeyedTable(spark, f"{out_dir}/touched", "issue_key", exported.schema, latest_versions)
     gated = SnapshotTable(spark, f"{out_dir}/gated")
 
     def publish(version: int) -> None:
@@ -61,7 +61,7 @@ def track_gated_top(
             # The exported row competes too, since an update may be older than it.
             rivals = exported.join(newest, "issue_key", "left_semi").unionByName(newest)
             with cached(latest_versions(rivals)) as changes:
-                touched.upsert(changes, ["issue_key"], latest_versions, batch_id)
+                touched.upsert(changes, batch_id)
         publish(batch_id + 1)
 
     run_stream(as_standings(updates), refresh, out_dir, every)

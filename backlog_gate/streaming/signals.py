@@ -10,7 +10,7 @@ from backlog_gate.execution import cached
 from backlog_gate.operators.columns import empty_table, union_all
 from backlog_gate.operators.signals import is_complete, latest_signals
 from backlog_gate.policy import DECILE_POLICY, QuantilePolicy
-from backlog_gate.sources.snapshots import SnapshotTable
+from backlog_gate.sources.snapshots import KeyedTable, SnapshotTable
 from backlog_gate.streaming.runner import run_stream
 
 
@@ -22,12 +22,12 @@ def merge_signal_feeds(
     Keys that still await a signal are held in the stream's state for as long as it takes.
     """
     complete = latest_signals(signals).where(is_complete())
-    scores = SnapshotTable(complete.sparkSession, f"{out_dir}/scores", complete.schema)
+    scores = KeyedTable(complete.sparkSession, f"{out_dir}/scores", schema=complete.schema)
 
     def publish(batch: DataFrame, _: int) -> None:
         # A replayed batch is merged again: that changes nothing, and reading it saves its state.
         with cached(batch):
-            scores.upsert(batch, ["issue_key"])
+            scores.upsert(batch)
 
     run_stream(complete, publish, out_dir, every, "update")
     return scores.read()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import cached
+from backlog_gate.execution import cached, run_together
 from backlog_gate.functions.dates import utc_day
 from backlog_gate.functions.issues import priority_ordinal, ranking_faults
 from backlog_gate.functions.labels import first_that_holds
 from backlog_gate.functions.values import to_number_lenient
 from backlog_gate.operators.text import with_text
 from backlog_gate.schemas import ISSUE_FIELDS, MIN_TEXT_LEN
-from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.snapshots import AppendTable, KeyedTable, SnapshotTable
 from backlog_gate.streaming.runner import drop_redeliveries, run_stream
 
 LATE_AFTER_SECONDS = 3600
@@ -55,14 +55,18 @@ def track_issue_states(updates: DataFrame, out_dir: str, every: str | None = Non
     messages = updates.withColumns(
         {"first_received_at": F.col("received_at"), "last_received_at": F.col("received_at")}
     )
-    states = SnapshotTable(spark, f"{out_dir}/states", _newest_states(messages).schema)
+    schema = _newest_states(messages).schema
+    states = KeyedTable(spark, f"{out_dir}/states", schema=schema, combine=_newest_states)
     keyless = AppendTable(spark, f"{out_dir}/keyless", updates.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         unkeyed = batch.where("issue_key IS NULL").select(*updates.columns).distinct()
-        keyless.append_new(unkeyed, "update_id", batch_id)
         changes = _newest_states(batch.where("issue_key IS NOT NULL"))
-        states.upsert(changes, ["issue_key"], combine=_newest_states, version=batch_id)
+        run_together(
+            spark,
+            lambda: keyless.append_new(unkeyed, "update_id", batch_id),
+            lambda: states.upsert(changes, batch_id),
+        )
 
     run_stream(messages, merge, out_dir, every)
     return states.read()

@@ -17,7 +17,7 @@ from backlog_gate.plans.changes import (
 from backlog_gate.queries.definitions import definition
 from backlog_gate.schemas import BASELINE_COLUMNS, ISSUE_FIELDS, RANK
 from backlog_gate.scoring.inputs import preflight
-from backlog_gate.sources.snapshots import SnapshotTable
+from backlog_gate.sources.snapshots import KeyedTable, SnapshotTable
 from backlog_gate.sources.tracker import Tracker
 from backlog_gate.storage import materialize
 from tests.helpers import assert_same_result, rows, run_sql, score_table, table, values
@@ -35,7 +35,7 @@ def test_updates_give_the_same_backlog_in_any_order_and_grouping(spark, tracker,
 
     expected = run_sql(tracker.folder, definition("backlog_upsert"))
     assert_same_result(backlog.select(*expected.column_names), expected)
-    assert set(ISSUE_FIELDS) < set(SnapshotTable(spark, f"{out}/backlog").read().columns)
+    assert set(ISSUE_FIELDS) < set(KeyedTable(spark, f"{out}/backlog").read().columns)
     keyless = sum(df.where("issue_key IS NULL").distinct().count() for df in (issues, updates))
     assert SnapshotTable(spark, f"{out}/keyless").read().count() == keyless > 0
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from backlog_gate import storage
 from backlog_gate.execution import run_together, spread
-from backlog_gate.sources.snapshots import AppendTable, SnapshotTable
+from backlog_gate.sources.snapshots import AppendTable, KeyedTable, SnapshotTable
 from backlog_gate.sources.tables import write_per_k, write_table
 from tests.helpers import rows, table, values
 
@@ -79,17 +79,37 @@ def test_only_versions_of_the_same_run_are_removed(spark, out):
     assert sorted(p.name for p in Path(out).iterdir()) == ["version=0", "version=2", "version=3"]
 
 
-def test_upserts_replace_or_combine(spark, out):
-    def counts(**by_key):
-        return table(spark, "n long, key string", [(n, key) for key, n in by_key.items()])
+@pytest.mark.parametrize("adds_up", [False, True])
+def test_upserts_rewrite_the_whole_table_only_once_enough_has_changed(spark, out, adds_up):
+    def counts(keys, n):
+        return table(spark, "n long, key long", [(n, key) for key in keys])
 
     def add_up(both):
         return both.groupBy("key").sum("n").toDF("key", "n")
 
-    snapshots = SnapshotTable(spark, out)
-    snapshots.upsert(counts(a=1, b=2), ["key"])
-    snapshots.upsert(counts(b=20, c=30), ["key"])
-    assert rows(snapshots.upsert(counts(c=3), ["key"], add_up)) == [(1, "a"), (20, "b"), (33, "c")]
+    def stored():
+        return KeyedTable(spark, out, "key", combine=add_up if adds_up else None)
+
+    expected, bases = {}, []
+    for version, keys in enumerate([range(30), [1], [1, 2], [2, 3, 40], [3, 4], [4]]):
+        for _ in range(2):
+            stored().upsert(counts(keys, 10**version), version)
+        expected |= {key: 10**version + adds_up * expected.get(key, 0) for key in keys}
+        assert rows(stored().read(), "key", "n") == sorted(expected.items())
+        bases.append(stored().base.version())
+    assert bases == [0, 0, 0, 0, 4, 4]
+
+
+def test_a_stopped_upsert_leaves_the_table_readable(spark, out):
+    stored = KeyedTable(spark, out, "id")
+    stored.create(spark.range(2))
+    with pytest.raises(PySparkException, match="stopped"):
+        stored.upsert(failing_rows(spark))
+    assert values(stored.read(), "id") == [0, 1]
+
+    stored.create(spark.range(9))
+    stored.upsert(spark.range(1, 3))
+    assert values(stored.read(), "id") == [0, 1, 2]
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, out):
