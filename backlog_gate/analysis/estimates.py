@@ -1,6 +1,6 @@
 """One-scan estimates with fixed-size sketches, for when exact answers cost too much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.execution import limit_fan_in
@@ -22,20 +22,14 @@ def approx_distinct_profile(issues: DataFrame) -> DataFrame:
 
     The total merges the projects' sketches, so the issues are read once.
     """
-
-    def sketch(column: str) -> Column:
-        # Hashing first makes the empty text count, which the sketch would skip.
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_BUCKET_BITS)
-
-    projects = (
-        limit_fan_in(with_text(issues))
-        .groupBy("project")
-        .agg(
-            F.count("*").alias("n_rows"),
-            sketch("issue_key").alias("keys"),
-            sketch("text").alias("texts"),
-        )
+    # Hashes are small to carry along, and make the empty text count, which a sketch would skip.
+    hashes = with_text(issues).selectExpr(
+        "project",
+        "if(issue_key IS NULL, NULL, xxhash64(issue_key)) AS keys",
+        "xxhash64(text) AS texts",
     )
+    sketches = [F.hll_sketch_agg(x, HLL_BUCKET_BITS).alias(x) for x in ("keys", "texts")]
+    projects = limit_fan_in(hashes).groupBy("project").agg(F.count("*").alias("n_rows"), *sketches)
     total = projects.selectExpr(
         "true AS is_total",
         "coalesce(sum(n_rows), 0) AS n_rows",

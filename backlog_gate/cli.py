@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import session_builder
 from backlog_gate.operators.columns import number_in
-from backlog_gate.operators.ordering import set_sizes
-from backlog_gate.operators.ranking import skip_trailing_rows
+from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
 from backlog_gate.operators.signals import as_signal, merge_signals
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.end_to_end import export_to_report

@@ -29,15 +29,16 @@ def count_steps(df: DataFrame, columns: Sequence[str], position: str) -> DataFra
         *(F.col(x).alias(f"{end}_{x}") for x in columns for end in ("first", "last")),
         *(F.lit(0).alias(f"{step}_{x}") for x in columns for step in ("rises", "falls")),
     )
-    low, high = df.agg(F.min(position), F.max(position)).first()
-    while low is not None and (high - low) >> _BLOCK_BITS:
+    low, high = df.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    while (high - low) >> _BLOCK_BITS:
         blocks = _fold(blocks, columns, into=F.shiftright("position", _BLOCK_BITS))
         low, high = low >> _BLOCK_BITS, high >> _BLOCK_BITS
+    whole = _fold(blocks, columns, into=F.shiftright(F.col("position") - low, _BLOCK_BITS))
     steps = [
         F.expr(f"struct('{x}' AS column_name, rises_{x} AS n_rises, falls_{x} AS n_falls)")
         for x in columns
     ]
-    return _fold(blocks, columns, into=F.lit(0)).select(F.inline(F.array(*steps)))
+    return whole.select(F.inline(F.array(*steps)))
 
 
 def _fold(blocks: DataFrame, columns: Sequence[str], into: Column) -> DataFrame:

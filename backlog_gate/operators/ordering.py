@@ -54,8 +54,21 @@ def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, name: str)
     """The first ``n`` rows by ``order``, numbered from 1. A small ``n`` needs no sort."""
     if n > SMALL_TOP_N:
         return number_rows(df, order, name).where(F.col(name) <= n)
-    number = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return limit_fan_in(df).orderBy(*order).limit(n).withColumn(name, number)
+    top = limit_fan_in(df).orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn(name, F.monotonically_increasing_id() + 1)
+
+
+def skip_trailing_rows(stored: DataFrame, column: str, n: int) -> DataFrame:
+    """Filter a stored table down to the rows that can be among its first ``n`` by ``column``.
+
+    The n-th value is looked up from that column alone. As a filter, it then lets the scan skip
+    every row group that lies beyond it. Only integer columns are filtered this way.
+    """
+    if dict(stored.dtypes).get(column) not in ("int", "bigint"):
+        return stored
+    firsts = first_rows(stored.select(column).dropna(), [column], n, "position")
+    last = firsts.where(F.col("position") == n).first()
+    return stored.where(F.col(column) <= last[column]) if last else stored
 
 
 def first_rows_per_group(
@@ -90,8 +103,11 @@ def running_totals(
     table is stored in even ranges, so a large group spans many. Each stretch of a group is then
     summed on its own, like a page of a ledger: after an opening row with the sum brought forward.
     """
+    by = list(by) or ["_only_group"]
     ranges = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        df.withColumn("_only_group", F.lit(0))
+        .repartitionByRange(*by, *order)
+        .withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy(*by).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -115,5 +131,5 @@ def running_totals(
         .repartitionById(shuffle_partitions(df.sparkSession), "_range")
         .withColumns(totals)
         .where("_opening IS NULL")
-        .drop("_range", "_opening")
+        .drop("_only_group", "_range", "_opening")
     )

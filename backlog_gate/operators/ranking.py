@@ -139,25 +139,12 @@ def leading_rows(table: DataFrame, order_by: str = RANK, n: int = DEFAULT_DEPTH)
 
     Nulls come last and ties keep source order. Text that is not a number fails the query.
     """
+    require_columns(table, [order_by], "ranking")
     is_text = dict(table.dtypes)[order_by] == "string"
     key = to_number_strict(order_by) if is_text else F.col(order_by)
     return first_rows(table, [key.asc_nulls_last(), *source_order(table)], n, "position")
 
 
-def skip_trailing_rows(stored: DataFrame, order_by: str, n: int) -> DataFrame:
-    """Filter a stored table down to the rows that can be among its ``n`` `leading_rows`.
-
-    The n-th value is looked up from the integer column alone. As a filter, it then lets the scan
-    skip nearly all of a table that was written in that order.
-    """
-    require_columns(stored, [order_by], "baseline")
-    if dict(stored.dtypes)[order_by] not in ("int", "bigint"):
-        return stored
-    firsts = first_rows(stored.select(order_by).dropna(), [order_by], n, "position")
-    last = firsts.where(F.col("position") == n).first()
-    return stored.where(F.col(order_by) <= last[order_by]) if last else stored
-
-
 def freeze_top_k(baseline: DataFrame, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
     """For each ``k``, the best-ranked k rows, or all if there are fewer, and a ``set_name``."""
     sets = for_each_k(leading_rows(baseline, RANK, max(ks)), ks, "position")

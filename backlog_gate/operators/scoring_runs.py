@@ -1,7 +1,7 @@
 """Checking and merging the CSV files that many scoring runs left behind.
 
-Every function takes a table of files, ``file_id, run_id, kind, csv_text``, with at most one file of
-a kind per run. A check of a single file needs no shuffle.
+Every function takes a table of files, ``file_id, run_id, kind, csv_text``. A check of a single file
+needs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from backlog_gate.functions.labels import absent_names, first_that_holds
 from backlog_gate.functions.values import is_bad_number, null_if_missing, to_number_lenient
 from backlog_gate.operators.columns import with_costly_columns
+from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.signals import merge_signals
 from backlog_gate.operators.stage_files import column_index, column_values, parse_stage_files
 from backlog_gate.schemas import SCORE_FILE_COLUMNS, SIGNALS, Signal
+from backlog_gate.storage import materialize
 
 _SIGNAL_KINDS = [signal.name for signal in SIGNALS]
 
@@ -21,6 +23,14 @@ def _files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return parse_stage_files(files.where(F.col("kind").isin(*kinds)))
 
 
+def latest_files(files: DataFrame) -> DataFrame:
+    """One file per run and kind: of several, the last. Only their ids are shuffled to find it."""
+    ids = files.select("run_id", "kind", "file_id")
+    last = ids.groupBy("run_id", "kind").agg(F.max("file_id").alias("last_id"))
+    superseded = balanced_join(ids, last, ["run_id", "kind"]).where("file_id < last_id")
+    return files.join(materialize(superseded.select("file_id")), "file_id", "left_anti")
+
+
 def preflight_files(files: DataFrame) -> DataFrame:
     """Per scorer-input file and scorer, the columns that the scorer needs and the file lacks."""
     lacking = F.map_from_arrays(
@@ -44,7 +54,7 @@ def _score_column(signal: Signal) -> Column:
 def signal_status(files: DataFrame) -> DataFrame:
     """Per run and signal, whether its file is ``reusable``, ``unusable`` or still ``to_compute``.
 
-    ``problem`` says what keeps a signal from being reused.
+    ``files`` are the `latest_files`. ``problem`` says what keeps a signal from being reused.
     """
     score_column = F.coalesce(*(F.when(F.col("kind") == s.name, _score_column(s)) for s in SIGNALS))
     problem = first_that_holds(
@@ -95,7 +105,7 @@ def signal_rows(files: DataFrame, signal: Signal) -> DataFrame:
 
 
 def merge_signal_files(files: DataFrame) -> DataFrame:
-    """Each run's merged scores. A run without three usable signal files gives no rows."""
+    """Each run's scores from its `latest_files`; none unless all three signals are usable."""
     return merge_signals([signal_rows(files, signal) for signal in SIGNALS], by=["run_id"])
 
 

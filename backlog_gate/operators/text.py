@@ -7,7 +7,7 @@ from backlog_gate.execution import limit_fan_in
 from backlog_gate.functions.nesting import ordered_list
 from backlog_gate.functions.text import clean_text, has_min_length, text_length
 from backlog_gate.operators.columns import source_order
-from backlog_gate.operators.ordering import first_rows
+from backlog_gate.operators.ordering import first_rows, skip_trailing_rows
 from backlog_gate.schemas import MIN_TEXT_LEN
 
 EXAMPLE_COLUMNS = ("issue_key", "priority", "issue_type", "status", "text_len", "text")
@@ -65,7 +65,8 @@ def length_statistics(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFra
 def shortest_texts(issues: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` issues with the shortest text, numbered by ``place``, long enough or not."""
     row_id = source_order(issues)
-    examples = with_text(issues).select(*row_id, *EXAMPLE_COLUMNS)
+    candidates = skip_trailing_rows(issues, "text_len", n)
+    examples = with_text(candidates).select(*row_id, *EXAMPLE_COLUMNS)
     order = ["text_len", F.asc_nulls_last("issue_key"), *row_id]
     return first_rows(examples, order, n, "place").select(
         F.col("place").cast("int"), *examples.columns

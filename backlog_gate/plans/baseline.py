@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together
 from backlog_gate.functions.text import has_min_length
-from backlog_gate.operators.ordering import set_sizes
+from backlog_gate.operators.columns import require_columns
+from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
 from backlog_gate.operators.ranking import (
     baseline_report,
     build_baseline,
     freeze_top_k,
     ranking_rejects,
     rejected_rows,
-    skip_trailing_rows,
 )
 from backlog_gate.operators.selections import check_freezable
 from backlog_gate.operators.text import filter_min_length, text_report, with_text
@@ -78,6 +78,7 @@ def freeze_sets(
     and the job returns no rows or, with ``strict``, raises. Ranks that aren't numbers always raise.
     """
     baseline = read_table(spark, baseline_path)
+    require_columns(baseline, [RANK], "baseline")
     largest = set_sizes(ks)[-1]
     top, check = run_together(
         spark,

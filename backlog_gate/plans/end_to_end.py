@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together
-from backlog_gate.operators.ordering import set_sizes
-from backlog_gate.operators.ranking import skip_trailing_rows
+from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.exports import ingest_exports, profile_export
 from backlog_gate.plans.gate import gate_stored_baseline

@@ -22,8 +22,8 @@ from backlog_gate.operators.gate_reports import (
     quantile_thresholds,
     set_reports,
 )
-from backlog_gate.operators.ordering import for_each_k, set_sizes
-from backlog_gate.operators.ranking import leading_rows, skip_trailing_rows
+from backlog_gate.operators.ordering import for_each_k, set_sizes, skip_trailing_rows
+from backlog_gate.operators.ranking import leading_rows
 from backlog_gate.operators.signals import parse_scores
 from backlog_gate.policy import Policy, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS, RANK, SCORE_COLUMNS

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import run_together
 from backlog_gate.operators.audit import score_audit
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.operators.scoring_runs import merge_signal_files, preflight_files, signal_status
+from backlog_gate.operators.scoring_runs import (
+    latest_files,
+    merge_signal_files,
+    preflight_files,
+    signal_status,
+)
 from backlog_gate.operators.signals import as_signal, merge_signals
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK, SCORE_COLUMNS, SIGNALS, Signal
 from backlog_gate.scoring.inputs import (
@@ -150,6 +155,7 @@ def merge_scoring_runs(files: DataFrame, out_dir: str) -> DataFrame:
 
     ``unmerged_runs.json`` says what is wrong with the others; ``merge_report.json`` counts rows.
     """
+    files = latest_files(files)
 
     def write_scores() -> DataFrame:
         scores = write_table(merge_signal_files(files), f"{out_dir}/scores")

@@ -23,7 +23,8 @@ def scorer_preflight_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring run, which signals can be reused, are unusable, or are still to compute."""
-    return scoring_runs.signal_status(_run_files(spark, data_dir)).drop("problem")
+    files = scoring_runs.latest_files(_run_files(spark, data_dir))
+    return scoring_runs.signal_status(files).drop("problem")
 
 
 def score_file_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlog_gate.operators.joins import balanced_join, balanced_left_join
-from backlog_gate.operators.ranking import (
-    build_baseline,
-    priority_rank,
-    rankable,
-    skip_trailing_rows,
-)
+from backlog_gate.operators.ordering import skip_trailing_rows
+from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.operators.scoring_runs import (
     audit_score_files,
     infer_column_types,

@@ -91,6 +91,7 @@ def test_the_preflight_fails_if_any_file_lacks_a_column(spark, out):
 def test_runs_that_cannot_be_merged_are_reported_with_the_reason(spark, out):
     files = run_files(
         spark,
+        (1, "criticality", "req_id,C\nA,superseded\n"),
         (1, "criticality", "C,req_id,Criticality\n9,A,0.1\n"),
         (1, "specificity", "req_id,S\nA,pending\nB,0.2\n"),
         (1, "volatility", "req_id,V_final\nA,0.3\n"),
