@@ -17,7 +17,7 @@ from backlog_gate.operators.gate_reports import (
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group, for_each_k
 from backlog_gate.operators.quantiles import grouped_quantiles
-from backlog_gate.operators.ranking import priority_order, sort_keys
+from backlog_gate.operators.ranking import priority_order, stored_sort_keys
 from backlog_gate.policy import DECILE_POLICY, QUANTILE_RULE, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS
 from backlog_gate.storage import materialize
@@ -26,8 +26,7 @@ _PROJECT_KEY = ["project", "issue_key"]
 
 
 def _project_rows(rows: DataFrame, *carry: str) -> DataFrame:
-    """The rankable rows that have a project, stored without their text for repeated reading."""
-    return materialize(sort_keys(rows.where("project IS NOT NULL"), ["project", *carry]))
+    return stored_sort_keys(rows.where("project IS NOT NULL"), ["project", *carry])
 
 
 def _project_tops(rows: DataFrame, depth: int) -> DataFrame:

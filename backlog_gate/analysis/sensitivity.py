@@ -13,7 +13,7 @@ from backlog_gate.operators.gate import MISSING_SCORES, Gate, attach_scores, sco
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.operators.quantiles import exact_quantiles
-from backlog_gate.operators.ranking import priority_rank, sort_keys
+from backlog_gate.operators.ranking import priority_rank, stored_sort_keys
 from backlog_gate.operators.signals import is_complete
 from backlog_gate.policy import DECILE_POLICY, QUANTILE_RULE, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_DEPTH, DEFAULT_KS, RANK
@@ -36,7 +36,7 @@ def threshold_sensitivity(
     ladders = {"s": sorted(set(s_percents)), "v": sorted(set(v_percents), reverse=True)}
     keys, limits = run_together(
         rows.sparkSession,
-        lambda: materialize(sort_keys(rows)),
+        lambda: stored_sort_keys(rows),
         lambda: exact_quantiles(scores, [(x, p / 100) for x in ladders for p in ladders[x]]),
     )
 
@@ -92,7 +92,7 @@ def scope_sensitivity(
     The scopes are each top-k set, all rankable ``rows``, and the whole scores table, against which
     the others are compared.
     """
-    rows = materialize(sort_keys(rows))
+    rows = stored_sort_keys(rows)
     top = materialize(priority_rank(rows, depth=max(ks)).select("issue_key", RANK))
     keys = (
         union_all([rows.select("issue_key"), top])

@@ -18,7 +18,10 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # A run or a micro-batch generates more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two serve shared and interactive sessions, and slow down every plan of a job.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -21,6 +21,7 @@ from backlog_gate.schemas import (
     PRIORITIES,
     RANK,
 )
+from backlog_gate.storage import materialize
 
 SORT_COLUMNS = ("priority_ordinal", "created_at", "issue_key")
 
@@ -79,6 +80,14 @@ def sort_keys(rows: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     return rows.select(*dict.fromkeys([*SORT_COLUMNS, *source_order(rows), *carry]))
 
 
+def stored_sort_keys(rows: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """The `sort_keys` as a scratch table, for work that reads them twice, as any sort does.
+
+    Telling which rows are rankable takes a scan of all text, and this way it is done only once.
+    """
+    return materialize(sort_keys(rows, carry))
+
+
 def priority_sort(rows: DataFrame) -> DataFrame:
     """`rankable` rows in the baseline's order, without numbers."""
     return rows.orderBy(*priority_order(rows))

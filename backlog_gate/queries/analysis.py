@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backlog_gate.analysis import deferrals, sensitivity
 from backlog_gate.execution import run_together
 from backlog_gate.operators.gate import apply_gate, resolve_gate, resolve_gates, scores_of
-from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
+from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable, stored_sort_keys
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY
 from backlog_gate.schemas import DEFAULT_DEPTH
 from backlog_gate.sources.tracker import Tracker
@@ -63,7 +63,7 @@ def gate_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     issues, scores = _issues_and_scores(spark, data_dir)
     ranked, (fixed, quantile) = run_together(
         spark,
-        lambda: priority_rank(rankable(issues)),
+        lambda: priority_rank(stored_sort_keys(rankable(issues))),
         lambda: resolve_gates([QUARTER_POLICY, DECILE_POLICY], scores),
     )
     return sensitivity.rule_agreement(ranked, scores, fixed, quantile)

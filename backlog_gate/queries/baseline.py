@@ -55,7 +55,8 @@ def priority_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the ranking, its priority distribution and its first ten keys."""
-    return ranking.baseline_summary(ranking.rankable(Tracker(spark, data_dir).issues()))
+    rows = ranking.rankable(Tracker(spark, data_dir).issues())
+    return ranking.baseline_summary(ranking.stored_sort_keys(rows, carry=["priority"]))
 
 
 def freeze_topk_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from backlog_gate.analysis.estimates import approx_gate, verdicts_by_priority
 from backlog_gate.execution import run_together
 from backlog_gate.operators.gate import resolve_gate, resolve_gates, scores_of
 from backlog_gate.operators.gate_reports import reason_counts
-from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
+from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable, stored_sort_keys
 from backlog_gate.operators.selections import label_three_ways
 from backlog_gate.plans.end_to_end import export_to_report
 from backlog_gate.plans.gate import (
@@ -123,7 +123,9 @@ def backlog_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = Tracker(spark, data_dir)
     scores = tracker.scores()
     ranked, gate = run_together(
-        spark, lambda: priority_rank(rankable(tracker.issues())), lambda: resolve_gate(scores)
+        spark,
+        lambda: priority_rank(stored_sort_keys(rankable(tracker.issues()))),
+        lambda: resolve_gate(scores),
     )
     issues = ranked.select(RANK, "row_no", "issue_key")
     return gate_backlog(issues, scores, gate, scratch_path(spark, "verdicts")).select(*_VERDICT)

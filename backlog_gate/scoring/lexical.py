@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.text import squared_count_sum, tokens
+from backlog_gate.functions.values import fill_default
 from backlog_gate.operators.columns import with_costly_columns
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import running_totals
@@ -32,8 +33,9 @@ def identity_columns(row_id: str) -> list[str]:
 
 
 def tokenize(scorer_input: DataFrame, row_id: str) -> DataFrame:
-    """The identity and the ``tokens`` of each row that has any."""
-    tokenized = with_costly_columns(scorer_input, tokens=tokens("text"))
+    """The identity and the ``tokens`` of each row that has any. Null groups become Unknown."""
+    grouped = scorer_input.withColumns({column: fill_default(column) for column in PEER_GROUP})
+    tokenized = with_costly_columns(grouped, tokens=tokens("text"))
     return tokenized.select(*identity_columns(row_id), "tokens").where("size(tokens) > 0")
 
 
