@@ -1,5 +1,7 @@
 """Streams reach the same state whatever the arrival order, the batches, and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -136,3 +138,23 @@ def test_loose_files_are_loaded_once_despite_a_stop_in_mid_batch(spark, tmp_path
     assert rows(run(), "n_files", "n_records", "n_short", "n_rankable") == [(2, 4, 2, 2)]
     parts = spark.read.parquet(f"{out}/loads").groupBy("part").count()
     assert rows(parts) == [("quarantine", 1), ("raw_issues", 4)]
+
+
+def test_a_polling_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = read_export_feed(spark, str(landing))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest_export_feed, files, out, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for name in "ab":
+                # A file must appear whole, so it is written elsewhere first.
+                (tmp_path / name).write_text(export_text(issue(name)))
+                (landing / f"{name}.csv").hardlink_to(tmp_path / name)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result(), "n_files", "n_records") == [(2, 2)]
