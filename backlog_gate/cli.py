@@ -26,6 +26,7 @@ from backlog_gate.schemas import (
     DEFAULT_DEPTH,
     DEFAULT_KS,
     MIN_TEXT_LEN,
+    PRIORITIES,
     RANK,
     SCORE_FILE_COLUMNS,
     SIGNALS,
@@ -66,6 +67,7 @@ _OPTIONS = {
     **{signal.name: {"help": f"the {signal.name} scorer's output"} for signal in SIGNALS},
     "min-len": {"type": int, "default": MIN_TEXT_LEN, "help": "the shortest text that is kept"},
     "ks": {"type": _k_list, "default": DEFAULT_KS, "help": "set sizes, separated by commas"},
+    "priorities": {"nargs": "+", "default": PRIORITIES, "help": "the most urgent first"},
     "depth": {"type": int, "default": DEFAULT_DEPTH, "help": "how many ranks to score"},
     "order-by": {"default": RANK, "help": "the column that orders the rows; row_no for file order"},
     "system": {"default": DEFAULT_SYSTEM, "help": "the name of the system under study"},
@@ -107,11 +109,14 @@ def text(spark: SparkSession, args: Namespace) -> None:
     print(f"Kept {processed.count()} issues.")
 
 
-@_command("table", "out", "strict")
+@_command("table", "out", "priorities", "strict")
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Rank processed issues by priority, then age, then key."""
+    issues = read_issues(spark, args.table)
     # Which texts are long enough was settled by the text stage.
-    baseline = rank_backlog(read_issues(spark, args.table), args.out, min_len=0, strict=args.strict)
+    baseline = rank_backlog(
+        issues, args.out, min_len=0, priorities=args.priorities, strict=args.strict
+    )
     print(f"Ranked {baseline.count()} issues.")
 
 

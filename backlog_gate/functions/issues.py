@@ -23,10 +23,10 @@ def issue_class(issue_type: ColumnOrName = "issue_type") -> Column:
     return fill_default(issue_type)
 
 
-def sort_key_faults() -> dict[str, Column]:
+def sort_key_faults(priorities: Sequence[str] = PRIORITIES) -> dict[str, Column]:
     """The conditions under which an issue has no place in the priority order, by name."""
     return {
-        "unknown_priority": F.isnull(priority_ordinal()),
+        "unknown_priority": F.isnull(priority_ordinal(order=priorities)),
         "bad_created_ts": F.isnull(to_number_lenient("created_ts")),
     }
 

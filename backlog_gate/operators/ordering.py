@@ -23,7 +23,7 @@ def set_sizes(ks: Iterable[int]) -> list[int]:
 
 def for_each_k(df: DataFrame, ks: Iterable[int], position: str | None = None) -> DataFrame:
     """Repeat each row for every set size ``k``, or for those that reach its ``position``."""
-    repeated = df.select(F.explode(F.lit(set_sizes(ks))).alias("k"), "*")
+    repeated = df.drop("k").select(F.explode(F.lit(set_sizes(ks))).alias("k"), "*")
     return repeated if position is None else repeated.where(f"{position} <= k")
 
 
@@ -81,17 +81,17 @@ def first_rows_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered from 1.
 
-    Each group is first dealt into as many hands as there are shuffle partitions, by a hash of
-    ``row_id``, and each hand keeps its best ``n``. However large a group is, the task that numbers
+    Each group is first salted, by a hash of ``row_id``, into as many parts as there are shuffle
+    partitions, and each part keeps its best ``n``. However large a group is, the task that numbers
     it sees only these.
     """
-    hands = shuffle_partitions(df.sparkSession)
+    salt = F.pmod(F.xxhash64(*row_id), shuffle_partitions(df.sparkSession))
 
     def keep_first(rows: DataFrame, *group: ColumnOrName) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(name, number).where(f"{name} <= {n}")
 
-    return keep_first(keep_first(df, *by, F.pmod(F.xxhash64(*row_id), hands)), *by)
+    return keep_first(keep_first(df, *by, salt), *by)
 
 
 def running_totals(

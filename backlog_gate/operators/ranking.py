@@ -1,4 +1,7 @@
-"""The priority-only baseline: validating, ranking and cutting the backlog into top-K sets."""
+"""The priority-only baseline: validating, ranking and cutting the backlog into top-K sets.
+
+``priorities`` always lists the priorities that the tracker knows, the most urgent first.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -10,7 +13,12 @@ from backlog_gate.functions.labels import all_that_hold
 from backlog_gate.functions.nesting import nonzero_counts, ordered_list
 from backlog_gate.functions.text import has_min_length
 from backlog_gate.functions.values import to_number_lenient, to_number_strict
-from backlog_gate.operators.columns import require_columns, source_order, with_costly_columns
+from backlog_gate.operators.columns import (
+    quoted,
+    require_columns,
+    source_order,
+    with_costly_columns,
+)
 from backlog_gate.operators.ordering import first_rows, for_each_k, number_rows
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.schemas import (
@@ -37,12 +45,14 @@ def with_sort_keys(issues: DataFrame, priorities: Sequence[str] = PRIORITIES) ->
     )
 
 
-def rankable(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
+def rankable(
+    issues: DataFrame, min_len: int = MIN_TEXT_LEN, priorities: Sequence[str] = PRIORITIES
+) -> DataFrame:
     """The rows of the baseline, not yet numbered: enough text, a known priority, a numeric age.
 
     Most questions about the whole backlog need only these rows, and so never pay for a sort.
     """
-    return with_sort_keys(filter_min_length(issues, min_len)).where(_HAS_SORT_KEYS)
+    return with_sort_keys(filter_min_length(issues, min_len), priorities).where(_HAS_SORT_KEYS)
 
 
 def with_standing(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
@@ -51,19 +61,23 @@ def with_standing(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
     return with_sort_keys(issues).withColumn("rankable", flag)
 
 
-def rejected_rows(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
+def rejected_rows(
+    issues: DataFrame, min_len: int = MIN_TEXT_LEN, priorities: Sequence[str] = PRIORITIES
+) -> DataFrame:
     """The rows with enough text that can't be ranked, with every ``reason`` that applies."""
-    faulty = issues.withColumn("reason", all_that_hold(sort_key_faults())).where("reason != ''")
-    return filter_min_length(faulty, min_len)
+    checked = issues.withColumn("reason", all_that_hold(sort_key_faults(priorities)))
+    return filter_min_length(checked.where("reason != ''"), min_len)
 
 
-def ranking_rejects(issues: DataFrame, min_len: int = MIN_TEXT_LEN) -> DataFrame:
+def ranking_rejects(
+    issues: DataFrame, min_len: int = MIN_TEXT_LEN, priorities: Sequence[str] = PRIORITIES
+) -> DataFrame:
     """Each unknown priority and unreadable creation time, with its row count and its first row."""
     checked_value = F.expr("if(check_name = 'unknown_priority', priority, created_ts)")
     place = source_order(issues)
     first_row = [F.min_by(column, F.struct(*place)).alias(f"first_{column}") for column in place]
     return (
-        rejected_rows(issues, min_len)
+        rejected_rows(issues, min_len, priorities)
         .withColumn("check_name", F.explode(F.split("reason", ";")))
         .groupBy("check_name", checked_value.alias("bad_value"))
         .agg(F.count("*").alias("n_rows"), *first_row)
@@ -103,7 +117,10 @@ def priority_rank(
 
 
 def build_baseline(
-    issues: DataFrame, min_len: int = MIN_TEXT_LEN, depth: int | None = None
+    issues: DataFrame,
+    min_len: int = MIN_TEXT_LEN,
+    priorities: Sequence[str] = PRIORITIES,
+    depth: int | None = None,
 ) -> DataFrame:
     """The ranked baseline of raw or processed issues with all its columns, or its top ``depth``.
 
@@ -111,14 +128,14 @@ def build_baseline(
     """
     text_source = [] if "text_len" in issues.columns else ["summary"]
     carry = [c for c in BASELINE_COLUMNS if c in issues.columns and c != RANK] + text_source
-    ranked = priority_rank(rankable(issues, min_len), carry, depth)
+    ranked = priority_rank(rankable(issues, min_len, priorities), carry, depth)
     return with_text(ranked).select(RANK, *source_order(issues), *BASELINE_COLUMNS[1:])
 
 
-def baseline_summary(rows: DataFrame) -> DataFrame:
+def baseline_summary(rows: DataFrame, priorities: Sequence[str] = PRIORITIES) -> DataFrame:
     """One row: the size of a baseline, ranked or just `rankable`, by priority, and its top keys."""
     ranked = rows if RANK in rows.columns else priority_rank(rows, depth=10)
-    by_priority = [F.count_if(F.col("priority") == p).alias(f"n_{p.lower()}") for p in PRIORITIES]
+    by_priority = [F.count_if(F.col("priority") == p).alias(f"n_{p.lower()}") for p in priorities]
     return rows.agg(F.count("*").alias("n_rows"), *by_priority).withColumn(
         "top10_issue_keys", top_keys(ranked).scalar()
     )
@@ -129,15 +146,16 @@ def top_keys(baseline: DataFrame, n: int = 10) -> DataFrame:
     return baseline.where(F.col(RANK) <= n).agg(ordered_list("issue_key", [RANK]).alias("keys"))
 
 
-def baseline_report(baseline: DataFrame) -> DataFrame:
+def baseline_report(baseline: DataFrame, priorities: Sequence[str] = PRIORITIES) -> DataFrame:
     """The nested report on a baseline, including the rule by which it is ordered."""
     ordering = F.struct(
-        F.lit(f"priority ({' > '.join(PRIORITIES)})").alias("primary"),
+        F.lit(f"priority ({' > '.join(priorities)})").alias("primary"),
         F.lit(["created_ts (older first)", "issue_key (asc)"]).alias("tie_breakers"),
     )
-    return baseline_summary(baseline).select(
+    counts = {p: quoted(f"n_{p.lower()}") for p in priorities}
+    return baseline_summary(baseline, priorities).select(
         F.col("n_rows").alias("rows"),
-        nonzero_counts({p: f"n_{p.lower()}" for p in PRIORITIES}).alias("priority_distribution"),
+        nonzero_counts(counts).alias("priority_distribution"),
         ordering.alias("ordering"),
         "top10_issue_keys",
     )

@@ -20,7 +20,7 @@ from backlog_gate.operators.ranking import (
 )
 from backlog_gate.operators.selections import check_freezable
 from backlog_gate.operators.text import filter_min_length, text_report, with_text
-from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, RANK
+from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, PRIORITIES, RANK
 from backlog_gate.sources.tables import read_table, write_per_k, write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -45,23 +45,28 @@ def construct_text(issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN)
 
 
 def rank_backlog(
-    issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN, strict: bool = False
+    issues: DataFrame,
+    out_dir: str,
+    min_len: int = MIN_TEXT_LEN,
+    priorities: Sequence[str] = PRIORITIES,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the ranked ``baseline`` of raw or processed issues and its report, and return it.
 
     Rows with an unknown priority or an unreadable creation time go to ``rejected``, with their
     reason. With ``strict``, any such row stops the job before it writes.
     """
-    if strict and (worst := ranking_rejects(issues, min_len).orderBy(F.desc("n_rows")).take(20)):
+    rules = {"min_len": min_len, "priorities": priorities}
+    if strict and (worst := ranking_rejects(issues, **rules).orderBy(F.desc("n_rows")).take(20)):
         counts = {(row.check_name, row.bad_value): row.n_rows for row in worst}
         raise DataCheckError(f"Some issues can't be ranked, most often for: {counts}")
 
     baseline, _ = run_together(
         issues.sparkSession,
-        lambda: write_table(build_baseline(issues, min_len), f"{out_dir}/baseline"),
-        lambda: write_table(rejected_rows(issues, min_len), f"{out_dir}/rejected"),
+        lambda: write_table(build_baseline(issues, **rules), f"{out_dir}/baseline"),
+        lambda: write_table(rejected_rows(issues, **rules), f"{out_dir}/rejected"),
     )
-    write_report(baseline_report(baseline), f"{out_dir}/baseline_report.json")
+    write_report(baseline_report(baseline, priorities), f"{out_dir}/baseline_report.json")
     return baseline
 
 

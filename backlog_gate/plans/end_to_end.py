@@ -34,7 +34,7 @@ def export_to_sets(
     files = read_export_files(spark, export_path)
     issues = ingest_exports(files, f"{out_dir}/ingest")
     processed = construct_text(issues, f"{out_dir}/text", min_len)
-    rank_backlog(processed, f"{out_dir}/ranking", min_len, strict)
+    rank_backlog(processed, f"{out_dir}/ranking", min_len, strict=strict)
     return freeze_sets(spark, f"{out_dir}/ranking/baseline", f"{out_dir}/ranking", ks, strict)
 
 

@@ -60,11 +60,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. Raises if anything else is there."""
-    file_system, location = _locate(df.sparkSession, path)
-    if file_system.exists(location):
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        if file_system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
-            raise FileExistsError(f"{path} holds something other than an earlier output.")
+    spark = df.sparkSession
+    if is_file(spark, path) or not all(map(_WRITTEN_BY_SPARK.fullmatch, _names_in(spark, path))):
+        raise FileExistsError(f"{path} holds something other than an earlier output.")
     return df.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
@@ -92,8 +90,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def last_finished(spark: SparkSession, folder: str, label: str) -> int | None:
     """The largest N for which the output ``folder/label=N`` is finished, if any."""
-    file_system, pattern = _locate(spark, f"{folder}/{label}=*")
-    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+    names = [name for name in _names_in(spark, folder) if name.startswith(f"{label}=")]
     numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
     return next((n for n in numbers if is_finished(spark, f"{folder}/{label}={n}")), None)
 
@@ -124,7 +121,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``; PySpark has no wrapper for them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -63,6 +63,15 @@ def test_the_ranking_job_quarantines_and_reports(spark, out):
     assert report["ordering"]["primary"].startswith("priority (Blocker > Critical")
 
 
+def test_a_tracker_may_have_priorities_of_its_own(spark, out):
+    issues = issue_table(spark, issue("A", priority="P 1.5"), issue("B", priority="P0"), issue("C"))
+    baseline = rank_backlog(issues, out, priorities=["P0", "P 1.5"])
+    assert rows(baseline, RANK, "issue_key") == [(1, "B"), (2, "A")]
+    assert values(spark.read.parquet(f"{out}/rejected"), "issue_key") == ["C"]
+    (report,) = json_documents(f"{out}/baseline_report.json")
+    assert report["priority_distribution"] == {"P0": 1, "P 1.5": 1}
+
+
 def test_strict_ranking_stops_before_writing(spark, out):
     with pytest.raises(DataCheckError, match="unknown_priority.*major"):
         rank_backlog(issue_table(spark, *SOUND, FAULTY[0]), out, strict=True)
