@@ -13,7 +13,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class SparseRows(NamedTuple):
-    """The non-zero cells of a matrix with ``height`` rows, sorted by row."""
+    """The non-zero cells of a matrix with ``height`` rows."""
 
     rows: np.ndarray
     columns: np.ndarray
