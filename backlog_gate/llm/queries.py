@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from backlog_gate.llm.decontamination import contamination_report
 from backlog_gate.llm.embeddings import near_duplicate_vectors
+from backlog_gate.llm.extraction import extract_main_text
 from backlog_gate.llm.fitting import in_fold
 from backlog_gate.llm.language import fit_language_model
+from backlog_gate.llm.licenses import scan_licenses
 from backlog_gate.llm.lm_scoring import fit_recurrent_model
 from backlog_gate.llm.packing import place_pieces
 from backlog_gate.llm.quality import MIN_QUALITY, fit_quality_model
@@ -28,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's notices name."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and its calibrated probability."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4, fold=2)
@@ -65,6 +72,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether it is predicted to be good."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=5, fold=0)
