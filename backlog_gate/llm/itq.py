@@ -6,7 +6,6 @@ consecutive runs of bits are the keys of the Hamming tables.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 
@@ -76,27 +75,33 @@ def fit_quantiser(
     projected = (centred @ directions).astype(np.float32)
 
     planes = np.empty((sample.shape[1], 0), np.float32)
-    met = np.zeros(_PROBES, bool)
+    met, iterations = np.zeros(_PROBES, bool), _ITERATIONS
     for tables in range(_TABLES_AT_ONCE, MAX_TABLES + 1, _TABLES_AT_ONCE):
-        lacking = tables * key_bits + 64 * SKETCH_WORDS - planes.shape[1]
-        rotations = [learn_rotation(projected, rng) for _ in range(ceil(lacking / len(projected.T)))]
-        planes = np.hstack([planes, *(directions @ turn for turn in rotations)], dtype=np.float32)
+        while planes.shape[1] < tables * key_bits + 64 * SKETCH_WORDS:
+            turned = directions @ learn_rotation(projected, rng, iterations)
+            planes = np.hstack([planes, turned], dtype=np.float32)
         added = planes[:, (tables - _TABLES_AT_ONCE) * key_bits :]
         newest = Quantiser(centre, added, key_bits, _TABLES_AT_ONCE)
-        met |= (newest.keys(probes) == newest.keys(partners)).any(axis=1)
+        gained = ~met & (newest.keys(probes) == newest.keys(partners)).any(axis=1)
+        if not gained.any():
+            # In few dimensions every start ends at the same rotation, unless it is stopped early.
+            iterations //= 2
+        met |= gained
         if met.mean() >= recall:
-            apart = np.bitwise_count((newest.sketches(probes) ^ newest.sketches(partners)).view("u8"))
-            calibration = Calibration(float(met.mean()), int(apart.sum(axis=1).max()))
-            return Quantiser(centre, planes, key_bits, tables), calibration
+            differing = (newest.sketches(probes) ^ newest.sketches(partners)).view(np.uint64)
+            distance = int(np.bitwise_count(differing).sum(axis=1).max())
+            return Quantiser(centre, planes, key_bits, tables), Calibration(met.mean(), distance)
     raise ValueError(f"{MAX_TABLES} tables reach a recall of only {met.mean():.3f}.")
 
 
-def learn_rotation(projected: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def learn_rotation(
+    projected: np.ndarray, rng: np.random.Generator, iterations: int = _ITERATIONS
+) -> np.ndarray:
     """Alternate between taking signs and finding the rotation that comes closest to them."""
     size = projected.shape[1]
     rotation = np.linalg.qr(rng.standard_normal((size, size), np.float32)).Q
-    for _ in range(_ITERATIONS):
-        # A faint pull towards the last rotation settles the directions that the sample doesn't span.
+    for _ in range(iterations):
+        # A faint pull towards the last rotation settles directions that the sample doesn't span.
         target = projected.T @ np.sign(projected @ rotation) + 1e-2 * rotation
         left, _, right = np.linalg.svd(target)
         rotation = left @ right
