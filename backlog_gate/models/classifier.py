@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import limit_fan_in
 from backlog_gate.models.examples import PENALTY_ROWS
 
-# Bounds the model's size. Rarer labels are stray spellings, and are never predicted.
-MAX_LABELS = 256
 LOGISTIC_ITERATIONS = 10
 
 
-def common_labels(examples: DataFrame, label: str) -> dict[str, int]:
-    """The labels that a model should know with their training rows, the most frequent first."""
+def training_labels(examples: DataFrame, label: str) -> dict[str, int]:
+    """Every label with its number of training rows, the most frequent first."""
     counts = examples.where("split = 'train'").groupBy(label).count()
-    return dict(counts.orderBy(F.desc("count"), label).take(MAX_LABELS))
+    return dict(counts.orderBy(F.desc("count"), label).collect())
 
 
 def train_classifier(
     examples: DataFrame, label: str, label_counts: dict[str, int], calibrated: bool
 ) -> PipelineModel:
-    """Learn to tell the `common_labels` apart from the ``features`` of the training rows.
+    """Learn to tell the `training_labels` apart from the ``features`` of the training rows.
 
     Naive Bayes needs one scan, but is far surer than it is right. Where people will read the
     probability, ``calibrated`` spends a few more scans on logistic regression instead.
@@ -40,7 +38,7 @@ def train_classifier(
     index = F.array_position(F.lit(labels), F.col(label)) - 1
     training = examples.where("split = 'train'").select("features", index.alias("label"))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return Pipeline(stages=[classifier, to_name]).fit(limit_fan_in(training.where("label >= 0")))
+    return Pipeline(stages=[classifier, to_name]).fit(limit_fan_in(training))
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

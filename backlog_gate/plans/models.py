@@ -10,8 +10,8 @@ from backlog_gate.execution import cached
 from backlog_gate.models.classifier import (
     accuracy_report,
     classify,
-    common_labels,
     train_classifier,
+    training_labels,
 )
 from backlog_gate.models.clusters import CORNERS, assign_clusters, describe_clusters, move_centres
 from backlog_gate.models.estimator import error_report, estimate_scores, train_estimators
@@ -41,7 +41,7 @@ def _train_and_classify(
 ) -> DataFrame:
     """Write the ``model``, its ``predictions`` for all rows, and ``evaluation.json``."""
     examples = materialize(examples)
-    labels = common_labels(examples, label)
+    labels = training_labels(examples, label)
     model = None
     if labels:
         model = _saved_copy(train_classifier(examples, label, labels, calibrated), out_dir)

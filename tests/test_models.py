@@ -39,6 +39,17 @@ def test_issue_types_are_learned_from_text(tracker, out):
     assert_beats_the_commonest_label(result, "issue_type", "predicted_type", 0.15, out)
 
 
+def test_every_label_is_learned_however_many_there_are(spark, out):
+    issues = [
+        issue(None, issue_type=f"Type {n}", summary=" ".join(f"word{n}x{i}" for i in range(6)))
+        for n in range(300)
+        for _ in range(5)
+    ]
+    result = predict_issue_types(issue_table(spark, *issues), out).toPandas()
+    assert result.predicted_type.nunique() == 300
+    assert result.predicted_type.equals(result.issue_type)
+
+
 def test_priorities_are_learned_and_suggested_for_review(spark, tracker, out):
     result = suggest_priorities(tracker.issues(), out).toPandas()
     assert_beats_the_commonest_label(result, "priority", "suggested_priority", 0.05, out)
