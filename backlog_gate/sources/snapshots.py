@@ -3,14 +3,24 @@
 They are plain Parquet folders and assume one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from backlog_gate.execution import shuffle_partitions
 from backlog_gate.operators.columns import empty_table
-from backlog_gate.storage import last_finished, remove_own_folder, replacing_writer
+from backlog_gate.storage import (
+    last_finished,
+    mark_finished,
+    numbered_folders,
+    read_text,
+    remove_own_folder,
+    replacing_writer,
+    write_text,
+)
 
 
 class SnapshotTable:
@@ -57,18 +67,17 @@ class SnapshotTable:
 
 
 class KeyedTable:
-    """A table with one row per key, kept current by upserts.
+    """A table that is split into parts by a hash of its key, and kept current by upserts.
 
-    Rewriting a large table for every small batch would cost far more than the batch. So changed
-    rows are kept in a snapshot of their own, ``recent``, which overrides the ``base`` snapshot
-    until it has grown to a tenth of it. The next upsert then writes a new base.
+    An upsert reads and rewrites only the parts that its keys fall in, as ``rows/version=N/part=P``.
+    The new state takes over once ``layout/version=N`` names the current folder of every part, so
+    reading the table is a plain scan. There are as many parts as the session has shuffle partitions
+    at the first commit. Folders that this object wrote are removed ``keep`` commits after they were
+    replaced; it never removes others.
 
-    A change replaces the stored row of its key, unless ``combine`` is given to reduce the two rows
-    to one.
+    A change replaces the stored rows of its key, unless ``combine`` is given to reduce them to one.
     """
 
-    MAX_RECENT_SHARE = 0.1
-
     def __init__(
         self,
         spark: SparkSession,
@@ -76,53 +85,82 @@ class KeyedTable:
         key: str = "issue_key",
         schema: StructType | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        keep: int = 2,
     ):
-        self.key, self.combine = key, combine
-        self.base = SnapshotTable(spark, f"{path}/base", schema)
-        self.recent = SnapshotTable(spark, f"{path}/recent", schema)
+        self.spark, self.path, self.key = spark, path, key
+        self.schema, self.combine, self.keep = schema, combine, keep
+        self._written: set[str] = set()
+        self._replaced: list[set[str]] = []
 
     def version(self) -> int | None:
-        """The current version. Both snapshots draw from one sequence of numbers."""
-        return max({self.base.version(), self.recent.version()} - {None}, default=None)
+        """The current version, or None before the first commit."""
+        return last_finished(self.spark, f"{self.path}/layout", "version")
 
     def read(self) -> DataFrame:
-        """The current state."""
-        base = self.base.read()
-        if not self._has_recent():
-            return base
-        recent = self.recent.read()
-        return self._without(base, recent).unionByName(recent)
+        """The current state. Before the first commit, a table with a declared schema is empty."""
+        return self._scan(self._layout())
+
+    def parts_with(self, keys: DataFrame) -> DataFrame:
+        """All rows of the parts that the given rows' keys fall in. No other part is opened."""
+        layout = self._layout()
+        numbers = keys.select(self._part(layout)).distinct().collect()
+        return self._scan(layout[number] for (number,) in numbers)
 
     def create(self, rows: DataFrame) -> None:
         """Store the first state, unless the table already has one."""
-        self.base.commit(rows, version=0)
+        self.upsert(rows, version=0)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Merge in ``changes``, one row per non-null key; not again if ``version`` is reached."""
+        """Merge in ``changes``, which are read repeatedly; not again if ``version`` is reached."""
         current = self.version()
         if current is None:
-            self.base.commit(changes, version)
-            return
-        version = current + 1 if version is None else version
-        if version <= current:
-            return
-
-        merged = changes
-        if self.combine is not None:
-            merged = self.combine(self.read().join(changes, self.key, "semi").unionByName(changes))
-        if not self._has_recent():
-            self.recent.commit(merged, version)
-        elif self.recent.read().count() <= self.MAX_RECENT_SHARE * self.base.read().count():
-            earlier = self._without(self.recent.read(), changes)
-            self.recent.commit(earlier.unionByName(merged), version)
-        else:
-            self.base.commit(self._without(self.read(), changes).unionByName(merged), version)
-
-    def _has_recent(self) -> bool:
-        return self.version() != self.base.version()
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others, self.key, "anti").select(*rows.columns)
+            self._commit(changes, version or 0)
+        elif version is None or version > current:
+            stored, merged = self.parts_with(changes), changes
+            if self.combine is not None:
+                merged = self.combine(stored.join(changes, self.key, "semi").unionByName(changes))
+            others = stored.join(changes, self.key, "anti").select(*stored.columns)
+            self._commit(others.unionByName(merged), version or current + 1)
+
+    def _layout(self) -> list[str | None]:
+        """The current folder of each part, or None for a part without rows."""
+        version = self.version()
+        if version is None:
+            return [None] * shuffle_partitions(self.spark)
+        record = f"{self.path}/layout/version={version}/parts.json"
+        stored = json.loads(read_text(self.spark, record))
+        self.schema = StructType.fromJson(stored["schema"])
+        return stored["parts"]
+
+    def _part(self, layout: Sequence[str | None]) -> Column:
+        return F.pmod(F.xxhash64(self.key), len(layout)).cast("int").alias("part")
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"No finished version of the table {self.path}")
+        if paths := [f"{self.path}/{folder}" for folder in folders if folder]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return empty_table(self.spark, self.schema)
+
+    def _commit(self, parts: DataFrame, version: int) -> None:
+        """Write the whole new content of some parts, and switch over to it."""
+        layout = self._layout()
+        rows, record = f"rows/version={version}", f"layout/version={version}"
+        arranged = parts.withColumn("part", self._part(layout)).hint("rebalance", "part")
+        folder = f"{self.path}/{rows}"
+        replacing_writer(arranged, folder).partitionBy("part").parquet(folder)
+        written = {n: f"{rows}/part={n}" for n in numbered_folders(self.spark, folder, "part")}
+
+        layout = [written.get(number, earlier) for number, earlier in enumerate(layout)]
+        stored = {"parts": layout, "schema": parts.schema.jsonValue()}
+        write_text(self.spark, f"{self.path}/{record}/parts.json", json.dumps(stored))
+        mark_finished(self.spark, f"{self.path}/{record}")
+
+        self._replaced.append(self._written.difference(layout))
+        self._written = self._written.intersection(layout) | {record, *written.values()}
+        if len(self._replaced) > self.keep:
+            for outdated in self._replaced.pop(0):
+                remove_own_folder(self.spark, f"{self.path}/{outdated}")
 
 
 class AppendTable:

@@ -88,10 +88,15 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/_SUCCESS", "")
 
 
+def numbered_folders(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """Each N for which there is a ``folder/label=N``, in ascending order."""
+    names = [name for name in _names_in(spark, folder) if name.startswith(f"{label}=")]
+    return sorted(int(name.partition("=")[2]) for name in names)
+
+
 def last_finished(spark: SparkSession, folder: str, label: str) -> int | None:
     """The largest N for which the output ``folder/label=N`` is finished, if any."""
-    names = [name for name in _names_in(spark, folder) if name.startswith(f"{label}=")]
-    numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+    numbers = reversed(numbered_folders(spark, folder, label))
     return next((n for n in numbers if is_finished(spark, f"{folder}/{label}={n}")), None)
 
 

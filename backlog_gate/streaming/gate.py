@@ -1,4 +1,7 @@
-"""Streams that apply the gate while the change feed comes in. The scores stay as they are."""
+"""Streams that apply the gate while the change feed comes in. The scores stay as they are.
+
+What a batch is looked up in is stored once, by key, so that it opens only the parts of its keys.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,13 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import cached, run_together
 from backlog_gate.operators.backlog import as_standings, latest_versions
 from backlog_gate.operators.columns import union_all
-from backlog_gate.operators.gate import apply_gate, resolve_gate, scores_of, split_ready_deferred
+from backlog_gate.operators.gate import (
+    Gate,
+    apply_gate,
+    resolve_gate,
+    scores_of,
+    split_ready_deferred,
+)
 from backlog_gate.operators.ranking import priority_rank
 from backlog_gate.policy import DECILE_POLICY, Policy
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK
@@ -33,19 +42,19 @@ def track_gated_top(
     If there are n of those, the top lies among them and the export's first ``depth + n`` ranks.
     """
     spark = issues.sparkSession
-    exported, gate = run_together(
+    exported = KeyedTable(spark, f"{out_dir}/exported")
+    _, (stored_scores, gate) = run_together(
         spark,
-        lambda: reuse_or_compute(
-            spark, f"{out_dir}/exported", lambda: latest_versions(as_standings(issues))
-        ),
-        lambda: resolve_gate(scores, policy),
+        lambda: exported.create(latest_versions(as_standings(issues))),
+        lambda: _store_scores(scores, policy, out_dir),
     )
     export_ranking = reuse_or_compute(
         spark,
         f"{out_dir}/export_ranking",
-        lambda: priority_rank(exported.where("rankable"), ["priority"]),
+        lambda: priority_rank(exported.read().where("rankable"), ["priority"]),
     )
-    touched = KeyedTable(spark, f"{out_dir}/touched", "issue_key", exported.schema, latest_versions)
+    schema = exported.read().schema
+    touched = KeyedTable(spark, f"{out_dir}/touched", schema=schema, combine=latest_versions)
     gated = SnapshotTable(spark, f"{out_dir}/gated")
 
     def publish(version: int) -> None:
@@ -54,13 +63,13 @@ def track_gated_top(
         contenders = [reserve.join(changed, "issue_key", "left_anti"), changed.where("rankable")]
         ranked = priority_rank(union_all(contenders), ["priority"], depth)
         with cached(ranked.select(RANK, "issue_key", "priority")) as top:
-            gated.commit(apply_gate(top, scores_of(top, scores), gate), version)
+            gated.commit(_verdicts(top, stored_scores, gate), version)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(latest_versions(batch)) as newest:
             # The exported row competes too, since an update may be older than it.
-            rivals = exported.join(newest, "issue_key", "left_semi").unionByName(newest)
-            with cached(latest_versions(rivals)) as changes:
+            rivals = exported.parts_with(newest).join(newest, "issue_key", "left_semi")
+            with cached(latest_versions(rivals.unionByName(newest))) as changes:
                 touched.upsert(changes, batch_id)
         publish(batch_id + 1)
 
@@ -79,14 +88,14 @@ def alert_on_deferrals(
 ) -> DataFrame:
     """Append to ``alerts`` each deferral of an issue that an update shows as urgent; return all."""
     spark = updates.sparkSession
-    gate = resolve_gate(scores, policy)
+    stored_scores, gate = _store_scores(scores, policy, out_dir)
     urgent = updates.where(F.col("priority").isin(*URGENT_PRIORITIES)).select(
         "update_id", "issue_key", "priority", "received_at"
     )
     seen = AppendTable(spark, f"{out_dir}/urgent_updates", urgent.schema)
 
     def deferrals(rows: DataFrame) -> DataFrame:
-        _, deferred = split_ready_deferred(apply_gate(rows, scores_of(rows, scores), gate))
+        _, deferred = split_ready_deferred(_verdicts(rows, stored_scores, gate))
         return deferred.drop("is_ready")
 
     alerts = AppendTable(spark, f"{out_dir}/alerts", deferrals(seen.read()).schema)
@@ -97,3 +106,14 @@ def alert_on_deferrals(
 
     run_stream(drop_redeliveries(urgent), alert, out_dir, every)
     return alerts.read()
+
+
+def _store_scores(scores: DataFrame, policy: Policy, out_dir: str) -> tuple[KeyedTable, Gate]:
+    """The parsed scores as they were at the stream's first start, and the gate that they give."""
+    stored = KeyedTable(scores.sparkSession, f"{out_dir}/scores")
+    stored.create(scores)
+    return stored, resolve_gate(stored.read(), policy)
+
+
+def _verdicts(rows: DataFrame, scores: KeyedTable, gate: Gate) -> DataFrame:
+    return apply_gate(rows, scores_of(rows, scores.parts_with(rows)), gate)

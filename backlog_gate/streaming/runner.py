@@ -4,8 +4,10 @@ After a stop, Spark replays the unfinished batch with the same number and the sa
 here store every output under that number, so no row is lost or repeated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -38,7 +40,19 @@ def drop_redeliveries(updates: DataFrame) -> DataFrame:
     """Let each ``update_id`` through once.
 
     There is no watermark, since a message may be repeated after any time. The state holds the ids
-    alone, and the recommended session settings keep it in RocksDB rather than on the heap. Copies
-    of one id meet in one task, but only as many as fit in a micro-batch, whose size is limited.
+    alone, and the recommended session settings keep it in RocksDB rather than on the heap.
     """
-    return updates.dropDuplicates(["update_id"])
+    return thin_out_copies(updates).dropDuplicates(["update_id"])
+
+
+def thin_out_copies(updates: DataFrame) -> DataFrame:
+    """Keep one row per ``update_id`` of each Arrow batch, without a shuffle.
+
+    A stream's deduplication has no partial step, and would send all copies of an id to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(first_copies, updates.schema)

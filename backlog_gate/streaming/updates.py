@@ -61,12 +61,12 @@ def track_issue_states(updates: DataFrame, out_dir: str, every: str | None = Non
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         unkeyed = batch.where("issue_key IS NULL").select(*updates.columns).distinct()
-        changes = _newest_states(batch.where("issue_key IS NOT NULL"))
-        run_together(
-            spark,
-            lambda: keyless.append_new(unkeyed, "update_id", batch_id),
-            lambda: states.upsert(changes, batch_id),
-        )
+        with cached(_newest_states(batch.where("issue_key IS NOT NULL"))) as changes:
+            run_together(
+                spark,
+                lambda: keyless.append_new(unkeyed, "update_id", batch_id),
+                lambda: states.upsert(changes, batch_id),
+            )
 
     run_stream(messages, merge, out_dir, every)
     return states.read()

@@ -10,7 +10,7 @@ from backlog_gate import storage
 from backlog_gate.execution import run_together, spread
 from backlog_gate.sources.snapshots import AppendTable, KeyedTable, SnapshotTable
 from backlog_gate.sources.tables import write_per_k, write_table
-from tests.helpers import rows, table, values
+from tests.helpers import file_times, rows, table, values
 
 
 def failing_rows(spark):
@@ -80,7 +80,7 @@ def test_only_versions_of_the_same_run_are_removed(spark, out):
 
 
 @pytest.mark.parametrize("adds_up", [False, True])
-def test_upserts_rewrite_the_whole_table_only_once_enough_has_changed(spark, out, adds_up):
+def test_an_upsert_counts_once_and_replaces_or_combines(spark, out, adds_up):
     def counts(keys, n):
         return table(spark, "n long, key long", [(n, key) for key in keys])
 
@@ -90,14 +90,30 @@ def test_upserts_rewrite_the_whole_table_only_once_enough_has_changed(spark, out
     def stored():
         return KeyedTable(spark, out, "key", combine=add_up if adds_up else None)
 
-    expected, bases = {}, []
+    expected = {}
     for version, keys in enumerate([range(30), [1], [1, 2], [2, 3, 40], [3, 4], [4]]):
         for _ in range(2):
             stored().upsert(counts(keys, 10**version), version)
         expected |= {key: 10**version + adds_up * expected.get(key, 0) for key in keys}
         assert rows(stored().read(), "key", "n") == sorted(expected.items())
-        bases.append(stored().base.version())
-    assert bases == [0, 0, 0, 0, 4, 4]
+
+
+def test_an_upsert_of_one_key_reads_and_writes_one_part(spark, out, capsys):
+    stored, one_key = KeyedTable(spark, out, "id"), spark.range(7, 8)
+    stored.create(spark.range(800))
+    before, files = file_times(out), set(stored.read().inputFiles())
+    assert (len(files), len(stored.parts_with(one_key).inputFiles())) == (8, 1)
+
+    stored.upsert(one_key)
+    assert before.items() <= file_times(out).items()
+    assert len(files ^ set(stored.read().inputFiles())) == 2
+    stored.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    for _ in range(4):
+        stored.upsert(one_key)
+    assert len(list(Path(out).glob("rows/*/part=*"))) == 8 + stored.keep
+    assert values(KeyedTable(spark, out, "id").read(), "id") == list(range(800))
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, out):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backlog_gate.queries import streams
 from backlog_gate.queries.definitions import definition
@@ -17,6 +18,7 @@ from backlog_gate.sources.snapshots import SnapshotTable
 from backlog_gate.sources.tracker import TABLE_SCHEMAS, Tracker
 from backlog_gate.streaming.exports import ingest_export_feed
 from backlog_gate.streaming.gate import track_gated_top
+from backlog_gate.streaming.runner import thin_out_copies
 from backlog_gate.streaming.signals import track_thresholds
 from backlog_gate.streaming.site import run_site_stream
 from backlog_gate.streaming.updates import clean_updates
@@ -88,6 +90,14 @@ def test_thresholds_keep_their_count_and_bound_across_restarts(site, run_with_re
         assert_within_rank_error(found[signal.column].threshold, scores, q, 0.005)
 
 
+def test_a_hot_message_is_thinned_out_before_the_shuffle_by_id(spark):
+    feed = spark.range(0, 18_000, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS update_id")
+    shuffled = thin_out_copies(feed).repartition(8, "update_id")
+    sizes = values(shuffled.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 12_000 + 2
+    assert sizes[-1] < 1.2 * sizes[4]
+
+
 def test_thresholds_of_no_scores_are_null(spark, sites):
     thresholds = streams.stream_gate_thresholds(spark, sites["empty"])
     assert rows(thresholds) == [("s", 0, None), ("v", 0, None)]
