@@ -82,6 +82,11 @@ def limit_fan_in(df: DataFrame) -> DataFrame:
     return df.coalesce(MAX_FAN_IN)
 
 
+def has_many_files(df: DataFrame) -> bool:
+    """Whether `limit_fan_in` would leave each task several of the table's files to read."""
+    return len(df._jdf.inputFiles()) > MAX_FAN_IN
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,16 +1,19 @@
 """Row numbers, running totals and top-N selection that never sort a table or group in one task."""
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from backlog_gate.execution import limit_fan_in, shuffle_partitions
+from backlog_gate.execution import cached, has_many_files, limit_fan_in, shuffle_partitions
 from backlog_gate.functions.values import ColumnOrName
 from backlog_gate.storage import materialize
 
 # The largest top-N that is merged and numbered in one task.
 SMALL_TOP_N = 2_000
+_MERGING_TASKS = 1_000
 
 
 def set_sizes(ks: Iterable[int]) -> list[int]:
@@ -46,14 +49,62 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     for index, first_id, n_rows in sizes:
         shifts[index] = next_number - first_id
         next_number += n_rows
-    shift = F.get(F.expr(f"array({', '.join(f'{n}L' for n in shifts)})"), "_range")
+    shift = F.get(_longs(shifts), "_range")
     return ranges.withColumn(name, F.col("_id") + shift).drop("_range", "_id")
 
 
+def number_wide_rows(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Like `number_rows` by ``columns``, ascending with nulls last, but without storing the rows.
+
+    The ranges are cut and counted on those columns alone. Each row then finds its range among the
+    fixed bounds, so a repeated task gives the same numbers. ``df`` is read twice.
+    """
+    kinds, parts = dict(df.dtypes), []
+    for column in columns:
+        # Bytes sort like text, and any bytes survive the bounds' way through JSON.
+        value = F.col(column).cast("binary") if kinds[column] == "string" else F.col(column)
+        parts += [F.isnull(column), value]
+    keyed = df.withColumn("_key", F.struct(*parts))
+
+    with cached(keyed.select("_key")) as keys:
+        cut = keys.repartitionByRange(shuffle_partitions(df.sparkSession), "_key")
+        in_order = cut.withColumn("_range", F.spark_partition_id()).groupBy("_range")
+        ranges = sorted(in_order.agg(F.to_json(F.min("_key")), F.count("*")).collect())
+    firsts = F.lit(f"[{','.join(first for _, first, _ in ranges)}]")
+    bounds = F.from_json(firsts, ArrayType(keys.schema["_key"].dataType))
+    numbers = accumulate((size for *_, size in ranges), initial=1)
+
+    placed, low = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(len(ranges).bit_length())):
+        is_beyond = F.get(bounds, low + 2**bit) <= F.col("_key")
+        placed = placed.withColumn("_range", F.when(is_beyond, low + 2**bit).otherwise(low))
+    # The lower 33 bits of an id count the rows of a task.
+    number = F.get(_longs(numbers), "_range") + F.monotonically_increasing_id() % 2**33
+    return (
+        placed.drop("_key")
+        .repartitionById(max(len(ranges), 1), "_range")
+        .sortWithinPartitions(*map(F.asc_nulls_last, columns))
+        .withColumn(name, number)
+        .drop("_range")
+    )
+
+
+def _longs(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{n}L' for n in numbers)})")
+
+
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, name: str) -> DataFrame:
-    """The first ``n`` rows by ``order``, numbered from 1. A small ``n`` needs no sort."""
+    """The first ``n`` rows by ``order``, numbered from 1. A small ``n`` needs no global sort.
+
+    The tops of very many files are merged in two levels, so that no task reads all of them.
+    """
     if n > SMALL_TOP_N:
         return number_rows(df, order, name).where(F.col(name) <= n)
+    if has_many_files(df):
+        in_bundle = F.row_number().over(Window.partitionBy("_bundle").orderBy(*order))
+        bundled = df.withColumn("_bundle", F.spark_partition_id() % _MERGING_TASKS)
+        df = bundled.withColumn("_place", in_bundle).where(f"_place <= {n}")
+        df = df.drop("_bundle", "_place")
     top = limit_fan_in(df).orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
     return top.withColumn(name, F.monotonically_increasing_id() + 1)
 

@@ -14,28 +14,33 @@ from backlog_gate.functions.nesting import frequency_list, ordered_list
 from backlog_gate.operators.columns import source_order, union_all
 from backlog_gate.operators.ordering import first_rows_per_group
 from backlog_gate.schemas import ISSUE_FIELDS
+from backlog_gate.storage import materialize
 
 PREVIEW_COLUMNS = tuple(f for f in ISSUE_FIELDS if f not in ("internal_id", "description"))
 
 
-def key_counts(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Section ``total``: the rows, the distinct keys, and the rest, which includes null keys."""
-    totals = df.groupBy(*by).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(key).alias(f"unique_{key}s"),
-        (F.count("*") - F.count_distinct(key)).alias(f"duplicate_{key}s"),
-    )
-    return _as_section(totals, "total", by)
+def key_counts(key: str) -> dict[str, Column]:
+    """Aggregates for the rows, the distinct keys, and the rest, which includes null keys."""
+    return {
+        "rows": F.count("*"),
+        f"unique_{key}s": F.count_distinct(key),
+        f"duplicate_{key}s": F.count("*") - F.count_distinct(key),
+    }
 
 
-def null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Section ``missing``: the number of nulls in each column, zeros included."""
-    gaps = df.groupBy(*by).agg(*(F.expr(f"count_if({c} IS NULL) AS {c}") for c in columns))
-    return _as_section(gaps, "missing", by)
+def null_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for the number of nulls in each column."""
+    return {column: F.count_if(F.isnull(column)) for column in columns}
 
 
-def _as_section(wide: DataFrame, section: str, by: Sequence[str]) -> DataFrame:
-    return wide.withColumn("section", F.lit(section)).unpivot([*by, "section"], None, "item", "n")
+def _sections(df: DataFrame, by: Sequence[str], **sections: dict[str, Column]) -> DataFrame:
+    """Named aggregates as the rows of their sections, all from one scan."""
+    cells = [
+        F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), n.alias("n"))
+        for section, aggregates in sections.items()
+        for item, n in aggregates.items()
+    ]
+    return df.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline_outer("cells"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,11 +53,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def top_values(
-    df: DataFrame, columns: Sequence[str], n: int = 10, by: Sequence[str] = ()
-) -> DataFrame:
-    """Like `value_counts`, but only each column's ``n`` most frequent; ties go to the smaller."""
-    counts = value_counts(df, columns, by)
+def top_values(counts: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` most frequent of each column's `value_counts`; ties go to the smaller value."""
     order = [F.desc("n"), "item"]
     return first_rows_per_group(counts, [*by, "section"], order, n, "place", ["item"]).drop("place")
 
@@ -63,11 +65,12 @@ def profile_counts(issues: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # A grouping column is also profiled, so the groups go by stand-in names meanwhile.
     groups = {f"group_{column}": column for column in by}
     grouped = issues.withColumns({group: F.col(column) for group, column in groups.items()})
+    topped, names = ["issue_type", "status"], list(groups)
+    counts = materialize(value_counts(grouped, [*fully_counted, *topped], names))
     sections = [
-        key_counts(grouped, "issue_key", by=list(groups)),
-        null_counts(grouped, ISSUE_FIELDS, by=list(groups)),
-        value_counts(grouped, fully_counted, by=list(groups)),
-        top_values(grouped, ["issue_type", "status"], by=list(groups)),
+        _sections(grouped, names, total=key_counts("issue_key"), missing=null_counts(ISSUE_FIELDS)),
+        counts.where(F.col("section").isin(fully_counted)),
+        top_values(counts.where(F.col("section").isin(topped)), by=names),
     ]
     return union_all(sections).withColumnsRenamed(groups)
 

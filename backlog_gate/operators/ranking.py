@@ -19,7 +19,7 @@ from backlog_gate.operators.columns import (
     source_order,
     with_costly_columns,
 )
-from backlog_gate.operators.ordering import first_rows, for_each_k, number_rows
+from backlog_gate.operators.ordering import first_rows, for_each_k, number_rows, number_wide_rows
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.schemas import (
     BASELINE_COLUMNS,
@@ -128,7 +128,12 @@ def build_baseline(
     """
     text_source = [] if "text_len" in issues.columns else ["summary"]
     carry = [c for c in BASELINE_COLUMNS if c in issues.columns and c != RANK] + text_source
-    ranked = priority_rank(rankable(issues, min_len, priorities), carry, depth)
+    rows = rankable(issues, min_len, priorities)
+    if depth is None:
+        order = [*SORT_COLUMNS, *source_order(rows)]
+        ranked = number_wide_rows(sort_keys(rows, carry), order, RANK)
+    else:
+        ranked = priority_rank(rows, carry, depth)
     return with_text(ranked).select(RANK, *source_order(issues), *BASELINE_COLUMNS[1:])
 
 

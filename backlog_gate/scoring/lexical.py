@@ -48,7 +48,7 @@ def score_criticality(
     frequent terms, which make up most of any text and would skew a join, are looked up in a
     broadcast. Only the tokens that aren't found there are shuffled to the rest of the vocabulary.
     """
-    rows = tokenize(scorer_input, row_id)
+    rows = materialize(tokenize(scorer_input, row_id))
     each_token = F.explode_outer("tokens").alias("token")
     vocabulary = materialize(
         rows.select(*PEER_GROUP, each_token)

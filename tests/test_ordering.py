@@ -15,6 +15,7 @@ from backlog_gate.operators.ordering import (
     first_rows,
     first_rows_per_group,
     number_rows,
+    number_wide_rows,
     running_totals,
     set_sizes,
 )
@@ -53,6 +54,20 @@ def test_rows_are_numbered_without_gaps_across_ranges(skewed, skewed_rows):
     assert rows(numbered, "n", "id") == list(enumerate(expected, 1))
 
 
+def test_wide_rows_get_the_same_numbers_from_the_bounds_of_their_keys(skewed):
+    odd = skewed.withColumn("value", F.expr("(value - 5) / if(id % 2 = 0, 3e300, -3e300)"))
+    order = ["grp", "value", "id"]
+    numbered = number_wide_rows(odd, order, "n")
+    assert rows(numbered) == rows(number_rows(odd, list(map(F.asc_nulls_last, order)), "n"))
+    assert max(n for _, n in numbered.groupBy(F.spark_partition_id()).count().collect()) < 750
+
+
+def test_the_tops_of_many_files_are_merged_in_two_levels(skewed, monkeypatch):
+    in_one_level = rows(first_rows(skewed, ["value", "id"], 70, "n"))
+    monkeypatch.setattr(ordering, "has_many_files", lambda _: True)
+    assert rows(first_rows(skewed, ["value", "id"], 70, "n")) == in_one_level
+
+
 def test_a_large_top_n_gives_the_same_rows_as_a_small_one(skewed, monkeypatch):
     in_one_task = rows(first_rows(skewed, ["value", "id"], 700, "n"))
     monkeypatch.setattr(ordering, "SMALL_TOP_N", 10)
