@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.functions.issues import issue_class, ranking_faults
 from backlog_gate.functions.labels import all_that_hold, first_that_holds
-from backlog_gate.operators.gate import Gate, tally_groups, tally_verdicts
+from backlog_gate.operators.gate import Gate, scores_of, tally_groups, tally_verdicts
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import for_each_k, running_totals
 from backlog_gate.operators.ranking import priority_order, sort_keys
@@ -67,22 +67,36 @@ def project_funnel(
     )
 
 
-def selection_composition(verdicts: DataFrame, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
+def selection_composition(
+    top: DataFrame, scores: DataFrame, gate: Gate, ks: Sequence[int] = DEFAULT_KS
+) -> DataFrame:
     """The mix of priorities and classes, and the mean scores, of each set before and after gating.
 
-    ``verdicts`` are those of the top ranks, with ``priority``, ``issue_type`` and ``text_len``.
+    ``top`` holds the baseline's first ranks. A key's score rows are summed up, the ready and the
+    deferred ones apart, before they meet its rows.
     """
+    per_key = (
+        scores_of(top, scores)
+        .groupBy("issue_key", gate.is_ready.alias("is_ready"))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.sum(x).alias(f"sum_{x}") for x in SCORE_COLUMNS),
+            *(F.count(x).alias(f"n_{x}") for x in SCORE_COLUMNS),
+        )
+    )
+    verdicts = top.join(per_key, "issue_key", "left").fillna({"n": 1})
     stages = F.expr("if(is_ready, array('priority_only', 'gated'), array('priority_only'))")
     facets = F.map_from_arrays(
         F.lit(["all", "priority", "class"]), F.array(F.lit("all"), "priority", issue_class())
     )
-    means = [*SCORE_COLUMNS, "text_len"]
+    means = {x: F.try_divide(F.sum(f"sum_{x}"), F.sum(f"n_{x}")) for x in SCORE_COLUMNS}
+    means["text_len"] = F.expr("sum(n * text_len) / sum(n)")
     cells = (
         for_each_k(verdicts, ks, RANK)
         .withColumn("stage", F.explode(stages))
         .select("*", F.explode(facets).alias("facet", "item"))
         .groupBy("k", "stage", "facet", "item")
-        .agg(F.count("*").alias("n_verdicts"), *(F.avg(x).alias(f"mean_{x}") for x in means))
+        .agg(F.sum("n").alias("n_verdicts"), *(means[x].alias(f"mean_{x}") for x in means))
     )
     # A facet has at most k items, which between them hold every verdict of the stage.
     in_stage = F.sum("n_verdicts").over(Window.partitionBy("k", "stage", "facet"))

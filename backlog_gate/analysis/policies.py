@@ -12,9 +12,9 @@ from backlog_gate.operators.gate import (
     MISSING_SCORES,
     REASONS,
     Gate,
-    attach_scores,
     resolve_gates,
     scores_of,
+    tally_verdicts,
 )
 from backlog_gate.operators.gate_reports import (
     combined_report,
@@ -41,7 +41,7 @@ def compare_policies(
     ``top`` holds the first ranks of the baseline, and ``policies`` comes from `parse_policies`.
     """
     gate = _gate_from_columns()
-    scored = attach_scores(top, scores_of(top, scores)).select(RANK, *SCORE_COLUMNS)
+    top_scores = scores_of(top, scores).select("issue_key", *SCORE_COLUMNS)
 
     def summarize(rows: Sequence[Row]) -> DataFrame:
         gates = resolve_gates([to_policy(row) for row in rows], scores)
@@ -50,7 +50,8 @@ def compare_policies(
             for row, g in zip(rows, gates)
         ]
         each_policy = F.inline(F.array(*limits).cast(f"array<struct<{_LIMITS}>>"))
-        tallied = scored.select("*", each_policy).withColumns(gate.marks)
+        ranks = top.select(RANK, "issue_key", each_policy)
+        tallied = tally_verdicts(ranks, top_scores.select("*", each_policy), gate, ["policy_name"])
         by = ["policy_name", "gate_rule", *(f"{x}_limit" for x in SCORE_COLUMNS)]
         return gate_summary(with_blank_rows(tallied, RANK, each_policy), gate, ks, by=by)
 

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.operators.columns import source_order
 from backlog_gate.operators.gate import Gate, fill_unscored
-from backlog_gate.operators.gate_reports import (
-    combined_report,
-    gate_summary,
-    occurring_reasons,
-    quantile_thresholds,
-    set_reports,
-)
+from backlog_gate.operators.gate_reports import gate_summary, group_reports
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group, for_each_k
 from backlog_gate.operators.quantiles import grouped_quantiles
@@ -81,8 +75,4 @@ def project_gate_summary(
 
 def project_reports(summary: DataFrame, policy: QuantilePolicy, ks: Sequence[int]) -> DataFrame:
     """The combined gate report of each project in a `project_gate_summary`."""
-    gate = _gate_from_columns()
-    thresholds = quantile_thresholds(gate, policy.s_min_quantile, policy.v_max_quantile)
-    described = summary.select("*", F.lit(policy.rule).alias("gate_rule"), thresholds)
-    by = ["project", "gate_rule", "thresholds"]
-    return combined_report(set_reports(described, occurring_reasons(gate), by), ks, by)
+    return group_reports(summary, "project", _gate_from_columns(), policy, ks)

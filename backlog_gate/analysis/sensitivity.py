@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.execution import run_together
 from backlog_gate.operators.columns import union_all
-from backlog_gate.operators.gate import MISSING_SCORES, Gate, attach_scores, scores_of
+from backlog_gate.operators.gate import MISSING_SCORES, Gate, scores_of
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.operators.quantiles import exact_quantiles
@@ -115,21 +115,31 @@ def scope_sensitivity(
         for name in scopes
     }
 
+    def verdicts(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(n_rows * n_scores) FILTER (WHERE {condition}), 0)")
+
     def outcome(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("scope_name"),
             F.lit(sizes[name]).cast("long").alias("n_score_rows"),
             gates[name].limit("s").alias("s_q"),
             gates[name].limit("v").alias("v_q"),
-            F.expr(f"count_if({name}) AS ready_count"),
-            F.expr(f"count_if(NOT {name}) AS deferred_count"),
-            F.expr(f"count_if(all_scores AND NOT {name}) AS newly_deferred"),
-            F.expr(f"count_if({name} AND NOT all_scores) AS newly_ready"),
+            verdicts(name).alias("ready_count"),
+            verdicts(f"NOT {name}").alias("deferred_count"),
+            verdicts(f"all_scores AND NOT {name}").alias("newly_deferred"),
+            verdicts(f"{name} AND NOT all_scores").alias("newly_ready"),
         )
 
+    per_key = (
+        scores_of(top, scores)
+        .groupBy("issue_key", *(gate.is_ready.alias(name) for name, gate in gates.items()))
+        .agg(F.count("*").alias("n_scores"))
+    )
     return (
-        attach_scores(top, scores_of(top, scores))
-        .select(*(gate.is_ready.alias(name) for name, gate in gates.items()))
+        top.groupBy("issue_key")
+        .agg(F.count("*").alias("n_rows"))
+        .join(per_key, "issue_key", "left")
+        .fillna(dict.fromkeys(gates, False) | {"n_scores": 1})
         .agg(F.array(*map(outcome, scopes)).alias("outcomes"))
         .select(F.inline_outer("outcomes"))
     )

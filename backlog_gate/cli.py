@@ -7,6 +7,7 @@ exit status is 2 if the input is refused.
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,10 @@ from backlog_gate.plans.exports import ingest_exports, profile_export
 from backlog_gate.plans.gate import gate_stored_baseline
 from backlog_gate.plans.scoring import audit_scores, score_selection, write_scorer_input
 from backlog_gate.plans.selections import annotate_selections
+from backlog_gate.plans.strict_runs import run_exports_strictly
+from backlog_gate.plans.system_scoring import score_by_system
 from backlog_gate.queries import all_queries
+from backlog_gate.runs import JOB_FOLDER_SETTING, raise_if_failed
 from backlog_gate.schemas import (
     DEFAULT_DEPTH,
     DEFAULT_KS,
@@ -32,14 +36,14 @@ from backlog_gate.schemas import (
     SIGNALS,
 )
 from backlog_gate.scoring.inputs import DEFAULT_SOURCE, DEFAULT_SYSTEM, preflight
-from backlog_gate.sources.exports import read_export_files, read_issue_export
+from backlog_gate.sources.exports import read_export_files
 from backlog_gate.sources.inputs import read_issues, read_scores, read_selections
 from backlog_gate.sources.policies import load_gate_policy
 from backlog_gate.sources.tables import (
     is_csv,
     read_score_table,
     read_table,
-    with_row_numbers,
+    write_csv_per_k,
     write_stage_table,
     write_table,
 )
@@ -73,6 +77,12 @@ _OPTIONS = {
     "system": {"default": DEFAULT_SYSTEM, "help": "the name of the system under study"},
     "source": {"default": DEFAULT_SOURCE, "help": "the name of the issues' source"},
     "strict": {"action": "store_true", "default": False, "help": "stop instead of quarantining"},
+    "csv": {"action": "store_true", "default": False, "help": "also write the result as CSV"},
+    "by-system": {
+        "action": "store_true",
+        "default": False,
+        "help": "score each project on its own, by embeddings instead of by exact words",
+    },
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -87,29 +97,39 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _exported_issues(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.strict:
-        return with_row_numbers(read_issue_export(spark, args.export))
-    return ingest_exports(read_export_files(spark, args.export), args.out)
+    return ingest_exports(read_export_files(spark, args.export), args.out, args.strict)
 
 
 def _write(result: DataFrame, path: str) -> None:
     (write_stage_table if is_csv(path) else write_table)(result, path)
 
 
+def _in_rank_order(table: DataFrame) -> DataFrame:
+    return table.orderBy(number_in(table, RANK)) if RANK in table.columns else table
+
+
+def _copy_as_csv(table: DataFrame, args: Namespace, name: str, per_k: bool = False) -> None:
+    if args.csv and per_k:
+        write_csv_per_k(table, f"{args.out}/{name}.csv", number_in(table, args.order_by))
+    elif args.csv:
+        write_stage_table(_in_rank_order(table), f"{args.out}/{name}.csv")
+
+
 @_command("export", "out", "strict")
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Load an export, and write its profile and a preview."""
     profile_export(_exported_issues(spark, args), args.out).where("section = 'total'").show()
 
 
-@_command("export", "out", "min-len", "strict")
+@_command("export", "out", "min-len", "strict", "csv")
 def text(spark: SparkSession, args: Namespace) -> None:
     """Load an export, clean its texts and drop those that are too short."""
     processed = construct_text(_exported_issues(spark, args), args.out, args.min_len)
+    _copy_as_csv(processed, args, "processed")
     print(f"Kept {processed.count()} issues.")
 
 
-@_command("table", "out", "priorities", "strict")
+@_command("table", "out", "priorities", "strict", "csv")
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Rank processed issues by priority, then age, then key."""
     issues = read_issues(spark, args.table)
@@ -117,13 +137,15 @@ def rank(spark: SparkSession, args: Namespace) -> None:
     baseline = rank_backlog(
         issues, args.out, min_len=0, priorities=args.priorities, strict=args.strict
     )
+    _copy_as_csv(baseline, args, "baseline")
     print(f"Ranked {baseline.count()} issues.")
 
 
-@_command("table", "out", "ks")
+@_command("table", "out", "ks", "csv")
 def freeze(spark: SparkSession, args: Namespace) -> None:
     """Freeze the top-K sets of a baseline."""
-    freeze_sets(spark, args.table, args.out, args.ks, strict=True)
+    sets = freeze_sets(spark, args.table, args.out, args.ks, strict=True)
+    _copy_as_csv(sets, args, "sets", per_k=True)
 
 
 @_command("table", "scores", "policy", "out", "strict")
@@ -134,10 +156,11 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
     annotate_selections(selections, scores, args.out, policy, args.strict)
 
 
-@_command("table", "out", "system", "source")
+@_command("table", "out", "system", "source", "csv")
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Add the columns that scorers need."""
-    write_scorer_input(read_table(spark, args.table), args.out, args.system, args.source)
+    prepared = write_scorer_input(read_table(spark, args.table), args.out, args.system, args.source)
+    _copy_as_csv(prepared, args, "scorer_input")
 
 
 @_command("table")
@@ -148,11 +171,13 @@ def check(spark: SparkSession, args: Namespace) -> None:
     print(f"All scorers can take these {scorer_input.count()} rows.")
 
 
-@_command("table", "out", "depth")
+@_command("table", "out", "depth", "by-system")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the top of a baseline from its text, reusing signals that are finished."""
     selection = skip_trailing_rows(read_table(spark, args.table), RANK, args.depth)
-    result = score_selection(selection, args.out, args.depth)
+    result = (score_by_system if args.by_system else score_selection)(
+        selection, args.out, args.depth
+    )
     print(f"Ran {result.ran}, skipped {result.skipped}; {result.scores.count()} rows of scores.")
 
 
@@ -171,31 +196,46 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     audit_scores(read_scores(spark, args.scores), args.out).show()
 
 
-@_command("table", "scores", "policy", "out", "ks", "order-by")
+@_command("table", "scores", "policy", "out", "ks", "order-by", "csv")
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Gate the top-K sets of a baseline, and write the ready issues and the reports."""
     paths = (args.table, args.scores, args.policy, args.out)
-    gate_stored_baseline(spark, *paths, args.ks, args.order_by).summary.orderBy("k").show()
+    result = gate_stored_baseline(spark, *paths, args.ks, args.order_by)
+    _copy_as_csv(result.gated, args, "gated", per_k=True)
+    result.summary.orderBy("k").show()
 
 
-@_command("export", "policy", "out", "min-len", "ks")
+@_command("export", "policy", "out", "min-len", "ks", "priorities", "strict", "by-system", "csv")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run every stage from export to gate report. Run it again to resume."""
-    summary = export_to_report(spark, args.export, args.policy, args.out, args.min_len, args.ks)
-    summary.orderBy("k").show()
+    settings = (args.min_len, args.ks, args.priorities, args.strict, args.by_system, args.csv)
+    export_to_report(spark, args.export, args.policy, args.out, *settings).orderBy("k").show()
+
+
+@_command("export", "policy", "out", "min-len", "ks", "priorities")
+def runs(spark: SparkSession, args: Namespace) -> None:
+    """Take each export file to gated CSV sets on its own. A bad record stops that file's run."""
+    files = read_export_files(spark, args.export)
+    run_exports_strictly(files, args.policy, args.out, args.priorities, args.ks, args.min_len)
+    raise_if_failed(spark, args.out)
 
 
 @_command("table", "out")
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Copy a table between Parquet and CSV; a ranked one is written in rank order."""
-    table = read_table(spark, args.table)
-    _write(table.orderBy(number_in(table, RANK)) if RANK in table.columns else table, args.out)
+    _write(_in_rank_order(read_table(spark, args.table)), args.out)
 
 
 @_command("name", "data-dir", "out")
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made queries and store its result."""
-    _write(all_queries()[args.name](spark, args.data_dir), args.out)
+    """Run a ready-made query and store its result. Its job writes to a new folder in OUT-jobs."""
+    folder = f"{args.out.rstrip('/')}-jobs/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+    spark.conf.set(JOB_FOLDER_SETTING, folder)
+    try:
+        _write(all_queries()[args.name](spark, args.data_dir), args.out)
+    finally:
+        spark.conf.unset(JOB_FOLDER_SETTING)
+    raise_if_failed(spark, folder)
 
 
 @_command("job", "data-dir", "out", "every")
@@ -212,7 +252,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         subparser = subcommands.add_parser(
             command.__name__, help=command.__doc__, description=command.__doc__
         )
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, order_by=RANK)
         for option in options:
             settings = _OPTIONS[option]
             subparser.add_argument(f"--{option}", required="default" not in settings, **settings)

@@ -10,31 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.text import WHITE_SPACE
-from backlog_gate.functions.values import ColumnOrName
+from backlog_gate.functions.values import ColumnOrName, as_column
 
 # A doubled quote stands for one quote, and a backslash is an ordinary character.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _OPENED = r'"(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'(?>{_OPENED}"|(?!")[^,\r\n]*)'
+_EMPTY_FIELD = r'(?:,(?:"")?+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = rf"(?:{WHITE_SPACE}*[\r\n])?+(?!{WHITE_SPACE}*+\z)"
 
 
 def _sound_record(width: int | None) -> str:
-    """A well-quoted record that, if a width is given, has only empty fields beyond it."""
+    """A well-quoted record that, if a width is given, has at most one empty field beyond it."""
     if width is None:
         return rf"{_FIELD}(?:,{_FIELD})*+"
-    return rf'{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+(?:,(?:"")?+)*+'
+    return rf"{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+{_EMPTY_FIELD}?+"
+
+
+def _next_record(width: int | None) -> str:
+    """A pattern whose group is the next sound record, or else all that is left of the file."""
+    sound = rf"{_sound_record(width)}(?={_EMPTY_FIELD}*+(?![^\r\n]))"
+    return rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({sound}|(?s:.+)){_EMPTY_FIELD}*+"
 
 
 def split_records(text: ColumnOrName, width: int | None = None) -> Column:
-    """A file's records as an array of texts, without blank lines or line ends.
+    """A file's records as an array of texts, without blank lines, line ends or surplus commas.
 
     If a record is faulty, the last element holds the rest of the file from that record on.
     """
-    record = rf"{_sound_record(width)}(?![^\r\n])|(?s:.+)"
-    return F.regexp_extract_all(text, F.lit(rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({record})"), 1)
+    return F.regexp_extract_all(text, F.lit(_next_record(width)), 1)
+
+
+def first_record(text: ColumnOrName) -> Column:
+    """The first of a file's `split_records`, found without reading on; empty if there is none."""
+    return F.regexp_extract(text, _next_record(None), 1)
 
 
 def first_fault(records: ColumnOrName, width: int | None = None) -> Column:
@@ -55,6 +66,11 @@ def is_short_record(record: Column, width: int) -> Column:
 
 def parse_record(record: ColumnOrName, schema: str) -> Column:
     """A sound record as a struct of the given schema, padded with nulls."""
+    record = as_column(record)
+    # Spark's parser would take U+FEFF at the start of a task's first record for a byte-order mark.
+    first = F.substring_index(record, ",", 1)
+    protected = F.overlay(record, _quoted(first), 1, F.length(first))
+    record = F.when(record.startswith("\ufeff"), protected).otherwise(record)
     return F.from_csv(record, schema, {**QUOTING, "lineSep": "\n"})
 
 
@@ -69,3 +85,13 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(
         F.split(record, ",")
     )
+
+
+def join_fields(fields: ColumnOrName) -> Column:
+    """An array of fields as one record, with all but the null ones quoted."""
+    return F.array_join(F.transform(fields, _quoted), ",", "")
+
+
+def _quoted(field: Column) -> Column:
+    mark = F.lit('"')
+    return F.concat(mark, F.replace(field, mark, F.lit('""')), mark)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from backlog_gate.functions.labels import all_that_hold
 from backlog_gate.functions.values import safe_rate
+from backlog_gate.operators.columns import quoted
 from backlog_gate.operators.joins import balanced_join, balanced_left_join
-from backlog_gate.operators.quantiles import exact_quantiles
-from backlog_gate.operators.signals import is_complete, score_notes
+from backlog_gate.operators.quantiles import exact_quantiles, grouped_quantiles
+from backlog_gate.operators.signals import is_complete, notes_beside, score_notes
 from backlog_gate.policy import (
     DECILE_POLICY,
     FIXED_RULE,
@@ -114,6 +115,17 @@ def resolve_gate(scores: DataFrame, policy: Policy = DECILE_POLICY) -> Gate:
     return resolve_gates([policy], scores)[0]
 
 
+def gate_per_group(groups: DataFrame, scores: DataFrame, policy: Policy) -> tuple[DataFrame, Gate]:
+    """The ``groups`` with the limits ``s_q`` and ``v_q`` of their own scores, and their gate."""
+    limits = F.col("s_q"), F.col("v_q")
+    if isinstance(policy, FixedPolicy):
+        fixed = groups.withColumns({"s_q": F.lit(policy.s_min), "v_q": F.lit(policy.v_max)})
+        return fixed, Gate(policy.rule, *limits, policy.c_min)
+    wanted = {"s": policy.s_min_quantile, "v": policy.v_max_quantile}
+    quantiles = grouped_quantiles(scores, groups.columns, wanted)
+    return groups.join(quantiles, groups.columns, "left"), Gate(policy.rule, *limits)
+
+
 def scores_of(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The score rows of a small set's keys. Narrowing first spares a shuffle of all scores."""
     return scores.join(rows.select("issue_key"), "issue_key", "left_semi")
@@ -122,15 +134,16 @@ def scores_of(rows: DataFrame, scores: DataFrame) -> DataFrame:
 def attach_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Pair each row with every score row of its key, or with nulls. Null keys match nothing.
 
-    A score row's notes come along, and its position as ``score_row_no``. Scores that the rows
-    already have are replaced.
+    A score row's further columns come along, and its position as ``score_row_no``. Scores that the
+    rows already have are replaced.
     """
+    scores = notes_beside(rows, scores)
     numbered = scores.withColumnRenamed("row_no", "score_row_no")
     attached = [name for name in ("score_row_no", *SCORE_COLUMNS) if name in numbered.columns]
-    attached += score_notes(scores)
     bare = rows.drop(*attached)
+    attached += map(quoted, score_notes(scores))
     paired = balanced_left_join(bare, numbered.select("issue_key", *attached), ["issue_key"])
-    return paired.select(*bare.columns, *attached)
+    return paired.select(*map(quoted, bare.columns), *attached)
 
 
 def apply_gate(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFrame:
@@ -145,15 +158,19 @@ def split_ready_deferred(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return verdicts.where("is_ready"), verdicts.where("NOT is_ready")
 
 
-def tally_verdicts(rows: DataFrame, scores: DataFrame, gate: Gate) -> DataFrame:
+def tally_verdicts(
+    rows: DataFrame, scores: DataFrame, gate: Gate, by: Sequence[str] = ()
+) -> DataFrame:
     """Add to each row how many of its verdicts are ready, deferred, and deferred for each reason.
 
     Scores are counted per key before the join, so a key repeated on both sides doesn't multiply.
+    Rows and scores must also agree in the ``by`` columns.
     """
-    per_key = scores.groupBy("issue_key").agg(
+    keys = ["issue_key", *by]
+    per_key = scores.groupBy(*keys).agg(
         *(F.sum(mark).alias(name) for name, mark in gate.marks.items())
     )
-    return fill_unscored(balanced_join(rows, per_key, ["issue_key"], "left"), gate)
+    return fill_unscored(balanced_join(rows, per_key, keys, "left"), gate)
 
 
 def tally_groups(rows: DataFrame, by: Sequence[str], scores: DataFrame, gate: Gate) -> DataFrame:

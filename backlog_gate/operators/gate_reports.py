@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.nesting import nonzero_counts
-from backlog_gate.operators.gate import Gate, Limit, split_ready_deferred
+from backlog_gate.operators.gate import MISSING_SCORES, REASONS, Gate, Limit
 from backlog_gate.operators.ordering import for_each_k, set_sizes
+from backlog_gate.policy import Policy, QuantilePolicy
 from backlog_gate.schemas import DEFAULT_KS, RANK
 
 
@@ -34,14 +35,10 @@ def with_blank_rows(tallied: DataFrame, position: str, *groups: Column) -> DataF
     return tallied.unionByName(blanks, allowMissingColumns=True)
 
 
-def reason_counts(verdicts: DataFrame, by: Sequence[str] = ("k",)) -> DataFrame:
-    """How often each reason occurs. A verdict with two reasons counts under both."""
-    _, deferred = split_ready_deferred(verdicts)
-    return (
-        deferred.select(*by, F.explode(F.split("gate_reasons", ";")).alias("reason"))
-        .groupBy(*by, "reason")
-        .agg(F.count("*").alias("n_verdicts"))
-    )
+def reason_counts(summary: DataFrame, rule: str) -> DataFrame:
+    """Per ``k`` of a `gate_summary`, how often each reason occurs, if at all."""
+    counts = {reason: reason.lower() for reason in (MISSING_SCORES, *REASONS[rule].values())}
+    return summary.select("k", F.explode(nonzero_counts(counts)).alias("reason", "n_verdicts"))
 
 
 def set_reports(summary: DataFrame, reasons: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -70,6 +67,19 @@ def combined_report(reports: DataFrame, ks: Sequence[int], by: Sequence[str] = (
     )
 
 
+def group_reports(
+    summary: DataFrame, group: str, gate: Gate, policy: Policy, ks: Sequence[int]
+) -> DataFrame:
+    """The combined gate report of each ``group`` of a `gate_summary`."""
+    heading = {"gate_rule": F.lit(policy.rule)}
+    if isinstance(policy, QuantilePolicy):
+        quantiles = policy.s_min_quantile, policy.v_max_quantile
+        heading["thresholds"] = quantile_thresholds(gate, *quantiles)
+    by = [group, *heading]
+    reports = set_reports(summary.withColumns(heading), occurring_reasons(gate), by)
+    return combined_report(reports, ks, by)
+
+
 def quantile_thresholds(gate: Gate, s_quantile: Limit, v_quantile: Limit) -> Column:
     """The ``thresholds`` entry of a combined report: the limits, and the quantiles they are."""
     return F.struct(

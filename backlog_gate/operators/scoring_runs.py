@@ -23,12 +23,18 @@ def _files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return parse_stage_files(files.where(F.col("kind").isin(*kinds)))
 
 
-def latest_files(files: DataFrame) -> DataFrame:
-    """One file per run and kind: of several, the last. Only their ids are shuffled to find it."""
+def superseded_files(files: DataFrame) -> DataFrame:
+    """The files for which their run has a later one of the same kind. Only ids are shuffled."""
     ids = files.select("run_id", "kind", "file_id")
-    last = ids.groupBy("run_id", "kind").agg(F.max("file_id").alias("last_id"))
-    superseded = balanced_join(ids, last, ["run_id", "kind"]).where("file_id < last_id")
-    return files.join(materialize(superseded.select("file_id")), "file_id", "left_anti")
+    last = ids.groupBy("run_id", "kind").agg(F.max("file_id").alias("superseded_by"))
+    return balanced_join(ids, last, ["run_id", "kind"]).where("file_id < superseded_by")
+
+
+def latest_files(files: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
+    """One file per run and kind: all but the `superseded_files`, which may be stored already."""
+    if superseded is None:
+        superseded = materialize(superseded_files(files))
+    return files.join(superseded.select("file_id"), "file_id", "left_anti")
 
 
 def preflight_files(files: DataFrame) -> DataFrame:

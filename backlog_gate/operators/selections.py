@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from backlog_gate.functions.labels import all_that_hold, first_that_holds
 from backlog_gate.functions.values import source_stem
-from backlog_gate.operators.columns import number_in, union_all
+from backlog_gate.operators.columns import number_in, quoted, union_all
 from backlog_gate.operators.gate import MISSING_SCORES, Gate, tally_verdicts
 from backlog_gate.operators.gate_reports import gate_summary
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.ordering import first_rows_per_group, for_each_k
-from backlog_gate.operators.signals import is_complete, score_notes
+from backlog_gate.operators.signals import is_complete, notes_beside, score_notes
 from backlog_gate.schemas import DEFAULT_KS, SCORE_COLUMNS
 
 _KEY = ["issue_key"]
@@ -132,16 +132,17 @@ def attach_scores_strict(selections: DataFrame, score_texts: DataFrame) -> DataF
 
     No row is added or dropped. Scores come back as numbers, null where the text is not one.
     """
+    score_texts = notes_beside(selections, score_texts)
     per_key = score_texts.groupBy("issue_key").agg(
         F.count("*").alias("_score_rows"),
         F.every(is_complete()).alias("_complete"),
         *(F.min(number_in(score_texts, column)).alias(column) for column in SCORE_COLUMNS),
-        *(F.min(note).alias(note) for note in score_notes(score_texts)),
+        *(F.min(quoted(note)).alias(note) for note in score_notes(score_texts)),
     )
     repeats = repeated_keys(selections, ["file_name"]).select(
         "file_name", "issue_key", F.lit(True).alias("_repeated")
     )
-    bare = selections.drop(*SCORE_COLUMNS, *score_notes(score_texts))
+    bare = selections.drop(*SCORE_COLUMNS)
     flagged = balanced_join(bare, repeats, ["file_name", *_KEY], "left")
     reject_reason = first_that_holds(
         {

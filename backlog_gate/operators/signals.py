@@ -1,6 +1,6 @@
 """The three scorers' outputs, and how they become one table of scores."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from backlog_gate.errors import DataCheckError
 from backlog_gate.functions.values import null_if_missing
 from backlog_gate.operators.columns import number_in, project_columns, source_order, union_all
 from backlog_gate.operators.joins import balanced_join
-from backlog_gate.schemas import SCORE_COLUMNS, SCORE_NOTES, Signal
+from backlog_gate.schemas import SCORE_COLUMNS, Signal
 
 
 def resolve_score_column(df: DataFrame, candidates: Sequence[str]) -> str:
@@ -34,20 +34,39 @@ def as_signal(output: DataFrame, signal: Signal, keep: Sequence[str] = ()) -> Da
 
 
 def score_notes(scores: DataFrame) -> list[str]:
-    """The scorers' optional explanation columns that a scores table has."""
-    return [name for name in SCORE_NOTES if name in scores.columns]
+    """A scores table's further columns, in which scorers explain themselves."""
+    known = {"issue_key", *SCORE_COLUMNS, *source_order(scores)}
+    return [name for name in scores.columns if name not in known]
+
+
+def notes_beside(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scores, with ``_score`` added to each note's name that ``rows`` have as well."""
+    notes = score_notes(scores)
+    return scores.withColumnsRenamed(dict(zip(notes, _free_names(notes, rows.columns))))
+
+
+def _free_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    used, free = {name.lower() for name in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_score"
+        used.add(name.lower())
+        free.append(name)
+    return free
 
 
 def score_columns(scores: DataFrame) -> DataFrame:
-    """Reduce a scores table to its row order, notes and ``issue_key, c, s, v``.
+    """A scores table as its row order, its notes and ``issue_key, c, s, v``.
 
     Raises if the key or a score is absent.
     """
-    found = [resolve_score_column(scores, [column.upper()]) for column in SCORE_COLUMNS]
-    kept = [*source_order(scores), *score_notes(scores), "issue_key"]
-    if scores.columns == [*kept, *SCORE_COLUMNS]:
+    found = ["issue_key", *(resolve_score_column(scores, [x.upper()]) for x in SCORE_COLUMNS)]
+    order, named = source_order(scores), ["issue_key", *SCORE_COLUMNS]
+    notes = [name for name in scores.columns if name not in (*order, *found)]
+    if scores.columns == [*order, *named]:
         return scores
-    return project_columns(scores, [*kept, *found]).toDF(*kept, *SCORE_COLUMNS)
+    names = [*order, *_free_names(notes, [*order, *named]), *named]
+    return project_columns(scores, [*order, *notes, *found]).toDF(*names)
 
 
 def parse_scores(scores: DataFrame) -> DataFrame:

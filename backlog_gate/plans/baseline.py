@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together
-from backlog_gate.functions.text import has_min_length
 from backlog_gate.operators.columns import require_columns
 from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
 from backlog_gate.operators.ranking import (
@@ -19,29 +18,30 @@ from backlog_gate.operators.ranking import (
     rejected_rows,
 )
 from backlog_gate.operators.selections import check_freezable
-from backlog_gate.operators.text import filter_min_length, text_report, with_text
+from backlog_gate.operators.text import text_report, with_text
+from backlog_gate.runs import record_status
 from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, PRIORITIES, RANK
 from backlog_gate.sources.tables import read_table, write_per_k, write_report, write_table
+from backlog_gate.storage import exists
 
 log = logging.getLogger(__name__)
 
+PROCESSED = "texts/part=processed"
+
 
 def construct_text(issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN) -> DataFrame:
-    """Write the issues with enough text to ``processed``, and return them.
+    """Write the issues with enough text to ``texts/part=processed``, and return them.
 
-    The others go to ``too_short``. ``text_report.json`` is computed from the two stored tables, so
-    each text is cleaned once.
+    The same pass writes the others to ``texts/part=too_short``. ``text_report.json`` is computed
+    from the stored table, so each text is read and cleaned once.
     """
-    kept = with_text(filter_min_length(issues, min_len))
-    dropped = with_text(issues.where(~has_min_length("summary", min_len)))
-    processed, too_short = run_together(
-        issues.sparkSession,
-        lambda: write_table(kept, f"{out_dir}/processed"),
-        lambda: write_table(dropped, f"{out_dir}/too_short"),
-    )
-    report = text_report(processed.unionByName(too_short), min_len)
-    write_report(report, f"{out_dir}/text_report.json")
-    return processed
+    spark, cleaned = issues.sparkSession, with_text(issues)
+    part = F.when(F.col("text_len") >= min_len, "processed").otherwise("too_short")
+    texts = write_table(cleaned.withColumn("part", part), f"{out_dir}/texts", ["part"])
+    write_report(text_report(texts, min_len), f"{out_dir}/text_report.json")
+    if exists(spark, path := f"{out_dir}/{PROCESSED}"):
+        return spark.read.schema(cleaned.schema).parquet(path)
+    return write_table(cleaned.limit(0), path)
 
 
 def rank_backlog(
@@ -81,6 +81,7 @@ def freeze_sets(
 
     Every set has exactly k rows. If the baseline is too short for the largest, no set is written,
     and the job returns no rows or, with ``strict``, raises. Ranks that aren't numbers always raise.
+    ``status.json`` says whether the sets in the folder are those of the latest attempt.
     """
     baseline = read_table(spark, baseline_path)
     require_columns(baseline, [RANK], "baseline")
@@ -90,14 +91,18 @@ def freeze_sets(
         lambda: skip_trailing_rows(baseline, RANK, largest),
         lambda: check_freezable(baseline, [largest], rank=RANK, by=()).first(),
     )
-    if check.bad_ranks:
-        raise DataCheckError(f"{check.bad_ranks} ranks in {baseline_path} are not numbers.")
-
     sets = freeze_top_k(top, ks)
-    if check.shortfall:
-        refusal = f"No set is frozen: a top {check.k} needs more than {check.n_rows} ranked rows."
-        if strict:
-            raise DataCheckError(refusal)
-        log.warning(refusal)
-        return sets.limit(0)
-    return write_per_k(sets, f"{out_dir}/sets")
+    if not (check.bad_ranks or check.shortfall):
+        frozen = write_per_k(sets, f"{out_dir}/sets")
+        record_status(spark, out_dir, None)
+        return frozen
+
+    reason = f"a top {check.k} needs more than {check.n_rows} ranked rows"
+    if check.bad_ranks:
+        reason = f"{check.bad_ranks} ranks in {baseline_path} are not numbers"
+    refusal = f"No set is frozen: {reason}. Any sets in {out_dir} are from an earlier run."
+    record_status(spark, out_dir, refusal)
+    if strict or check.bad_ranks:
+        raise DataCheckError(refusal)
+    log.warning(refusal)
+    return sets.limit(0)

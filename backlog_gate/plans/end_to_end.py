@@ -2,23 +2,24 @@
 
 import json
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import run_together
-from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
-from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
+from backlog_gate.operators.ordering import set_sizes
+from backlog_gate.plans.baseline import PROCESSED, construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.exports import ingest_exports, profile_export
-from backlog_gate.plans.gate import gate_stored_baseline
+from backlog_gate.plans.gate import gate_top_sets
 from backlog_gate.plans.scoring import score_selection
+from backlog_gate.plans.system_scoring import score_by_system
 from backlog_gate.policy import policy_json
-from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, RANK
+from backlog_gate.runs import claim_folder
+from backlog_gate.schemas import DEFAULT_KS, MIN_TEXT_LEN, PRIORITIES, RANK
 from backlog_gate.sources.exports import export_loads, raw_issues, read_export_files
 from backlog_gate.sources.policies import load_gate_policy
-from backlog_gate.storage import exists, is_finished, mark_finished, read_text, write_text
+from backlog_gate.sources.tables import write_csv_per_k
+from backlog_gate.storage import is_finished, mark_finished
 
 
 def export_to_sets(
@@ -32,7 +33,7 @@ def export_to_sets(
     """Parse, clean, validate and rank the files at ``export_path``, and freeze the top-k sets."""
     ks = set_sizes(ks)
     files = read_export_files(spark, export_path)
-    issues = ingest_exports(files, f"{out_dir}/ingest")
+    issues = ingest_exports(files, f"{out_dir}/ingest", strict)
     processed = construct_text(issues, f"{out_dir}/text", min_len)
     rank_backlog(processed, f"{out_dir}/ranking", min_len, strict=strict)
     return freeze_sets(spark, f"{out_dir}/ranking/baseline", f"{out_dir}/ranking", ks, strict)
@@ -45,15 +46,27 @@ def export_to_report(
     out_dir: str,
     min_len: int = MIN_TEXT_LEN,
     ks: Sequence[int] = DEFAULT_KS,
+    priorities: Sequence[str] = PRIORITIES,
+    strict: bool = False,
+    by_system: bool = False,
+    csv: bool = False,
 ) -> DataFrame:
     """Take the files at ``export_path`` to gated sets, scoring the largest set from its text.
 
-    Returns the gate's totals for each k. After a stop, run it again: finished stages are reused
-    and the others redone. A folder serves one delivery and one set of settings.
+    Returns the gate's totals for each k. With ``strict``, a broken file or a row that can't be
+    ranked stops the run. ``by_system`` scores with `score_by_system`, and ``csv`` also writes the
+    gated sets as ``gate/gated.csv``.
+
+    After a stop, run it again: finished stages are reused and the others redone. A folder serves
+    one delivery and one set of settings, and refuses any other.
     """
-    ks = set_sizes(ks)
-    policy = json.loads(policy_json(load_gate_policy(spark, policy_path)))
-    _claim_folder(spark, out_dir, export=export_path, policy=policy, min_len=min_len, ks=ks)
+    ks, files = set_sizes(ks), read_export_files(spark, export_path)
+    policy, delivery = run_together(
+        spark, lambda: load_gate_policy(spark, policy_path), lambda: _fingerprint(files)
+    )
+    ranking = {"min_len": min_len, "priorities": priorities, "strict": strict}
+    gating = {"policy": json.loads(policy_json(policy)), "ks": ks, "by_system": by_system}
+    claim_folder(spark, out_dir, export=export_path, **delivery, **ranking, **gating, csv=csv)
 
     def stage(name: str, job: Callable[[str], object]) -> None:
         folder = f"{out_dir}/{name}"
@@ -61,22 +74,29 @@ def export_to_report(
             job(folder)
             mark_finished(spark, folder)
 
-    processed, baseline, scores = (
-        f"{out_dir}/{table}" for table in ("text/processed", "ranking/baseline", "scoring/scores")
-    )
+    tables = f"text/{PROCESSED}", "ranking/baseline", "scoring/scores"
+    processed, baseline, scores = (f"{out_dir}/{table}" for table in tables)
     stored = spark.read.parquet
 
+    def top() -> DataFrame:
+        return stored(baseline).where(F.col(RANK) <= ks[-1])
+
     def score_top(folder: str) -> None:
-        score_selection(skip_trailing_rows(stored(baseline), RANK, ks[-1]), folder, ks[-1])
+        score = score_by_system if by_system else score_selection
+        score(top(), folder, ks[-1])
+
+    def gate_top(folder: str) -> None:
+        run = gate_top_sets(top(), stored(scores), policy_path, folder, ks)
+        if csv:
+            write_csv_per_k(run.gated, f"{folder}/gated.csv", RANK)
 
     def rank_and_gate(issues: DataFrame) -> None:
         stage("text", lambda folder: construct_text(issues, folder, min_len))
-        stage("ranking", lambda folder: rank_backlog(stored(processed), folder, min_len))
+        stage("ranking", lambda folder: rank_backlog(stored(processed), folder, **ranking))
         stage("scoring", score_top)
-        stage("gate", partial(gate_stored_baseline, spark, baseline, scores, policy_path, ks=ks))
+        stage("gate", gate_top)
 
-    files = read_export_files(spark, export_path)
-    stage("ingest", lambda folder: ingest_exports(files, folder))
+    stage("ingest", lambda folder: ingest_exports(files, folder, strict))
     issues = raw_issues(export_loads(files, f"{out_dir}/ingest").read())
     run_together(
         spark,
@@ -87,11 +107,7 @@ def export_to_report(
     return stored(f"{out_dir}/gate/summary").withColumn("scored_count", scored_count)
 
 
-def _claim_folder(spark: SparkSession, out_dir: str, **settings: object) -> None:
-    """Record the run's settings, and refuse to continue a run that had different ones."""
-    path, text = f"{out_dir}/settings.json", json.dumps(settings, indent=2)
-    recorded = read_text(spark, path) if exists(spark, path) else ""
-    if not recorded:
-        write_text(spark, path, text)
-    elif recorded != text:
-        raise DataCheckError(f"{out_dir} holds a run with other settings: {recorded}")
+def _fingerprint(files: DataFrame) -> dict[str, int]:
+    """What changes when a file of a delivery is added, removed or replaced. No content is read."""
+    digest = F.bit_xor(F.xxhash64("file_id", "received_at"))
+    return files.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 
 from backlog_gate.execution import run_together
 from backlog_gate.operators.profile import nest_profile, preview, profile_counts, profile_report
-from backlog_gate.sources.exports import export_loads, parse_export_files, raw_issues
+from backlog_gate.sources.exports import (
+    export_loads,
+    parse_export_files,
+    quarantined_files,
+    raw_issues,
+)
 from backlog_gate.sources.tables import (
+    refuse_broken_files,
     write_report,
     write_report_per,
     write_stage_table,
@@ -14,13 +20,13 @@ from backlog_gate.sources.tables import (
 from backlog_gate.storage import materialize
 
 
-def ingest_exports(files: DataFrame, out_dir: str) -> DataFrame:
+def ingest_exports(files: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Load the files that are not loaded yet, and return the whole raw issue table.
 
     A run adds one batch to ``out_dir/loads``: its records under ``part=raw_issues`` and its broken
     files, whole and with their fault, under ``part=quarantine``. The batch counts only once it is
     complete, and it is itself the record of what was loaded. So each file is loaded exactly once,
-    however often the job is stopped or repeated.
+    however often the job is stopped or repeated. With ``strict``, a broken file then raises.
     """
     loads = export_loads(files, out_dir)
     last_batch = loads.last_batch()
@@ -32,6 +38,8 @@ def ingest_exports(files: DataFrame, out_dir: str) -> DataFrame:
         if not new_ids.isEmpty():
             pending = files.join(new_ids, "file_id", "left_semi")
             loads.append(parse_export_files(pending), last_batch + 1)
+    if strict:
+        refuse_broken_files(quarantined_files(loads.read()).select("file_name", "fault"))
     return raw_issues(loads.read())
 
 

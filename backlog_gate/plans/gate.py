@@ -14,6 +14,7 @@ from backlog_gate.operators.gate import (
     resolve_gate,
     scores_of,
     split_ready_deferred,
+    tally_verdicts,
 )
 from backlog_gate.operators.gate_reports import (
     combined_report,
@@ -40,11 +41,12 @@ from backlog_gate.storage import materialize
 
 @dataclass(frozen=True)
 class GateRun:
-    """Every set's verdicts, its stored ready rows, and its totals with the rule and the limits."""
+    """Every set's verdicts, its stored ready rows, its totals, and the gate that was applied."""
 
     verdicts: DataFrame
     gated: DataFrame
     summary: DataFrame
+    gate: Gate
 
 
 def gate_stored_baseline(
@@ -60,14 +62,31 @@ def gate_stored_baseline(
 
     To take a CSV baseline in file order, whatever its ranks, pass ``order_by="row_no"``.
     """
-    baseline, scores = run_together(
-        spark,
-        lambda: skip_trailing_rows(read_table(spark, baseline_path), order_by, set_sizes(ks)[-1]),
-        lambda: read_table(spark, scores_path),
-    )
+    baseline, scores = _read_inputs(spark, baseline_path, scores_path, ks, order_by)
     return gate_top_sets(baseline, scores, policy_path, out_dir, ks, order_by)
 
 
+def report_on_stored_baseline(
+    spark: SparkSession,
+    baseline_path: str,
+    scores_path: str,
+    policy_path: str,
+    out_dir: str,
+    ks: Sequence[int] = DEFAULT_KS,
+    order_by: str = RANK,
+) -> DataFrame:
+    """Write only the reports of `gate_stored_baseline`, and return the totals for each k.
+
+    Verdicts are counted and never listed, so repeated keys don't multiply the work.
+    """
+    baseline, scores = _read_inputs(spark, baseline_path, scores_path, ks, order_by)
+    scores = parse_scores(scores)
+    keys = leading_rows(baseline, order_by, set_sizes(ks)[-1]).select("position", "issue_key")
+    top, policy, gate = _top_and_gate(keys, scores, policy_path)
+    tallied = tally_verdicts(top, scores_of(top, scores), gate)
+    return _write_reports(tallied, gate, policy, ks, out_dir)
+
+
 def gate_top_sets(
     baseline: DataFrame,
     scores: DataFrame,
@@ -83,30 +102,46 @@ def gate_top_sets(
     refused before any of these is written. The sets are nested, so only the largest is gated.
     """
     spark, ks, scores = baseline.sparkSession, set_sizes(ks), parse_scores(scores)
-
-    def resolve_policy() -> tuple[Policy, Gate]:
-        declared = load_gate_policy(spark, policy_path)
-        return declared, resolve_gate(scores, declared)
-
-    top, (policy, gate) = run_together(
-        spark, lambda: materialize(leading_rows(baseline, order_by, ks[-1])), resolve_policy
-    )
+    top, policy, gate = _top_and_gate(leading_rows(baseline, order_by, ks[-1]), scores, policy_path)
     verdicts = write_table(apply_gate(top, scores_of(top, scores), gate), f"{out_dir}/verdicts")
     sets = for_each_k(verdicts, ks, "position").drop("position")
     ready, _ = split_ready_deferred(sets)
 
     summary, gated = run_together(
         spark,
-        lambda: _write_reports(verdicts, gate, policy, ks, out_dir),
+        lambda: _write_reports(verdicts.withColumns(gate.marks), gate, policy, ks, out_dir),
         lambda: write_per_k(ready, f"{out_dir}/gated"),
     )
-    return GateRun(sets, gated, summary)
+    return GateRun(sets, gated, summary, gate)
+
+
+def _read_inputs(
+    spark: SparkSession, baseline_path: str, scores_path: str, ks: Sequence[int], order_by: str
+) -> list[DataFrame]:
+    return run_together(
+        spark,
+        lambda: skip_trailing_rows(read_table(spark, baseline_path), order_by, set_sizes(ks)[-1]),
+        lambda: read_table(spark, scores_path),
+    )
+
+
+def _top_and_gate(
+    top: DataFrame, scores: DataFrame, policy_path: str
+) -> tuple[DataFrame, Policy, Gate]:
+    """Store the top rows while the policy is read and its limits are worked out."""
+
+    def resolve_policy() -> tuple[Policy, Gate]:
+        declared = load_gate_policy(top.sparkSession, policy_path)
+        return declared, resolve_gate(scores, declared)
+
+    stored, resolved = run_together(top.sparkSession, lambda: materialize(top), resolve_policy)
+    return stored, *resolved
 
 
 def _write_reports(
-    verdicts: DataFrame, gate: Gate, policy: Policy, ks: Sequence[int], out_dir: str
+    tallied: DataFrame, gate: Gate, policy: Policy, ks: Sequence[int], out_dir: str
 ) -> DataFrame:
-    totals = gate_summary(verdicts.withColumns(gate.marks), gate, ks, "position")
+    totals = gate_summary(tallied, gate, ks, "position")
     heading = [F.lit(gate.rule).alias("gate_rule")]
     limits = [gate.limit(score).alias(f"{score}_limit") for score in SCORE_COLUMNS]
     summary = write_table(totals.select("*", *heading, *limits), f"{out_dir}/summary")
@@ -116,7 +151,7 @@ def _write_reports(
         heading.append(quantile_thresholds(gate, policy.s_min_quantile, policy.v_max_quantile))
     combined = combined_report(reports, ks).select(*heading, "*")
     run_together(
-        verdicts.sparkSession,
+        tallied.sparkSession,
         lambda: write_report_per(reports, "K", f"{out_dir}/set_reports.json"),
         lambda: write_report(combined, f"{out_dir}/gate_report.json"),
     )

@@ -1,6 +1,5 @@
 """Jobs that prepare, run, merge and audit the three scorers."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +15,16 @@ from backlog_gate.operators.scoring_runs import (
     merge_signal_files,
     preflight_files,
     signal_status,
+    superseded_files,
 )
 from backlog_gate.operators.signals import as_signal, merge_signals
+from backlog_gate.runs import claim_folder, record_status
 from backlog_gate.schemas import DEFAULT_DEPTH, RANK, SCORE_COLUMNS, SIGNALS, Signal
 from backlog_gate.scoring.inputs import (
     DEFAULT_SOURCE,
     DEFAULT_SYSTEM,
     Scorer,
+    complete_scoring_input,
     preflight,
     prepare_scoring_input,
     scoring_selection,
@@ -31,8 +33,6 @@ from backlog_gate.scoring.lexical import DEFAULT_SCORERS
 from backlog_gate.sources.tables import reuse_or_compute, write_report, write_table
 from backlog_gate.storage import is_finished
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Preflight:
@@ -67,8 +67,8 @@ def preflight_inputs(files: DataFrame, out_dir: str) -> Preflight:
     """Check every scorer-input file by its own header, and write the findings to ``preflight``."""
     findings = write_table(preflight_files(files), f"{out_dir}/preflight")
     passed = findings.where("NOT file_ok").isEmpty()
-    if not passed:
-        log.warning("Some scorer inputs lack columns; see %s/preflight.", out_dir)
+    failure = f"Some scorer inputs lack columns; see {out_dir}/preflight."
+    record_status(files.sparkSession, out_dir, None if passed else failure)
     return Preflight(findings, passed)
 
 
@@ -85,22 +85,26 @@ def write_signal(output: DataFrame, signal: Signal, out_dir: str) -> DataFrame:
 def score_selection(
     selection: DataFrame,
     out_dir: str,
-    depth: int = DEFAULT_DEPTH,
+    depth: int | None = DEFAULT_DEPTH,
     scorers: Mapping[str, Scorer] = DEFAULT_SCORERS,
 ) -> ScoringRun:
     """Score the top ``depth`` of a ranked selection, and write the merged and audited ``scores``.
 
-    ``scorers`` replaces any of the default scorers, by signal name. The scorer input and any
-    signal that are already finished in ``out_dir`` are used as they stand. So a stopped run can
-    simply be started again, and another selection needs another folder.
+    Without a depth, all of it is scored. A selection that is prepared already keeps its systems,
+    classes and sources. ``scorers`` replaces any of the default scorers, by signal name.
+
+    The scorer input and any signal that are already finished in ``out_dir`` are used as they stand.
+    So a stopped run can simply be started again, and another selection needs another folder.
+    Another depth is refused.
     """
     spark = selection.sparkSession
     if unknown := set(scorers) - set(DEFAULT_SCORERS):
         raise ValueError(f"There are no such signals: {sorted(unknown)}")
+    claim_folder(spark, out_dir, depth=depth, default_scorers=scorers == DEFAULT_SCORERS)
     scorer_input = reuse_or_compute(
         spark,
         f"{out_dir}/scorer_input",
-        lambda: prepare_scoring_input(scoring_selection(selection, depth)),
+        lambda: complete_scoring_input(scoring_selection(selection, depth)),
     )
     preflight(scorer_input)
 
@@ -114,9 +118,8 @@ def score_selection(
     merged = merge_signals(run_together(spark, *(partial(obtain, s) for s in SIGNALS)))
 
     # Scores are kept in the selection's order, so the audit sees if one of them follows the rank.
-    placed = balanced_join(
-        merged, scorer_input.select("issue_key", "position", RANK, "class"), ["issue_key"]
-    )
+    places = scorer_input.select("req_id", "issue_key", "position", RANK, "class")
+    placed = balanced_join(merged.withColumnRenamed("issue_key", "req_id"), places, ["req_id"])
     ordered = placed.orderBy("position", *SCORE_COLUMNS)
     numbered = ordered.withColumn("row_no", F.monotonically_increasing_id())
     scores = write_table(
@@ -154,8 +157,9 @@ def merge_scoring_runs(files: DataFrame, out_dir: str) -> DataFrame:
     """Write the merged ``scores`` of every run with three usable signal files, and return them.
 
     ``unmerged_runs.json`` says what is wrong with the others; ``merge_report.json`` counts rows.
+    ``superseded_files`` lists the files that were passed over for a later one.
     """
-    files = latest_files(files)
+    files = latest_files(files, write_table(superseded_files(files), f"{out_dir}/superseded_files"))
 
     def write_scores() -> DataFrame:
         scores = write_table(merge_signal_files(files), f"{out_dir}/scores")

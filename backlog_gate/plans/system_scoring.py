@@ -1,83 +1,137 @@
-"""Jobs for the scorers that work per system. Each writes its signal and metadata on the run."""
+"""Jobs for the scorers that work per system: each one alone, and all three up to the gate."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.plans.scoring import write_signal
-from backlog_gate.schemas import CRITICALITY, SPECIFICITY, VOLATILITY
+from backlog_gate.execution import run_together
+from backlog_gate.functions.values import fill_default
+from backlog_gate.operators.gate import apply_gate
+from backlog_gate.plans.gate import gate_top_sets
+from backlog_gate.plans.scoring import ScoringRun, score_selection, signal_path, write_signal
+from backlog_gate.schemas import (
+    CRITICALITY,
+    DEFAULT_KS,
+    SCORE_COLUMNS,
+    SIGNALS,
+    SPECIFICITY,
+    VOLATILITY,
+    Signal,
+)
 from backlog_gate.scoring import embedding
-from backlog_gate.scoring.inputs import preflight
+from backlog_gate.scoring.inputs import Scorer, complete_scoring_input, preflight
 from backlog_gate.scoring.lexical import CONCRETE_LENGTH
 from backlog_gate.scoring.specificity import VAGUE_WORDS, score_system_specificity
 from backlog_gate.scoring.word_vectors import DIMENSIONS, HASH_BUCKETS, WordVectors
 from backlog_gate.sources.tables import write_stage_table
 
+_EMBEDDING_SETTINGS = {"hash_buckets": HASH_BUCKETS, "dimensions": DIMENSIONS}
 
-def run_embedding_criticality(
-    scorer_input: DataFrame, out_dir: str, model_path: str | None = None, row_id: str = "req_id"
-) -> DataFrame:
-    """Write the criticality signal by the embedding model at ``model_path``, and return it.
+# For each signal: the value that its metadata describes, and its scorer's settings. For specificity
+# it is the raw value, which the scaling hides.
+_METADATA = {
+    CRITICALITY: ("criticality", _EMBEDDING_SETTINGS),
+    SPECIFICITY: (
+        "s_raw",
+        {
+            "scaling": "percent rank within the system",
+            "concrete_length": CONCRETE_LENGTH,
+            "vague_words": " ".join(VAGUE_WORDS),
+        },
+    ),
+    VOLATILITY: (
+        "v_final",
+        _EMBEDDING_SETTINGS | {"neighbourhood_components": len(embedding.NEIGHBOURHOOD_COMPONENTS)},
+    ),
+}
 
-    Without a path, a model is learned from the input and saved as ``embedding_model``. Giving it
-    to later runs keeps their scores comparable.
+
+def system_scorers(
+    out_dir: str, model_path: str | None = None, row_id: str = "req_id"
+) -> dict[str, Scorer]:
+    """The three scorers by signal name.
+
+    Criticality uses the embedding model at ``model_path``. Without a path, a model is learned from
+    the input and saved as ``embedding_model``; giving it to later runs keeps their scores
+    comparable. Volatility always uses embeddings that are made during the run.
     """
-    preflight(scorer_input)
-    spark = scorer_input.sparkSession
-    given = WordVectors.load(spark, model_path) if model_path else None
-    embedded, model = embedding.embed_issues(scorer_input, given, row_id)
-    if given is None:
-        model_path = f"{out_dir}/embedding_model"
-        model.save(spark, model_path)
-    signal = write_signal(embedding.embedding_criticality(embedded), CRITICALITY, out_dir)
-    _write_metadata(signal, "criticality", f"{out_dir}/criticality_meta.csv", model=model_path)
-    return signal
-
-
-def run_system_specificity(
-    scorer_input: DataFrame, out_dir: str, row_id: str = "req_id"
+
+    def score_criticality(scorer_input: DataFrame) -> DataFrame:
+        spark = scorer_input.sparkSession
+        given = WordVectors.load(spark, model_path) if model_path else None
+        embedded, model = embedding.embed_issues(scorer_input, given, row_id)
+        if given is None:
+            model.save(spark, f"{out_dir}/embedding_model")
+        return embedding.embedding_criticality(embedded)
+
+    return {
+        CRITICALITY.name: score_criticality,
+        SPECIFICITY.name: partial(score_system_specificity, row_id=row_id),
+        VOLATILITY.name: partial(embedding.score_embedding_volatility, row_id=row_id),
+    }
+
+
+def run_system_scorer(
+    signal: Signal,
+    scorer_input: DataFrame,
+    out_dir: str,
+    model_path: str | None = None,
+    row_id: str = "req_id",
 ) -> DataFrame:
-    """Write the specificity signal scaled per system, and return it.
+    """Write one signal by its `system_scorers` entry, and its metadata. Returns the signal."""
+    preflight(scorer_input)
+    scorer = system_scorers(out_dir, model_path, row_id)[signal.name]
+    output = write_signal(scorer(scorer_input), signal, out_dir)
+    _write_metadata(output, signal, out_dir)
+    return output
+
 
-    The metadata describes each system's raw values, which the scaling hides.
+def score_by_system(
+    baseline: DataFrame, out_dir: str, depth: int | None = None, model_path: str | None = None
+) -> ScoringRun:
+    """Run `score_selection` with the `system_scorers`, and write each signal's metadata.
+
+    Each project is a system, unless the baseline names its systems already.
     """
-    preflight(scorer_input)
-    signal = write_signal(score_system_specificity(scorer_input, row_id), SPECIFICITY, out_dir)
-    _write_metadata(
-        signal,
-        "s_raw",
-        f"{out_dir}/specificity_meta.csv",
-        scaling="percent rank within the system",
-        concrete_length=CONCRETE_LENGTH,
-        vague_words=" ".join(VAGUE_WORDS),
-    )
-    return signal
+    spark, scorers = baseline.sparkSession, system_scorers(out_dir, model_path)
+    run = score_selection(_by_project(baseline), out_dir, depth, scorers)
 
+    def describe(signal: Signal) -> None:
+        _write_metadata(spark.read.parquet(signal_path(out_dir, signal)), signal, out_dir)
 
-def run_embedding_volatility(
-    scorer_input: DataFrame, out_dir: str, row_id: str = "req_id"
+    run_together(spark, *(partial(describe, signal) for signal in SIGNALS))
+    return run
+
+
+def score_and_gate(
+    baseline: DataFrame, policy_path: str, out_dir: str, ks: Sequence[int] = DEFAULT_KS
 ) -> DataFrame:
-    """Write the volatility signal, from embeddings that are made in this run, and return it."""
-    preflight(scorer_input)
-    scored = embedding.score_embedding_volatility(scorer_input, row_id)
-    signal = write_signal(scored, VOLATILITY, out_dir)
-    _write_metadata(
-        signal,
-        "v_final",
-        f"{out_dir}/volatility_meta.csv",
-        hash_buckets=HASH_BUCKETS,
-        dimensions=DIMENSIONS,
-        neighbourhood_components=len(embedding.NEIGHBOURHOOD_COMPONENTS),
-    )
-    return signal
+    """Score a whole stored baseline into ``scoring``, and gate its top-k sets into ``gate``.
+
+    Returns every row with its verdict and the limits ``s_q`` and ``v_q``. A restart reuses the
+    signals that are finished.
+    """
+    scores = score_by_system(baseline, f"{out_dir}/scoring").scores
+    scores = scores.select("row_no", "issue_key", *SCORE_COLUMNS)
+    gate = gate_top_sets(baseline, scores, policy_path, f"{out_dir}/gate", ks).gate
+    verdicts = apply_gate(_by_project(baseline), scores, gate)
+    return verdicts.withColumns({"s_q": gate.limit("s"), "v_q": gate.limit("v")})
+
+
+def _by_project(baseline: DataFrame) -> DataFrame:
+    return complete_scoring_input(baseline, fill_default("project"))
 
 
-def _write_metadata(signal: DataFrame, value: str, path: str, **settings: str | int) -> None:
-    """One CSV row per system: its size, how ``value`` is distributed, and the scorer's settings."""
+def _write_metadata(output: DataFrame, signal: Signal, out_dir: str) -> None:
+    """One CSV row per system: its size, how its values are distributed, and the settings."""
+    value, settings = _METADATA[signal]
     statistics = {"min": F.min, "mean": F.avg, "std": F.stddev_samp, "max": F.max}
-    systems = signal.groupBy("system").agg(
+    systems = output.groupBy("system").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("class").alias("n_classes"),
         *(statistic(value).alias(f"{value}_{name}") for name, statistic in statistics.items()),
         *(F.lit(setting).alias(name) for name, setting in settings.items()),
     )
-    write_stage_table(systems, path)
+    write_stage_table(systems, f"{out_dir}/{signal.name}_meta.csv")

@@ -1,8 +1,8 @@
 """Every job and analysis as a ready-made query over the tables of one tracker site.
 
 A query takes ``(spark, data_dir)``, uses the default settings, and returns a DataFrame. If its job
-writes outputs, they go to a new folder below ``spark.checkpoint.dir``. To choose settings or the
-output folder, call the job in `backlog_gate.plans` or `backlog_gate.streaming` instead.
+writes outputs, they go to `backlog_gate.runs.job_folder`. To choose other settings, call the job in
+`backlog_gate.plans` or `backlog_gate.streaming` instead.
 """
 
 import importlib

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.analysis import deferrals, sensitivity
+from backlog_gate.analysis.backtest import backtest_verdicts
 from backlog_gate.execution import run_together
-from backlog_gate.operators.gate import apply_gate, resolve_gate, resolve_gates, scores_of
+from backlog_gate.operators.gate import resolve_gate, resolve_gates
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable, stored_sort_keys
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY
 from backlog_gate.schemas import DEFAULT_DEPTH
@@ -43,7 +44,7 @@ def selection_composition(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(build_baseline(issues, depth=DEFAULT_DEPTH)),
         lambda: resolve_gate(scores),
     )
-    return deferrals.selection_composition(apply_gate(top, scores_of(top, scores), gate))
+    return deferrals.selection_composition(top, scores, gate)
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,10 @@ def gate_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: resolve_gates([QUARTER_POLICY, DECILE_POLICY], scores),
     )
     return sensitivity.rule_agreement(ranked, scores, fixed, quantile)
+
+
+def verdict_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deferred issues were later rewritten or re-prioritised more often than ready ones."""
+    issues, scores = _issues_and_scores(spark, data_dir)
+    updates = Tracker(spark, data_dir).updates()
+    return backtest_verdicts(rankable(issues), scores, resolve_gate(scores), updates)

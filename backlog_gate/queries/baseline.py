@@ -8,10 +8,10 @@ from backlog_gate.operators import ranking, text
 from backlog_gate.plans.baseline import construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.end_to_end import export_to_sets
 from backlog_gate.plans.projects import freeze_project_sets
+from backlog_gate.runs import job_folder
 from backlog_gate.schemas import RANK
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 _SET_COLUMNS = ("issue_key", "priority", "created_ts", "text_len")
 
@@ -22,7 +22,7 @@ def _issues_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_construction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue whose cleaned text is long enough to be judged, with that text."""
-    processed = construct_text(_issues_to_clean(spark, data_dir), scratch_path(spark, "text"))
+    processed = construct_text(_issues_to_clean(spark, data_dir), job_folder(spark, "text"))
     return processed.select(
         "row_no", "issue_key", "project", "issue_type", "priority", "text", "text_len"
     )
@@ -50,7 +50,7 @@ def ranking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole backlog, validated and ranked by priority, then age, then key."""
-    return rank_backlog(Tracker(spark, data_dir).issues(), scratch_path(spark, "ranking"))
+    return rank_backlog(Tracker(spark, data_dir).issues(), job_folder(spark, "ranking"))
 
 
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freeze_topk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50, 100, 250 and 500 issues, frozen from the stored baseline."""
-    out_dir = scratch_path(spark, "freeze")
+    out_dir = job_folder(spark, "freeze")
     write_table(ranking.build_baseline(Tracker(spark, data_dir).issues()), f"{out_dir}/baseline")
     sets = freeze_sets(spark, f"{out_dir}/baseline", out_dir)
     return sets.select("k", RANK, "set_name", "row_no", *_SET_COLUMNS)
@@ -70,11 +70,11 @@ def freeze_topk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen top-K sets of the delivered CSV files, from parsing to cutting in one run."""
     delivery = Tracker(spark, data_dir).path("export_files")
-    sets = export_to_sets(spark, delivery, scratch_path(spark, "export-to-sets"))
+    sets = export_to_sets(spark, delivery, job_folder(spark, "export-to-sets"))
     return sets.select("k", RANK, "file_id", "record_no", *_SET_COLUMNS, "text")
 
 
 def project_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-K sets of every project, each from its own ranking."""
     rows = ranking.rankable(Tracker(spark, data_dir).issues())
-    return freeze_project_sets(rows, scratch_path(spark, "project-sets"))
+    return freeze_project_sets(rows, job_folder(spark, "project-sets"))

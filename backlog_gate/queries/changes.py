@@ -12,8 +12,8 @@ from backlog_gate.plans.changes import (
     refresh_baseline,
     write_rescoring_worklist,
 )
+from backlog_gate.runs import job_folder
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 _STATE = ("project", "created_ts", "updated_ts", "issue_type", "status", "priority", "summary")
 
@@ -21,27 +21,27 @@ _STATE = ("project", "created_ts", "updated_ts", "issue_type", "status", "priori
 def backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per issue after the change feed, despite late and repeated updates."""
     tracker = Tracker(spark, data_dir)
-    backlog = merge_updates(tracker.issues(), tracker.updates(), scratch_path(spark, "backlog"))
+    backlog = merge_updates(tracker.issues(), tracker.updates(), job_folder(spark, "backlog"))
     return backlog.select("issue_key", "outcome", "update_id", *_STATE)
 
 
 def scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of scores per issue, replaced where the newer run has all three signals."""
     tracker = Tracker(spark, data_dir)
-    return merge_new_scores(tracker.scores(), tracker.signals(), scratch_path(spark, "scores"))
+    return merge_new_scores(tracker.scores(), tracker.signals(), job_folder(spark, "scores"))
 
 
 def baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's rank before and after the change feed, and which way it moved."""
     tracker = Tracker(spark, data_dir)
-    return refresh_baseline(tracker.issues(), tracker.updates(), scratch_path(spark, "refresh"))
+    return refresh_baseline(tracker.issues(), tracker.updates(), job_folder(spark, "refresh"))
 
 
 def rescoring_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues whose scores are absent, or no longer valid after the change feed."""
     tracker = Tracker(spark, data_dir)
     worklist = write_rescoring_worklist(
-        tracker.issues(), tracker.updates(), tracker.scores(), scratch_path(spark, "worklist")
+        tracker.issues(), tracker.updates(), tracker.scores(), job_folder(spark, "worklist")
     )
     return worklist.select("issue_key", "reason", "class", "text_len")
 
@@ -57,7 +57,7 @@ def ready_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_topk_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 500 as it stood at the end of each week of the change feed."""
     tracker = Tracker(spark, data_dir)
-    return freeze_weekly_sets(tracker.issues(), tracker.updates(), scratch_path(spark, "weekly"))
+    return freeze_weekly_sets(tracker.issues(), tracker.updates(), job_folder(spark, "weekly"))
 
 
 def issue_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from backlog_gate.analysis.estimates import approx_distinct_profile
 from backlog_gate.execution import spread
 from backlog_gate.operators.profile import duplicate_keys, preview
 from backlog_gate.plans.exports import ingest_exports, profile_export, profile_projects
+from backlog_gate.runs import job_folder
 from backlog_gate.sources.exports import check_export_files
 from backlog_gate.sources.tables import read_stage_table, write_stage_table
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw issue table loaded from the delivered CSV files, with broken files set aside."""
-    return ingest_exports(_delivery(spark, data_dir), scratch_path(spark, "ingest"))
+    return ingest_exports(_delivery(spark, data_dir), job_folder(spark, "ingest"))
 
 
 def export_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, gaps, frequent values and repeated keys of the delivered CSV files."""
-    out_dir = scratch_path(spark, "profile")
+    out_dir = job_folder(spark, "profile")
     return profile_export(ingest_exports(_delivery(spark, data_dir), out_dir), out_dir)
 
 
@@ -40,7 +40,7 @@ def export_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested profile of each project of the export."""
-    return profile_projects(Tracker(spark, data_dir).issues(), scratch_path(spark, "profiles"))
+    return profile_projects(Tracker(spark, data_dir).issues(), job_folder(spark, "profiles"))
 
 
 def approx_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as the next stage sees it after a hand-off as CSV: with every text intact."""
-    path = f"{scratch_path(spark, 'hand-off')}/issues.csv"
+    path = f"{job_folder(spark, 'hand-off')}/issues.csv"
     write_stage_table(spread(Tracker(spark, data_dir).table("issue_export"), "row_no"), path)
-    received = read_stage_table(spark, path, line_end="\n")
+    received = read_stage_table(spark, path)
     return received.withColumn("row_no", F.col("row_no").cast("long"))

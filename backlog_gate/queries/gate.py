@@ -1,9 +1,11 @@
 """Queries that apply the readiness gate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from backlog_gate.analysis.estimates import approx_gate, verdicts_by_priority
-from backlog_gate.execution import run_together
+from backlog_gate.execution import run_together, spread
 from backlog_gate.operators.gate import resolve_gate, resolve_gates, scores_of
 from backlog_gate.operators.gate_reports import reason_counts
 from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable, stored_sort_keys
@@ -13,16 +15,20 @@ from backlog_gate.plans.gate import (
     GateRun,
     gate_backlog,
     gate_by_each_policy,
-    gate_stored_baseline,
     gate_top_sets,
+    report_on_stored_baseline,
 )
 from backlog_gate.plans.projects import gate_projects
+from backlog_gate.plans.run_files import gate_run_files
+from backlog_gate.plans.strict_runs import run_exports_strictly
+from backlog_gate.plans.system_scoring import score_and_gate
 from backlog_gate.policy import DECILE_POLICY, QUARTER_POLICY, Policy, QuantilePolicy
-from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, RANK, SCORE_COLUMNS
+from backlog_gate.runs import job_folder
+from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, DEFAULT_KS, RANK, SCORE_COLUMNS
 from backlog_gate.sources.policies import parse_policies, save_gate_policy
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import materialize, scratch_path
+from backlog_gate.storage import materialize
 
 # Issues that pass the decile gate but would fail this one are close calls.
 INSPECTION_MARGIN = QuantilePolicy(s_min_quantile=0.15, v_max_quantile=0.85)
@@ -43,20 +49,29 @@ _QUANTILE_TOTALS = (
 
 def _new_run(spark: SparkSession, policy: Policy) -> tuple[str, str]:
     """The paths of a policy file and of the new output folder that it was saved in."""
-    out_dir = scratch_path(spark, "gate")
+    out_dir = job_folder(spark, "gate")
     save_gate_policy(spark, policy, f"{out_dir}/policy.json")
     return f"{out_dir}/policy.json", out_dir
 
 
-def _baseline_top(tracker: Tracker) -> DataFrame:
+def _gate_top_sets(
+    spark: SparkSession, data_dir: str, policy: Policy, ks: Sequence[int] = DEFAULT_KS
+) -> GateRun:
     """The gate reads no rank beyond its largest set, so the rest of the backlog is never sorted."""
-    return build_baseline(tracker.issues(), depth=DEFAULT_DEPTH)
+    tracker = Tracker(spark, data_dir)
+    top = build_baseline(tracker.issues(), depth=max(ks))
+    return gate_top_sets(top, tracker.table("issue_scores"), *_new_run(spark, policy), ks)
 
 
-def _gate_top_sets(spark: SparkSession, data_dir: str, policy: Policy) -> GateRun:
+def _report_on_top_sets(
+    spark: SparkSession, data_dir: str, policy: Policy, ks: Sequence[int] = DEFAULT_KS
+) -> DataFrame:
+    """A report needs only the ranks and keys of the largest set, so only these are stored."""
     tracker = Tracker(spark, data_dir)
-    scores = tracker.table("issue_scores")
-    return gate_top_sets(_baseline_top(tracker), scores, *_new_run(spark, policy))
+    policy_path, out_dir = _new_run(spark, policy)
+    top_path, scores_path = f"{out_dir}/top_{max(ks)}_ranks", tracker.path("issue_scores")
+    write_table(priority_rank(rankable(tracker.issues()), depth=max(ks)), top_path)
+    return report_on_stored_baseline(spark, top_path, scores_path, policy_path, out_dir, ks)
 
 
 def quantile_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +86,8 @@ def fixed_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the top 50, 100, 250 and 500 issues the decile gate defers, and why."""
-    tracker = Tracker(spark, data_dir)
-    policy_path, out_dir = _new_run(spark, DECILE_POLICY)
-    baseline_path, scores_path = f"{out_dir}/baseline", tracker.path("issue_scores")
-    write_table(_baseline_top(tracker), baseline_path)
-    run = gate_stored_baseline(spark, baseline_path, scores_path, policy_path, out_dir)
-    return run.summary.selectExpr("k", "gate_rule", *_QUANTILE_TOTALS)
+    summary = _report_on_top_sets(spark, data_dir, DECILE_POLICY)
+    return summary.selectExpr("k", "gate_rule", *_QUANTILE_TOTALS)
 
 
 def gated_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +98,7 @@ def gated_topk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reason for a deferral occurs in each top-K set under fixed limits."""
-    return reason_counts(_gate_top_sets(spark, data_dir, QUARTER_POLICY).verdicts)
+    return reason_counts(_report_on_top_sets(spark, data_dir, QUARTER_POLICY), QUARTER_POLICY.rule)
 
 
 def export_to_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +108,33 @@ def export_to_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr("k", "scored_count", *_QUANTILE_TOTALS)
 
 
+def export_strict_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's own gate report, or why a bad record stopped its run."""
+    files = Tracker(spark, data_dir).table("export_files")
+    return run_exports_strictly(files, *_new_run(spark, DECILE_POLICY)).summary
+
+
+def gate_run_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts on each team's selection by its own scores, with both files' further columns."""
+    files = spread(Tracker(spark, data_dir).table("stage_files"), "file_id")
+    return gate_run_files(files, job_folder(spark, "run-gates"))
+
+
+def embedding_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ranked issue, scored within its project by the embedding scorers, and gated."""
+    policy_path, out_dir = _new_run(spark, DECILE_POLICY)
+    baseline = write_table(build_baseline(Tracker(spark, data_dir).issues()), f"{out_dir}/baseline")
+    return score_and_gate(baseline, policy_path, out_dir).select(
+        RANK, "issue_key", "system", "class", *SCORE_COLUMNS, "s_q", "v_q", *_VERDICT[-2:]
+    )
+
+
 def policy_gate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each usable stored policy defers from the top-K sets."""
     tracker = Tracker(spark, data_dir)
     top = priority_rank(rankable(tracker.issues()), depth=DEFAULT_DEPTH)
     return gate_by_each_policy(
-        top, tracker.scores(), tracker.table("gate_policies"), scratch_path(spark, "policies")
+        top, tracker.scores(), tracker.table("gate_policies"), job_folder(spark, "policies")
     )
 
 
@@ -115,7 +147,7 @@ def project_gate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate report of every project, from its own ranking and its own deciles."""
     tracker = Tracker(spark, data_dir)
     rows = rankable(tracker.issues())
-    return gate_projects(rows, tracker.scores(), scratch_path(spark, "project-gates"))
+    return gate_projects(rows, tracker.scores(), job_folder(spark, "project-gates"))
 
 
 def backlog_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +160,7 @@ def backlog_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: resolve_gate(scores),
     )
     issues = ranked.select(RANK, "row_no", "issue_key")
-    return gate_backlog(issues, scores, gate, scratch_path(spark, "verdicts")).select(*_VERDICT)
+    return gate_backlog(issues, scores, gate, job_folder(spark, "verdicts")).select(*_VERDICT)
 
 
 def three_way_gate_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from backlog_gate.plans.models import (
     predict_issue_types,
     suggest_priorities,
 )
+from backlog_gate.runs import job_folder
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,23 +19,23 @@ def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's type as predicted from its text, beside the type it was given."""
-    predictions = predict_issue_types(_issues(spark, data_dir), scratch_path(spark, "types"))
+    predictions = predict_issue_types(_issues(spark, data_dir), job_folder(spark, "types"))
     return predictions.drop("confidence")
 
 
 def priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested priority for each issue, with the model's confidence in it."""
-    suggestions = suggest_priorities(_issues(spark, data_dir), scratch_path(spark, "priorities"))
+    suggestions = suggest_priorities(_issues(spark, data_dir), job_folder(spark, "priorities"))
     return suggestions.drop("issue_key")
 
 
 def score_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's specificity and volatility as estimated from its text, beside any real ones."""
     issues, scores = _issues(spark, data_dir), Tracker(spark, data_dir).scores()
-    estimates = estimate_missing_scores(issues, scores, scratch_path(spark, "estimates"))
+    estimates = estimate_missing_scores(issues, scores, job_folder(spark, "estimates"))
     return estimates.drop("issue_key")
 
 
 def readiness_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight readiness profiles among the scored issues, each with its size and centre."""
-    return cluster_readiness(Tracker(spark, data_dir).scores(), scratch_path(spark, "clusters"))
+    return cluster_readiness(Tracker(spark, data_dir).scores(), job_folder(spark, "clusters"))

@@ -7,9 +7,9 @@ from backlog_gate.execution import spread
 from backlog_gate.operators import scoring_runs, signals
 from backlog_gate.operators.ranking import rankable
 from backlog_gate.plans.scoring import audit_scores, merge_scoring_runs, preflight_inputs
+from backlog_gate.runs import job_folder
 from backlog_gate.sources.tables import write_table
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 
 def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_preflight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scorer-input file and scorer, the needed columns that the file lacks."""
-    return preflight_inputs(_run_files(spark, data_dir), scratch_path(spark, "preflight")).findings
+    return preflight_inputs(_run_files(spark, data_dir), job_folder(spark, "preflight")).findings
 
 
 def scoring_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def score_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_signal_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring run's three signal files, merged into scores."""
-    return merge_scoring_runs(_run_files(spark, data_dir), scratch_path(spark, "merge"))
+    return merge_scoring_runs(_run_files(spark, data_dir), job_folder(spark, "merge"))
 
 
 def merge_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three backlog-wide signals, merged into one scores table."""
     merged = signals.merge_signals(Tracker(spark, data_dir).signals())
-    return write_table(merged, f"{scratch_path(spark, 'merge')}/scores")
+    return write_table(merged, f"{job_folder(spark, 'merge')}/scores")
 
 
 def signal_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def signal_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and ranges of the scores file, and whether any score follows its row order."""
     scores = Tracker(spark, data_dir).table("issue_scores")
-    return audit_scores(scores, scratch_path(spark, "audit"))
+    return audit_scores(scores, job_folder(spark, "audit"))
 
 
 def score_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:

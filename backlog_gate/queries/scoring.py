@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from backlog_gate.execution import spread
 from backlog_gate.operators.ranking import build_baseline
 from backlog_gate.plans.scoring import score_selection, write_scorer_input, write_signal
-from backlog_gate.plans.system_scoring import (
-    run_embedding_criticality,
-    run_embedding_volatility,
-    run_system_specificity,
-)
+from backlog_gate.plans.system_scoring import run_system_scorer
+from backlog_gate.runs import job_folder
 from backlog_gate.schemas import (
     CRITICALITY,
     DEFAULT_DEPTH,
@@ -17,11 +14,11 @@ from backlog_gate.schemas import (
     SCORE_COLUMNS,
     SPECIFICITY,
     VOLATILITY,
+    Signal,
 )
 from backlog_gate.scoring.inputs import backlog_scoring_input
 from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 
 def _whole_backlog(spark: SparkSession, data_dir: str, per_project: bool = False) -> DataFrame:
@@ -35,19 +32,19 @@ def _top_selection(tracker: Tracker) -> DataFrame:
 def scorer_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked backlog with the identity and grouping columns that scorers need."""
     baseline = build_baseline(Tracker(spark, data_dir).issues())
-    table = write_scorer_input(baseline, scratch_path(spark, "scorer-input"))
+    table = write_scorer_input(baseline, job_folder(spark, "scorer-input"))
     return table.select(RANK, "req_id", "system", "class", "source", "issue_type", "text")
 
 
 def selection_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 500 issues with their three scores from the default scorers."""
-    run = score_selection(_top_selection(Tracker(spark, data_dir)), scratch_path(spark, "scoring"))
+    run = score_selection(_top_selection(Tracker(spark, data_dir)), job_folder(spark, "scoring"))
     return run.scores.drop("row_no")
 
 
 def scoring_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the top 500 when the stored criticality is reused and the rest is computed."""
-    tracker, out_dir = Tracker(spark, data_dir), scratch_path(spark, "scoring")
+    tracker, out_dir = Tracker(spark, data_dir), job_folder(spark, "scoring")
     write_signal(tracker.table("criticality_signal"), CRITICALITY, out_dir)
     run = score_selection(_top_selection(tracker), out_dir)
     return run.scores.select("issue_key", *SCORE_COLUMNS)
@@ -56,34 +53,36 @@ def scoring_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def criticality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issue, how central its wording is to its class."""
     scored = score_criticality(_whole_backlog(spark, data_dir), "row_no")
-    return write_signal(scored, CRITICALITY, scratch_path(spark, "scoring")).drop("system")
+    return write_signal(scored, CRITICALITY, job_folder(spark, "scoring")).drop("system")
 
 
 def specificity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issue, its share of concrete words and that share's percent rank."""
     scored = score_specificity(_whole_backlog(spark, data_dir), "row_no")
-    return write_signal(scored, SPECIFICITY, scratch_path(spark, "scoring")).drop("system", "class")
+    return write_signal(scored, SPECIFICITY, job_folder(spark, "scoring")).drop("system", "class")
 
 
 def volatility_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issue, the share of its words that no other issue of its class uses."""
     scored = score_volatility(_whole_backlog(spark, data_dir), "row_no")
-    return write_signal(scored, VOLATILITY, scratch_path(spark, "scoring")).drop("system")
+    return write_signal(scored, VOLATILITY, job_folder(spark, "scoring")).drop("system")
+
+
+def _score_per_project(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
+    issues = _whole_backlog(spark, data_dir, per_project=True)
+    return run_system_scorer(signal, issues, job_folder(spark, "scoring"), row_id="row_no")
 
 
 def embedding_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issue, how close its embedding is to the centre of its project and class."""
-    issues = _whole_backlog(spark, data_dir, per_project=True)
-    return run_embedding_criticality(issues, scratch_path(spark, "scoring"), row_id="row_no")
+    return _score_per_project(spark, data_dir, CRITICALITY)
 
 
 def system_scaled_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every issue, how concrete its wording is, scaled within its project."""
-    issues = _whole_backlog(spark, data_dir, per_project=True)
-    return run_system_specificity(issues, scratch_path(spark, "scoring"), row_id="row_no")
+    return _score_per_project(spark, data_dir, SPECIFICITY)
 
 
 def embedding_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every issue, how far its embedding is from the most similar issues of its class."""
-    issues = _whole_backlog(spark, data_dir)
-    return run_embedding_volatility(issues, scratch_path(spark, "scoring"), row_id="row_no")
+    """For every issue, how far its embedding is from the most similar of its project and class."""
+    return _score_per_project(spark, data_dir, VOLATILITY)

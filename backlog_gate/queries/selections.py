@@ -10,8 +10,8 @@ from backlog_gate.operators.selections import (
     prefix_gate,
 )
 from backlog_gate.plans.selections import annotate_selections, freeze_selections
+from backlog_gate.runs import job_folder
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 
 
 def selection_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def selection_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_topk_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best-ranked rows of each usable shortlist, by the team's own ranks."""
-    return freeze_selections(Tracker(spark, data_dir).selections(), scratch_path(spark, "freeze"))
+    return freeze_selections(Tracker(spark, data_dir).selections(), job_folder(spark, "freeze"))
 
 
 def selection_prefix_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def annotate_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shortlisted issue that has exactly one complete score row, with its gate label."""
     tracker = Tracker(spark, data_dir)
     annotated = annotate_selections(
-        tracker.selections(), tracker.score_texts(), scratch_path(spark, "annotate")
+        tracker.selections(), tracker.score_texts(), job_folder(spark, "annotate")
     )
     return annotated.select(
         "row_no", "set_name", "list_rank", "issue_key", "c", "s", "v", "gate_label", "gate_reason"

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backlog_gate.runs import job_folder
 from backlog_gate.schemas import RANK, SPECIFICITY, VOLATILITY
 from backlog_gate.sources.tracker import Tracker
-from backlog_gate.storage import scratch_path
 from backlog_gate.streaming.exports import ingest_export_feed
 from backlog_gate.streaming.gate import alert_on_deferrals, track_gated_top
 from backlog_gate.streaming.signals import merge_signal_feeds, track_thresholds
@@ -18,12 +18,12 @@ def _feeds(spark: SparkSession, data_dir: str) -> Tracker:
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running quality counts per project, kept while CSV export files land."""
     files = _feeds(spark, data_dir).table("export_files")
-    return ingest_export_feed(files, scratch_path(spark, "export-feed"))
+    return ingest_export_feed(files, job_folder(spark, "export-feed"))
 
 
 def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update once, with its cleaned text and whether it was accepted or quarantined."""
-    routed = clean_updates(_feeds(spark, data_dir).updates(), scratch_path(spark, "clean-updates"))
+    routed = clean_updates(_feeds(spark, data_dir).updates(), job_folder(spark, "clean-updates"))
     return routed.select(
         "update_id", "issue_key", "outcome", "priority_ordinal", "text_len", "text"
     )
@@ -31,21 +31,21 @@ def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_issue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each changed issue, despite late, stale and repeated messages."""
-    states = track_issue_states(_feeds(spark, data_dir).updates(), scratch_path(spark, "states"))
+    states = track_issue_states(_feeds(spark, data_dir).updates(), job_folder(spark, "states"))
     fields = ("update_id", "updated_ts", "project", "status", "priority")
     return states.select("issue_key", *fields, "first_received_at", "last_received_at")
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed's volume, lateness and faults by day of change."""
-    return monitor_daily_quality(_feeds(spark, data_dir).updates(), scratch_path(spark, "daily"))
+    return monitor_daily_quality(_feeds(spark, data_dir).updates(), job_folder(spark, "daily"))
 
 
 def stream_topk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated top 500, kept current while issues are raised, lowered or become invalid."""
     tracker, updates = Tracker(spark, data_dir), _feeds(spark, data_dir).updates()
     gated = track_gated_top(
-        tracker.issues(), updates, tracker.scores(), scratch_path(spark, "gated-top")
+        tracker.issues(), updates, tracker.scores(), job_folder(spark, "gated-top")
     )
     return gated.select(RANK, "score_row_no", "issue_key", "priority", "gate_reasons", "is_ready")
 
@@ -53,19 +53,19 @@ def stream_topk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every update that shows a Blocker or Critical issue the gate would defer."""
     scores, updates = Tracker(spark, data_dir).scores(), _feeds(spark, data_dir).updates()
-    return alert_on_deferrals(updates, scores, scratch_path(spark, "alerts")).select(
+    return alert_on_deferrals(updates, scores, job_folder(spark, "alerts")).select(
         "update_id", "score_row_no", "issue_key", "priority", "received_at", "gate_reasons"
     )
 
 
 def stream_signal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current scores of each issue for which all three signal streams have delivered."""
-    return merge_signal_feeds(_feeds(spark, data_dir).signals(), scratch_path(spark, "signals"))
+    return merge_signal_feeds(_feeds(spark, data_dir).signals(), job_folder(spark, "signals"))
 
 
 def stream_gate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the gate's two deciles, kept current while scores stream in."""
     feeds = _feeds(spark, data_dir)
     return track_thresholds(
-        feeds.signal(SPECIFICITY), feeds.signal(VOLATILITY), scratch_path(spark, "thresholds")
+        feeds.signal(SPECIFICITY), feeds.signal(VOLATILITY), job_folder(spark, "thresholds")
     )

@@ -77,6 +77,5 @@ VOLATILITY = Signal(
 SIGNALS = (CRITICALITY, SPECIFICITY, VOLATILITY)
 SCORE_COLUMNS = tuple(signal.column for signal in SIGNALS)
 
-# The header of a scores file, and the optional columns in which scorers explain themselves.
+# The columns that a scores file must have.
 SCORE_FILE_COLUMNS = ("issue_key", "C", "S", "V")
-SCORE_NOTES = ("reason_C", "reason_S", "reason_V")

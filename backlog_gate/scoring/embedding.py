@@ -2,6 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +40,7 @@ def embed_issues(
 def embedding_criticality(embedded: DataFrame) -> DataFrame:
     """``criticality``: how closely a row points the way of its peer group, from 0 to 1."""
     return _with_group_sum(embedded, PEER_GROUP).select(
-        *embedded.drop("embedding").columns, _closeness_to("group_sum").alias("criticality")
+        *embedded.drop("embedding").columns, _closeness(leave_out_own=False).alias("criticality")
     )
 
 
@@ -44,20 +48,20 @@ def embedding_volatility(embedded: DataFrame) -> DataFrame:
     """``v_final``: how far a row is even from the peers most like it, from 0 to 1.
 
     A row is compared with the mean of the other rows in its neighbourhood, never with each of
-    them. A row without ``n_neighbours`` gets 1.
+    them. Where it has no ``n_neighbours``, all its peers stand in, and without peers it gets 1.
     """
     signs = " + ".join(f"if(embedding[{i}] > {NOISE}, {2**i}, 0)" for i in NEIGHBOURHOOD_COMPONENTS)
     placed = embedded.withColumn("neighbourhood", F.expr(signs))
-    others = F.zip_with("group_sum", "embedding", lambda total, own: total - own)
-    closeness = F.when(F.col("group_size") > 1, _closeness_to("others")).otherwise(0.0)
-    return (
-        _with_group_sum(placed, [*PEER_GROUP, "neighbourhood"])
-        .withColumn("others", others)
-        .select(
-            *embedded.drop("embedding").columns,
-            (F.col("group_size") - 1).alias("n_neighbours"),
-            (1 - closeness).alias("v_final"),
-        )
+    by = [*PEER_GROUP, "neighbourhood"]
+    near = materialize(placed.groupBy(*by).agg(*_sum_and_size("embedding", F.lit(1))))
+    peers = near.groupBy(*PEER_GROUP).agg(*_sum_and_size("group_sum", F.col("group_size")))
+    lonely = near.where("group_size = 1").select(*by).join(peers, list(PEER_GROUP))
+    groups = near.where("group_size > 1").withColumn("n_neighbours", F.col("group_size") - 1)
+    groups = groups.unionByName(lonely.withColumn("n_neighbours", F.lit(0)))
+
+    closeness = F.when(F.col("group_size") > 1, _closeness(leave_out_own=True)).otherwise(0.0)
+    return balanced_join(placed, groups, by).select(
+        *embedded.drop("embedding").columns, "n_neighbours", (1 - closeness).alias("v_final")
     )
 
 
@@ -78,20 +82,26 @@ def _with_group_sum(embedded: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The sums are stored first. Spark then knows if they are few, and spares the rows a shuffle.
     """
-    sums = ", ".join(f"sum(embedding[{i}])" for i in range(DIMENSIONS))
-    groups = embedded.groupBy(*by).agg(
-        F.expr(f"array({sums}) AS group_sum"), F.count("*").alias("group_size")
-    )
+    groups = embedded.groupBy(*by).agg(*_sum_and_size("embedding", F.lit(1)))
     return balanced_join(embedded, materialize(groups), by)
 
 
-def _closeness_to(other: str) -> Column:
-    """The cosine of the embedding with another array; opposite or undefined directions give 0."""
+def _sum_and_size(vectors: str, size: Column) -> list[Column]:
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col(vectors))))
+    return [total.alias("group_sum"), F.sum(size).alias("group_size")]
+
 
-    def dot(left: str, right: str) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _closeness(leave_out_own: bool) -> Column:
+    """The embedding's cosine with its ``group_sum``; opposite or undefined directions give 0."""
+
+    @F.arrow_udf("double")
+    def cosines(embeddings: pa.Array, sums: pa.Array) -> pa.Array:
+        own, group = (
+            vectors.flatten().to_numpy().reshape(-1, DIMENSIONS).astype(float)
+            for vectors in (embeddings, sums)
+        )
+        group -= leave_out_own * own
+        lengths = np.sqrt((own * own).sum(axis=1) * (group * group).sum(axis=1))
+        return pa.array(((own * group).sum(axis=1) / lengths.clip(min=1e-12)).clip(0, 1))
 
-    lengths = F.sqrt(dot("embedding", "embedding") * dot(other, other))
-    cosine = F.try_divide(dot("embedding", other), lengths)
-    return F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    return cosines("embedding", "group_sum")

@@ -1,6 +1,6 @@
 """What a scorer is given, and the check that it has all it needs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from backlog_gate.errors import DataCheckError
 from backlog_gate.functions.issues import issue_class
 from backlog_gate.functions.text import has_tokens, to_text
 from backlog_gate.functions.values import fill_default
+from backlog_gate.operators.columns import number_in
 from backlog_gate.operators.ranking import leading_rows
 from backlog_gate.operators.text import filter_min_length
 from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN, RANK, SIGNALS
@@ -27,14 +28,13 @@ def prepare_scoring_input(
     issues: DataFrame, system: str | Column = DEFAULT_SYSTEM, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """Add the identity and grouping columns that scorers need. Everything else stays as it is."""
-    return issues.withColumns(
-        {
-            "system": F.lit(system),
-            "class": issue_class(),
-            "req_id": F.col("issue_key"),
-            "source": F.lit(source),
-        }
-    )
+    return issues.withColumns(_scoring_columns(system, source))
+
+
+def complete_scoring_input(issues: DataFrame, system: str | Column = DEFAULT_SYSTEM) -> DataFrame:
+    """Like `prepare_scoring_input`, but those of the columns that are there already stay."""
+    columns = _scoring_columns(system, DEFAULT_SOURCE)
+    return issues.select("*", *(columns[n].alias(n) for n in columns if n not in issues.columns))
 
 
 def backlog_scoring_input(
@@ -49,10 +49,19 @@ def backlog_scoring_input(
     return prepare_scoring_input(long_enough, system)
 
 
-def scoring_selection(baseline: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The rows to score among the top ``depth``: each key's best-ranked one, if it has tokens."""
-    top = leading_rows(baseline, RANK, depth).where("issue_key IS NOT NULL")
-    best = top.groupBy("issue_key").agg(F.min_by(F.struct("*"), "position").alias("row"))
+def scoring_selection(baseline: DataFrame, depth: int | None = DEFAULT_DEPTH) -> DataFrame:
+    """The rows to score among the top ``depth``, or all: each key's best one, if it has tokens."""
+    if depth is None:
+        top = baseline.withColumn("position", number_in(baseline, RANK))
+    else:
+        top = leading_rows(baseline, RANK, depth)
+    return best_rows_with_tokens(top, "position")
+
+
+def best_rows_with_tokens(ranked: DataFrame, rank: str, by: Sequence[str] = ()) -> DataFrame:
+    """Within each ``by`` group, every key's row of the smallest ``rank``, if that has tokens."""
+    keyed = ranked.where("issue_key IS NOT NULL")
+    best = keyed.groupBy(*by, "issue_key").agg(F.min_by(F.struct("*"), rank).alias("row"))
     return best.select("row.*").where(has_tokens("text"))
 
 
@@ -66,3 +75,12 @@ def preflight(scorer_input: DataFrame) -> None:
     lacking = {scorer: names for scorer, names in missing_inputs(scorer_input).items() if names}
     if lacking:
         raise DataCheckError(f"The scorer input lacks columns: {lacking}")
+
+
+def _scoring_columns(system: str | Column, source: str) -> dict[str, Column]:
+    return {
+        "system": F.lit(system),
+        "class": issue_class(),
+        "req_id": F.col("issue_key"),
+        "source": F.lit(source),
+    }

@@ -1,7 +1,9 @@
-"""A text embedding that is learned from the issues themselves, by latent semantic analysis.
+"""A text embedding that is learned from the issues themselves.
+
+Texts become sparse TF-IDF vectors over hashed words. Every word has a fixed random direction, so
+adding them up keeps the cosines between texts, however rare their words or long the texts are. The
+result is turned to the principal axes of all texts, which puts the main topics first.
 
-Texts become TF-IDF vectors over hashed words and are projected on the leading singular vectors of
-all of them, so that words used together count as alike. The model is a small matrix of fixed size.
 Matrix products are the one thing here that Spark's functions are slow at, so they run in NumPy, on
 Arrow batches; the functions that do so are self-contained and need no import on the executors.
 """
@@ -17,11 +19,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import limit_fan_in
 from backlog_gate.sources.tables import write_table
 
-HASH_BUCKETS = 512
-DIMENSIONS = 32
+HASH_BUCKETS = 1 << 18
+DIMENSIONS = 256
+
+# A word's direction has one signed component in each of so many equal stretches of the dimensions.
+_STRETCHES = 8
 
 
 def word_buckets(token_list: str = "tokens") -> Column:
@@ -31,85 +35,87 @@ def word_buckets(token_list: str = "tokens") -> Column:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector for each hash bucket. A text's embedding is the direction of their weighted sum."""
+    """The weight of each hash bucket, and the principal axes as columns, the strongest first."""
 
-    matrix: np.ndarray
+    idf: np.ndarray
+    axes: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame) -> Self:
         """Learn from the `word_buckets` in column ``buckets``, in two scans."""
         idf = _inverse_frequencies(texts)
-        _, directions = np.linalg.eigh(_gram_matrix(texts, idf))
-        leading = np.fliplr(directions)[:, :DIMENSIONS]
-        return cls(idf[:, None] * leading)
+        return cls(idf, np.fliplr(np.linalg.eigh(_gram_matrix(texts, idf)).eigenvectors))
 
     def embed(self, buckets: str = "buckets") -> Column:
         """Each text's embedding, as an array of unit length."""
-        matrix, term_weights = self.matrix.astype(np.float32), _term_weigher()
+        axes, directions = np.ascontiguousarray(self.axes), _projector(self.idf)
 
         @F.arrow_udf("array<float>")
         def embeddings(texts: pa.Array) -> pa.Array:
-            vectors = term_weights(texts) @ matrix
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-            starts = np.arange(0, vectors.size + 1, vectors.shape[1], dtype=np.int32)
+            vectors = (directions(texts) @ axes).astype(np.float32)
+            starts = np.arange(0, vectors.size + 1, DIMENSIONS, dtype=np.int32)
             return pa.ListArray.from_arrays(starts, vectors.ravel())
 
         return embeddings(buckets)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a table with one row per bucket."""
-        table = pa.table({"bucket": range(len(self.matrix)), "vector": list(self.matrix)})
+        """Store the model as a table of one row."""
+        table = pa.table({"idf": [self.idf], "axes": [self.axes.ravel()]})
         write_table(spark.createDataFrame(table), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` stored."""
-        return cls(np.array([row.vector for row in sorted(spark.read.parquet(path).collect())]))
+        idf, axes = (cells[0].values.to_numpy() for cells in spark.read.parquet(path).toArrow())
+        return cls(idf, axes.reshape(DIMENSIONS, DIMENSIONS))
 
 
-def _term_weigher() -> Callable[[pa.Array], np.ndarray]:
-    """A function from texts to a matrix of their damped word counts, a row per text."""
+def _projector(idf: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to the unit sums of their words' directions, a row per text."""
 
-    def term_weights(texts: pa.Array) -> np.ndarray:
+    def directions(texts: pa.Array) -> np.ndarray:
         owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
         cells = owners * HASH_BUCKETS + texts.flatten().to_numpy()
         filled, counts = np.unique(cells, return_counts=True)
-        weights = np.zeros((len(texts), HASH_BUCKETS), np.float32)
-        weights.put(filled, np.log1p(counts))
-        return weights
+        owners, buckets = np.divmod(filled, HASH_BUCKETS)
+        weights = np.log1p(counts) * idf[buckets]
+
+        # A draw picks both a component of the stretch and its sign.
+        choices, stretches = 2 * DIMENSIONS // _STRETCHES, []
+        for draws in np.random.RandomState(0).randint(0, choices, (_STRETCHES, HASH_BUCKETS), "u1"):
+            sums = np.bincount(owners * choices + draws[buckets], weights, len(texts) * choices)
+            stretches.append((sums[::2] - sums[1::2]).reshape(len(texts), -1))
+        vectors = np.hstack(stretches)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
 
-    return term_weights
+    return directions
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each bucket's weight: the fewer texts use it, the larger, but always above 0."""
-    users = np.zeros(HASH_BUCKETS)
+    """Each bucket's weight: the fewer texts use it, the larger, but never below 1."""
     used = texts.select(F.explode(F.array_distinct("buckets")).alias("bucket"))
-    for bucket, count in used.groupBy("bucket").count().collect():
-        users[bucket] = count
-    return np.log((texts.count() + 2) / (users + 1))
+    buckets, counts = used.groupBy("bucket").count().toArrow()
+    users = np.bincount(buckets.to_numpy(), counts.to_numpy(), HASH_BUCKETS)
+    return (1 + np.log((texts.count() + 1) / (users + 1))).astype(np.float32)
 
 
 def _gram_matrix(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """The sum of the outer products of all TF-IDF vectors, each scaled to unit length.
+    """The sum of the outer products of all texts' directions.
 
     Every task sums up its own texts, and Spark then adds the tasks' matrices row by row.
     """
-    term_weights, idf = _term_weigher(), idf.astype(np.float32)
+    directions = _projector(idf)
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((HASH_BUCKETS, HASH_BUCKETS))
+        total = np.zeros((DIMENSIONS, DIMENSIONS))
         for batch in batches:
-            vectors = term_weights(batch["buckets"]) * idf
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            vectors = directions(batch["buckets"])
             total += vectors.T @ vectors
-        yield pa.record_batch({"bucket": range(HASH_BUCKETS), "sums": list(total)})
+        yield pa.record_batch({"row": range(DIMENSIONS), "sums": list(total)})
 
-    partial_sums = limit_fan_in(texts.select("buckets")).mapInArrow(
-        partial_sum, "bucket long, sums array<double>"
-    )
-    gram = np.zeros((HASH_BUCKETS, HASH_BUCKETS))
+    partial_sums = texts.select("buckets").mapInArrow(partial_sum, "row long, sums array<double>")
+    gram = np.zeros((DIMENSIONS, DIMENSIONS))
     row_sum = Summarizer.sum(array_to_vector(F.col("sums")))
-    for bucket, sums in partial_sums.groupBy("bucket").agg(row_sum).collect():
-        gram[bucket] = sums.toArray()
+    for row, sums in partial_sums.groupBy("row").agg(row_sum).collect():
+        gram[row] = sums.toArray()
     return gram

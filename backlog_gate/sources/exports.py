@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backlog_gate.execution import deal_out, is_one_wave, spread
-from backlog_gate.functions.csv import (
-    QUOTING,
-    first_fault,
-    is_short_record,
-    parse_record,
-    split_records,
-)
+from backlog_gate.execution import deal_out, spread
+from backlog_gate.functions.csv import first_fault, is_short_record, parse_record, split_records
 from backlog_gate.functions.labels import first_that_holds
-from backlog_gate.functions.text import WHITE_SPACE
 from backlog_gate.functions.values import MISSING_MARKERS
 from backlog_gate.operators.columns import missing_as_null, with_costly_columns
 from backlog_gate.schemas import ISSUE_FIELDS, ISSUE_SCHEMA
 from backlog_gate.sources.snapshots import AppendTable
+from backlog_gate.sources.tables import refuse_broken_files
+from backlog_gate.storage import materialize
 
 RAW_ISSUES = "raw_issues"
 QUARANTINE = "quarantine"
@@ -29,26 +24,17 @@ _WIDTH = len(ISSUE_FIELDS)
 # Neighbouring records are dealt out together, because they compress better that way.
 _RECORDS_PER_RUN = 256
 
+# One task parses a file of up to a core's share of the delivery, kept within these sizes.
+_TASK_BYTES = (1 << 16, 1 << 27)
+
 
 def read_issue_export(
     spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """Stream trusted export files of any size through Spark's CSV reader, as ten string columns.
-
-    Text after a closing quote, or a filled eleventh field, fails the query. Each file must stick to
-    one kind of line end. For deliveries that may be damaged, use `read_export_files`.
-    """
-    table = spark.read.options(**QUOTING).csv(
-        path,
-        schema=f"{ISSUE_SCHEMA}, overflow string",
-        multiLine=True,
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
-    first, *others = ISSUE_FIELDS
-    blank_line = F.isnull(F.coalesce(*others)) & F.col(first).rlike(rf"\A{WHITE_SPACE}+\z")
-    too_wide = F.raise_error(F.concat(F.lit("A record has an eleventh field: "), "overflow"))
-    keep = F.when(F.isnotnull("overflow"), too_wide).when(blank_line, False).otherwise(True)
-    return missing_as_null(table.where(keep).drop("overflow"), ISSUE_FIELDS, markers)
+    """The ten string fields of all records. Raises `DataCheckError` on a broken file."""
+    parsed = materialize(parse_export_files(read_export_files(spark, path), markers))
+    refuse_broken_files(quarantined_files(parsed).select("file_name", "fault"))
+    return raw_issues(parsed).select(*ISSUE_FIELDS)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +55,7 @@ def as_export_files(binary_files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").cast("string").alias("csv_text"),
+        "length",
     )
 
 
@@ -77,18 +64,9 @@ def _split_files(files: DataFrame) -> DataFrame:
     return split.withColumn("fault", first_fault("records", _WIDTH))
 
 
-def parse_export_files(files: DataFrame) -> DataFrame:
-    """Parse a delivery in one pass. ``part`` says what each returned row is.
-
-    A sound file gives a ``raw_issues`` row for each record, numbered by ``record_no``. A broken
-    file gives a single ``quarantine`` row with its ``fault`` and its whole text, and a file without
-    records gives an ``empty_files`` row.
-
-    In a delivery small enough for one file to dominate it, the records are dealt out before their
-    fields are parsed. Only finding that file's record boundaries is then left to a single task.
-    """
-    is_small, sound = is_one_wave(files), F.isnull("fault")
-    records = _split_files(deal_out(files, "file_id") if is_small else files).select(
+def _records(files: DataFrame) -> DataFrame:
+    sound = F.isnull("fault")
+    return _split_files(files).select(
         "file_id",
         "file_name",
         "received_at",
@@ -96,16 +74,39 @@ def parse_export_files(files: DataFrame) -> DataFrame:
         F.when(~sound, F.col("csv_text")).alias("csv_text"),
         F.posexplode_outer(F.when(sound, F.col("records"))).alias("index", "record"),
     )
-    if is_small:
-        records = deal_out(records, "file_id", F.expr(f"index div {_RECORDS_PER_RUN}"))
-    parts = {QUARANTINE: ~sound, RAW_ISSUES: F.isnotnull("record")}
-    parsed = records.select(
+
+
+def _balanced_records(files: DataFrame) -> DataFrame:
+    """The files' records. Those of oversized files, and only those, are dealt over all cores."""
+    size = F.col("length") if "length" in files.columns else F.octet_length("csv_text")
+    total, largest = (n or 0 for n in files.agg(F.sum(size), F.max(size)).first())
+    share = total // files.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(share, _TASK_BYTES[0]), _TASK_BYTES[1])
+    if largest <= limit:
+        return _records(spread(files, "file_id"))
+    run = F.expr(f"index div {_RECORDS_PER_RUN}")
+    oversized = deal_out(_records(files.where(size > limit)), "file_id", run)
+    return _records(spread(files.where(size <= limit), "file_id")).union(oversized)
+
+
+def parse_export_files(files: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Parse a delivery in one pass. ``part`` says what each returned row is.
+
+    A sound file gives a ``raw_issues`` row for each record, numbered by ``record_no``. A broken
+    file gives a single ``quarantine`` row with its ``fault`` and its whole text, and a file without
+    records gives an ``empty_files`` row.
+
+    In a delivery of any size, the records of an oversized file are dealt out before their fields
+    are parsed. Only finding that file's record boundaries is left to a single task.
+    """
+    parts = {QUARANTINE: F.isnotnull("fault"), RAW_ISSUES: F.isnotnull("record")}
+    parsed = _balanced_records(files).select(
         "*",
         first_that_holds(parts, otherwise="empty_files").alias("part"),
         (F.col("index") + 1).cast("long").alias("record_no"),
         F.inline(F.array(parse_record("record", ISSUE_SCHEMA))),
     )
-    return missing_as_null(parsed.drop("index", "record"), ISSUE_FIELDS)
+    return missing_as_null(parsed.drop("index", "record"), ISSUE_FIELDS, markers)
 
 
 def export_loads(files: DataFrame, out_dir: str) -> AppendTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.operators.columns import missing_as_null, require_columns
 from backlog_gate.schemas import ISSUE_FIELDS
-from backlog_gate.sources.tables import read_table, with_row_numbers
+from backlog_gate.sources.tables import is_csv, read_table, with_row_numbers
 
 
 def read_issues(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_issues(spark: SparkSession, path: str) -> DataFrame:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """A scores table as it was delivered, with missing values as null and a ``row_no``."""
     table = with_row_numbers(read_table(spark, path))
-    return missing_as_null(table, table.columns)
+    return table if is_csv(path) else missing_as_null(table, table.columns)
 
 
 def read_selections(spark: SparkSession, path: str) -> DataFrame:

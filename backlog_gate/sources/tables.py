@@ -6,25 +6,42 @@ Every writer replaces earlier output, and nothing else, so a job can be run agai
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from backlog_gate.errors import DataCheckError
 from backlog_gate.execution import deal_out
-from backlog_gate.functions.csv import QUOTING
+from backlog_gate.functions.csv import (
+    QUOTING,
+    first_fault,
+    first_record,
+    join_fields,
+    parse_record,
+    split_fields,
+    split_records,
+)
 from backlog_gate.functions.values import (
     MISSING_MARKERS,
     folder_name,
     is_bad_number,
     to_number_lenient,
 )
-from backlog_gate.operators.columns import missing_as_null, quoted, source_order
+from backlog_gate.operators.columns import (
+    missing_as_null,
+    quoted,
+    source_order,
+    with_costly_columns,
+)
 from backlog_gate.operators.ordering import number_rows
-from backlog_gate.storage import is_finished, replacing_writer
+from backlog_gate.storage import is_finished, materialize, replacing_writer
 
 # Columns that stages compute as integers, and that get their type back when read from CSV.
 _COUNTERS = {"record_no": "long", "row_no": "long", "text_len": "int", "priority_ordinal": "int"}
 
+# A reader holds one CSV file at a time in memory, so files are written in this size at most.
+_RECORDS_PER_CSV_FILE = 100_000
+
 
 def is_csv(path: str) -> bool:
     """Whether a file or folder is named as CSV. Anything else is taken to be Parquet."""
@@ -47,65 +64,98 @@ def with_row_numbers(scan: DataFrame) -> DataFrame:
 
 
 def read_stage_table(
-    spark: SparkSession,
-    path: str,
-    line_end: str | None = None,
-    markers: Sequence[str] = MISSING_MARKERS,
+    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Read CSV by its header, with every column as a string and missing values as null.
 
-    All files must have the same header. The line end is detected per file unless it is given.
+    Names are case-sensitive, and of equal ones the first counts. Raises `DataCheckError` if a file
+    is broken or the files' headers differ. Without any header, the table has no columns.
     """
-    table = spark.read.options(**QUOTING).csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep=line_end,
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
-    return missing_as_null(table, table.columns, markers)
+    records, columns = _read_records(spark, path, markers)
+    return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def read_score_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV by its header, and type each column by all of its values.
+    """Like `read_stage_table`, but type each column by all of its values.
 
     A column of whole numbers without gaps becomes bigint, one of numbers and gaps double, and any
     other stays a string. Spark's own inference would take a marker such as ``N/A`` for text.
     """
-    table = read_stage_table(spark, path)
-    values = {name: table[quoted(name)] for name in table.columns}
-    verdicts = table.agg(
-        *(
-            F.struct(F.every(F.isnotnull(value.try_cast("long"))), F.every(~is_bad_number(value)))
-            for value in values.values()
-        )
-    ).first()
+    records, columns = _read_records(spark, path)
+
+    def verdict(value: Column) -> Column:
+        is_whole = F.isnotnull(value.try_cast("long"))
+        return F.struct(F.every(is_whole), F.every(~is_bad_number(value)))
+
+    (verdicts,) = records.agg(F.array(*map(verdict, columns.values()))).first()
     typed = {
         name: value.cast("long") if whole else to_number_lenient(value)
-        for (name, value), (whole, numeric) in zip(values.items(), verdicts)
+        for (name, value), (whole, numeric) in zip(columns.items(), verdicts)
         if numeric
     }
-    return table.withColumns(typed)
+    return records.select(*(value.alias(name) for name, value in (columns | typed).items()))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage's output. In CSV the row order carries meaning, so it is kept as ``row_no``."""
     if not is_csv(path):
         return spark.read.parquet(path)
-    table = with_row_numbers(read_stage_table(spark, path))
-    present = {name: kind for name, kind in _COUNTERS.items() if name in table.columns}
-    return table.withColumns({name: F.col(name).cast(kind) for name, kind in present.items()})
+    records, columns = _read_records(spark, path)
+    columns |= {name: columns[name].cast(_COUNTERS[name]) for name in columns if name in _COUNTERS}
+    named = [value.alias(name) for name, value in columns.items()]
+    if source_order(table := records.select(*named)):
+        return table
+    return number_rows(records, ["_file", "_index"], "row_no").select(*named, "row_no")
+
+
+def refuse_broken_files(faults: DataFrame) -> None:
+    """Raise if there is any row of a file's name and its fault."""
+    if broken := dict(faults.take(20)):
+        raise DataCheckError(f"Some CSV files can't be read: {broken}")
+
+
+def _read_records(
+    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Parse and check the files once: their stored records, and the column of each header name.
 
+    Fields are stored by position, since Spark can't tell names apart that differ only by case.
+    """
+    files = spark.read.text(path, wholetext=True)
+    headers = with_costly_columns(files, header=first_record("value")).where("header != ''")
+    (header,) = headers.select(split_fields(F.col("header"))).first() or [[]]
+    fields = [f"_{position}" for position in range(max(len(header), 1))]
+    folders = [name for name in files.columns[1:] if name not in header]
+
+    split = with_costly_columns(
+        files.withColumn("_file", F.input_file_name()), _records=split_records("value", len(fields))
+    )
+    other_header = split_fields(F.get("_records", 0)) != F.lit(header).cast("array<string>")
+    fault = F.coalesce(F.when(other_header, "other_header"), first_fault("_records", len(fields)))
+    sound_records = F.when(F.isnull("_fault"), F.col("_records"))
+    parsed = parse_record("_record", ", ".join(f"{field} string" for field in fields))
+    records = materialize(
+        with_costly_columns(split, _fault=fault)
+        .select("*", F.posexplode_outer(sound_records).alias("_index", "_record"))
+        .where("_index > 0 OR _fault IS NOT NULL")
+        .select(*folders, "_file", "_index", "_fault", F.inline(F.array(parsed)))
+    )
+    refuse_broken_files(records.select("_file", "_fault").dropna())
 
-def write_stage_table(df: DataFrame, path: str) -> None:
+    columns = {name or f"_c{header.index(name)}": fields[header.index(name)] for name in header}
+    columns |= {name: name for name in folders}
+    return missing_as_null(records, fields, markers), {k: F.col(v) for k, v in columns.items()}
+
+
+def write_stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files with headers. Nothing is trimmed; nested values become JSON."""
     nested = {
         field.name: F.to_json(quoted(field.name))
         for field in df.schema
         if isinstance(field.dataType, ArrayType | MapType | StructType)
     }
-    replacing_writer(df.withColumns(nested), path).options(**QUOTING).csv(
+    writer = replacing_writer(df.withColumns(nested), path).partitionBy(*partition_by)
+    writer.options(**QUOTING, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(
         path,
         header=True,
         lineSep="\n",
@@ -128,6 +178,28 @@ def write_per_k(sets: DataFrame, path: str) -> DataFrame:
     return write_table(sets, path, partition_by=["k"])
 
 
+def write_csv_per_k(sets: DataFrame, path: str, *order: Column | str) -> None:
+    """Like `write_per_k`, but as CSV whose rows stand in the given order."""
+    write_stage_table(sets.orderBy("k", *order), path, partition_by=["k"])
+
+
+def write_csv_per_group(headers: DataFrame, records: DataFrame, group: str, path: str) -> None:
+    """Write CSV files whose columns differ by ``group``, in folders ``GROUP=VALUE/part=N``.
+
+    ``headers`` has each group's ``fields``; ``records`` has ``fields`` and a ``record_no`` from 1.
+    A large group is written in several parts, each with the header.
+    """
+    records = records.withColumn("part", F.expr(f"record_no div {_RECORDS_PER_CSV_FILE}"))
+    parts = records.select(group, "part").union(headers.select(group, F.lit(0))).distinct()
+    lines = (
+        records.unionByName(headers.join(parts, group).withColumn("record_no", F.lit(0)))
+        .repartition(group, "part")
+        .sortWithinPartitions(group, "part", "record_no")
+        .select(group, "part", join_fields("fields"))
+    )
+    replacing_writer(lines, path).partitionBy(group, "part").text(path)
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report as JSON, one document per row, with null fields spelled out."""
     replacing_writer(report, path).json(path, ignoreNullFields=False)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from backlog_gate.cli import execute, parse_arguments
-from backlog_gate.sources.tables import read_table
+from backlog_gate.sources.tables import read_stage_table, read_table
 from tests.helpers import LONG_TEXT, export_text, issue, json_documents, rows, values
 
 
@@ -26,18 +26,20 @@ def test_from_an_export_to_gated_sets_stage_by_stage(spark, cli, tmp_path):
     for line in (
         "profile --export @export.csv --out @profile",
         "text --export @export.csv --out @text --strict",
-        "convert --table @text/processed --out @processed.csv",
+        "convert --table @text/texts/part=processed --out @processed.csv",
         "rank --table @processed.csv --out @rank --strict",
         "convert --table @rank/baseline --out @baseline.csv",
-        "freeze --table @baseline.csv --out @rank --ks 2,3",
-        "prepare --table @rank/sets/k=3 --out @prepared --system shop",
-        "check --table @prepared/scorer_input",
+        "freeze --table @baseline.csv --out @rank --ks 2,3 --csv",
+        "prepare --table @rank/sets/k=3 --out @prepared --system shop --csv",
+        "check --table @prepared/scorer_input.csv",
         "score --table @rank/sets/k=3 --out @scoring",
         "annotate --table @rank/sets --scores @scoring/scores --policy @policy.json --out @labels",
         "gate --table @baseline.csv --scores @scoring/scores --policy @policy.json --out @gate",
     ):
         assert cli(line) == 0
 
+    frozen = read_stage_table(spark, f"{tmp_path}/rank/sets.csv")
+    assert values(frozen.where("k = 2"), "issue_key") == ["A-0", "A-1"]
     labels = spark.read.parquet(f"{tmp_path}/labels/annotated").where("k = 2")
     assert rows(labels, "set_name", "issue_key", "gate_label") == [
         ("baseline_topk_2", "A-0", "DEFER"),
@@ -82,6 +84,32 @@ def test_refused_input_gives_status_2(cli, tmp_path, capsys):
 def test_a_named_query(spark, cli, sites, tmp_path):
     assert cli(f"query --name gate_report --data-dir {sites['tiny']} --out @report") == 0
     assert values(spark.read.parquet(f"{tmp_path}/report"), "k") == [50, 100, 250, 500]
+    (job,) = Path(tmp_path, "report-jobs").iterdir()
+    assert len(json_documents(f"{job}/set_reports.json")) == 4
+    assert not {"baseline", "verdicts", "gated"} & {path.name for path in job.iterdir()}
+
+
+def test_a_query_passes_on_the_failing_status_of_its_job(spark, cli, sites, tmp_path):
+    assert cli(f"query --name scorer_preflight_job --data-dir {sites['awkward']} --out @found") == 2
+    assert False in values(spark.read.parquet(f"{tmp_path}/found"), "file_ok")
+
+
+def test_the_gate_carries_further_score_columns_and_refuses_a_broken_file(spark, cli, tmp_path):
+    (tmp_path / "picks.csv").write_text("rank_priority_only,issue_key,note\n1,A,ours\n")
+    (tmp_path / "scores.csv").write_text("issue_key,C,S,V,s,note,v1.2\nA,0,1,0,raw,theirs,x\n")
+    line = "gate --table @picks.csv --scores @scores.csv --policy @policy.json --ks 1 --csv --out @"
+    assert cli(f"{line}gate") == 0
+    (gated,) = read_stage_table(spark, f"{tmp_path}/gate/gated.csv/k=1").collect()
+    carried = {"note": "ours", "s": "1.0", "s_score": "raw", "note_score": "theirs", "v1.2": "x"}
+    assert carried.items() <= gated.asDict().items()
+
+    # Made-up damage: a decimal comma, and a quote that never closes.
+    (tmp_path / "scores.csv").write_text("issue_key,C,S,V\nA,0,5,0.7,0.1\n")
+    (tmp_path / "export.csv").write_text('1,"A-1\n2,A-2\n')
+    assert cli(f"{line}refused") == 2
+    assert cli("text --export @export.csv --out @text --strict") == 2
+    assert cli("run --export @export.csv --policy @policy.json --out @run --strict") == 2
+    assert not Path(tmp_path, "refused").exists()
 
 
 @pytest.mark.parametrize("line", ["freeze --table a --out b --ks 0", "rank --table a", "sort"])

@@ -1,12 +1,13 @@
 """Reading and writing CSV. All damaged files here are made up for the tests."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from backlog_gate.errors import DataCheckError
 from backlog_gate.functions.values import MISSING_MARKERS
 from backlog_gate.operators.stage_files import parse_stage_files
 from backlog_gate.schemas import ISSUE_FIELDS
@@ -99,6 +100,67 @@ def test_files_with_headers_match_a_character_by_character_reader(spark, random_
     assert rows(parsed.selectExpr("file_id", "fault IS NOT NULL", "header", "records")) == expected
 
 
+@pytest.mark.parametrize("reader", [read_issue_export, read_stage_table, read_score_table])
+def test_file_readers_match_a_character_by_character_reader(spark, random_files, tmp_path, reader):
+    """Each kind of fault is refused, and all sound files are read as one folder."""
+    header, width = ("", 10) if reader is read_issue_export else ("x,y,z\n", 3)
+    expected, folders = [], set()
+    for number, text in enumerate(random_files[:400]):
+        records, fault = read_by_character(header + text, width)
+        folder = tmp_path / (fault or "sound")
+        if not fault or folder not in folders:
+            folder.mkdir(exist_ok=True)
+            folders.add(folder)
+            (folder / f"{number}.csv").write_bytes((header + text).encode())
+        for record in [] if fault else records[bool(header) :]:
+            padded = (record + [""] * width)[:width]
+            expected.append(tuple(None if field in MISSING_MARKERS else field for field in padded))
+
+    with ThreadPoolExecutor() as pool:
+        reads = {folder.name: pool.submit(reader, spark, str(folder)) for folder in folders}
+    assert sorted(rows(reads.pop("sound").result()), key=repr) == sorted(expected, key=repr)
+    assert len(reads) == 3
+    for fault, read in reads.items():
+        with pytest.raises(DataCheckError, match=fault):
+            read.result()
+
+
+def test_any_number_of_empty_surplus_fields_is_dropped(spark):
+    files = delivery(spark, ["1,A-1" + ',,""' * 30_000 + "\n2,A-2"])
+    assert rows(raw_issues(parse_export_files(files)), "issue_key") == [("A-1",), ("A-2",)]
+
+
+def test_a_dominant_file_is_spread_in_a_delivery_of_many_partitions(spark):
+    record = "1,A-1,,,,,,,some text\n"
+    files = delivery(spark, [record * 60_000, *[record * 200] * 300])
+    files = files.repartition(3 * spark.sparkContext.defaultParallelism)
+    tasks = parse_export_files(files).withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 120_000
+    assert max(sizes) < 2 * 60_000 / spark.sparkContext.defaultParallelism
+
+
+def test_header_names_are_case_sensitive_and_the_first_of_equal_ones_counts(spark, tmp_path):
+    (tmp_path / "s.csv").write_text("\ufeffreq_id,s,S,s\r\n \nA,1,2,3\rB,4\n", newline="")
+    for reader in (read_stage_table, read_score_table, read_table):
+        found = reader(spark, str(tmp_path / "s.csv"))
+        assert found.columns[:3] == ["req_id", "s", "S"]
+        assert [(key, float(s), S and float(S)) for key, s, S, *_ in rows(found)] == [
+            ("A", 1, 2),
+            ("B", 4, None),
+        ]
+
+
+def test_the_files_of_a_table_must_share_their_header(spark, tmp_path):
+    (tmp_path / "0.csv").write_text(" \n")
+    assert read_stage_table(spark, str(tmp_path)).columns == []
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    assert rows(read_stage_table(spark, str(tmp_path))) == [("1", "2")]
+    (tmp_path / "2.csv").write_text("b,a\n3,4\n")
+    with pytest.raises(DataCheckError, match="other_header"):
+        read_stage_table(spark, str(tmp_path))
+
+
 def test_a_huge_field_is_read_whole(spark):
     summary = 'He said "no",\r\n' * 100_000
     quoted = summary.replace('"', '""')
@@ -107,7 +169,7 @@ def test_a_huge_field_is_read_whole(spark):
     assert rows(check_export_files(files), "status") == [("ok",), ("unclosed_quote",)]
 
 
-def test_the_trusted_reader_follows_the_same_rules(spark, tmp_path):
+def test_the_strict_reader_follows_the_same_rules(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(
         b'1,"a,""b""\nc","ends in \\",NA\n\n \t\ninternal_id,issue_key\n2,,,,,,,,,x,\n'
@@ -121,10 +183,13 @@ def test_the_trusted_reader_follows_the_same_rules(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("record", ["1,,,,,,,,,,eleventh", '1,"closed"early'])
-def test_the_trusted_reader_fails_on_a_damaged_record(spark, tmp_path, record):
+@pytest.mark.parametrize(
+    "record",
+    ["1,,,,,,,,,,eleventh", "1,,,,,,,,,,,twelfth", '1,"closed"early', '1,"never closed\n2,A-2'],
+)
+def test_the_strict_reader_fails_on_a_damaged_record(spark, tmp_path, record):
     (tmp_path / "export.csv").write_text(f"0,A-0\n{record}\n")
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(DataCheckError, match="export.csv"):
         read_issue_export(spark, str(tmp_path)).collect()
 
 
@@ -136,7 +201,7 @@ def test_any_text_survives_a_stage_table(spark, out):
     write_stage_table(original.repartition(3), out)
 
     kept = [None if text in MISSING_MARKERS else text for text in texts]
-    read = read_stage_table(spark, out, line_end="\n").selectExpr("bigint(id)", "a", "b")
+    read = read_stage_table(spark, out).selectExpr("bigint(id)", "a", "b")
     assert rows(read) == [(i, text, text) for i, text in enumerate(kept)]
 
 

@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
 from backlog_gate.plans import end_to_end
 from backlog_gate.plans.exports import ingest_exports, profile_export, profile_projects
+from backlog_gate.plans.strict_runs import run_exports_strictly
 from backlog_gate.policy import DECILE_POLICY, policy_json
-from backlog_gate.schemas import ISSUE_FIELDS
+from backlog_gate.schemas import ISSUE_FIELDS, RANK
 from backlog_gate.sources.exports import export_loads, quarantined_files, read_export_files
 from backlog_gate.sources.tables import read_table
 from tests.helpers import (
@@ -123,3 +125,44 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, exports, tmp_path,
     assert file_times(out) == everything
     with pytest.raises(DataCheckError, match="other settings"):
         run(ks=[3])
+    (exports / "late.csv").write_text(export_text(issue("NEW-1")))
+    with pytest.raises(DataCheckError, match="or input"):
+        run()
+
+
+def test_a_whole_run_takes_priorities_and_can_stop_on_a_bad_row(spark, tmp_path, out):
+    (tmp_path / "policy.json").write_text("{}")
+    (tmp_path / "export.csv").write_text(export_text(issue("A"), issue("B", priority="High")))
+    paths = [str(tmp_path / name) for name in ("export.csv", "policy.json")]
+
+    with pytest.raises(DataCheckError, match="High"):
+        end_to_end.export_to_report(spark, *paths, f"{out}/refused", strict=True)
+    order = ["High", "Major"]
+    end_to_end.export_to_report(spark, *paths, out, ks=[2], priorities=order, strict=True, csv=True)
+    gated = read_table(spark, f"{out}/gate/gated.csv")
+    assert rows(gated, "row_no", "issue_key") == [(1, "B"), (2, "A")]
+
+
+def test_a_bad_record_stops_only_the_run_of_its_own_file(spark, exports, tmp_path, out):
+    (exports / "undated.csv").write_text(export_text(issue("U-1", created_ts="yesterday")))
+    (tmp_path / "policy.json").write_text(policy_json(DECILE_POLICY))
+    files = read_export_files(spark, str(exports)).withColumn("file_id", F.col("file_name"))
+    runs = run_exports_strictly(files, str(tmp_path / "policy.json"), out, ks=[9])
+
+    assert not runs.passed
+    assert rows(runs.summary, "file_id", "status", "n_bad", "baseline_count", "ready_count") == [
+        ("a.csv", "finished", 0, 2, 1),
+        ("b.csv", "unknown_priority", 1, None, None),
+        ("blank.csv", "finished", 0, 0, 0),
+        ("broken.csv", "broken_file", None, None, None),
+        ("undated.csv", "bad_created_ts", 1, None, None),
+    ]
+    assert len(json_documents(f"{out}/stopped_runs.json")) == 3
+    unknown = json_documents(f"{out}/unknown_priorities.json")
+    assert unknown == [{"file_id": "b.csv", "priority": "High", "n_records": 1}]
+    expected = {"sets": ["A-2", "A-1"], "scorer_input": ["A-2", "A-1"], "gated": ["A-2"]}
+    for name, keys in expected.items():
+        written = rows(read_table(spark, f"{out}/{name}.csv"), RANK, "file_id", "issue_key")
+        assert [row[1:] for row in written] == [("a.csv", key) for key in keys]
+    reports = json_documents(f"{out}/gate_reports.json")
+    assert {r["file_id"]: r["9"]["ready_count"] for r in reports} == {"a.csv": 1, "blank.csv": 0}

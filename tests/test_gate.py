@@ -13,6 +13,7 @@ from backlog_gate.operators.ranking import build_baseline, rankable
 from backlog_gate.operators.signals import parse_scores
 from backlog_gate.plans.gate import gate_backlog, gate_by_each_policy, gate_stored_baseline
 from backlog_gate.plans.projects import gate_projects
+from backlog_gate.plans.run_files import gate_run_files
 from backlog_gate.policy import (
     DECILE_POLICY,
     QUARTER_POLICY,
@@ -22,7 +23,7 @@ from backlog_gate.policy import (
 )
 from backlog_gate.schemas import BASELINE_COLUMNS, RANK
 from backlog_gate.sources.policies import load_gate_policy, parse_policies, save_gate_policy
-from backlog_gate.sources.tables import write_table
+from backlog_gate.sources.tables import read_stage_table, write_table
 from backlog_gate.sources.tracker import TABLE_SCHEMAS
 from tests.helpers import issue, issue_table, json_documents, rows, score_table, table, values
 
@@ -169,6 +170,36 @@ def test_ready_and_deferred_issues_are_stored_apart(spark, baseline, scores, out
     assert values(spark.read.parquet(f"{out}/verdicts/outcome=deferred"), RANK) == [3, 5, 6, 7]
 
 
+def test_each_run_is_gated_by_its_own_files_and_keeps_their_columns(spark, out):
+    texts = [
+        (1, "scores", "issue_key,C,S,V\nA,0,0,0\n"),
+        (1, "scores", 'note,issue_key,C,S,V\n"say ""hi"",\nthen go",A,1,1,0\nN/A,B,1,0,1\n'),
+        (1, "scorer_input", "issue_key,note,owner\nB,b,\nC,c,me\nA,a, you\n"),
+        (2, "scorer_input", "issue_key\n"),
+        (2, "scores", "issue_key,C,S,V\n"),
+        (3, "scorer_input", "issue_key\nA\n"),
+    ]
+    numbered = [(i, run, kind, "", text) for i, (run, kind, text) in enumerate(texts)]
+    verdicts = gate_run_files(table(spark, TABLE_SCHEMAS["stage_files"], numbered), out)
+
+    assert rows(verdicts, "record_no", "score_record_no", "gate_reasons", "carried.value") == [
+        (1, 2, "low_S_q;high_V_q", ["b", None, None]),
+        (2, None, "missing_scores", ["c", "me", None]),
+        (3, 1, "", ["a", " you", 'say "hi",\nthen go']),
+    ]
+    gated = read_stage_table(spark, f"{out}/gated.csv/run_id=1/part=0")
+    assert gated.columns == "record_no issue_key C S V note_x owner note_y".split()
+    assert rows(gated) == [("3", "A", "1.0", "1.0", "0.0", "a", " you", 'say "hi",\nthen go')]
+    assert read_stage_table(spark, f"{out}/gated.csv/run_id=2").isEmpty()
+
+    reports = json_documents(f"{out}/gate_reports.json")
+    found = sorted((r["run_id"], r["s_q"], r["baseline_count"], r["ready_count"]) for r in reports)
+    assert found == [(1, 0.1, 3, 1), (2, None, 0, 0)]
+    ungated = json_documents(f"{out}/ungated_runs.json")
+    assert ungated == [{"run_id": 3, "problem": "no_scores_file"}]
+    assert values(spark.read.parquet(f"{out}/superseded_files"), "file_id") == [0]
+
+
 any_score = st.sampled_from([None, 0.0, 0.25, 0.5, 0.75, 1.0])
 any_key = st.sampled_from([None, "Y-1", "Y-2", "Y-3", "Z-1"])
 score_rows = st.lists(st.tuples(any_key, any_score, any_score, any_score), min_size=5, max_size=20)

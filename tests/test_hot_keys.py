@@ -5,14 +5,27 @@ Pairing them would take ten billion rows, so these tests would not finish.
 
 import pytest
 
-from backlog_gate.analysis.deferrals import deferral_breakdown, deferral_curve
+from backlog_gate.analysis.deferrals import (
+    deferral_breakdown,
+    deferral_curve,
+    selection_composition,
+)
+from backlog_gate.analysis.policies import compare_policies
 from backlog_gate.analysis.scores import signal_correlations
-from backlog_gate.analysis.sensitivity import rule_agreement, threshold_sensitivity
+from backlog_gate.analysis.sensitivity import (
+    rule_agreement,
+    scope_sensitivity,
+    threshold_sensitivity,
+)
 from backlog_gate.operators.gate import Gate
-from backlog_gate.operators.ranking import priority_rank, rankable
+from backlog_gate.operators.gate_reports import reason_counts
+from backlog_gate.operators.ranking import build_baseline, priority_rank, rankable
 from backlog_gate.operators.selections import check_scores_complete
-from backlog_gate.policy import QUANTILE_RULE
-from tests.helpers import LONG_TEXT, rows, values
+from backlog_gate.plans.gate import report_on_stored_baseline
+from backlog_gate.policy import FIXED_RULE, QUANTILE_RULE
+from backlog_gate.sources.policies import parse_policies
+from backlog_gate.sources.tracker import TABLE_SCHEMAS
+from tests.helpers import LONG_TEXT, rows, table, values
 
 N = 100_000
 HALF_OF_THE_PAIRS = N * N // 2
@@ -22,6 +35,7 @@ HALF_OF_THE_PAIRS = N * N // 2
 def issues(spark):
     constants = {"issue_key": "HOT-1", "priority": "Major", "created_ts": "1", "summary": LONG_TEXT}
     constants |= {"project": "HOT", "issue_type": "Bug", "file_name": "picks.csv"}
+    constants |= {"status": "Open", "updated_ts": "1"}
     columns = [f"'{value}' AS {name}" for name, value in constants.items()]
     return rankable(spark.range(N).selectExpr("id AS row_no", *columns))
 
@@ -67,3 +81,32 @@ def test_correlations(issues, scores):
 def test_completeness(issues, scores):
     examples = rows(check_scores_complete(issues, scores, n=2), "row_no", "score_row_no", "n_gaps")
     assert examples == [(0, 0, HALF_OF_THE_PAIRS), (0, 2, HALF_OF_THE_PAIRS)]
+
+
+def test_gate_report_and_reason_counts(spark, issues, scores, tmp_path, out):
+    paths = [str(tmp_path / name) for name in ("baseline", "scores", "policy.json")]
+    priority_rank(issues).write.parquet(paths[0])
+    scores.write.parquet(paths[1])
+    (tmp_path / "policy.json").write_text("{}")
+    summary = report_on_stored_baseline(spark, *paths, out, ks=[N])
+    assert rows(summary, "baseline_count", "ready_count") == [(N, HALF_OF_THE_PAIRS)]
+    assert rows(reason_counts(summary, FIXED_RULE)) == [(N, "missing_scores", HALF_OF_THE_PAIRS)]
+
+
+def test_policy_comparison(spark, issues, scores):
+    policies = parse_policies(table(spark, TABLE_SCHEMAS["gate_policies"], [("lenient", "{}")]))
+    summary = compare_policies(priority_rank(issues), scores, policies, ks=[N])
+    assert values(summary, "ready_count") == [HALF_OF_THE_PAIRS]
+
+
+def test_scope_sensitivity(issues, scores):
+    outcomes = scope_sensitivity(issues, scores, ks=[N])
+    assert values(outcomes, "deferred_count") == [HALF_OF_THE_PAIRS] * 3
+
+
+def test_composition(issues, scores, gate):
+    cells = selection_composition(build_baseline(issues), scores, gate, ks=[N])
+    assert rows(cells.where("facet = 'all'"), "stage", "n_verdicts", "mean_c") == [
+        ("gated", HALF_OF_THE_PAIRS, 1),
+        ("priority_only", N * N, 1),
+    ]

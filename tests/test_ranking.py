@@ -8,6 +8,7 @@ from backlog_gate.errors import DataCheckError
 from backlog_gate.operators.ranking import build_baseline, priority_sort, rankable
 from backlog_gate.plans.baseline import freeze_sets, rank_backlog
 from backlog_gate.plans.projects import freeze_project_sets
+from backlog_gate.runs import raise_if_failed
 from backlog_gate.schemas import BASELINE_COLUMNS, RANK
 from backlog_gate.sources.tables import write_table
 from tests.helpers import issue, issue_table, json_documents, rows, values
@@ -92,7 +93,15 @@ def test_no_set_is_frozen_if_the_largest_cannot_be_filled(spark, baseline_path,
     assert freeze_sets(spark, baseline_path, out, ks=[2, 8]).isEmpty()
     with pytest.raises(DataCheckError, match="top 8"):
         freeze_sets(spark, baseline_path, out, ks=[2, 8], strict=True)
-    assert not Path(out).exists()
+    assert not Path(out, "sets").exists()
+
+
+def test_a_refusal_is_recorded_beside_the_sets_of_an_earlier_run(spark, baseline_path, out):
+    freeze_sets(spark, baseline_path, out, ks=[2])
+    raise_if_failed(spark, out)
+    freeze_sets(spark, baseline_path, out, ks=[8])
+    with pytest.raises(DataCheckError, match="earlier run"):
+        raise_if_failed(spark, out)
 
 
 def test_a_csv_baseline_is_frozen_by_its_numeric_ranks(spark, tmp_path, out):

@@ -17,14 +17,11 @@ from backlog_gate.plans.scoring import (
     write_scorer_input,
     write_signal,
 )
-from backlog_gate.plans.system_scoring import (
-    run_embedding_criticality,
-    run_embedding_volatility,
-    run_system_specificity,
-)
-from backlog_gate.schemas import CRITICALITY, SPECIFICITY
+from backlog_gate.plans.system_scoring import run_system_scorer, score_and_gate
+from backlog_gate.policy import DECILE_POLICY, policy_json
+from backlog_gate.schemas import CRITICALITY, SPECIFICITY, VOLATILITY
 from backlog_gate.scoring import embedding
-from backlog_gate.scoring.inputs import missing_inputs, preflight
+from backlog_gate.scoring.inputs import missing_inputs, preflight, prepare_scoring_input
 from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
 from backlog_gate.scoring.specificity import score_system_specificity
 from backlog_gate.scoring.word_vectors import DIMENSIONS, HASH_BUCKETS, WordVectors
@@ -135,7 +132,7 @@ def test_system_specificity_ranks_each_system_on_its_own_scale(spark, out):
         ("Q-1", "Q", "Bug", "build 42 is slow"),
         ("Q-2", "Q", "Bug", "regression 1.4.3"),
     ]
-    signal = run_system_specificity(scorer_input(spark, issues), out)
+    signal = run_system_scorer(SPECIFICITY, scorer_input(spark, issues), out)
     assert rows(signal, "req_id", "s_raw", "s_final_sys") == [
         ("P-1", -0.6, 0),
         ("P-2", 0, 0.5),
@@ -148,24 +145,27 @@ def test_system_specificity_ranks_each_system_on_its_own_scale(spark, out):
     assert described == [("P", "3", "-0.6"), ("Q", "2", "0.25")]
 
 
-def test_word_vectors_match_a_plain_singular_value_decomposition(spark):
+def test_word_vectors_keep_the_cosines_of_the_sparse_texts_on_their_principal_axes(spark):
     draw = random.Random(10)
-    texts = [draw.choices(range(0, HASH_BUCKETS, 7), k=draw.randint(1, 30)) for _ in range(300)]
-    counts = np.array([np.bincount(text, minlength=HASH_BUCKETS) for text in texts])
-    weights = np.log1p(counts) * np.log((len(texts) + 2) / ((counts > 0).sum(axis=0) + 1))
-    left, strengths, _ = np.linalg.svd(weights / np.linalg.norm(weights, axis=1, keepdims=True))
-    expected = (left * strengths)[:, :DIMENSIONS]
+    words = draw.sample(range(HASH_BUCKETS), 3000)
+    picks = [draw.choices(range(known), k=draw.randint(1, 900)) for known in [20, 3000] * 150]
+    texts = [[words[i] for i in picked] for picked in picks]
+    counts = np.array([np.bincount(picked, minlength=len(words)) for picked in picks])
+    expected = np.log1p(counts) * (1 + np.log((len(texts) + 1) / ((counts > 0).sum(axis=0) + 1)))
     expected /= np.linalg.norm(expected, axis=1, keepdims=True)
 
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         df = table(spark, "buckets array<int>", [(text,) for text in texts]).repartition(3)
         found = np.array(evaluate(spark, WordVectors.fit(df).embed, texts, "array<int>"))
-    assert np.abs(found @ found.T - expected @ expected.T).max() < 1e-3
+    errors = found @ found.T - expected @ expected.T
+    assert np.sqrt(np.mean(errors**2)) < 1.1 / np.sqrt(DIMENSIONS)
+    strengths = np.linalg.svd(found, compute_uv=False)
+    assert np.abs(found.T @ found - np.diag(strengths**2)).max() < 1e-3
 
 
 def test_embedding_criticality_is_the_cosine_to_the_peer_centre(spark, topical_issues, out):
     issues = scorer_input(spark, topical_issues)
-    found = dict(rows(run_embedding_criticality(issues, out), "req_id", "criticality"))
+    found = dict(rows(run_system_scorer(CRITICALITY, issues, out), "req_id", "criticality"))
 
     model = WordVectors.load(spark, f"{out}/embedding_model")
     embedded = embedding.embed_issues(issues, model)[0].collect()
@@ -176,15 +176,15 @@ def test_embedding_criticality_is_the_cosine_to_the_peer_centre(spark, topical_i
     assert found == pytest.approx(expected, abs=1e-6)
     assert found.pop("stray") < 0.2 < 0.7 < min(found.values())
 
-    again = run_embedding_criticality(issues, f"{out}/later", f"{out}/embedding_model")
+    again = run_system_scorer(CRITICALITY, issues, f"{out}/later", f"{out}/embedding_model")
     assert dict(rows(again, "req_id", "criticality")) == pytest.approx(expected, abs=1e-6)
 
 
 def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, topical_issues, out):
     issues = scorer_input(spark, topical_issues)
-    found = dict(rows(run_embedding_volatility(issues, out), "req_id", "v_final"))
+    found = dict(rows(run_system_scorer(VOLATILITY, issues, out), "req_id", "v_final"))
 
-    assert found["stray"] == found["alone"] == 1
+    assert 0.9 < found["stray"] <= found["alone"] == 1
     assert len(found) == len(topical_issues) - 1
     assert 0 <= min(found.values()) <= np.median(list(found.values())) < 0.2
     assert values(read_stage_table(spark, f"{out}/volatility_meta.csv"), "n_rows") == ["1", "121"]
@@ -196,6 +196,7 @@ def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, top
     expected = {}
     for row, vector in vectors.items():
         near = [vectors[r] for r in vectors if r != row and places[r] == places[row]]
+        near = near or [vectors[r] for r in vectors if r != row and r[1:] == row[1:]]
         expected[row[0]] = 1 - max(cosine(vector, sum(near)), 0) if near else 1
     scored = embedding.embedding_volatility(embedded)
     assert dict(rows(scored, "req_id", "v_final")) == pytest.approx(expected, abs=1e-9)
@@ -221,6 +222,45 @@ def test_the_scorer_input_carries_every_column_along(baseline, out):
     assert report == [{"columns": written.columns, "distinct_classes": 2}]
 
 
+def test_a_prepared_input_keeps_its_systems_and_its_folder_one_depth(spark, baseline, out):
+    system = F.when(F.col("issue_key") == "A-2", "shop").otherwise("depot")
+    run = score_selection(prepare_scoring_input(baseline, system, "mine"), out, depth=6)
+    used = spark.read.parquet(f"{out}/scorer_input")
+    assert rows(used, "system", "source") == [("depot", "mine")] * 2 + [("shop", "mine")]
+    assert rows(run.scores.where("issue_key = 'A-2'"), "c", "s", "v") == [(1, 0, 1)]
+    with pytest.raises(DataCheckError, match="other settings"):
+        score_selection(baseline, out, depth=2)
+
+
+def test_the_embedding_chain_ranks_off_topic_texts_lowest_and_resumes(spark, tmp_path, out):
+    draw, issues = random.Random(11), []
+    for size in (5, 50, 5000):
+        topic, stray = [f"on{size}x{i}" for i in range(14)], [f"off{size}x{i}" for i in range(size)]
+        texts = [stray, *(draw.sample(topic, draw.randint(7, 12)) for _ in range(6))]
+        for number, words in enumerate(texts):
+            summary = " ".join(["the"] * number + words)
+            issues.append(issue(f"{size}-{number}", project=str(size), summary=summary))
+    issues += [issue("5-1", priority="Minor"), issue(None), issue("?-1", summary="🔥" * 30)]
+    (tmp_path / "policy.json").write_text(policy_json(DECILE_POLICY))
+    baseline = build_baseline(issue_table(spark, *issues))
+
+    def run() -> list:
+        return sorted(score_and_gate(baseline, f"{tmp_path}/policy.json", out, ks=[9]).collect())
+
+    *scored, wordless, keyless, repeated = verdicts = run()
+    for size in ("5", "50", "5000"):
+        assert min((r.c, r.issue_key) for r in scored if r.system == size)[1] == f"{size}-0"
+    assert (repeated.system, repeated.c, repeated.v) == ("Unknown", scored[1].c, scored[1].v)
+    assert wordless.gate_reasons == keyless.gate_reasons == "missing_scores"
+    assert repeated.v_q == pytest.approx(np.quantile([row.v for row in scored], 0.9))
+    assert all(r.is_ready == (r.s >= r.s_q and r.v <= r.v_q) for r in scored)
+    assert read_stage_table(spark, f"{out}/scoring/volatility_meta.csv").count() == 3
+
+    signals = file_times(f"{out}/scoring/signals")
+    assert run() == verdicts
+    assert file_times(f"{out}/scoring/signals") == signals
+
+
 def test_the_preflight_names_what_each_scorer_lacks(spark):
     lacking = table(spark, "system string, class string, REQ_ID string", [])
     assert missing_inputs(lacking) == {

@@ -72,7 +72,7 @@ def test_the_text_job_keeps_the_boundary_and_reports_on_all_rows(spark, out):
 
     assert processed.columns == [*issues.columns, "text", "text_len"]
     assert rows(processed, "issue_key", "text_len") == [("B", 30), ("D", 40)]
-    assert values(spark.read.parquet(f"{out}/too_short"), "issue_key") == ["A", "C"]
+    assert values(spark.read.parquet(f"{out}/texts/part=too_short"), "issue_key") == ["A", "C"]
     (report,) = json_documents(f"{out}/text_report.json")
     examples = report.pop("removed_examples_shortest5")
     assert [example["issue_key"] for example in examples] == ["C", "A", "B", "D"]
