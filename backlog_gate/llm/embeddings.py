@@ -226,7 +226,7 @@ def _link(
 def _compare_blocks(
     min_cosine: float, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each row with links between two blocks: their number, and the smallest node they reach."""
+    """Per row with links between two blocks: their number, and the smallest node they reach."""
     for batch in batches:
         for left, right, same in zip(*batch.columns):
             both = pa.concat_arrays([left.values, right.values])

@@ -38,7 +38,7 @@ class TemplateRule:
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per ``site`` (a hash of the host): the hashes of its ``recurring`` and ``site_wide`` subtrees.
+    """Per ``site`` (a hash of the host): its ``recurring`` and ``site_wide`` subtree hashes.
 
     Pages with the same text count once, and pages without a host not at all. Because of the least
     share, a list is no longer than a fixed multiple of the subtrees on the host's average page.
@@ -72,7 +72,7 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the article's ``text``.
+    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the main ``text``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null HTML, and a page without an article, give an empty text. A page
@@ -104,7 +104,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 def main_text(
     page: Page, recurring: Set[int] = frozenset(), site_wide: Set[int] = frozenset()
 ) -> str:
-    """The page's article without the template. An article that itself recurs is a copy, and stays."""
+    """The page's article without the template. One that itself recurs is a copy, and stays."""
     dropped = _declared_furniture(page) | _within(page, lambda one: one.digest in site_wide)
     template = _within(page, lambda one: one.digest in recurring)
     articles = _declared_articles(page, dropped)
@@ -172,10 +172,10 @@ def _declared_articles(page: Page, dropped: set[Element]) -> list[Element]:
 
 
 def _likeliest_article(page: Page, foreign: set[Element]) -> Element:
-    """The main element, or else the smallest container with the headline and most of the own text."""
+    """The smallest container, in the main element, with the headline and most of the own text."""
     own = [not (block.is_link or block.element in foreign) for block in page.blocks]
     size = _measure(mine * len(block.text) for mine, block in zip(own, page.blocks))
-    headlines = _measure(mine and block.element.tag == "h1" for mine, block in zip(own, page.blocks))
+    headlines = _measure(mine and one.element.tag == "h1" for mine, one in zip(own, page.blocks))
     with_prose = {one.parent for one in page.elements if one.tag == "p" and size(one)}
 
     article = next((one for one in page.elements if one.role is Role.MAIN), page.root)

@@ -19,7 +19,7 @@ def in_fold(row_id: Column, folds: int, fold: int) -> Column:
 def bounded_sample(
     rows: DataFrame, size: Column, max_rows: int, max_size: int, balance: str | None = None
 ) -> pa.Table:
-    """Fetch at most ``max_rows`` distinct whole rows, whose ``size`` adds up to ``max_size`` at most.
+    """Fetch at most ``max_rows`` distinct whole rows, of a total ``size`` within ``max_size``.
 
     Rows are drawn by a hash of their content, so the sample doesn't depend on the partitioning and
     copies can't crowd it. With ``balance``, each value of that label column gets an equal share

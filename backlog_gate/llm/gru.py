@@ -156,7 +156,7 @@ class Network:
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log probabilities and, with ``slopes`` to add to, the loss's slope by state."""
+        """The targets' log probabilities and, given ``slopes`` to add to, each state's error."""
         order = np.argsort(self._class_of[targets], kind="stable")
         states, targets = states.take(order, axis=0), targets[order]
         classes = self._class_of[targets]

@@ -71,7 +71,7 @@ class HammingIndex:
             self._tables.append((segment, sizes, bounds_of(sizes).astype(np.int32), entries))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of queries and of fingerprints within the radius. A pair may come repeatedly."""
+        """Positions of queries and of fingerprints within the radius. Pairs may repeat."""
         for segment, sizes, starts, entries in self._tables:
             keys = segment.values(queries)
             hits = np.flatnonzero(sizes.take(keys) > 0)

@@ -16,13 +16,13 @@ _MAX_DIRECTIONS = 256
 _ITERATIONS = 20
 _PROBES = 4096
 _TABLES_AT_ONCE = 8
-# Centring spreads vectors apart. With a centre no longer than this, it at most doubles a small angle.
+# Centring spreads vectors apart. A centre no longer than this at most doubles a small angle.
 _MAX_CENTRE = 0.5
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """One bit per column of ``planes``. Table ``t`` has the ``key_bits`` from ``t * key_bits`` on."""
+    """One bit per column of ``planes``. Each table in turn takes the next ``key_bits``."""
 
     centre: np.ndarray
     planes: np.ndarray
@@ -58,7 +58,7 @@ class Calibration:
 def fit_quantiser(
     sample: np.ndarray, key_bits: int, threshold: float, recall: float
 ) -> tuple[Quantiser, Calibration]:
-    """Learn rotations from half of the unit vectors, and add tables until the rest reach ``recall``.
+    """Learn from half of the unit vectors, and add tables until the others reach ``recall``.
 
     Recall is measured against partners placed exactly at the cosine ``threshold``, the hardest
     pairs to find. Raises ``ValueError`` if ``MAX_TABLES`` are not enough.

@@ -47,7 +47,7 @@ class LanguageTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted identifier. ``weights`` has a row per language and a column per bucket in ``used``."""
+    """A fitted model. ``weights`` has a row per language and a column per ``used`` bucket."""
 
     languages: list[str]
     idf: np.ndarray
@@ -197,7 +197,7 @@ def _follow_the_regularised_leader(
 
 
 def _temperature(model: LanguageModel, examples: list[Example]) -> float:
-    """The temperature with the least log loss. Smoothed targets keep easy examples from giving 0."""
+    """The temperature with the least log loss. Targets are smoothed, or easy ones would give 0."""
     if not examples:
         return 1.0
     logits = np.hstack([model.logits(texts) for texts, _ in _mini_batches(examples)])

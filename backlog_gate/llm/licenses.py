@@ -152,7 +152,8 @@ def _containments(docs: DataFrame, templates: DataFrame, bands: dict[int, int])
 
     # The passage has room for words that were added to the notice.
     word, slack = at - F.col("offset"), (F.col("length") / 4).cast("int")
-    passage = F.slice("shingles", F.greatest(word - slack, F.lit(0)) + 1, F.col("length") + 2 * slack)
+    start = F.greatest(word - slack, F.lit(0))
+    passage = F.slice("shingles", start + 1, F.col("length") + 2 * slack)
     candidates = (
         _band_keys(_with_shingles(docs.select("doc_id", "text")), bands)
         .join(F.broadcast(index), "key")

@@ -53,7 +53,7 @@ class LmTraining:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent ``words`` with their ``counts``. The first ``own`` have their own symbol."""
+    """The most frequent ``words`` with their ``counts``. The first ``own`` are symbols."""
 
     words: pa.StringArray
     counts: np.ndarray
@@ -65,7 +65,7 @@ class Vocabulary:
         return 1 + self.own + self.shared
 
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, or -1, and its symbol. Shared ones hash its two first and last bytes."""
+        """Each word's rank, or -1, and its symbol. A shared one hashes two bytes of each end."""
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         data, bounds = utf8_bytes(words)
         first, last = bounds[:-1], bounds[1:] - 1
@@ -92,11 +92,11 @@ class RecurrentModel:
     distinct_tokens: int
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, and the log10 probability of its whole ``text`` as ``score``.
 
-        ``score`` is the log10 probability of the whole ``text``, and ``base_score`` the same under
-        add-one word counts alone. ``n_known`` tokens occurred in training. A null or empty text is
-        the end token alone. Every row is scored by itself, whatever its id.
+        ``perplexity`` is per token, and ``base_score`` is the score under add-one word counts
+        alone. Of ``n_tokens``, ``n_known`` occurred in training. A null or empty text is the end
+        token alone. Every row is scored by itself, whatever its id, and no rows give no rows.
         """
         texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
         schema = f"""doc_id {texts.dtypes[0][1]}, n_tokens long, n_known long, log_counts double,

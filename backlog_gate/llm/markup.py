@@ -39,7 +39,15 @@ _PASSED_OVER_TAGS = frozenset(
     "area b base body col em embed font head html i img input link meta source strong track u "
     "wbr".split()
 )
-_ENDS_OPEN = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+# The open elements that a start tag ends without an end tag.
+_ENDS_OPEN = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which a class, id or role names what surrounds an article, or names the article.
 _FURNITURE_WORDS = frozenset(
@@ -128,7 +136,7 @@ class Page:
     def _begin(self, tag: str, attributes: str) -> None:
         role = _role(tag, attributes)
         if tag in _BLOCK_TAGS:
-            while self._inside.tag == "p" or self._inside.tag in _ENDS_OPEN.get(tag, "").split():
+            while self._inside.tag == "p" or self._inside.tag in _ENDS_OPEN.get(tag, ()):
                 self._pop()
             self._end_block()
             self._inside = Element(tag, role, self._inside, len(self.blocks))

@@ -46,7 +46,7 @@ class QualityTraining:
 
 
 class Lines(NamedTuple):
-    """The lines of several texts that aren't blank: their text, place in it, length and features."""
+    """The filled lines of several texts: each one's text, place in it, length and features."""
 
     owners: np.ndarray
     numbers: np.ndarray

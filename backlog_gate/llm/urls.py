@@ -87,7 +87,7 @@ def fit_url_model(
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for each row's ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for each ``url``.
 
     ``rules`` is a short, hand-written list. The longest fitting one decides, or of equally long
     ones the first. Without one, ``rule`` is null and a probability above 0.5 blocks. A null URL has

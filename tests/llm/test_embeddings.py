@@ -35,9 +35,10 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(0)
     lone = units(rng.normal(size=(600, 48)) + 0.4)
-    vectors = np.vstack([lone, 3 * turned(rng, lone[:400], 0.9001), turned(rng, lone[400:], 0.8999)])
+    above, below = turned(rng, lone[:400], 0.9001), turned(rng, lone[400:], 0.8999)
+    vectors = np.vstack([lone, 3 * above, below])
     found = rows(near_duplicate_vectors(vector_table(spark, enumerate(vectors.tolist()))))
-    links, expected = (np.array([row[1] for row in result]) for result in (found, brute_force(vectors)))
+    links, expected = np.array([found, brute_force(vectors)])[:, :, 1]
     assert expected.sum() == 800
     assert (links <= expected).all()
     assert links.sum() >= 0.96 * expected.sum()
@@ -67,8 +68,9 @@ def test_crowds_are_counted_exactly_without_pairing_their_members(spark, monkeyp
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, -float("inf")]]
-    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-320]), (22, [-1.0, 0.0])]
-    assert rows(near_duplicate_vectors(vector_table(spark, [*enumerate(unusable * 2), *usable]))) == [
+    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-320]), (22, [-1.0])]
+    df = vector_table(spark, [*enumerate(unusable * 2), *usable])
+    assert rows(near_duplicate_vectors(df)) == [
         (None, 3, 20, False),
         *((i, 0, i, True) for i in range(12)),
         *[(20, 3, 20, True)] * 2,

@@ -20,7 +20,7 @@ PAGES = "page_id long, url string, html string"
         ("", ""),
         ("no markup, 1 < 2 & 3 > 2", "no markup, 1 < 2 & 3 > 2"),
         ("<p> a\n\t b&nbsp;&amp;lt; &#x1F525;&eacute; </p>", "a b &lt; 🔥é"),
-        ("<P>un<B>broken</b> <a href='>'>link</A> and more<p>next<br>line", "unbroken link and more\nnext\nline"),
+        ("<P>un<B>broken</b> <a href='>'>link</A><p>next<br>line", "unbroken link\nnext\nline"),
         ("<p><b>open<br><p>still</p>after", "open\nstill\nafter"),
         ("<title>T</title><style>p{}</style><script>a='</p>'</script><!-- <p>x -->y", "y"),
         ("<p>a<script>never closed<p>b", "a"),
@@ -28,13 +28,13 @@ PAGES = "page_id long, url string, html string"
         ("<header><h1>Site</h1></header><nav>menu</nav><aside>x</aside><footer>y</footer>", ""),
         ("<div class='top-ad'>x</div><div id=cookieNotice>y</div><div class=shadow>z</div>", "z"),
         ("<div hidden>x</div><p style='display: none'>y<p>z<button>b</button><svg/>!", "z!"),
-        ("x<article><header><h1>a</h1></header>b<form>c</form><footer>d</footer></article>y", "a\nb"),
+        ("x<article><header><h1>a</h1></header>b<form>c</form><footer>d</article>y", "a\nb"),
         ("<article><p>a</p><article>reply</article><div class=comments>b</div></article>", "a"),
         ("<article>a long story</article><article>ad</article>", "a long story"),
         ("<div role=navigation>x</div><div>y</div><div role=main><p>z</p></div>", "z"),
         ("<form><div class=has-sidebar><h1>a</h1><p>b</p></div></form>", "a\nb"),
         ("<ul><li><a>Home</a><li><a>Shop</a></ul><h1>a</h1><p>b", "a\nb"),
-        ("<div>Sale</div><div><h1>Title</h1><div><p>first part<p>second</div></div>", "Title\nfirst part\nsecond"),
+        ("<div>Sale</div><div><h1>Title</h1><div><p>first<p>second", "Title\nfirst\nsecond"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong reference"),
         pytest.param("<p>x" * 20_000, "\n".join("x" * 20_000), id="long"),
@@ -72,8 +72,8 @@ def test_what_recurs_on_a_host_is_removed_from_that_host_only(spark, broadcast_s
         return [prose(rng, 60).split("\n") + [f"End {i}"] for i in range(count)]
 
     quoting = [[*article, "A popular saying."] for article in articles(5)]
-    pages = site("one.test", articles(8) + quoting, "div") + site("two.test", articles(9), "article")
-    pages += site("two.test", articles(1) * 30, "article")
+    pages = site("one.test", articles(8) + quoting, "div")
+    pages += site("two.test", articles(9) + articles(1) * 30, "article")
     elsewhere = "<article><p>News</p><div>Tell your friends about us.</div></article>"
     pages += [(url, elsewhere, "News\nTell your friends about us.") for url in ["a://b", None] * 6]
     pages += [("http://one.test/", None, ""), (None, "", "")]

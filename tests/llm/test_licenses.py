@@ -50,13 +50,15 @@ def test_edited_notices_get_their_exact_containment(spark):
 
 
 def test_scattered_parts_of_a_notice_are_no_match(spark):
-    text = f"Licensed under the Apache {prose(random.Random(2), 50)} the Apache License, Version 2.0"
+    between = prose(random.Random(2), 50)
+    text = f"Licensed under the Apache {between} the Apache License, Version 2.0"
     assert rows(scan_licenses(documents(spark, [text]), min_containment=0.9)) == [(0, [], [])]
 
 
 def test_rows_are_reported_by_id_and_useless_templates_match_nothing(spark):
     docs = documents(spark, ["a b c", "a b c", "no", "a b c", "a b"], [1, 1, 1, None, 2])
-    templates = [Template("X", "X", "a b c")] * 2 + [Template("Y", "Y", "a b"), Template("Z", "Z", "")]
+    wordings = [("X", "a b c"), ("X", "a b c"), ("Y", "a b"), ("Z", "")]
+    templates = [Template(name, name, text) for name, text in wordings]
     found = rows(scan_licenses(docs, templates), "doc_id", "licenses")
     assert found == [(None, ["X"]), (1, ["X"]), (2, [])]
     assert rows(scan_licenses(docs, []), "licenses") == [([],)] * 3

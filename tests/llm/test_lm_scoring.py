@@ -42,7 +42,8 @@ def test_the_next_symbols_probabilities_add_up_to_one(network):
 def test_the_state_is_carried_across_windows_but_not_across_texts(network, monkeypatch):
     rng, sizes = np.random.default_rng(2), np.array([40, 1, 7, 40, 90])
     symbols = np.concatenate([[*rng.integers(1, 9, size - 1), END] for size in sizes])
-    loss, *_ = network.backpropagate(np.roll(symbols, 1)[:, None], symbols[:, None], np.ones((1, 3)))
+    one_lane = symbols[:, None]
+    loss, *_ = network.backpropagate(np.roll(one_lane, 1), one_lane, np.ones((1, 3)))
     monkeypatch.setattr(gru, "_SCORED_AT_ONCE", 8)
     assert network.log_probabilities(symbols, sizes).sum() == pytest.approx(-loss)
 

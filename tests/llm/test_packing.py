@@ -84,8 +84,8 @@ def test_the_sequences_give_back_the_ids_of_every_document(spark, name):
 
 
 def test_repeated_rows_each_get_a_place_and_keep_their_columns(spark):
-    pieces = table(spark, "doc_id long, length int, rank string, offset string", [(None, 3, "x", "")] * 7)
-    placed = place_pieces(pieces, 10)
+    schema = "doc_id long, length int, rank string, offset string"
+    placed = place_pieces(table(spark, schema, [(None, 3, "x", "")] * 7), 10)
     assert Counter(rows(placed, "doc_id", "rank")) == {(None, "x"): 7}
     assert rows(placed, "sequence_id", "offset") == [divmod(3 * i, 9) for i in range(7)]
 

@@ -19,7 +19,7 @@ RULES = [
 
 
 def made_up_urls(seed: int) -> list[tuple[str, bool]]:
-    """``casino`` marks an unwanted host and ``pills`` an unwanted path, but not the other way round."""
+    """``casino`` marks an unwanted host and ``pills`` an unwanted path, but not vice versa."""
     rng = random.Random(seed)
     kinds = [("casino", "news", True), ("news", "pills", True)]
     kinds += [("news", "casino", False), ("pills", "news", False), ("news", "news", False)]
