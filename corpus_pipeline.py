@@ -16,7 +16,7 @@ from backlog_gate.storage import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the corpus's labelled languages."""
+    """Drop texts that are null, have no letter, or are in no labelled language for sure."""
     return keep_identified(docs, fit_language_model(docs))
 
 
