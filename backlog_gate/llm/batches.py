@@ -79,6 +79,13 @@ def code_points(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), owners
 
 
+def pack_numbers(numbers: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of numbers, as one binary value per run."""
+    spans = (bounds_of(sizes) * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(spans), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, followed by the total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

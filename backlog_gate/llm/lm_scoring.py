@@ -5,14 +5,16 @@ network reads and predicts symbols. A frequent word is a symbol of its own; the
 by spelling, and split a symbol's probability by their add-one counts in the whole corpus. So every
 word has a probability, without a softmax over an unbounded vocabulary.
 
-Counts and training cover all documents. Each task trains its own copy of the network on its part
-of a share of the corpus, and the copies are averaged before the next share.
+Counts and training cover all documents. A share of the corpus is dealt at random into shards, each
+shard trains its own copy of the network, and the copies are averaged before the next share. The
+model therefore doesn't depend on how the corpus is sorted or split into files.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from math import log, log10
+from itertools import pairwise
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.llm.batches import Words, slices, split_words, text_or_empty, utf8_bytes
+from backlog_gate.llm.batches import (
+    Words,
+    pack_numbers,
+    per_text,
+    slices,
+    split_words,
+    text_or_empty,
+    utf8_bytes,
+)
 from backlog_gate.llm.fitting import sum_over_tasks
 from backlog_gate.llm.gru import END, Network
 from backlog_gate.storage import materialize
 
-_SLICE_BYTES = 1 << 23
+# The more texts advance together, the less a very long one holds them up.
+_SLICE_BYTES = 6 << 20
 _MAX_COMMON_BYTES = 64
 # Where the shares of the corpus end. Early ones are small, so that the copies start out alike.
 _SHARE_BOUNDS = (0, 1, 3, 8)
+# Shards have this size, until there would be more of them than is good for one stage.
+_SHARD_TOKENS = 1 << 21
+_MAX_SHARDS = 50_000
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -50,6 +64,10 @@ class LmTraining:
     epochs: int = 1
     common_words: int = 1 << 18
 
+    def __post_init__(self) -> None:
+        if self.shared_symbols < 1 or self.own_symbols + self.shared_symbols >= 1 << 16:
+            raise ValueError("There must be a shared symbol, and all symbols must fit 16 bits.")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -64,6 +82,11 @@ class Vocabulary:
     def symbols(self) -> int:
         return 1 + self.own + self.shared
 
+    def own_words_only(self) -> "Vocabulary":
+        """A smaller vocabulary that gives every word the same symbol."""
+        kept = np.arange(self.own)
+        return replace(self, words=self.words.take(kept), counts=self.counts[kept])
+
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank, or -1, and its symbol. A shared one hashes two bytes of each end."""
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
@@ -127,7 +150,7 @@ class RecurrentModel:
 def fit_recurrent_model(docs: DataFrame, training: LmTraining = LmTraining()) -> RecurrentModel:
     """Learn from the whole ``text`` of every row. Null is empty, and repeated rows each count.
 
-    Without rows, the model finds all symbols equally likely.
+    ``doc_id`` only serves to deal copies apart. Without rows, all symbols are equally likely.
     """
     texts = docs.select(text_or_empty(F.col("text")).alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "word string, count long")
@@ -136,21 +159,37 @@ def fit_recurrent_model(docs: DataFrame, training: LmTraining = LmTraining()) ->
     ends = texts.count()
 
     vocabulary = _vocabulary(counts, training)
-    masses = sum_over_tasks(counts, partial(_symbol_masses, vocabulary), vocabulary.symbols)
+    speller = vocabulary.own_words_only()
+    masses = sum_over_tasks(counts, partial(_symbol_masses, speller), vocabulary.symbols)
     masses[END] = ends + 1
     masses[-vocabulary.shared :] += 1
 
-    network = Network.from_counts(masses, training.width, training.classes)
-    shares = [*zip(_SHARE_BOUNDS, _SHARE_BOUNDS[1:])] * training.epochs
-    draw = F.pmod(F.xxhash64("text"), F.lit(_SHARE_BOUNDS[-1]))
-    for number, (start, stop) in enumerate(shares):
+    text = text_or_empty(F.col("text"))
+    spelled = docs.select(
+        F.xxhash64("doc_id", text).alias("draw"),
+        per_text(text, partial(_spell, speller), "binary").alias("symbols"),
+    )
+    untrained = Network.from_counts(masses, training.width, training.classes)
+    network = _train(untrained, spelled, words + ends, training)
+    return RecurrentModel(counts, vocabulary, masses, network, words + ends, distinct + (ends > 0))
+
+
+def _train(network: Network, spelled: DataFrame, tokens: int, training: LmTraining) -> Network:
+    """Pass over the texts' ``symbols`` share by share, in the order of their random ``draw``."""
+    parts = _SHARE_BOUNDS[-1]
+    for number, (start, stop) in enumerate([*pairwise(_SHARE_BOUNDS)] * training.epochs):
+        shards = min(max(ceil(tokens * (stop - start) / parts / _SHARD_TOKENS), 1), _MAX_SHARDS)
+        share = (
+            spelled.where(F.pmod("draw", F.lit(parts)).between(start, stop - 1))
+            .repartitionById(shards, F.hash("draw"))
+            .sortWithinPartitions("draw")
+        )
         rate = training.learning_rate / (1 + number)
-        learn = partial(_train_copy, vocabulary, network, training.window, rate)
-        share = texts.where(draw.between(start, stop - 1))
+        learn = partial(_train_copy, network, training.window, rate)
         total = sum_over_tasks(share, learn, len(network.vector) + 1)
         if total[-1]:
             network = network.with_vector((total[:-1] / total[-1]).astype(np.float32))
-    return RecurrentModel(counts, vocabulary, masses, network, words + ends, distinct + (ends > 0))
+    return network
 
 
 def _vocabulary(counts: DataFrame, training: LmTraining) -> Vocabulary:
@@ -178,28 +217,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _symbol_masses(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    own = Vocabulary(
-        vocabulary.words[: vocabulary.own], vocabulary.counts, vocabulary.own, vocabulary.shared
-    )
     masses = np.zeros(vocabulary.symbols)
     for batch in batches:
-        _, symbols = own.look_up(batch["word"].cast(pa.string()))
+        _, symbols = vocabulary.look_up(batch["word"].cast(pa.string()))
         masses += np.bincount(symbols, batch["count"].to_numpy() + 1, len(masses))
     return masses
 
 
+def _spell(vocabulary: Vocabulary, texts: pa.StringArray) -> pa.Array:
+    """Each text as its symbols, 16 bits each."""
+    words = split_words(pc.ascii_lower(texts))
+    symbols = np.insert(vocabulary.look_up(words.values)[1], words.bounds[1:], END)
+    return pack_numbers(symbols.astype("<u2"), words.counts + 1)
+
+
 def _train_copy(
-    vocabulary: Vocabulary,
-    network: Network,
-    window: int,
-    rate: float,
-    batches: Iterator[pa.RecordBatch],
+    network: Network, window: int, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
-    """The weights after training on one partition, times its tokens, followed by that number."""
+    """The weights after training on one shard, times its tokens, followed by that number."""
     streams = (
-        np.insert(vocabulary.look_up(words.values)[1], words.bounds[1:], END)
+        np.frombuffer(b"".join(batch["symbols"].to_pylist()), "<u2").astype(np.int32)
         for batch in batches
-        for _, words in _words_by_slice(batch)
     )
     copy = network.with_vector(network.vector.copy())
     tokens = copy.train(streams, window, rate)

@@ -87,6 +87,12 @@ def test_word_order_is_learned_from_all_documents(spark):
     assert shuffled < base < base / 3 < ordered
 
 
+def test_the_model_does_not_depend_on_the_layout_of_the_corpus(spark):
+    docs = documents(spark, [prose(random.Random(seed % 30), 20) for seed in range(40)])
+    one, other = (fit_recurrent_model(df).network for df in (docs, docs.repartition(7, "text")))
+    assert np.array_equal(one.vector, other.vector)
+
+
 def test_the_words_of_a_symbol_share_its_whole_probability(spark):
     text = "a a a b b c d e"
     settings = LmTraining(own_symbols=1, common_words=2, shared_symbols=1)
