@@ -8,7 +8,7 @@ probabilities are calibrated by one temperature (Guo et al., 2017).
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ _NGRAM_SIZES = range(1, 4)
 # The n-grams of so much text can be sorted within a core's cache.
 _SLICE_BYTES = 1 << 17
 _BATCH_SIZE = 32
+# A small sample is passed over more often, until it has given this many updates.
+_MIN_UPDATES = 200
 _EXCERPT_WORDS = (1, 3, 9)
 _CALIBRATE_ON_EVERY = 5
 
@@ -180,7 +182,8 @@ def _follow_the_regularised_leader(
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0)
         return -shrunk / ((1 + np.sqrt(square)) / training.learning_rate + training.l2)
 
-    for features, buckets, labels in batches * training.epochs:
+    updates = max(len(batches) * training.epochs, _MIN_UPDATES)
+    for features, buckets, labels in islice(cycle(batches), updates):
         active = places[buckets]
         pull, square = pulls[:, active], squares[:, active]
         weights = leader(pull, square)
