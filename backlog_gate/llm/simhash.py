@@ -114,7 +114,8 @@ def hamming_links(
 def _components(prints: DataFrame, label: Column, max_distance: int) -> DataFrame:
     """Each distinct fingerprint with the smallest label of its component."""
     nodes = materialize(prints.groupBy("node").agg(F.min(label).alias("label")))
-    return label_components(nodes, hamming_links(nodes, max_distance))
+    # A repeated task may pick another forest, so the links are stored before they are shuffled.
+    return label_components(nodes, materialize(hamming_links(nodes, max_distance)))
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
