@@ -186,7 +186,9 @@ def _role(tag: str, attributes: str) -> Role:
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             return Role.HIDDEN
         declared = values.get("role", tag).lower()
-        for name in " ".join([values.get(key, "") for key in ("class", "id", "role")]).split():
+        # A heading's id is usually made from its own words.
+        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
+        for name in " ".join([values.get(key, "") for key in keys]).split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
             words |= parts if parts.isdisjoint(_QUALIFIERS) else set()
     if declared == "main":

@@ -27,6 +27,7 @@ PAGES = "page_id long, url string, html string"
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", "a\nb\nc\nd\ne\nf"),
         ("<header><h1>Site</h1></header><nav>menu</nav><aside>x</aside><footer>y</footer>", ""),
         ("<div class='top-ad'>x</div><div id=cookieNotice>y</div><div class=shadow>z</div>", "z"),
+        ("<h2 id=related-work>a</h2><div id=related>b</div>", "a"),
         ("<div hidden>x</div><p style='display: none'>y<p>z<button>b</button><svg/>!", "z!"),
         ("x<article><header><h1>a</h1></header>b<form>c</form><footer>d</article>y", "a\nb"),
         ("<article><p>a</p><article>reply</article><div class=comments>b</div></article>", "a"),
