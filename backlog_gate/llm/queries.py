@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlog_gate.execution import spread
 from backlog_gate.llm.decontamination import contamination_report
 from backlog_gate.llm.embeddings import near_duplicate_vectors
 from backlog_gate.llm.extraction import extract_main_text
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they are too few files to keep those busy."""
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document's notices name."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
@@ -37,14 +43,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and its calibrated probability."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4, fold=2)
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4, fold=2)
     found = fit_language_model(docs.where(~held_out)).predict(F.col("text")).alias("found")
     return docs.select("doc_id", held_out, found).select("doc_id", "held_out", "found.*")
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under the recurrent model and under word counts alone."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7, fold=2)
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7, fold=2)
     model = fit_recurrent_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -59,7 +65,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packing_manifest(read_documents(spark, data_dir))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -80,7 +86,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether it is predicted to be good."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=5, fold=0)
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=5, fold=0)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
@@ -88,13 +94,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return contamination_report(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

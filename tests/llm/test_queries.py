@@ -76,6 +76,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     current = with_clashes(table(spark, "doc_id long, text string, lang string", docs))
+    current.write.parquet(f"{tmp_path}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES
     removals = [[100, 101, 102], list(range(200, 230)), [None, 0, 300], [400]]
     for (_, stage), removed in zip(filters, removals, strict=True):
