@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: language, quality, duplicates, leaks, packing.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept;
-``sf_dir`` is the folder with the ``documents``, ``labels`` and ``benchmark`` tables. The four
-filters return their input's columns unchanged, and an empty table passes through every stage.
+``sf_dir`` is the folder with the ``documents`` and ``labels`` that the models learn from, and the
+``benchmark``. The four filters return their input's columns unchanged. Null and repeated ids are
+allowed, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from backlog_gate.llm.decontamination import drop_contaminated
 from backlog_gate.llm.language import fit_language_model, keep_identified
 from backlog_gate.llm.quality import fit_quality_model, keep_good
-from backlog_gate.llm.queries import packing_manifest, read_table
+from backlog_gate.llm.queries import packing_manifest, read_documents, read_table
 from backlog_gate.llm.simhash import drop_near_duplicates
 from backlog_gate.storage import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no labelled language for sure."""
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(read_documents(spark, sf_dir)))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, blank or mostly bad lines. Without labels, all others stay."""
-    return keep_good(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return keep_good(docs, fit_quality_model(*labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
