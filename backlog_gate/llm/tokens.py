@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -11,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from backlog_gate.llm.batches import bounds_of, expand, slices, split_words, text_or_empty
+from backlog_gate.llm.batches import (
+    expand,
+    pack_numbers,
+    slices,
+    split_words,
+    text_or_empty,
+    utf8_bytes,
+)
 
 SEQUENCE_TOKENS = 2048
 
 _SLICE_BYTES = 1 << 22
-_TEXTS_PER_CALL = 512
-_REMEMBERED_WORDS = 1 << 19
-_SPACING_PROBE = " It's a\ttest ,\n\nof 12  3\x0bspaces\x0c.\r\n"
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1 << 18
+_SPACING_PROBE = " It's a\ttest,\n\nof 12  3\x0bspaces!?\x0c.\r\n"
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def cut_into_pieces(
@@ -48,55 +59,79 @@ def _pieces(
             owners, numbers = expand(-(-totals // capacity))
             starts = numbers * capacity
             lengths = np.minimum(totals[owners] - starts, capacity)
-            spans = (bounds_of(lengths) * 4).astype(np.int32)
-            buffers = [None, pa.py_buffer(spans), pa.py_buffer(ids.astype("<u4", copy=False))]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": starts,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                    "ids": pack_numbers(ids.astype("<u4", copy=False), lengths),
                 }
             )
 
 
 class _Encoder:
-    """A tokenizer. If white space only separates its words, each distinct word is encoded once."""
+    """A tokenizer. If it marks word ends and drops white space, a word is encoded only once."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, apart = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
-        self._by_word = self._encode(whole).flatten() == self._encode(apart).flatten()
-        self._known, self._known_ids = apart, self._encode(apart)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._known = pa.array([], pa.string())
+        self._known_ids = self._one_by_one(self._known)
+        self._by_word = False
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._ends_word = np.fromiter((token.endswith(suffix) for token in tokens), bool)
+            probe = pa.array([_SPACING_PROBE])
+            self._by_word = self._word_by_word(probe) == self._one_by_one(probe)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
-        if not self._by_word:
-            ids = self._encode(texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words = split_words(texts)
+        ids = self._word_by_word(texts) if self._by_word else self._one_by_one(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _one_by_one(self, texts: pa.StringArray) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+
+    def _word_by_word(self, texts: pa.StringArray) -> pa.ListArray:
+        words = split_words(_detach_marks(texts))
         encoded = words.values.dictionary_encode()
         ids = self._recall(encoded.dictionary).take(encoded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
+        return pa.ListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of distinct words. The first words met are remembered: they hold the common ones."""
+        """The ids of distinct words. The first ones met, and so the common ones, are kept."""
         places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._known) + np.arange(is_new.sum())
-        new = words.filter(is_new)
-        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        new = np.append(plain, other)
+        places[new] = len(self._known) + np.arange(len(new))
+
+        runs = np.array_split(plain, 1 + len(plain) // _WORDS_PER_CALL)
+        plain_ids = [self._together(words.take(run)) for run in runs]
+        ids = pa.concat_arrays([self._known_ids, *plain_ids, self._one_by_one(words.take(other))])
         if len(self._known) < _REMEMBERED_WORDS:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+            self._known, self._known_ids = pa.concat_arrays([self._known, words.take(new)]), ids
         return ids.take(places)
 
-    def _encode(self, texts: pa.StringArray) -> pa.ListArray:
-        ids = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            part = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], ids[0].type))
-        return pa.concat_arrays(ids)
+    def _together(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode words of letters in one call. Each has a word end, and nearly always only one."""
+        ids = np.array(self._ids(" ".join(words.to_numpy(zero_copy_only=False))), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _detach_marks(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between a letter and a punctuation mark, which leaves fewer distinct words."""
+    data, bounds = utf8_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK[data])
+    gaps = marks[_IS_LETTER[data[marks - 1]]]
+    bounds = (bounds + np.searchsorted(gaps, bounds)).astype(np.int32)
+    buffers = pa.py_buffer(bounds), pa.py_buffer(np.insert(data, gaps, ord(" ")))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
