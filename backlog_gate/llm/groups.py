@@ -6,18 +6,14 @@ from pyspark.sql import functions as F
 from backlog_gate.execution import shuffle_partitions
 
 
-def salt(rows: DataFrame, *spread_by: str) -> Column:
-    """A number that deals the rows of any one key over as many groups as there are partitions."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """Left-join a table that has one row per key, without bringing a key's rows to one task.
 
     The rows are salted by the ``spread_by`` columns. A table row is copied only to the salts that
     its key occurs with, so rare keys cost nothing extra. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlog_gate.llm.groups import salt
+from backlog_gate.execution import shuffle_partitions
 from backlog_gate.llm.tokens import SEQUENCE_TOKENS
 from backlog_gate.storage import materialize
 
+_GROUPS_PER_TASK = 8
 _SLOT_COLUMNS = ["length", "first_rank", "ranks", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -32,17 +33,20 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("row")
         )
     )
-    salted = stored.withColumn("salt", salt(stored, "row"))
-    shares = materialize(salted.groupBy("length", "salt").count())
-
     stock = np.zeros(capacity + 1, np.int64)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    for length, count in shares.groupBy(fitting).agg(F.sum("count")).collect():
+    for length, count in stored.groupBy(fitting).count().collect():
         if length is None:
             raise ValueError(f"Every piece needs a length between 1 and {capacity}.")
         stock[length] = count
     slots = pieces.sparkSession.createDataFrame(_slots(stock))
 
+    # Each length is salted in proportion to its pieces, so that all groups are about as large.
+    group_size = 1 + stock.sum() // (_GROUPS_PER_TASK * shuffle_partitions(pieces.sparkSession))
+    salts = F.from_json(F.lit(str((1 + stock // group_size).tolist())), "array<int>")
+    salt = F.pmod(F.xxhash64("row"), F.get(salts, F.col("length").cast("int")))
+    salted = stored.withColumn("salt", salt)
+    shares = salted.groupBy("length", "salt").count()
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     before = shares.select("length", "salt", (up_to_salt - F.col("count")).alias("before"))
     in_salt = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
@@ -63,14 +67,14 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """Per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
