@@ -140,7 +140,7 @@ def test_a_whole_run_takes_priorities_and_can_stop_on_a_bad_row(spark, tmp_path,
     order = ["High", "Major"]
     end_to_end.export_to_report(spark, *paths, out, ks=[2], priorities=order, strict=True, csv=True)
     gated = read_table(spark, f"{out}/gate/gated.csv")
-    assert rows(gated, "row_no", "issue_key") == [(1, "B"), (2, "A")]
+    assert rows(gated, RANK, "issue_key") == [("1", "B"), ("2", "A")]
 
 
 def test_a_bad_record_stops_only_the_run_of_its_own_file(spark, exports, tmp_path, out):
