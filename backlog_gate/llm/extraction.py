@@ -5,9 +5,11 @@ are its template, and are deleted in a second pass. What a page's own markup dec
 advert, comment or the like is dropped too, which also serves hosts with too few pages to compare.
 """
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 import xxhash
@@ -16,18 +18,23 @@ from pyspark.sql import functions as F
 
 from backlog_gate.llm.batches import per_text, text_or_empty
 from backlog_gate.llm.groups import lookup
-from backlog_gate.llm.markup import PROSE_TAGS, Element, Page, Role
+from backlog_gate.llm.markup import HEADING_TAGS, PROSE_TAGS, Block, Element, Page, Role
 from backlog_gate.llm.urls import url_host
 from backlog_gate.storage import materialize
 
+# The headings under which sites collect what their readers wrote.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(readers?'? )?(comments?|replies|responses)( ?\(\d+\))?|leave a (comment|reply)", re.I
+)
+
 
 @dataclass(frozen=True)
 class TemplateRule:
     """On how many of a host's distinct pages, and on what share of them, a subtree is template.
 
-    A *recurring* subtree is deleted around the article. Articles quote and copy each other, so
-    inside one a subtree has to be *site-wide*. The templates are broadcast if they have at most
-    ``broadcast_subtrees`` subtrees in all, and joined under a salt otherwise.
+    A *recurring* subtree is deleted around the article, and as a box between its paragraphs.
+    Articles quote and copy each other, so their prose has to be *site-wide*. The templates are
+    broadcast if they have at most ``broadcast_subtrees`` in all, and joined under a salt otherwise.
     """
 
     recurring_pages: int = 3
@@ -107,16 +114,21 @@ def main_text(
     """The page's article without the template. One that itself recurs is a copy, and stays."""
     dropped = _declared_furniture(page) | _within(page, lambda one: one.digest in site_wide)
     template = _within(page, lambda one: one.digest in recurring)
-    articles = _declared_articles(page, dropped)
-    if articles:
+    own = [not (b.is_link or b.element in dropped or b.element in template) for b in page.blocks]
+    prose: Counter[Element] = Counter()
+    for block in compress(page.blocks, own):
+        if block.element.tag == "p":
+            prose[block.element.parent] += len(block.text)
+
+    inserts = {one for one in template if one.parent in prose and one.tag not in PROSE_TAGS}
+    if articles := _declared_articles(page, dropped):
         blocks = [block for one in articles for block in page.blocks[one.first : one.beyond]]
     else:
-        article = _likeliest_article(page, dropped | template)
-        dropped |= _within(page, lambda one: one in template and one.tag not in PROSE_TAGS)
-        dropped |= template if article is page.root else set()
+        article = _likeliest_article(page, own, prose)
         blocks = page.blocks[article.first : article.beyond]
-        if article is page.root:
-            blocks = [one for one in blocks if not one.is_link or one.element.tag in ("p", "h1")]
+        blocks = [one for one in blocks if not one.is_link or one.element.tag in ("p", "h1")]
+        dropped |= template - _within(page, lambda one: one.parent in prose)
+    dropped |= _within(page, inserts.__contains__)
     text = "\n".join(block.text for block in blocks if block.element not in dropped)
     return main_text(page, site_wide, site_wide) if not text and recurring > site_wide else text
 
@@ -142,7 +154,7 @@ def _within(page: Page, test: Callable[[Element], bool]) -> set[Element]:
 
 
 def _declared_furniture(page: Page) -> set[Element]:
-    """Menus, adverts and the like, the page's header, and articles nested as comments.
+    """Menus, adverts and the like, the page's header, and readers' comments.
 
     An element that holds the headline and most of the text wraps the page, whatever it is called.
     """
@@ -155,6 +167,8 @@ def _declared_furniture(page: Page) -> set[Element]:
         if element.role is Role.HEADER:
             return element not in in_article and element not in in_main
         is_reply = element.role is Role.ARTICLE and element.parent in in_article
+        if (opening := page.blocks[element.first]).element.tag in HEADING_TAGS:
+            is_reply |= bool(_COMMENTS_HEADING.fullmatch(opening.text))
         if is_reply or element.role is Role.FURNITURE:
             return not (headlines(element) and 2 * size(element) > size(page.root))
         return False
@@ -171,19 +185,28 @@ def _declared_articles(page: Page, dropped: set[Element]) -> list[Element]:
     return [article for article in articles if 4 * size(article) >= longest]
 
 
-def _likeliest_article(page: Page, foreign: set[Element]) -> Element:
-    """The smallest container, in the main element, with the headline and most of the own text."""
-    own = [not (block.is_link or block.element in foreign) for block in page.blocks]
-    size = _measure(mine * len(block.text) for mine, block in zip(own, page.blocks))
-    headlines = _measure(mine and one.element.tag == "h1" for mine, one in zip(own, page.blocks))
-    with_prose = {one.parent for one in page.elements if one.tag == "p" and size(one)}
+def _likeliest_article(page: Page, own: list[bool], prose: Counter[Element]) -> Element:
+    """Descend from the main element to the smallest container of the page's ``own`` story.
+
+    That is a child with the headline, paragraphs and a fair part of the text, or with most of the
+    text if no ``prose`` stands beside it.
+    """
+
+    def measure(amount: Callable[[Block], int]) -> Callable[[Element], int]:
+        return _measure(mine * amount(block) for mine, block in zip(own, page.blocks))
+
+    size = measure(lambda block: len(block.text))
+    headlines = measure(lambda block: block.element.tag == "h1")
+    paragraphs = measure(lambda block: block.element.tag == "p")
 
     article = next((one for one in page.elements if one.role is Role.MAIN), page.root)
-    for element in page.elements:
-        if element.parent is article and article not in with_prose:
-            holds_most = 3 * size(element) > 2 * size(article)
-            if holds_most and headlines(element) == headlines(article):
-                article = element if element.beyond - element.first > 1 else article
+    for child in page.elements:
+        if child.parent is article and child.beyond - child.first > 1:
+            is_titled = headlines(child) and paragraphs(child) and 4 * size(child) > size(article)
+            holds_most = 3 * size(child) > 2 * size(article) and article not in prose
+            keeps_story = headlines(child) == headlines(article) and size(child) > prose[article]
+            if keeps_story and (is_titled or holds_most):
+                article = child
     return article
 
 

@@ -23,9 +23,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML elements by how they affect the text.
-PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td "
-    "tfoot th thead tr ul".split()
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS.union(
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr "
+    "ul".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BLOCK_TAGS = PROSE_TAGS.union(
@@ -187,7 +188,7 @@ def _role(tag: str, attributes: str) -> Role:
             return Role.HIDDEN
         declared = values.get("role", tag).lower()
         # A heading's id is usually made from its own words.
-        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
+        keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
         for name in " ".join([values.get(key, "") for key in keys]).split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
             words |= parts if parts.isdisjoint(_QUALIFIERS) else set()

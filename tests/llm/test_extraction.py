@@ -36,6 +36,9 @@ PAGES = "page_id long, url string, html string"
         ("<form><div class=has-sidebar><h1>a</h1><p>b</p></div></form>", "a\nb"),
         ("<ul><li><a>Home</a><li><a>Shop</a></ul><h1>a</h1><p>b", "a\nb"),
         ("<div>Sale</div><div><h1>Title</h1><div><p>first<p>second", "Title\nfirst\nsecond"),
+        ("<div><h1>Title</h1><p>story</div><div><p>a long answer<p>more</div>", "Title\nstory"),
+        ("<div><h1>Title</h1><p>By me</div><p>the story itself", "Title\nBy me\nthe story itself"),
+        ("<article><p>a</p><section><h3>2 Comments</h3><p>b<p>c</section></article>", "a"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong reference"),
         pytest.param("<p>x" * 20_000, "\n".join("x" * 20_000), id="long"),
@@ -56,10 +59,10 @@ def site(host: str, articles: list[list[str]], tag: str) -> list[tuple[str, str,
     pages = []
     for number, paragraphs in enumerate(articles):
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        offer = f"<div>{f'Offer {number % 3} ends soon. ' * 30}</div>"
         html = (
             f"<div class=c{number}><p>{'Welcome to this site. ' * 40}</p><p>Since 1999</p></div>"
-            f"<{tag}>{body}<div>Tell your friends about us.</div></{tag}>"
-            f"<div>{f'Offer {number % 3} ends soon. ' * 30}</div>"
+            f"<{tag}>{body}{offer}<p>Tell your friends about us.</p></{tag}>{offer}"
         )
         pages.append((f"http://{host}/{number}", html, "\n".join(paragraphs)))
     return pages
@@ -75,7 +78,7 @@ def test_what_recurs_on_a_host_is_removed_from_that_host_only(spark, broadcast_s
     quoting = [[*article, "A popular saying."] for article in articles(5)]
     pages = site("one.test", articles(8) + quoting, "div")
     pages += site("two.test", articles(9) + articles(1) * 30, "article")
-    elsewhere = "<article><p>News</p><div>Tell your friends about us.</div></article>"
+    elsewhere = "<article><p>News</p><p>Tell your friends about us.</p></article>"
     pages += [(url, elsewhere, "News\nTell your friends about us.") for url in ["a://b", None] * 6]
     pages += [("http://one.test/", None, ""), (None, "", "")]
 
