@@ -120,11 +120,15 @@ def _address(url: Column) -> Column:
 
 
 def _features(addresses: pa.StringArray) -> SparseRows:
-    """The host's and the path's n-gram counts, each scaled to length one, and a constant."""
+    """Which n-grams the host has, which the path has, and a constant.
+
+    Rows are not scaled, so a long name can't dilute a telling word.
+    """
     height, halves = len(addresses), pc.split_pattern(addresses, "#")
-    cells = [(np.arange(height), np.full(height, 2 * BUCKETS), np.ones(height, np.float32))]
-    for half in range(2):
-        points, owners = code_points(pc.list_element(halves, half))
-        counts = count_ngrams(points, owners, height, _NGRAM_SIZES).normalized()
-        cells.append((counts.rows, counts.columns + half * BUCKETS, counts.values))
-    return SparseRows(*map(np.concatenate, zip(*cells)), height)
+    host, path = (
+        count_ngrams(*code_points(pc.list_element(halves, half)), height, _NGRAM_SIZES)
+        for half in range(2)
+    )
+    rows = np.concatenate([host.rows, path.rows, np.arange(height)])
+    columns = np.concatenate([host.columns, path.columns + BUCKETS, np.full(height, 2 * BUCKETS)])
+    return SparseRows(rows, columns, np.ones(len(rows), np.float32), height)
