@@ -111,9 +111,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 def main_text(
     page: Page, recurring: Set[int] = frozenset(), site_wide: Set[int] = frozenset()
 ) -> str:
-    """The page's article without the template. One that itself recurs is a copy, and stays."""
+    """The page's article without the template."""
     dropped = _declared_furniture(page) | _within(page, lambda one: one.digest in site_wide)
-    template = _within(page, lambda one: one.digest in recurring)
+    template = _template(page, recurring, dropped)
     own = [not (b.is_link or b.element in dropped or b.element in template) for b in page.blocks]
     prose: Counter[Element] = Counter()
     for block in compress(page.blocks, own):
@@ -129,8 +129,7 @@ def main_text(
         blocks = [one for one in blocks if not one.is_link or one.element.tag in ("p", "h1")]
         dropped |= template - _within(page, lambda one: one.parent in prose)
     dropped |= _within(page, inserts.__contains__)
-    text = "\n".join(block.text for block in blocks if block.element not in dropped)
-    return main_text(page, site_wide, site_wide) if not text and recurring > site_wide else text
+    return "\n".join(block.text for block in blocks if block.element not in dropped)
 
 
 def _outlines(htmls: pa.StringArray) -> pa.Array:
@@ -153,6 +152,16 @@ def _within(page: Page, test: Callable[[Element], bool]) -> set[Element]:
     return found
 
 
+def _template(page: Page, recurring: Set[int], dropped: set[Element]) -> set[Element]:
+    """The recurring elements. A page with nothing else is a copy, and keeps its paragraphs."""
+    paragraphs = _measure(block.element.tag == "p" for block in page.blocks)
+    for is_spared in (lambda _: False, paragraphs):
+        template = _within(page, lambda one: one.digest in recurring and not is_spared(one))
+        if {block.element for block in page.blocks if not block.is_link} - dropped - template:
+            return template
+    return set()
+
+
 def _declared_furniture(page: Page) -> set[Element]:
     """Menus, adverts and the like, the page's header, and readers' comments.
 
