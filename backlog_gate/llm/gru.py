@@ -5,38 +5,42 @@ text: it is also the first input of the next one, and clears the state.
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
 from backlog_gate.llm.batches import bounds_of, lockstep
-from backlog_gate.llm.fitting import sigmoid
 
 END = 0
 
-_MAX_LANES = 512
+_MAX_LANES = 1024
 # A short stream gets fewer lanes, so that it still gives this many updates.
 _MIN_UPDATES = 128
-_SCORED_AT_ONCE = 1 << 13
+_SCORED_AT_ONCE = 1 << 15
+# The logits of so many states stay within a core's cache.
+_SOFTMAX_ROWS = 1 << 10
+# States lie within -1 and 1, and the output weights are kept so small that no logit can move
+# further than this from its bias. The softmax then needs no guard against overflow.
+_MAX_SWING = 64
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector. The three gates are update, reset and candidate."""
+    """Views of one flat vector. The three gates are update, reset and candidate.
+
+    ``output`` has a row for each symbol and then one for each class; its last column is the bias.
+    """
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
     gate_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class Network:
-    """All weights as one ``vector``. Class ``c`` has the symbols from ``class_bounds[c]`` on.
-
-    The output layer has a row for each symbol, followed by a row for each class.
-    """
+    """All weights as one ``vector``. Class ``c`` has the symbols from ``class_bounds[c]`` on."""
 
     def __init__(self, class_bounds: np.ndarray, width: int, vector: np.ndarray) -> None:
         self.class_bounds, self.width, self.vector = class_bounds, width, vector
@@ -58,7 +62,7 @@ class Network:
             weights[:] = rng.normal(0, 0.5 / np.sqrt(width), weights.shape)
         # Units start out remembering for anything from one word to a few dozen.
         layers.gate_bias[0] = np.linspace(-1, 3, width)
-        layers.output_bias[:] = np.log(np.append(counts, np.add.reduceat(counts, bounds[:-1])))
+        layers.output[:, -1] = np.log(np.append(counts, np.add.reduceat(counts, bounds[:-1])))
         return network
 
     def with_vector(self, vector: np.ndarray) -> "Network":
@@ -75,24 +79,26 @@ class Network:
         All texts advance together, window by window, and each keeps its state to its ``END``.
         """
         layers = self.layers(self.vector)
+        drive_of = _drives(layers)
         order, steps = lockstep(sizes)
         inputs, targets = np.roll(symbols, 1)[order], symbols[order]
         state = np.zeros((len(sizes), self.width), self.vector.dtype)
         result = np.empty(len(symbols), self.vector.dtype)
         cuts = np.unique(np.searchsorted(steps, [*range(0, steps[-1], _SCORED_AT_ONCE), steps[-1]]))
-        for first, last in zip(cuts, cuts[1:]):
+        for first, last in pairwise(cuts):
             window = slice(steps[first], steps[last])
-            drives = layers.embedding[inputs[window]] @ layers.from_input + layers.gate_bias
-            states = np.empty_like(drives[0])
-            for start, stop in zip(steps[first:last], steps[first + 1 : last + 1]):
-                rows = slice(start - window.start, stop - window.start)
-                state = states[rows] = _step(layers, drives[:, rows], state[: stop - start])[0]
-            result[order[window]] = self._predict(layers, states, targets[window])[0]
+            states = []
+            for start, stop in pairwise(steps[first : last + 1]):
+                drive = drive_of.take(inputs[start:stop], axis=1)
+                state = _step(layers, drive, state[: stop - start])[0]
+                states.append(state)
+            result[order[window]] = self._predict(layers, np.concat(states), targets[window])[0]
         return result
 
     def train(self, streams: Iterable[np.ndarray], window: int, rate: float) -> int:
         """Learn from every symbol by truncated backpropagation and Adam; returns their number."""
         mean, square = np.zeros((2, len(self.vector)), self.vector.dtype)
+        output = self.layers(self.vector).output[:, :-1]
         seen = updates = 0
         for stream in streams:
             seen += len(stream)
@@ -110,6 +116,7 @@ class Network:
                 square += 0.01 * (gradient * gradient - square)
                 unbiased = (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
                 self.vector -= rate * unbiased * mean / (np.sqrt(square) + 1e-6)
+                output.clip(-_MAX_SWING / self.width, _MAX_SWING / self.width, out=output)
         return seen
 
     def backpropagate(
@@ -119,12 +126,11 @@ class Network:
         gradient = np.zeros_like(self.vector)
         layers, slopes = self.layers(self.vector), self.layers(gradient)
         embedded = layers.embedding.take(inputs, axis=0)
-        states, tape = np.empty_like(embedded), []
+        drive_of, states, tape = _drives(layers), np.empty_like(embedded), []
         for step, symbols in enumerate(inputs):
             before, fresh = state.copy(), np.flatnonzero(symbols == END)
             before[fresh] = 0
-            drive = embedded[step] @ layers.from_input + layers.gate_bias
-            state, *inner = _step(layers, drive, before)
+            state, *inner = _step(layers, drive_of.take(symbols, axis=1), before)
             states[step] = state
             tape.append((before, fresh, *inner))
 
@@ -132,16 +138,15 @@ class Network:
         scores, blame = self._predict(layers, flat_states, targets.ravel(), slopes)
         blame, later = blame.reshape(states.shape), 0
         to_input, to_state = layers.from_input.mT.copy(), layers.from_state.mT.copy()
-        ones = np.ones((1, len(state)), state.dtype)
+        ones, at_gates = np.ones((1, len(state)), state.dtype), np.stack([state] * 3)
         for step in reversed(range(len(inputs))):
             before, fresh, (update, reset), candidate, recalled = tape[step]
             error = blame[step] + later
             carried = error * update
             taken = error - carried
-            at_candidate = taken * (1 - candidate * candidate)
-            at_recalled = at_candidate * reset
-            at_update = taken * update * (before - candidate)
-            at_gates = np.stack([at_update, at_recalled * recalled * (1 - reset), at_candidate])
+            at_recalled = reset * np.multiply(taken, 1 - candidate * candidate, out=at_gates[2])
+            np.multiply(at_recalled * recalled, 1 - reset, out=at_gates[1])
+            np.multiply(taken * update, before - candidate, out=at_gates[0])
             slopes.from_input[:] += embedded[step].T @ at_gates
             slopes.gate_bias[:] += ones @ at_gates
             blame[step] = (at_gates @ to_input).sum(axis=0)
@@ -155,48 +160,62 @@ class Network:
 
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities and, given ``slopes`` to add to, each state's error."""
-        order = np.argsort(self._class_of[targets], kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = self._class_of[targets]
-        scores, blame = np.zeros(len(targets), states.dtype), np.zeros_like(states)
+        classes, firsts = self._class_of.take(targets), self.class_bounds.tolist()
+        order = np.argsort(classes, kind="stable")
+        classes, targets = classes.take(order), targets.take(order)
+        inputs = np.column_stack([states.take(order, axis=0), np.ones(len(order), states.dtype)])
+        scores, blame = np.zeros(len(order), states.dtype), np.zeros_like(states)
+        # Each softmax's largest bias is moved to 0, which changes no probability.
+        output, widths = layers.output.copy(), np.diff([*firsts, len(layers.output)])
+        output[:, -1] -= np.maximum.reduceat(output[:, -1], firsts).repeat(widths)
+        weights = output[:, :-1].copy()
 
         def softmax(units: slice, rows: slice, picks: np.ndarray) -> None:
-            logits = layers.output[units] @ states[rows].T
-            logits += layers.output_bias[units, None]
-            logits -= logits.max(axis=0)
-            chosen = picks, np.arange(len(picks))
-            scores[rows] += logits[chosen]
-            errors = np.exp(logits, out=logits)
-            total = errors.sum(axis=0)
-            scores[rows] -= np.log(total)
+            odds = output[units] @ inputs[rows].T.copy()
+            cells, chosen = odds.ravel(), picks * len(picks) + np.arange(len(picks))
+            picked = cells.take(chosen)
+            total = np.exp(odds, out=odds).sum(axis=0)
+            scores[rows] += picked - np.log(total)
             if slopes:
-                errors *= 1 / total
-                errors[chosen] -= 1
-                slopes.output[units] += errors @ states[rows]
-                slopes.output_bias[units] += errors.sum(axis=1)
-                blame[rows] += errors.T @ layers.output[units]
-
-        firsts, spans = self.class_bounds.tolist(), bounds_of(np.bincount(classes)).tolist()
-        softmax(slice(firsts[-1], None), slice(None), classes)
-        for first, beyond, start, stop in zip(firsts, firsts[1:], spans, spans[1:]):
+                odds *= 1 / total
+                cells[chosen] -= 1
+                slopes.output[units] += odds @ inputs[rows]
+                blame[rows] += odds.T @ weights[units]
+
+        for start in range(0, len(order), _SOFTMAX_ROWS):
+            rows = slice(start, start + _SOFTMAX_ROWS)
+            softmax(slice(firsts[-1], None), rows, classes[rows].astype(int))
+        spans = bounds_of(np.bincount(classes)).tolist()
+        for (first, beyond), (start, stop) in zip(pairwise(firsts), pairwise(spans)):
             if stop > start:
                 softmax(slice(first, beyond), slice(start, stop), targets[start:stop] - first)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return scores[back], blame.take(back, axis=0) if slopes else blame
+        return scores.take(back), blame.take(back, axis=0) if slopes else None
 
 
 def _shapes(class_bounds: np.ndarray, width: int) -> list[tuple[int, ...]]:
     symbols = int(class_bounds[-1])
     units, gates = symbols + len(class_bounds) - 1, (3, width, width)
-    return [(symbols, width), gates, gates, (3, 1, width), (units, width), (units,)]
+    return [(symbols, width), gates, gates, (3, 1, width), (units, width + 1)]
+
+
+def _drives(layers: Layers) -> np.ndarray:
+    """What each symbol adds to each gate when it is read."""
+    return layers.embedding @ layers.from_input + layers.gate_bias
 
 
 def _step(layers: Layers, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, followed by the values that backpropagation needs."""
-    echo = state @ layers.from_state
-    gates = sigmoid(drive[:2] + echo[:2])
-    candidate = np.tanh(drive[2] + gates[1] * echo[2])
+    """The next state, followed by the values that backpropagation needs. Overwrites ``drive``."""
+    echo, gates, candidate = state @ layers.from_state, drive[:2], drive[2]
+    gates += echo[:2]
+    # The logistic function as (1 + tanh(x / 2)) / 2, in place.
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    candidate += gates[1] * echo[2]
+    np.tanh(candidate, out=candidate)
     return candidate + gates[0] * (state - candidate), gates, candidate, echo[2]
