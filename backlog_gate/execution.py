@@ -28,6 +28,9 @@ RECOMMENDED_SETTINGS = {
 # The most partial results that one task is asked to merge.
 MAX_FAN_IN = 10_000
 
+# Takes an action that a job's result doesn't wait for, such as writing a report, and sees it run.
+Defer = Callable[[Callable[[], Any]], Any]
+
 
 def session_builder(app_name: str = "backlog-gate") -> SparkSession.Builder:
     """A builder with the recommended settings. Results don't depend on any of them."""

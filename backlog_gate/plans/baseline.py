@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
-from backlog_gate.execution import run_together
+from backlog_gate.execution import Defer, run_together
 from backlog_gate.operators.columns import require_columns
 from backlog_gate.operators.ordering import set_sizes, skip_trailing_rows
 from backlog_gate.operators.ranking import (
@@ -29,7 +30,9 @@ log = logging.getLogger(__name__)
 PROCESSED = "texts/part=processed"
 
 
-def construct_text(issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN) -> DataFrame:
+def construct_text(
+    issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN, defer: Defer = call
+) -> DataFrame:
     """Write the issues with enough text to ``texts/part=processed``, and return them.
 
     The same pass writes the others to ``texts/part=too_short``. ``text_report.json`` is computed
@@ -38,7 +41,7 @@ def construct_text(issues: DataFrame, out_dir: str, min_len: int = MIN_TEXT_LEN)
     spark, cleaned = issues.sparkSession, with_text(issues)
     part = F.when(F.col("text_len") >= min_len, "processed").otherwise("too_short")
     texts = write_table(cleaned.withColumn("part", part), f"{out_dir}/texts", ["part"])
-    write_report(text_report(texts, min_len), f"{out_dir}/text_report.json")
+    defer(lambda: write_report(text_report(texts, min_len), f"{out_dir}/text_report.json"))
     if exists(spark, path := f"{out_dir}/{PROCESSED}"):
         return spark.read.schema(cleaned.schema).parquet(path)
     return write_table(cleaned.limit(0), path)
@@ -50,6 +53,7 @@ def rank_backlog(
     min_len: int = MIN_TEXT_LEN,
     priorities: Sequence[str] = PRIORITIES,
     strict: bool = False,
+    defer: Defer = call,
 ) -> DataFrame:
     """Write the ranked ``baseline`` of raw or processed issues and its report, and return it.
 
@@ -66,7 +70,8 @@ def rank_backlog(
         lambda: write_table(build_baseline(issues, **rules), f"{out_dir}/baseline"),
         lambda: write_table(rejected_rows(issues, **rules), f"{out_dir}/rejected"),
     )
-    write_report(baseline_report(baseline, priorities), f"{out_dir}/baseline_report.json")
+    report_path = f"{out_dir}/baseline_report.json"
+    defer(lambda: write_report(baseline_report(baseline, priorities), report_path))
     return baseline
 
 

@@ -2,11 +2,12 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import run_together
+from backlog_gate.execution import Defer, run_together
 from backlog_gate.operators.ordering import set_sizes
 from backlog_gate.plans.baseline import PROCESSED, construct_text, freeze_sets, rank_backlog
 from backlog_gate.plans.exports import ingest_exports, profile_export
@@ -21,6 +22,9 @@ from backlog_gate.sources.policies import load_gate_policy
 from backlog_gate.sources.tables import write_csv_per_k
 from backlog_gate.storage import is_finished, mark_finished
 
+# Writes a stage's tables to the given folder, and hands on the writing of its reports.
+Stage = Callable[[str, Defer], object]
+
 
 def export_to_sets(
     spark: SparkSession,
@@ -68,45 +72,51 @@ def export_to_report(
     gating = {"policy": json.loads(policy_json(policy)), "ks": ks, "by_system": by_system}
     claim_folder(spark, out_dir, export=export_path, **delivery, **ranking, **gating, csv=csv)
 
-    def stage(name: str, job: Callable[[str], object]) -> None:
-        folder = f"{out_dir}/{name}"
-        if not is_finished(spark, folder):
-            job(folder)
-            mark_finished(spark, folder)
-
     tables = f"text/{PROCESSED}", "ranking/baseline", "scoring/scores"
     processed, baseline, scores = (f"{out_dir}/{table}" for table in tables)
-    stored = spark.read.parquet
+    stored = cache(spark.read.parquet)
 
     def top() -> DataFrame:
         return stored(baseline).where(F.col(RANK) <= ks[-1])
 
-    def score_top(folder: str) -> None:
-        score = score_by_system if by_system else score_selection
-        score(top(), folder, ks[-1])
+    def issues() -> DataFrame:
+        return raw_issues(export_loads(files, f"{out_dir}/ingest").read())
 
-    def gate_top(folder: str) -> None:
+    def gate_top(folder: str, _: Defer) -> None:
         run = gate_top_sets(top(), stored(scores), policy_path, folder, ks)
         if csv:
             write_csv_per_k(run.gated, f"{folder}/gated.csv", RANK)
 
-    def rank_and_gate(issues: DataFrame) -> None:
-        stage("text", lambda folder: construct_text(issues, folder, min_len))
-        stage("ranking", lambda folder: rank_backlog(stored(processed), folder, **ranking))
-        stage("scoring", score_top)
-        stage("gate", gate_top)
-
-    stage("ingest", lambda folder: ingest_exports(files, folder, strict))
-    issues = raw_issues(export_loads(files, f"{out_dir}/ingest").read())
-    run_together(
-        spark,
-        lambda: stage("profile", lambda folder: profile_export(issues, folder)),
-        lambda: rank_and_gate(issues),
-    )
+    score = score_by_system if by_system else score_selection
+    stages: dict[str, Stage] = {
+        "ingest": lambda to, _: ingest_exports(files, to, strict),
+        "profile": lambda to, defer: defer(lambda: profile_export(issues(), to)),
+        "text": lambda to, defer: construct_text(issues(), to, min_len, defer),
+        "ranking": lambda to, defer: rank_backlog(stored(processed), to, **ranking, defer=defer),
+        "scoring": lambda to, defer: score(top(), to, ks[-1], defer=defer),
+        "gate": gate_top,
+    }
+    _run_stages(spark, [(f"{out_dir}/{name}", stage) for name, stage in stages.items()])
     scored_count = stored(scores).agg(F.count("*")).scalar()
     return stored(f"{out_dir}/gate/summary").withColumn("scored_count", scored_count)
 
 
+def _run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]]) -> None:
+    """Run the unfinished stages in order. Reports are written while the next stages run."""
+    pending = [(folder, stage) for folder, stage in stages if not is_finished(spark, folder)]
+    if not pending:
+        return
+    (folder, stage), reports = pending[0], []
+    stage(folder, reports.append)
+
+    def finish() -> None:
+        for write in reports:
+            write()
+        mark_finished(spark, folder)
+
+    run_together(spark, finish, lambda: _run_stages(spark, pending[1:]))
+
+
 def _fingerprint(files: DataFrame) -> dict[str, int]:
     """What changes when a file of a delivery is added, removed or replaced. No content is read."""
     digest = F.bit_xor(F.xxhash64("file_id", "received_at"))

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import run_together
+from backlog_gate.execution import Defer, run_together
 from backlog_gate.operators.audit import score_audit
 from backlog_gate.operators.joins import balanced_join
 from backlog_gate.operators.scoring_runs import (
@@ -87,6 +88,7 @@ def score_selection(
     out_dir: str,
     depth: int | None = DEFAULT_DEPTH,
     scorers: Mapping[str, Scorer] = DEFAULT_SCORERS,
+    defer: Defer = call,
 ) -> ScoringRun:
     """Score the top ``depth`` of a ranked selection, and write the merged and audited ``scores``.
 
@@ -130,11 +132,8 @@ def score_selection(
         F.lit(ran).cast("array<string>").alias("ran"),
         F.count("*").alias("rows"),
     )
-    run_together(
-        spark,
-        lambda: write_report(report, f"{out_dir}/scoring_report.json"),
-        lambda: audit_scores(scores, out_dir),
-    )
+    write_counts = partial(write_report, report, f"{out_dir}/scoring_report.json")
+    defer(lambda: run_together(spark, write_counts, lambda: audit_scores(scores, out_dir)))
     return ScoringRun(scores, skipped, ran)
 
 

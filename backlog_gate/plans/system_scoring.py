@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.execution import run_together
+from backlog_gate.execution import Defer, run_together
 from backlog_gate.functions.values import fill_default
 from backlog_gate.operators.gate import apply_gate
 from backlog_gate.plans.gate import gate_top_sets
@@ -89,19 +90,23 @@ def run_system_scorer(
 
 
 def score_by_system(
-    baseline: DataFrame, out_dir: str, depth: int | None = None, model_path: str | None = None
+    baseline: DataFrame,
+    out_dir: str,
+    depth: int | None = None,
+    model_path: str | None = None,
+    defer: Defer = call,
 ) -> ScoringRun:
     """Run `score_selection` with the `system_scorers`, and write each signal's metadata.
 
     Each project is a system, unless the baseline names its systems already.
     """
     spark, scorers = baseline.sparkSession, system_scorers(out_dir, model_path)
-    run = score_selection(_by_project(baseline), out_dir, depth, scorers)
+    run = score_selection(_by_project(baseline), out_dir, depth, scorers, defer)
 
     def describe(signal: Signal) -> None:
         _write_metadata(spark.read.parquet(signal_path(out_dir, signal)), signal, out_dir)
 
-    run_together(spark, *(partial(describe, signal) for signal in SIGNALS))
+    defer(lambda: run_together(spark, *(partial(describe, signal) for signal in SIGNALS)))
     return run
 
 

@@ -107,7 +107,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, exports, tmp_path,
     def run(ks=(2, 9)):
         return end_to_end.export_to_report(spark, str(exports), str(policy), out, ks=ks)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
