@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 
 _SLICE_BYTES = 1 << 22
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 750_000
 _SPACING_PROBE = " It's a\ttest,\n\nof 12  3\x0bspaces!?\x0c.\r\n"
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -42,17 +43,24 @@ def cut_into_pieces(
     cut by itself, whatever its id. Executors don't need access to ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast between tasks, and in it the words it has encoded.
+    memory = docs.sparkSession.sparkContext.broadcast({})
     texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_pieces, definition, capacity, end_id), schema)
+    return texts.mapInArrow(partial(_pieces, definition, memory, capacity, end_id), schema)
 
 
 def _pieces(
-    definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: str,
+    memory: Broadcast,
+    capacity: int,
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    if not memory.value:
+        memory.value["encoder"] = _Encoder(definition)
+    encoder = memory.value["encoder"]
     for batch in batches:
-        encoder = encoder or _Encoder(definition)
         for rows, texts in slices(batch["text"], _SLICE_BYTES):
             ids, bounds = encoder.encode(texts)
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
