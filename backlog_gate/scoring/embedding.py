@@ -48,14 +48,20 @@ def embedding_volatility(embedded: DataFrame) -> DataFrame:
     """``v_final``: how far a row is even from the peers most like it, from 0 to 1.
 
     A row is compared with the mean of the other rows in its neighbourhood, never with each of
-    them. Where it has no ``n_neighbours``, all its peers stand in, and without peers it gets 1.
+    them. Where it has no ``n_neighbours`` its peers stand in, and failing those its system's other
+    rows. The only row of a system gets 1.
     """
     signs = " + ".join(f"if(embedding[{i}] > {NOISE}, {2**i}, 0)" for i in NEIGHBOURHOOD_COMPONENTS)
     placed = embedded.withColumn("neighbourhood", F.expr(signs))
     by = [*PEER_GROUP, "neighbourhood"]
     near = materialize(placed.groupBy(*by).agg(*_sum_and_size("embedding", F.lit(1))))
-    peers = near.groupBy(*PEER_GROUP).agg(*_sum_and_size("group_sum", F.col("group_size")))
-    lonely = near.where("group_size = 1").select(*by).join(peers, list(PEER_GROUP))
+    sums = _sum_and_size("group_sum", F.col("group_size"))
+    peers = near.groupBy(*PEER_GROUP).agg(*sums)
+    peerless = peers.where("group_size = 1").select(*PEER_GROUP)
+    stand_ins = peers.where("group_size > 1").unionByName(
+        peerless.join(near.groupBy("system").agg(*sums), "system")
+    )
+    lonely = near.where("group_size = 1").select(*by).join(stand_ins, list(PEER_GROUP))
     groups = near.where("group_size > 1").withColumn("n_neighbours", F.col("group_size") - 1)
     groups = groups.unionByName(lonely.withColumn("n_neighbours", F.lit(0)))
 

@@ -202,6 +202,12 @@ def test_embedding_volatility_is_the_distance_to_the_other_neighbours(spark, top
     assert dict(rows(scored, "req_id", "v_final")) == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_only_row_of_a_class_is_compared_with_the_rest_of_its_system(spark):
+    texts = [("1", "P", "Bug", "same words"), ("2", "P", "Task", "same words")]
+    scored = embedding.score_embedding_volatility(scorer_input(spark, texts))
+    assert rows(scored, "n_neighbours", "v_final") == [(0, pytest.approx(0, abs=1e-9))] * 2
+
+
 @pytest.mark.parametrize(
     ("n_copies", "criticality", "volatility"), [(0, [], []), (1, [1], [1]), (2, [1, 1], [0, 0])]
 )
