@@ -70,7 +70,7 @@ def _roots(links: DataFrame) -> DataFrame:
         if _is_settled(parents):
             return parents.drop("rival")
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        links = lookup(forest, above, "parent", "node").select(
+        links = lookup(forest.distinct(), above, "parent", "node").select(
             "node", F.coalesce("above", "parent").alias("parent")
         )
 
