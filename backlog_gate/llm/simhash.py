@@ -72,9 +72,10 @@ def drop_near_duplicates(
     ).alias("identity")
     prints = materialize(docs.select(identity, simhash(F.col("text"), shingle_words).alias("node")))
     components = _components(prints, F.col("identity"), max_distance)
-    keepers = components.select(F.col("component").alias("identity")).distinct()
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers, "identity", "semi").select("row.*")
+    # As a plain string the key needs no cast, so both steps share one shuffle of the rows.
+    keepers = components.select(F.col("component").cast("string").alias("key")).distinct()
+    rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(keepers, "key", "semi").select("row.*")
 
 
 def hamming_links(

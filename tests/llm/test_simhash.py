@@ -1,13 +1,14 @@
 """SimHash fingerprints and groups against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from backlog_gate.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.helpers import rows, table
+from tests.helpers import configured, rows, table
 from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, prose
 from tests.llm.graphs import smallest_reachable
 
@@ -81,3 +82,11 @@ def test_repeated_and_null_ids(spark):
         (5, "second text"),
         (8, ""),
     ]
+
+
+def test_dropping_shuffles_the_texts_once(spark, sites, capsys):
+    docs = spark.read.parquet(f"{sites['tiny']}/documents.parquet")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
