@@ -1,14 +1,14 @@
 """Near-duplicate vectors: binary codes retrieve candidates, and the original vectors decide.
 
 Every vector is indexed in every Hamming table, but on behalf of its *cell*: the vectors that lie
-close to the leader of their bucket in the first table. A crowd of copies is thus a few cells, and
-pairs are formed between cells only. The triangle inequality then links two cells completely, or not
-at all, from their centres and radii. The remaining cells are compared member by member in blocks,
-of which only the numbers of links and a spanning forest leave the task.
+close to the leader of their bucket. A crowd of copies is thus a few cells, and pairs are formed
+between cells only. The triangle inequality then links two cells completely, or not at all, from
+their centres and radii. The remaining cells are compared member by member in blocks, of which only
+the numbers of links and a spanning forest leave the task.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from math import acos
 
 import numpy as np
@@ -30,6 +30,8 @@ _KEY_BITS = (8, 32)
 _MARGIN = 1e-6
 # The reach of a leader's two cells, in threshold angles.
 _TIGHT, _LOOSE = 1 / 3, 5 / 4
+# Only a bucket of at most so many rows may leave some of them as cells of their own.
+_FEW_ROWS = 16
 
 
 def near_duplicate_vectors(
@@ -101,40 +103,66 @@ def _angle(left: str, right: str, width: int) -> Column:
     return angle.asNondeterministic()(left, right)
 
 
-def _form_cells(rows: DataFrame, quantiser: Quantiser, reach: float) -> tuple[DataFrame, DataFrame]:
-    """The rows with their cell's traits, and the cells with their centre's ``vector``.
+def _bucket(quantiser: Quantiser, table: int) -> Column:
+    return _coded(lambda units: quantiser.keys(units)[:, [table]], len(quantiser.centre))[0]
+
+
+def _follow_leaders(rows: DataFrame, width: int, reach: float) -> DataFrame:
+    """Draw a leader for each ``home``, and give its rows their ``cell``, ``centre`` and ``angle``.
 
-    A row that is far from its bucket's leader is a cell of its own, named by its row number. The
-    members of a ``whole`` cell are all linked with each other, and share one graph ``node``.
+    A row that is far from its leader is a cell of its own, and a ``stray`` if its home is crowded.
     """
-    width = len(quantiser.centre)
-    coded = materialize(
-        rows.withColumns(
-            {
-                "row": F.monotonically_increasing_id(),
-                "home": _coded(lambda units: quantiser.keys(units)[:, :1], width)[0],
-                "sketch": _coded(quantiser.sketches, width),
-            }
-        )
-    )
-    leaders = coded.groupBy("home").agg(
-        F.min_by(F.struct("row", "vector"), F.xxhash64("row")).alias("leader")
+    leaders = rows.groupBy("home").agg(
+        F.min_by(F.struct("row", "vector"), F.xxhash64("row")).alias("leader"),
+        (F.count("*") > _FEW_ROWS).alias("crowded"),
     )
-    angle, first_cell = F.col("angle"), -1 - 2 * F.col("home")
-    is_near = angle <= _LOOSE * reach
+    angle, first_cell = F.col("angle"), -1 - 2 * F.col("leader.row")
+    is_near = (angle <= _LOOSE * reach) | (F.col("row") == F.col("leader.row"))
     ring = F.when(angle <= _TIGHT * reach, first_cell).when(is_near, first_cell - 1)
-    placed = materialize(
-        lookup(coded, leaders, "home", "row")
+    return (
+        lookup(rows, leaders, "home", "row")
         .withColumn("angle", _angle("vector", "leader.vector", width))
         .select(
-            "row",
-            "vec_id",
-            "vector",
+            *rows.columns,
             ring.otherwise(F.col("row")).alias("cell"),
             F.when(is_near, F.col("leader.row")).otherwise(F.col("row")).alias("centre"),
             F.when(is_near, angle).otherwise(0.0).alias("angle"),
+            (F.col("crowded") & ~is_near).alias("stray"),
+        )
+    )
+
+
+def _place(rows: DataFrame, quantiser: Quantiser, reach: float) -> DataFrame:
+    """Put every row in a cell.
+
+    Strays may be a second crowd, so their home is divided by the next table and they draw new
+    leaders. Copies stay together in this, while unrelated rows are soon apart.
+    """
+    settled = []
+    while True:
+        placed = materialize(_follow_leaders(rows, len(quantiser.centre), reach))
+        settled.append(placed.where(~F.col("stray")))
+        if (strays := placed.where("stray")).isEmpty():
+            return reduce(DataFrame.union, settled).drop("home", "stray")
+        home = F.xxhash64("home", _bucket(quantiser, len(settled) % quantiser.tables))
+        rows = materialize(strays.select(rows.columns).withColumn("home", home))
+
+
+def _form_cells(rows: DataFrame, quantiser: Quantiser, reach: float) -> tuple[DataFrame, DataFrame]:
+    """The rows with their cell's traits, and the cells with their centre's ``vector``.
+
+    The members of a ``whole`` cell are all linked with each other, and share one graph ``node``.
+    """
+    coded = materialize(
+        rows.withColumns(
+            {
+                "row": F.monotonically_increasing_id(),
+                "home": _bucket(quantiser, 0),
+                "sketch": _coded(quantiser.sketches, len(quantiser.centre)),
+            }
         )
     )
+    placed = _place(coded.drop("sketch"), quantiser, reach)
     cells = materialize(
         placed.groupBy("cell", F.col("centre").alias("row"))
         .agg(F.count("*").alias("size"), F.max("angle").alias("radius"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from backlog_gate.llm import embeddings
 from backlog_gate.llm.embeddings import near_duplicate_vectors
@@ -32,6 +33,19 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(i, linked[i].sum(), first, first == i) for i, first in components.items()]
 
 
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """How many pairs of cells each search has formed."""
+    link, counts = embeddings._link, []
+
+    def counting(members, pairs, *settings):
+        counts.append(pairs.count())
+        return link(members, pairs, *settings)
+
+    monkeypatch.setattr(embeddings, "_link", counting)
+    return counts
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(0)
     lone = units(rng.normal(size=(600, 48)) + 0.4)
@@ -44,7 +58,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert links.sum() >= 0.96 * expected.sum()
 
 
-def test_crowds_are_counted_exactly_without_pairing_their_members(spark, monkeypatch):
+def test_crowds_are_counted_exactly_without_pairing_their_members(spark, pair_counts):
     rng = np.random.default_rng(1)
     centres = units(rng.normal(size=(200, 32)))
     sizes_and_cosines = [(500, 1.0), (500, 0.999), (120, 0.96)]
@@ -54,18 +68,23 @@ def test_crowds_are_counted_exactly_without_pairing_their_members(spark, monkeyp
     ]
     vectors = rng.permutation(np.vstack([centres, *crowds, turned(rng, centres[[1] * 3], 0.905)]))
 
-    link, pair_counts = embeddings._link, []
-
-    def counting(members, pairs, *settings):
-        pair_counts.append(pairs.count())
-        return link(members, pairs, *settings)
-
-    monkeypatch.setattr(embeddings, "_link", counting)
     df = vector_table(spark, enumerate(vectors.tolist()))
     assert rows(near_duplicate_vectors(df, recall=1.0, block_size=64)) == brute_force(vectors)
     assert pair_counts[0] < 10_000
 
 
+def test_crowds_that_share_a_bucket_are_not_paired_row_by_row(spark, monkeypatch, pair_counts):
+    rng = np.random.default_rng(4)
+    centres = units(rng.normal(size=(60, 32)))
+    vectors = np.vstack([centres, turned(rng, centres[:4].repeat(200, axis=0), 0.9999)])
+    bucket = embeddings._bucket
+    monkeypatch.setattr(embeddings, "_bucket", lambda q, n: bucket(q, n) if n else F.lit(0))
+
+    df = vector_table(spark, enumerate(vectors.tolist()))
+    assert rows(near_duplicate_vectors(df)) == brute_force(vectors)
+    assert pair_counts[0] < 100
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, -float("inf")]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-320]), (22, [-1.0])]
