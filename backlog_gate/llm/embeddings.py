@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.llm.components import label_components, stars
 from backlog_gate.llm.fitting import bounded_sample
-from backlog_gate.llm.groups import block_pairs, lookup
+from backlog_gate.llm.groups import block_pairs, lookup, matching_pairs
 from backlog_gate.llm.itq import SKETCH_WORDS, Quantiser, fit_quantiser
 from backlog_gate.storage import materialize
 
@@ -69,7 +69,8 @@ def near_duplicate_vectors(
 
         reach = acos(min_cosine)
         members, cells = _form_cells(usable, quantiser, reach)
-        pairs = _cell_pairs(members, cells, quantiser, calibration.sketch_distance, reach)
+        candidates = _retrieve(members, quantiser, calibration.sketch_distance, reach, block_size)
+        pairs = _cell_pairs(candidates, cells, width, reach)
         result = _link(members, pairs, min_cosine, width, block_size).unionByName(result)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -174,38 +175,42 @@ def _form_cells(rows: DataFrame, quantiser: Quantiser, reach: float) -> tuple[Da
     return materialize(members.withColumn("node", node)), cells
 
 
-def _cell_pairs(
-    members: DataFrame, cells: DataFrame, quantiser: Quantiser, sketch_distance: int, reach: float
+def _retrieve(
+    members: DataFrame, quantiser: Quantiser, sketch_distance: int, reach: float, block_size: int
 ) -> DataFrame:
+    """The cells ``left`` and ``right`` that share a bucket of some table and have close codes."""
+    keys = F.explode_outer(_coded(quantiser.keys, len(quantiser.centre))).alias("key")
+    words = [F.col("sketch")[word].alias(f"bits_{word}") for word in range(SKETCH_WORDS)]
+    lone, gathered = (
+        members.where(chosen).select(keys, "cell", "radius", *words)
+        for chosen in (F.col("size") == 1, F.col("size") > 1)
+    )
+    differing = sum(
+        F.bit_count(F.col(f"left_bits_{word}").bitwiseXOR(F.col(f"right_bits_{word}")))
+        for word in range(SKETCH_WORDS)
+    )
+    is_close = differing * reach <= sketch_distance * (reach + _radii())
+    pairs = matching_pairs(lone.union(gathered.distinct()), "key", "cell", is_close, block_size)
+    return pairs.select("left_cell", "right_cell").toDF("left", "right").distinct()
+
+
+def _radii() -> Column:
+    return F.col("left_radius") + F.col("right_radius")
+
+
+def _cell_pairs(candidates: DataFrame, cells: DataFrame, width: int, reach: float) -> DataFrame:
     """Pairs of cells that may hold links, and whether they are ``complete``ly linked."""
 
     def side(rows: DataFrame, name: str, *traits: str) -> list[Column]:
         return [rows["cell"].alias(name), *(rows[t].alias(f"{name}_{t}") for t in traits)]
 
-    width = len(quantiser.centre)
-    keys = F.explode_outer(_coded(quantiser.keys, width)).alias("key")
-    entries = members.select(keys, "cell", "radius", "sketch").distinct()
-    radii = F.col("left_radius") + F.col("right_radius")
-    differing = sum(
-        F.bit_count(F.col("left_sketch")[word].bitwiseXOR(F.col("right_sketch")[word]))
-        for word in range(SKETCH_WORDS)
-    )
-    candidates = (
-        entries.select("key", *side(entries, "left", "radius", "sketch"))
-        .join(entries.select("key", *side(entries, "right", "radius", "sketch")), "key")
-        .where(F.col("left") < F.col("right"))
-        .where(differing * reach <= sketch_distance * (reach + radii))
-        .select("left", "right")
-        .distinct()
-    )
-
     traits = "size", "radius", "whole", "vector"
-    is_complete = F.col("angle") + radii <= reach - _MARGIN
+    is_complete = F.col("angle") + _radii() <= reach - _MARGIN
     between = (
         candidates.join(cells.select(*side(cells, "left", *traits)), "left")
         .join(cells.select(*side(cells, "right", *traits)), "right")
         .withColumn("angle", _angle("left_vector", "right_vector", width))
-        .where(F.col("angle") - radii <= reach + _MARGIN)
+        .where(F.col("angle") - _radii() <= reach + _MARGIN)
         .withColumn("complete", is_complete & F.col("left_whole") & F.col("right_whole"))
     )
     within = cells.where(~F.col("whole")).select(

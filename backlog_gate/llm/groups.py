@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.execution import shuffle_partitions
+from backlog_gate.storage import materialize
+
+_SIDES = "left", "right"
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> DataFrame:
@@ -18,6 +21,40 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> Data
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def matching_pairs(
+    rows: DataFrame, key: str, member: str, is_match: Column, block_size: int
+) -> DataFrame:
+    """The pairs of rows that share a key and pass ``is_match``, each once per shared key.
+
+    ``member`` is unique within a key. Each column appears as ``left_*`` for the smaller member and
+    ``right_*`` for the larger. A key's rows are dealt into parts of about ``block_size`` at most,
+    and every two parts are compared as a tile of their own, so no task has a large group whole.
+    Pairs that fail never leave the join. ``rows`` is read twice.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_size).alias("_parts"))
+    parts = F.coalesce("_parts", F.lit(1))
+    own, other = F.pmod(F.xxhash64(member), parts), F.col("_other")
+    tiles = (
+        rows.join(materialize(sizes.where(parts > 1)), key, "left")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(
+            *rows.columns,
+            (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"),
+            (own - other).alias("lean"),
+        )
+    )
+    left, right = (tiles.toDF(*(f"{side}_{name}" for name in tiles.columns)) for side in _SIDES)
+    meet = [
+        F.col(f"left_{key}") == F.col(f"right_{key}"),
+        F.col("left_tile") == F.col("right_tile"),
+        # Only rows from opposite parts of a tile. As a sum it is no key, and both share a shuffle.
+        F.col("left_lean") + F.col("right_lean") == 0,
+        F.col(f"left_{member}") < F.col(f"right_{member}"),
+    ]
+    pairs = left.join(right.hint("merge"), [*meet, is_match])
+    return pairs.select(*(f"{side}_{name}" for side in _SIDES for name in rows.columns))
+
+
 def block_pairs(members: DataFrame, pairs: DataFrame, block_size: int) -> DataFrame:
     """Bring the members of paired groups together, in blocks of about ``block_size`` at most.
 

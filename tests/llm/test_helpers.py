@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from backlog_gate.llm.batches import lockstep, slices, split_words
 from backlog_gate.llm.components import LINK_SCHEMA, label_components
 from backlog_gate.llm.fitting import bounded_sample, in_fold, minimize, sum_over_tasks
-from backlog_gate.llm.groups import block_pairs, lookup
+from backlog_gate.llm.groups import block_pairs, lookup, matching_pairs
 from backlog_gate.llm.hamming import HammingIndex
 from tests.helpers import configured, evaluate, rows, table
 from tests.llm.graphs import smallest_reachable
@@ -82,6 +82,18 @@ def test_a_lookup_spreads_a_hot_key(spark):
     assert max(Counter(row.task for row in found).values()) < 4500
 
 
+def test_the_matches_of_a_hot_key_are_found_once_and_by_many_tasks(spark):
+    keyed = spark.range(400).selectExpr("id", "if(id < 300, 0, id div 10) AS key")
+    is_match = (F.col("left_id") + F.col("right_id")) % 7 == 0
+    with configured(spark, NO_HELP_FROM_SPARK):
+        pairs = matching_pairs(keyed, "key", "id", is_match, block_size=32)
+        found = pairs.select("left_id", "right_id", F.spark_partition_id().alias("task")).collect()
+    groups = [range(300), *(range(start, start + 10) for start in range(300, 400, 10))]
+    expected = [pair for ids in groups for pair in combinations(ids, 2) if sum(pair) % 7 == 0]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 def test_any_two_members_of_paired_groups_meet_once(spark):
     groups = {1: range(23), 2: range(100, 111), 3: range(200, 203)}
     members = [(group, len(ids), member) for group, ids in groups.items() for member in ids]
