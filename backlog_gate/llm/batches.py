@@ -45,13 +45,18 @@ def per_text(
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.StringArray]]:
-    """Cut texts without nulls into runs of at most ``max_bytes``. A longer text is its own run."""
+    """Cut texts without nulls into runs of at most ``max_bytes``. A longer text is its own run.
+
+    Arrow holds on to the memory it has freed, so after a large run that is handed back.
+    """
     ends = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1
         rows = slice(start, min(max(fitting, start + 1), start + SLICE_ROWS))
         yield rows, texts[rows].cast(pa.string())
+        if ends[rows.stop] - ends[start] > SLICE_BYTES:
+            pa.default_memory_pool().release_unused()
         start = rows.stop
 
 
@@ -63,6 +68,17 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(values.filter(filled), bounds - np.searchsorted(np.flatnonzero(~filled), bounds))
 
 
+def places_among(distinct: pa.StringArray, known: pa.StringArray) -> np.ndarray:
+    """Where each of a few distinct words stands among many ``known`` ones, or -1.
+
+    Only the few are put into a hash table, which keeps it small.
+    """
+    found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places, hits = np.full(len(distinct), -1, np.int32), np.flatnonzero(found >= 0)
+    places[found[hits]] = hits
+    return places
+
+
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts without a copy, and each text's bounds in them."""
     if len(texts) == 0:

@@ -26,6 +26,7 @@ from backlog_gate.llm.batches import (
     Words,
     pack_numbers,
     per_text,
+    places_among,
     slices,
     split_words,
     text_or_empty,
@@ -89,14 +90,17 @@ class Vocabulary:
 
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank, or -1, and its symbol. A shared one hashes two bytes of each end."""
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        data, bounds = utf8_bytes(words)
+        encoded = words.dictionary_encode()
+        ranks = places_among(encoded.dictionary, self.words)
+        data, bounds = utf8_bytes(encoded.dictionary)
         first, last = bounds[:-1], bounds[1:] - 1
-        spelling = np.zeros(len(words), np.uint32)
+        spelling = np.zeros(len(ranks), np.uint32)
         for places in (first, np.minimum(first + 1, last), np.maximum(last - 1, first), last):
             spelling = (spelling + data.take(places)) * _MULTIPLIER
         shared = self.own + ((spelling >> 12) % self.shared).astype(np.int32)
-        return ranks, 1 + np.where((ranks >= 0) & (ranks < self.own), ranks, shared)
+        symbols = 1 + np.where((ranks >= 0) & (ranks < self.own), ranks, shared)
+        codes = encoded.indices.to_numpy()
+        return ranks[codes], symbols[codes]
 
 
 @dataclass(frozen=True)
@@ -249,22 +253,26 @@ def _read_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Run the network over every text, and add up what the common words' counts contribute."""
     log_counts, log_masses = np.append(np.log10(vocabulary.counts + 1), 0), np.log10(masses)
+
+    def read(doc_ids: pa.Array, words: Words) -> pa.RecordBatch:
+        ranks, symbols = vocabulary.look_up(words.values)
+        ends, sizes = words.bounds[1:], words.counts + 1
+        starts, symbols = np.cumsum(sizes) - sizes, np.insert(symbols, ends, END)
+        context = network.log_probabilities(symbols, sizes) / log(10) - log_masses[symbols]
+        counted = np.insert(log_counts[ranks], ends, log_masses[END])
+        rare = np.flatnonzero(ranks < 0)
+        rare_bounds = np.searchsorted(rare, words.bounds)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": sizes,
+                "n_known": words.counts - np.diff(rare_bounds) + (masses[END] > 1),
+                "log_counts": np.add.reduceat(counted, starts),
+                "log_context": np.add.reduceat(context, starts),
+                "rare": pa.ListArray.from_arrays(rare_bounds, words.values.take(rare)),
+            }
+        )
+
     for batch in batches:
         for rows, words in _words_by_slice(batch):
-            ranks, symbols = vocabulary.look_up(words.values)
-            ends, sizes = words.bounds[1:], words.counts + 1
-            starts, symbols = np.cumsum(sizes) - sizes, np.insert(symbols, ends, END)
-            context = network.log_probabilities(symbols, sizes) / log(10) - log_masses[symbols]
-            counted = np.insert(log_counts[ranks], ends, log_masses[END])
-            rare = np.flatnonzero(ranks < 0)
-            rare_bounds = np.searchsorted(rare, words.bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_tokens": sizes,
-                    "n_known": words.counts - np.diff(rare_bounds) + (masses[END] > 1),
-                    "log_counts": np.add.reduceat(counted, starts),
-                    "log_context": np.add.reduceat(context, starts),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, words.values.take(rare)),
-                }
-            )
+            yield read(batch["doc_id"][rows], words)

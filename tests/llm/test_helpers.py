@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from backlog_gate.llm.batches import lockstep, slices, split_words
+from backlog_gate.llm.batches import lockstep, places_among, slices, split_words
 from backlog_gate.llm.components import LINK_SCHEMA, label_components
 from backlog_gate.llm.fitting import bounded_sample, in_fold, minimize, sum_over_tasks
 from backlog_gate.llm.groups import block_pairs, lookup, matching_pairs
@@ -37,6 +37,13 @@ def test_slices_hold_every_word_of_every_text(texts, max_bytes):
     assert found == [[word.decode() for word in text.encode().split()] for text in texts]
 
 
+@settings(max_examples=100)
+@given(*[st.lists(st.text("aé", max_size=3), unique=True)] * 2)
+def test_words_are_found_among_the_known_ones(words, known):
+    found = places_among(pa.array(words, pa.string()), pa.array(known, pa.string()))
+    assert found.tolist() == [known.index(word) if word in known else -1 for word in words]
+
+
 def test_lockstep_puts_longer_sequences_first():
     order, steps = lockstep(np.array([1, 0, 3, 2]))
     assert (order.tolist(), steps) == ([1, 4, 0, 2, 5, 3], [0, 3, 5, 6])
