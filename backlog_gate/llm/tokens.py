@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from backlog_gate.llm.batches import (
     expand,
     pack_numbers,
+    places_among,
     slices,
     split_words,
     text_or_empty,
@@ -110,7 +111,7 @@ class _Encoder:
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. The first ones met, and so the common ones, are kept."""
-        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        places = places_among(words, self._known)
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
         new = np.append(plain, other)
