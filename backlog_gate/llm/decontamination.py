@@ -1,19 +1,20 @@
-"""Benchmark items inside documents, found by the SimHash of item-sized windows.
+"""Benchmark items inside documents, found by the SimHash of shingle-sized windows.
 
-A window slides over every word of a document, once for each size class of the items. Its
-fingerprint is looked up in multi-index Hamming tables of the items' own windows, which return every
-fingerprint within the radius. Each hit places an item in the document, and the exact weighted share
-of the item's shingles in that place decides. Texts are never shuffled.
+A window slides over every word of a document, and its fingerprint is looked up among those of the
+items' own windows. Equal shingles have equal fingerprints, so the weight of an item's windows that
+are hit bounds its similarity from above. Where that is enough for a leak, the exact weighted share
+of the item's shingles in the document's best passage decides. No leak is missed, however edited.
 
-Case, punctuation and spacing don't matter. An unchanged item is always found, and an edited one if
-any of its windows stays within the radius. Null and empty texts hold no item, and items that are
-null or shorter than one shingle match nothing. Equal items are reported under each of their ids.
+A passage is up to half as long again as the item, which leaves room for added words. Case,
+punctuation and spacing don't matter. Null and empty texts hold no item, and items that are null or
+shorter than one shingle match nothing. Equal items are reported under each of their ids.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlog_gate.llm.batches import Words, per_text, split_words, text_or_empty, utf8_bytes
+from backlog_gate.llm.batches import (
+    Words,
+    bounds_of,
+    expand,
+    per_text,
+    split_words,
+    text_or_empty,
+    utf8_bytes,
+)
 from backlog_gate.llm.hamming import BITS, HammingIndex
 from backlog_gate.storage import materialize
 
 _LEAKS_TYPE = "array<struct<item_id: long, similarity: double>>"
 # A word weighs its length up to this, so that short function words say little.
 _MAX_WEIGHT = 8
-# Size classes a third apart. The votes of the largest window still fit 16 bits.
-_WINDOW_SIZES = np.unique((4 / 3) ** np.arange(28) // 1).astype(int)
+# Sums of shares are rounded. Closer calls than this are left to the exact similarity.
+_MARGIN = 1e-9
 # The votes of so many windows stay within a core's cache.
 _WINDOWS_AT_ONCE = 1 << 11
 # Every ASCII byte that is no letter or digit becomes a space.
@@ -46,7 +55,6 @@ class LeakSearch:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     index_characters: int = 1 << 20
 
 
@@ -141,9 +149,19 @@ def _leaks_by_index(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column
     yield leaks(items)
 
 
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per shingle of the texts: its fingerprint, its text, and its share of that text's weight."""
+    texts, offsets = expand(np.maximum(words.counts - size + 1, 0))
+    starts = words.bounds[texts] + offsets
+    totals = bounds_of(np.minimum(pc.utf8_length(words.values), _MAX_WEIGHT))
+    weights = totals[starts + size] - totals[starts]
+    prints = window_fingerprints(words.values, [size])[size][starts]
+    return prints, texts, weights / np.bincount(texts, weights)[texts]
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
-    """Some benchmark items. Each task builds their Hamming tables when it first needs them."""
+    """Some benchmark items. Each task builds their table when it first needs it."""
 
     items: list[tuple[int, str]]
     search: LeakSearch
@@ -153,56 +171,64 @@ class _ItemIndex:
         return plain_words(pa.array([text for _, text in self.items], pa.string()))
 
     @cached_property
-    def _tables(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """Per window size: the index of the items' windows, and each window's item and offset."""
-        counts, bounds = self._words.counts, self._words.bounds
-        # An item's windows are as long as the shortest part of it that can count as a leak.
-        shortest = np.ceil(counts * self.search.min_similarity)
-        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, shortest, "right") - 1]
-        sizes[counts < self.search.shingle_words] = 0
-        used = np.unique(sizes[sizes > 0]).tolist()
-
-        tables = {}
-        for size, prints in window_fingerprints(self._words.values, used).items():
-            starts = np.arange(len(prints))
-            items = np.searchsorted(bounds, starts, "right") - 1
-            fits = (sizes[items] == size) & (starts + size <= bounds[items + 1])
-            index = HammingIndex(prints[fits], self.search.radius)
-            tables[size] = index, items[fits], (starts - bounds[items])[fits]
-        return tables
+    def _table(self) -> tuple[HammingIndex, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct fingerprints, the bounds of their windows, and each one's item and share."""
+        prints, items, shares = _windows(self._words, self.search.shingle_words)
+        distinct, counts = np.unique(prints, return_counts=True)
+        order = np.argsort(prints)
+        return HammingIndex(distinct, 0), bounds_of(counts), items[order], shares[order]
 
     def find(self, texts: pa.StringArray) -> pa.Array:
         """The leaked items of each text, with their best similarity in it."""
         words = plain_words(texts)
-        best: dict[tuple[int, int], float] = {}
-        for text, item, start in self._placements(words):
-            if (known := best.get((text, item), 0.0)) < 1:
-                own = words.values[words.bounds[text] : words.bounds[text + 1]]
-                best[text, item] = max(known, self._similarity(item, own, start))
         leaks: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
-        for (text, item), similarity in best.items():
+        for text, item, starts in self._candidates(words):
+            similarity = self._similarity(item, words.values, starts)
             if similarity >= self.search.min_similarity:
                 leaks[text].append((self.items[item][0], similarity))
         fields = {"item_id": pa.int64(), "similarity": pa.float64()}
         return pa.array(leaks, pa.list_(pa.struct(fields)))
 
-    def _placements(self, words: Words) -> Iterator[list[int]]:
-        """Candidates as text, item and the word of the text at which the item would start."""
-        for size, prints in window_fingerprints(words.values, list(self._tables)).items():
-            index, items, offsets = self._tables[size]
-            for starts, entries in index.search(prints):
-                texts = np.searchsorted(words.bounds, starts, "right") - 1
-                hits = [texts, items[entries], starts - offsets[entries] - words.bounds[texts]]
-                within = starts + size <= words.bounds[texts + 1]
-                yield from np.unique(np.column_stack(hits)[within], axis=0).tolist()
-
-    def _similarity(self, item: int, words: pa.StringArray, start: int) -> float:
-        """The share of the item's shingle weight around ``start``, with room for added words."""
-        first, beyond = self._words.bounds[item : item + 2]
-        slack = (beyond - first) // 4
-        passage = words[max(start - slack, 0) : start + beyond - first + slack]
-        wanted, found = (
-            weighted_shingles(part.to_pylist(), self.search.shingle_words)
-            for part in (self._words.values[first:beyond], passage)
-        )
-        return (wanted & found).total() / wanted.total()
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and item that may be a leak, with the words at which their windows agree."""
+        index, bounds, items, shares = self._table
+        size = self.search.shingle_words
+        prints = window_fingerprints(words.values, [size])[size]
+        keys = np.full(len(prints), -1)
+        for asked, found in index.search(prints):
+            keys[asked] = found
+        hits = np.flatnonzero(keys >= 0)
+        firsts = np.searchsorted(hits, words.bounds[:-1])
+        beyonds = np.searchsorted(hits, words.bounds[1:] - size, "right")
+
+        for text in np.flatnonzero(firsts < beyonds):
+            starts = hits[firsts[text] : beyonds[text]]
+            met = np.unique(keys[starts])
+            which, nth = expand(bounds[met + 1] - bounds[met])
+            entries = bounds[met[which]] + nth
+            owners = items[entries]
+            at_most = np.bincount(owners, shares[entries])
+            for item in np.flatnonzero(at_most > max(self.search.min_similarity - _MARGIN, 0)):
+                yield text, item, starts[np.isin(keys[starts], met[which[owners == item]])]
+
+    def _similarity(self, item: int, words: pa.StringArray, starts: np.ndarray) -> float:
+        """The largest share of the item that the shingles at ``starts`` give within one passage."""
+        size = self.search.shingle_words
+        own = self._words.values[slice(*self._words.bounds[item : item + 2])].to_pylist()
+        reach = len(own) + 2 * (len(own) // 4) - size
+        lacking = weighted_shingles(own, size)
+        total = lacking.total()
+        spelled = words.take((starts[:, None] + np.arange(size)).ravel()).to_pylist()
+        shingles = list(batched(spelled, size))
+        weights = [sum(min(len(word), _MAX_WEIGHT) for word in shingle) for shingle in shingles]
+
+        best = shared = oldest = 0
+        for start, shingle, weight in zip(starts, shingles, weights):
+            while starts[oldest] < start - reach:
+                lacking[shingles[oldest]] += weights[oldest]
+                shared -= weights[oldest] * (lacking[shingles[oldest]] > 0)
+                oldest += 1
+            shared += weight * (lacking[shingle] > 0)
+            lacking[shingle] -= weight
+            best = max(best, shared)
+        return best / total

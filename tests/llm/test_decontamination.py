@@ -89,6 +89,40 @@ def test_edited_items_get_their_exact_similarity(spark):
     assert 0.97 * len(expected) <= len(found) < 280
 
 
+def best_passage(item: list[str], words: list[str]) -> float:
+    wanted, length = weighted_shingles(item, 5), len(item) + 2 * (len(item) // 4)
+    passages = (weighted_shingles(words[at : at + length], 5) for at in range(len(words)))
+    return max((wanted & passage).total() for passage in passages) / wanted.total()
+
+
+@pytest.mark.parametrize("index_characters", [1 << 20, 5000])
+def test_items_with_an_inserted_phrase_match_brute_force(spark, index_characters):
+    rng, texts, expected = random.Random(3), [], {}
+
+    def phrase(size: int, lang: str) -> list[str]:
+        return plain_words(pa.array([prose(rng, size, lang)])).values.to_pylist()
+
+    items = [phrase(size, "aa") for size in range(24, 60, 2)] + [phrase(7, "aa") * 5]
+    for doc_id in range(300):
+        number = rng.randrange(len(items))
+        item = items[number]
+        at = rng.choice([len(item) // 2, rng.randrange(len(item))])
+        inserted = phrase(rng.choice([5, rng.randint(1, 30)]), "bb")
+        words = [*phrase(9, "bb"), *item[:at], *inserted, *item[at:], *phrase(9, "bb")]
+        if (share := best_passage(item, words)) >= 0.8:
+            expected[doc_id] = {number: share}
+        texts.append(" ".join(words))
+
+    tables = documents(spark, texts), benchmark(spark, [" ".join(item) for item in items])
+    search = LeakSearch(index_characters=index_characters)
+    found = leaks(contamination_report(*tables, search))
+    assert 200 < len(expected) < 290
+    assert len(found) == len(expected)
+    assert found == expected
+    kept = values(drop_contaminated(*tables, search), "doc_id")
+    assert kept == [doc_id for doc_id in range(300) if doc_id not in expected]
+
+
 def test_repeated_rows_null_ids_and_an_empty_benchmark(spark):
     docs = documents(spark, [ITEMS[2], ITEMS[2], "clean", ITEMS[3], None], [1, 1, 1, None, 2])
     items = benchmark(spark, [ITEMS[2], ITEMS[2], ITEMS[3]])
