@@ -2,7 +2,8 @@
 
 Vectors are projected on their principal directions and rotated so that taking signs loses as little
 as possible, which also balances the bits. Rotations from different starts give further bits, and
-consecutive runs of bits are the keys of the Hamming tables.
+consecutive runs of bits are the keys of the Hamming tables. No direction is left out: for wide
+vectors, each rotation is learned on its own random mixtures of all of them.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import numpy as np
 MAX_TABLES = 1024
 SKETCH_WORDS = 2
 
-_MAX_DIRECTIONS = 256
+_BITS_PER_ROTATION = 256
 _ITERATIONS = 20
 _PROBES = 4096
 _TABLES_AT_ONCE = 8
@@ -61,24 +62,30 @@ def fit_quantiser(
     """Learn from half of the unit vectors, and add tables until the others reach ``recall``.
 
     Recall is measured against partners placed exactly at the cosine ``threshold``, the hardest
-    pairs to find. Raises ``ValueError`` if ``MAX_TABLES`` are not enough.
+    pairs to find. It has to be reached both for partners in random directions and for those that
+    differ as the sampled vectors do. Raises ``ValueError`` if ``MAX_TABLES`` are not enough.
     """
     rng = np.random.default_rng(0)
     fitting, probes = sample[::2], sample[1::2] if len(sample) > 1 else sample
     probes = np.resize(probes, (_PROBES, sample.shape[1]))
-    partners = _partners(probes, threshold, rng)
+    anywhere = rng.standard_normal(probes.shape)
+    # The faint noise gives a direction where the two sampled vectors are equal.
+    along_data = rng.choice(fitting, _PROBES) - rng.choice(fitting, _PROBES) + 1e-8 * anywhere
+    partners = np.vstack([_partners(probes, away, threshold) for away in (anywhere, along_data)])
+    probes = np.vstack([probes, probes])
 
     mean = fitting.mean(axis=0)
     centre = mean * _MAX_CENTRE / max(np.linalg.norm(mean), _MAX_CENTRE)
     centred = fitting - centre
-    directions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_DIRECTIONS:]
-    projected = (centred @ directions).astype(np.float32)
+    directions = np.linalg.eigh(centred.T @ centred).eigenvectors
 
     planes = np.empty((sample.shape[1], 0), np.float32)
-    met, iterations = np.zeros(_PROBES, bool), _ITERATIONS
+    met, iterations = np.zeros(len(probes), bool), _ITERATIONS
     for tables in range(_TABLES_AT_ONCE, MAX_TABLES + 1, _TABLES_AT_ONCE):
         while planes.shape[1] < tables * key_bits + 64 * SKETCH_WORDS:
-            turned = directions @ learn_rotation(projected, rng, iterations)
+            mixed = _mixtures(directions, rng)
+            projected = (centred @ mixed).astype(np.float32)
+            turned = mixed @ learn_rotation(projected, rng, iterations)
             planes = np.hstack([planes, turned], dtype=np.float32)
         added = planes[:, (tables - _TABLES_AT_ONCE) * key_bits :]
         newest = Quantiser(centre, added, key_bits, _TABLES_AT_ONCE)
@@ -87,11 +94,12 @@ def fit_quantiser(
             # In few dimensions every start ends at the same rotation, unless it is stopped early.
             iterations //= 2
         met |= gained
-        if met.mean() >= recall:
+        reached = met.reshape(-1, _PROBES).mean(axis=1).min()
+        if reached >= recall:
             differing = (newest.sketches(probes) ^ newest.sketches(partners)).view(np.uint64)
             distance = int(np.bitwise_count(differing).sum(axis=1).max())
-            return Quantiser(centre, planes, key_bits, tables), Calibration(met.mean(), distance)
-    raise ValueError(f"{MAX_TABLES} tables reach a recall of only {met.mean():.3f}.")
+            return Quantiser(centre, planes, key_bits, tables), Calibration(reached, distance)
+    raise ValueError(f"{MAX_TABLES} tables reach a recall of only {reached:.3f}.")
 
 
 def learn_rotation(
@@ -108,9 +116,15 @@ def learn_rotation(
     return rotation
 
 
-def _partners(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
-    """For each unit vector, another one at this cosine in a random direction."""
-    away = rng.standard_normal(units.shape)
-    away -= units * np.vecdot(away, units)[:, None]
+def _mixtures(directions: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Orthonormal axes for one rotation, in which every direction has the same expected part."""
+    if len(directions) <= _BITS_PER_ROTATION:
+        return directions
+    return directions @ np.linalg.qr(rng.standard_normal((len(directions), _BITS_PER_ROTATION))).Q
+
+
+def _partners(units: np.ndarray, away: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another one at this cosine, turned towards its row of ``away``."""
+    away = away - units * np.vecdot(away, units)[:, None]
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
     return cosine * units + np.sqrt(1 - cosine**2) * away

@@ -117,3 +117,21 @@ def test_bits_are_balanced_although_the_vectors_lean_one_way():
     shares = np.unpackbits(quantiser.sketches(sample).view(np.uint8), axis=1).mean(axis=0)
     assert np.abs(shares - 0.5).max() < 0.06
     assert calibration.recall >= 0.99
+
+
+def test_wide_vectors_meet_in_whichever_directions_they_differ():
+    rng, ranks = np.random.default_rng(5), np.arange(1, 769)
+    sample, lone = np.split(units(rng.normal(size=(5000, 768)) * ranks**-0.5), [4000])
+    quantiser, calibration = fit_quantiser(sample, key_bits=20, threshold=0.9, recall=0.99)
+
+    recalls = []
+    for spread in (ranks**-0.5, ranks <= 16, ranks > 256):
+        away = rng.normal(size=lone.shape) * spread
+        away = units(away - lone * np.vecdot(away, lone)[:, None])
+        partners = 0.9001 * lone + np.sqrt(1 - 0.9001**2) * away
+        left, right = np.nonzero(lone @ partners.T >= 0.9)
+        meet = (quantiser.keys(lone)[left] == quantiser.keys(partners)[right]).any(axis=1)
+        differing = quantiser.sketches(lone)[left] ^ quantiser.sketches(partners)[right]
+        distances = np.bitwise_count(differing.view(np.uint64)).sum(axis=1)
+        recalls.append((meet & (distances <= calibration.sketch_distance)).mean())
+    assert min(recalls) >= 0.97, recalls
