@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass
 from itertools import accumulate, compress
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.llm.batches import per_text, text_or_empty
@@ -32,31 +33,35 @@ _COMMENTS_HEADING = re.compile(
 class TemplateRule:
     """On how many of a host's distinct pages, and on what share of them, a subtree is template.
 
-    A *recurring* subtree is deleted around the article, and as a box between its paragraphs.
-    Articles quote and copy each other, so their prose has to be *site-wide*. The templates are
-    broadcast if they have at most ``broadcast_subtrees`` in all, and joined under a salt otherwise.
+    A *recurring* subtree is deleted around the article, and as a box between its paragraphs,
+    however large the host. Articles quote and copy each other, so their prose has to be
+    *site-wide*. The templates are broadcast if they have at most ``broadcast_subtrees`` in all, and
+    joined to each page's own subtrees under a salt otherwise.
     """
 
     recurring_pages: int = 3
-    recurring_share: float = 0.05
     site_wide_pages: int = 5
     site_wide_share: float = 0.75
     broadcast_subtrees: int = 1 << 20
 
 
-def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per ``site`` (a hash of the host): its ``recurring`` and ``site_wide`` subtree hashes.
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """Per page with a host: hashes of its ``site``, ``markup``, ``content`` and ``subtrees``."""
+    outline = per_text(F.col("html"), _outlines, "content long, subtrees array<long>")
+    return (
+        pages.where(url_host(F.col("url")) != "")
+        .select(*_page_keys(), outline.alias("page"))
+        .select("site", "markup", "page.*")
+    )
 
-    Pages with the same text count once, and pages without a host not at all. Because of the least
-    share, a list is no longer than a fixed multiple of the subtrees on the host's average page.
+
+def site_templates(outlines: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """From ``page_outlines``, each ``site``'s recurring ``subtree`` and if it is ``site_wide``.
+
+    Pages with the same text count once.
     """
-    host = url_host(F.col("url"))
-    outline = per_text(F.col("html"), _outlines, "content long, subtrees array<long>")
     distinct = materialize(
-        pages.where(host != "")
-        .select(F.xxhash64(host).alias("site"), outline.alias("page"))
-        .groupBy("site", "page.content")
-        .agg(F.min("page.subtrees").alias("subtrees"))
+        outlines.groupBy("site", "content").agg(F.min("subtrees").alias("subtrees"))
     )
     sizes = distinct.groupBy("site").agg(F.count("*").alias("site_pages"))
     repeated = (
@@ -67,14 +72,8 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     )
     share = F.col("pages") / F.col("site_pages")
     is_site_wide = (F.col("pages") >= rule.site_wide_pages) & (share >= rule.site_wide_share)
-    return (
-        lookup(repeated, sizes, "site", "subtree")
-        .where(share >= rule.recurring_share)
-        .groupBy("site")
-        .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(is_site_wide, F.col("subtree"))).alias("site_wide"),
-        )
+    return lookup(repeated, sizes, "site", "subtree").select(
+        "site", "subtree", is_site_wide.alias("site_wide")
     )
 
 
@@ -85,27 +84,12 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     joined by line feeds. Null HTML, and a page without an article, give an empty text. A page
     without a host has no template. Repeated rows are each returned, and no rows give no rows.
     """
-    templates = materialize(site_templates(pages, rule))
-    rows = pages.select(
-        "page_id",
-        "url",
-        text_or_empty(F.col("html")).alias("html"),
-        F.xxhash64(url_host(F.col("url"))).alias("site"),
-    )
-    if templates.select(F.explode("recurring")).count() <= rule.broadcast_subtrees:
-        rows = rows.join(F.broadcast(templates), "site", "left")
-    else:
-        rows = lookup(rows, templates, "site", "page_id", "url")
-
-    @F.arrow_udf("string")
-    def texts(htmls: pa.Array, recurring: pa.Array, site_wide: pa.Array) -> pa.Array:
-        found = (
-            main_text(Page(html.as_py()), *(set(part.as_py() or ()) for part in template))
-            for html, *template in zip(htmls, recurring, site_wide)
-        )
-        return pa.array(found, pa.string())
-
-    return rows.select("page_id", "url", texts("html", "recurring", "site_wide").alias("text"))
+    outlines = materialize(page_outlines(pages))
+    templates = materialize(site_templates(outlines, rule))
+    rows = pages.select("page_id", "url", text_or_empty(F.col("html")).alias("html"), *_page_keys())
+    if templates.count() <= rule.broadcast_subtrees:
+        return _texts_by_broadcast(rows, templates)
+    return _texts_by_join(rows, outlines, templates)
 
 
 def main_text(
@@ -132,6 +116,62 @@ def main_text(
     return "\n".join(block.text for block in blocks if block.element not in dropped)
 
 
+def _page_keys() -> tuple[Column, Column]:
+    """A hash of the host, and one of the host with the page's HTML."""
+    host, html = url_host(F.col("url")), text_or_empty(F.col("html"))
+    return F.xxhash64(host).alias("site"), F.xxhash64(host, html).alias("markup")
+
+
+def _texts_by_broadcast(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each task holds the sorted templates once, and searches them for its pages' subtrees."""
+    ordered = templates.toArrow().sort_by([("site", "ascending"), ("subtree", "ascending")])
+    owners, subtrees, is_site_wide = (column.to_numpy() for column in ordered.columns)
+
+    def text(page: Page, site: int) -> str:
+        first, beyond = owners.searchsorted(site), owners.searchsorted(site, "right")
+        if first == beyond:
+            return main_text(page)
+        digests = np.array([element.digest for element in page.elements], np.int64)
+        places = np.minimum(first + subtrees[first:beyond].searchsorted(digests), beyond - 1)
+        places = places[subtrees[places] == digests]
+        found = subtrees[places]
+        return main_text(page, set(found.tolist()), set(found[is_site_wide[places]].tolist()))
+
+    @F.arrow_udf("string")
+    def texts(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+        found = (text(Page(html.as_py()), site.as_py()) for html, site in zip(htmls, sites))
+        return pa.array(found, pa.string())
+
+    return rows.select("page_id", "url", texts("html", "site").alias("text"))
+
+
+def _texts_by_join(rows: DataFrame, outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page is given only its own subtrees that recur, so no list grows with the host."""
+    subtree = F.col("subtree")
+    key = F.xxhash64("site", subtree).alias("key")
+    own = outlines.select("site", "markup", F.explode("subtrees").alias("subtree")).select("*", key)
+    by_page = materialize(
+        lookup(own.drop("site"), templates.select(key, "site_wide"), "key", "markup")
+        .where(F.col("site_wide").isNotNull())
+        .groupBy("markup")
+        .agg(
+            F.collect_set(subtree).alias("recurring"),
+            F.collect_set(F.when(F.col("site_wide"), subtree)).alias("site_wide"),
+        )
+    )
+
+    @F.arrow_udf("string")
+    def texts(htmls: pa.Array, recurring: pa.Array, site_wide: pa.Array) -> pa.Array:
+        found = (
+            main_text(Page(html.as_py()), *(set(part.as_py() or ()) for part in template))
+            for html, *template in zip(htmls, recurring, site_wide)
+        )
+        return pa.array(found, pa.string())
+
+    rows = lookup(rows, by_page, "markup", "page_id", "url")
+    return rows.select("page_id", "url", texts("html", "recurring", "site_wide").alias("text"))
+
+
 def _outlines(htmls: pa.StringArray) -> pa.Array:
     """A hash of each page's text, and the distinct hashes of its subtrees."""
 

@@ -86,3 +86,14 @@ def test_what_recurs_on_a_host_is_removed_from_that_host_only(spark, broadcast_s
     found = extract_main_text(with_clashes(df), TemplateRule(broadcast_subtrees=broadcast_subtrees))
     expected = table(spark, PAGES, [(i // 2, url, text) for i, (url, _, text) in enumerate(pages)])
     assert rows(found) == rows(expected)
+
+
+@pytest.mark.parametrize("broadcast_subtrees", [1 << 20, 0])
+def test_the_boxes_of_small_sections_are_removed_from_a_large_host(spark, broadcast_subtrees):
+    sections = [number for number, size in enumerate([3, 7, 30] * 20) for _ in range(size)]
+    html = "<article><p>Start {0}</p><div>Offer for section {1}</div><p>End {0}</p></article>"
+    pages = [(i, f"http://big.test/{i}", html.format(i, one)) for i, one in enumerate(sections)]
+    rule = TemplateRule(broadcast_subtrees=broadcast_subtrees)
+    found = rows(extract_main_text(table(spark, PAGES, pages), rule), "page_id", "text")
+    assert sum("Offer" in text for _, text in found) == 0
+    assert found == [(i, f"Start {i}\nEnd {i}") for i in range(len(pages))]
