@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backlog_gate.llm.license_templates import TEMPLATES, Template
@@ -35,11 +35,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Per ``doc_id``: the sorted ``licenses`` in its whole ``text``, and their ``matches``.
 
-    A match has the ``license``, its best ``containment`` and the ``word`` where that starts. Of one
-    family only the best-contained licences are reported, all of them on a tie. Case, punctuation
-    and spacing don't matter. Null and empty texts have no licence, and a template of fewer words
-    than a shingle matches nothing. Rows that share an id, or whose id is null, are reported
-    together. No rows give no rows.
+    A match has the ``license``, its best ``containment`` and the ``word`` where that starts. Where
+    notices of one family overlap, only the best-contained count, all of them on a tie. Case,
+    punctuation and spacing don't matter. Null and empty texts have no licence, and a template of
+    fewer words than a shingle matches nothing. Rows that share an id, or whose id is null, are
+    reported together. No rows give no rows.
 
     At most ``index_characters`` of templates are broadcast at once; more take further passes.
     """
@@ -48,27 +48,18 @@ def scan_licenses(
         _containments(docs, _template_table(docs.sparkSession, part), bands)
         for part in _parts(templates, index_characters)
     ]
+    verified = reduce(DataFrame.union, passes).where(F.col("containment") >= min_containment)
     first_best = F.struct(-F.col("containment"), "word")
     found = (
-        reduce(DataFrame.union, passes)
-        .where(F.col("containment") >= min_containment)
+        _leading(verified)
         .groupBy("doc_id", "family", "license")
         .agg(F.min_by(F.struct("license", "containment", "word"), first_best).alias("match"))
-        .select("doc_id", F.struct("family", "match").alias("found"))
+        .select("doc_id", "match")
     )
-
-    def leads_family(one: Column) -> Column:
-        return ~F.exists(
-            "found",
-            lambda other: (other["family"] == one["family"])
-            & (other["match"]["containment"] > one["match"]["containment"]),
-        )
-
     return (
         found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.collect_list("found").alias("found"))
-        .withColumn("matches", F.sort_array(F.filter("found", leads_family)["match"]))
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
         .select("doc_id", F.col("matches.license").alias("licenses"), "matches")
     )
 
@@ -80,6 +71,18 @@ def bands_needed(width: int, containment: float, probability: float) -> int:
     return 1 if per_band == 1 else ceil(log(1 - probability) / log(1 - per_band))
 
 
+def _leading(places: DataFrame) -> DataFrame:
+    """The places that share no word of their text with a better one of the same family."""
+    one_word = Window.partitionBy("doc_id", "content", "family", "at")
+    return (
+        places.withColumn("at", F.explode(F.sequence("extent.first", "extent.last")))
+        .withColumn("best", F.max("containment").over(one_word))
+        .groupBy(*places.columns)
+        .agg(F.max("best").alias("best"))
+        .where(F.col("containment") == F.col("best"))
+    )
+
+
 def _parts(templates: Sequence[Template], characters: int) -> Iterator[list[Template]]:
     part, room = [], characters
     for template in templates:
@@ -154,17 +157,42 @@ def _containments(docs: DataFrame, templates: DataFrame, bands: dict[int, int])
     word, slack = at - F.col("offset"), (F.col("length") / 4).cast("int")
     start = F.greatest(word - slack, F.lit(0))
     passage = F.slice("shingles", start + 1, F.col("length") + 2 * slack)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
     candidates = (
-        _band_keys(_with_shingles(docs.select("doc_id", "text")), bands)
+        _band_keys(_with_shingles(texts), bands)
         .join(F.broadcast(index), "key")
-        .groupBy("doc_id", "template", passage.alias("passage"))
+        .groupBy("doc_id", "content", "template", start.alias("start"), passage.alias("passage"))
         .agg(F.greatest(F.min(word), F.lit(0)).alias("word"))
     )
-    shared = F.size(F.array_intersect("shingles", "passage"))
+    shared = F.array_intersect("shingles", "passage")
     return candidates.join(F.broadcast(templates), "template").select(
         "doc_id",
+        "content",
         "family",
         "license",
         "word",
-        F.try_divide(shared, F.size(F.array_distinct("shingles"))).alias("containment"),
+        _extent(F.col("passage"), F.col("start"), shared).alias("extent"),
+        F.try_divide(F.size(shared), F.size(F.array_distinct("shingles"))).alias("containment"),
     )
+
+
+def _extent(passage: Column, start: Column, shared: Column) -> Column:
+    """The ``first`` and ``last`` word of the passage, once it is trimmed to the shared shingles.
+
+    A neighbouring notice may repeat some of them, so it is trimmed from either end first, and the
+    shorter result counts.
+    """
+
+    def needed(shingles: Column) -> Column:
+        return F.array_position(shingles, F.element_at(F.array_intersect(shingles, shared), -1))
+
+    def extent(skipped: Column, size: Column) -> Column:
+        first = start + skipped
+        last = first + size + SHINGLE_WORDS - 2
+        return F.struct(size.alias("size"), first.alias("first"), last.alias("last"))
+
+    head, tail = needed(passage), needed(F.reverse(passage))
+    in_head = needed(F.reverse(F.slice(passage, 1, head)))
+    in_tail = needed(F.slice(passage, -tail, tail))
+    shorter = F.least(extent(head - in_head, in_head), extent(F.size(passage) - tail, in_tail))
+    return F.when(F.size(shared) > 0, shorter)

@@ -49,6 +49,26 @@ def test_edited_notices_get_their_exact_containment(spark):
     assert [[match[:2] for match in matches] for *_, matches in found] == expected
 
 
+def test_a_weaker_notice_yields_only_to_a_relative_that_it_overlaps(spark):
+    # These notices are made up for the test.
+    exact, between = "Licensed under CC BY 4.0.", prose(random.Random(3), 50)
+    weaker = "Released under a Creative Commons Attribution-NonCommercial 4.0"
+    older = "Licensed under a Creative Commons Attribution-NonCommercial 3.0"
+    gpl = max((one.text for one in TEMPLATES if one.license == "GPL-3.0"), key=len)
+    both = ["CC-BY-4.0", "CC-BY-NC-4.0"]
+    cases = [
+        (0, f"{exact} {between} {weaker}", both),
+        (1, f"{exact} {weaker}", both),
+        (2, f"{weaker} {older}", ["CC-BY-NC-3.0", "CC-BY-NC-4.0"]),
+        (3, f"{between} {gpl} " * 3, ["GPL-3.0"]),
+        (4, exact, both),
+        (4, weaker, both),
+    ]
+    ids, texts, licenses = zip(*cases)
+    found = rows(scan_licenses(documents(spark, texts, ids)), "doc_id", "licenses")
+    assert dict(found) == dict(zip(ids, licenses))
+
+
 def test_scattered_parts_of_a_notice_are_no_match(spark):
     between = prose(random.Random(2), 50)
     text = f"Licensed under the Apache {between} the Apache License, Version 2.0"
