@@ -13,14 +13,14 @@ shorter than one shingle match nothing. Equal items are reported under each of t
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlog_gate.llm.batches import (
@@ -36,6 +36,7 @@ from backlog_gate.llm.hamming import BITS, HammingIndex
 from backlog_gate.storage import materialize
 
 _LEAKS_TYPE = "array<struct<item_id: long, similarity: double>>"
+_LEAKS_ARROW_TYPE = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64()}))
 # A word weighs its length up to this, so that short function words say little.
 _MAX_WEIGHT = 8
 # Sums of shares are rounded. Closer calls than this are left to the exact similarity.
@@ -50,7 +51,7 @@ _WORD_BYTES = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in ran
 class LeakSearch:
     """What counts as a leak, and the most benchmark text that is sent to a task.
 
-    A benchmark of over ``index_characters`` is searched in several passes, with the same result.
+    A benchmark of over ``index_characters`` is joined to the documents, with the same result.
     """
 
     shingle_words: int = 5
@@ -66,12 +67,9 @@ def contamination_report(
     ``benchmark`` has a whole-number ``item_id`` and a ``text``. Rows that share an id, or whose id
     is null, are reported together. No documents give no rows, and no items give no leaks.
     """
-    passes = [
-        docs.select("doc_id", F.explode_outer(leaks).alias("leak"))
-        for leaks in _leaks_by_index(benchmark, search)
-    ]
+    rows, leaks = _find_leaks(docs.select("doc_id", "text"), benchmark, search)
     return (
-        reduce(DataFrame.union, passes)
+        rows.select("doc_id", F.explode_outer(leaks).alias("leak"))
         .groupBy("doc_id")
         .agg(
             (F.count("leak") > 0).alias("contaminated"),
@@ -85,9 +83,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows whose ``text`` holds no benchmark item, each judged by itself."""
-    for number, leaks in enumerate(_leaks_by_index(benchmark, search)):
-        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    rows, leaks = _find_leaks(docs, benchmark, search)
+    return rows.where(F.size(leaks) == 0).drop("_leak_content", "_leak_items")
 
 
 def plain_words(texts: pa.StringArray) -> Words:
@@ -132,21 +129,72 @@ def weighted_shingles(words: list[str], size: int) -> Counter[tuple[str, ...]]:
     return shingles
 
 
-def _leaks_by_index(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    """For each part of the benchmark that fits an index, its leaks into ``text``; at least one."""
+def _find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch
+) -> tuple[DataFrame, Column]:
+    """The rows, perhaps with working columns, and a column of the leaks into their ``text``."""
+    text = text_or_empty(F.col("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"))
+    if (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) <= search.index_characters:
+        index = _ItemIndex([tuple(item) for item in items.collect()], search)
+        return docs, per_text(text, index.find, _LEAKS_TYPE)
 
-    def leaks(items: list[tuple[int, str]]) -> Column:
-        return per_text(F.col("text"), _ItemIndex(items, search).find, _LEAKS_TYPE)
+    @F.arrow_udf(_LEAKS_TYPE)
+    def verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        leaks: list[list[dict]] = [[] for _ in range(len(texts))]
+        for row in np.flatnonzero(candidates.is_valid()):
+            own = [(item["item_id"], item["text"]) for item in candidates[row].as_py()]
+            found = _ItemIndex(own, search).find(texts[row : row + 1].cast(pa.string()))
+            leaks[row] = found[0].as_py()
+        return pa.array(leaks, _LEAKS_ARROW_TYPE)
 
-    rows = benchmark.select(F.col("item_id").cast("long"), text_or_empty(F.col("text")))
-    items, characters = [], 0
-    for item_id, text in rows.toLocalIterator():
-        if items and characters + len(text) > search.index_characters:
-            yield leaks(items)
-            items, characters = [], 0
-        items.append((item_id, text))
-        characters += len(text) + 1
-    yield leaks(items)
+    by_text = materialize(_joined_candidates(docs.select(text.alias("text")), items, search))
+    rows = docs.join(by_text, F.xxhash64(text) == F.col("_leak_content"), "left")
+    return rows, verified(text, "_leak_items")
+
+
+def _joined_candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Per hash of a text (``_leak_content``), the items that it may hold (``_leak_items``).
+
+    A leak lacks at most a known share of its item, and so of any choice of the item's windows. Only
+    the rarest ones are therefore joined, which keeps phrases that many items share out of the join.
+    """
+    listed = partial(_listed_windows, search.shingle_words)
+    windows = per_text(F.col("text"), listed, "array<struct<key: long, share: double>>")
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    shares = materialize(
+        items.select("item", F.inline_outer(windows))
+        .where(F.col("key").isNotNull())
+        .groupBy("item", "key")
+        .agg(F.sum("share").alias("share"))
+    )
+    may_lack = 1 - search.min_similarity + _MARGIN
+    one_item = Window.partitionBy("item")
+    rarest = materialize(
+        shares.join(materialize(shares.groupBy("key").count()), "key")
+        .withColumn("rarer", F.sum("share").over(one_item.orderBy("count", "key")) - F.col("share"))
+        .where(F.col("rarer") <= 2 * may_lack)
+        .select("item", "key", "share", (F.sum("share").over(one_item) - may_lack).alias("needed"))
+    )
+    keys = F.explode_outer(F.array_distinct(windows["key"])).alias("key")
+    return (
+        texts.select(F.xxhash64("text").alias("_leak_content"), keys)
+        .join(rarest, "key")
+        .distinct()
+        .groupBy("_leak_content", "item", "needed")
+        .agg(F.sum("share").alias("share"))
+        .where(F.col("share") >= F.col("needed"))
+        .join(items, "item")
+        .groupBy("_leak_content")
+        .agg(F.collect_set(F.struct("item_id", "text")).alias("_leak_items"))
+    )
+
+
+def _listed_windows(size: int, texts: pa.StringArray) -> pa.Array:
+    """Per text, the ``key`` and ``share`` of each of its windows."""
+    prints, owners, shares = _windows(plain_words(texts), size)
+    windows = pa.StructArray.from_arrays([prints.view(np.int64), shares], ["key", "share"])
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), windows)
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,8 +234,7 @@ class _ItemIndex:
             similarity = self._similarity(item, words.values, starts)
             if similarity >= self.search.min_similarity:
                 leaks[text].append((self.items[item][0], similarity))
-        fields = {"item_id": pa.int64(), "similarity": pa.float64()}
-        return pa.array(leaks, pa.list_(pa.struct(fields)))
+        return pa.array(leaks, _LEAKS_ARROW_TYPE)
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each text and item that may be a leak, with the words at which their windows agree."""

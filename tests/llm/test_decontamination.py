@@ -123,6 +123,26 @@ def test_items_with_an_inserted_phrase_match_brute_force(spark, index_characters
     assert kept == [doc_id for doc_id in range(300) if doc_id not in expected]
 
 
+def test_a_large_benchmark_is_not_collected_and_takes_two_scans(spark, monkeypatch):
+    rng, reads = random.Random(4), spark.sparkContext.accumulator(0)
+    opening = prose(rng, 12)
+    items = [f"{opening} {prose(rng, 20)}" for _ in range(30)]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [*items[:9], opening])
+    docs, search = docs.mapInArrow(counted, docs.schema), LeakSearch(index_characters=1000)
+    with monkeypatch.context() as patch:
+        for method in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(docs), method, lambda *_: pytest.fail("Items were collected."))
+        report = contamination_report(docs, benchmark(spark, items), search)
+    assert leaks(report) == {number: {number: 1} for number in range(9)}
+    assert reads.value == 2 * 10
+
+
 def test_repeated_rows_null_ids_and_an_empty_benchmark(spark):
     docs = documents(spark, [ITEMS[2], ITEMS[2], "clean", ITEMS[3], None], [1, 1, 1, None, 2])
     items = benchmark(spark, [ITEMS[2], ITEMS[2], ITEMS[3]])
