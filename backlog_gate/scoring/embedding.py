@@ -1,18 +1,24 @@
-"""Scorers that compare issues by text embeddings instead of by exact words."""
+"""Scorers that compare issues by text embeddings instead of by exact words.
 
-from collections.abc import Sequence
+An embedding is many times larger than the words it is made from. So Spark stores and shuffles only
+the words, in blocks of peers, and the task that holds a block makes its embeddings. The functions
+that run there are self-contained and need no import on the executors.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from backlog_gate.operators.joins import balanced_join
 from backlog_gate.scoring.inputs import PEER_GROUP
 from backlog_gate.scoring.lexical import tokenize
-from backlog_gate.scoring.word_vectors import DIMENSIONS, WordVectors, word_buckets
+from backlog_gate.scoring.word_vectors import DIMENSIONS, SLICE_ROWS, WordVectors, word_buckets
 from backlog_gate.storage import materialize
 
 # The signs of these components divide a peer group into neighbourhoods. The very first component
@@ -22,92 +28,190 @@ NEIGHBOURHOOD_COMPONENTS = range(1, 7)
 # Smaller components are rounding noise, and count as not positive.
 NOISE = 1e-5
 
+# A peer group is cut into blocks whose words and embeddings are about so many numbers.
+BLOCK_SIZE = 1 << 22
+_BLOCKS_PER_TASK = 8
+
+_BLOCK = (*PEER_GROUP, "_block")
+_VECTOR_COLUMNS = ("embedding", "buckets")
+
+# From a block to its embeddings, their neighbourhoods, and each neighbourhood's sum and size.
+_Survey = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
 
 def embed_issues(
     scorer_input: DataFrame, model: WordVectors | None = None, row_id: str = "req_id"
 ) -> tuple[DataFrame, WordVectors]:
-    """The stored identity and ``embedding`` of each row that has tokens, and the model behind it.
+    """The identity, ``embedding`` and word ``buckets`` of each row with tokens, and the model.
 
-    Unless a model is given, it is learned from the input.
+    Unless a model is given, it is learned from the input. The buckets are stored, and the
+    embeddings are made from them whenever they are read.
     """
     texts = tokenize(scorer_input, row_id).withColumn("buckets", word_buckets()).drop("tokens")
-    if model is None:
-        texts = materialize(texts)
-        model = WordVectors.fit(texts)
-    return materialize(texts.withColumn("embedding", model.embed()).drop("buckets")), model
+    texts = materialize(texts)
+    model = model or WordVectors.fit(texts)
+    identity = texts.drop("buckets").columns
+    return texts.select(*identity, model.embed().alias("embedding"), "buckets"), model
 
 
-def embedding_criticality(embedded: DataFrame) -> DataFrame:
-    """``criticality``: how closely a row points the way of its peer group, from 0 to 1."""
-    return _with_group_sum(embedded, PEER_GROUP).select(
-        *embedded.drop("embedding").columns, _closeness(leave_out_own=False).alias("criticality")
-    )
+def embedding_criticality(
+    embedded: DataFrame, model: WordVectors | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """``criticality``: how closely a row points the way of its peer group, from 0 to 1.
+
+    With the ``model`` of `embed_issues`, the rows' buckets are shuffled in place of their
+    embeddings. That and ``block_size`` change only the cost.
+    """
+    compared = _compare_with_peers(embedded, model, block_size, (), leave_out_own=False)
+    return compared.drop("_neighbours").withColumnRenamed("_closeness", "criticality")
 
 
-def embedding_volatility(embedded: DataFrame) -> DataFrame:
+def embedding_volatility(
+    embedded: DataFrame, model: WordVectors | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """``v_final``: how far a row is even from the peers most like it, from 0 to 1.
 
     A row is compared with the mean of the other rows in its neighbourhood, never with each of
     them. Where it has no ``n_neighbours`` its peers stand in, and failing those its system's other
-    rows. The only row of a system gets 1.
+    rows. The only row of a system gets 1. The options are those of `embedding_criticality`.
     """
-    signs = " + ".join(f"if(embedding[{i}] > {NOISE}, {2**i}, 0)" for i in NEIGHBOURHOOD_COMPONENTS)
-    placed = embedded.withColumn("neighbourhood", F.expr(signs))
-    by = [*PEER_GROUP, "neighbourhood"]
-    near = materialize(placed.groupBy(*by).agg(*_sum_and_size("embedding", F.lit(1))))
-    sums = _sum_and_size("group_sum", F.col("group_size"))
-    peers = near.groupBy(*PEER_GROUP).agg(*sums)
-    peerless = peers.where("group_size = 1").select(*PEER_GROUP)
-    stand_ins = peers.where("group_size > 1").unionByName(
-        peerless.join(near.groupBy("system").agg(*sums), "system")
-    )
-    lonely = near.where("group_size = 1").select(*by).join(stand_ins, list(PEER_GROUP))
-    groups = near.where("group_size > 1").withColumn("n_neighbours", F.col("group_size") - 1)
-    groups = groups.unionByName(lonely.withColumn("n_neighbours", F.lit(0)))
-
-    closeness = F.when(F.col("group_size") > 1, _closeness(leave_out_own=True)).otherwise(0.0)
-    return balanced_join(placed, groups, by).select(
-        *embedded.drop("embedding").columns, "n_neighbours", (1 - closeness).alias("v_final")
+    compared = _compare_with_peers(
+        embedded, model, block_size, NEIGHBOURHOOD_COMPONENTS, leave_out_own=True
     )
+    scores = {"n_neighbours": F.col("_neighbours"), "v_final": 1 - F.col("_closeness")}
+    return compared.withColumns(scores).drop("_neighbours", "_closeness")
 
 
 def score_embedding_criticality(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
     """`embedding_criticality` as a scorer that learns the embedding from its input."""
-    embedded, _ = embed_issues(scorer_input, row_id=row_id)
-    return embedding_criticality(embedded)
+    return embedding_criticality(*embed_issues(scorer_input, row_id=row_id))
 
 
 def score_embedding_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
     """`embedding_volatility` as a scorer that learns the embedding from its input."""
-    embedded, _ = embed_issues(scorer_input, row_id=row_id)
-    return embedding_volatility(embedded)
+    return embedding_volatility(*embed_issues(scorer_input, row_id=row_id))
 
 
-def _with_group_sum(embedded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the sum of its group's embeddings, and the group's size.
+def _compare_with_peers(
+    embedded: DataFrame,
+    model: WordVectors | None,
+    block_size: int,
+    components: Sequence[int],
+    leave_out_own: bool,
+) -> DataFrame:
+    """Each row's ``_neighbours``, and as ``_closeness`` its cosine with its neighbourhood's sum.
 
-    The sums are stored first. Spark then knows if they are few, and spares the rows a shuffle.
+    Opposite or undefined directions give 0. A block that is a whole peer group has all it needs.
+    The others are sent the sums of their group, and a row without peers the sum of its system.
     """
-    groups = embedded.groupBy(*by).agg(*_sum_and_size("embedding", F.lit(1)))
-    return balanced_join(embedded, materialize(groups), by)
+    identity = embedded.drop(*_VECTOR_COLUMNS).schema
+    names, survey = identity.names, _surveyor(model, components)
+    rows = embedded.drop("embedding" if model else "buckets")
+    numbers = F.sum(DIMENSIONS + (F.size("buckets") if model else F.lit(0)))
+    groups = materialize(
+        rows.groupBy(*PEER_GROUP).agg(
+            (numbers / block_size).alias("load"),
+            F.ceil(numbers / block_size).alias("_blocks"),
+            ((F.count("*") == 1) & F.lit(leave_out_own)).alias("peerless"),
+        )
+    )
+
+    def compare(block: pa.Table, sent: pa.Table) -> pa.Table:
+        vectors, places, sums, sizes = survey(block)
+        if sent.num_rows:
+            # The sum of a system takes the extra last place, where no row is.
+            sums, sizes = np.zeros((len(sums) + 1, DIMENSIONS)), np.zeros(len(sums) + 1, np.int64)
+            filled, totals = sent["place"].to_numpy(), sent["sum"].combine_chunks().flatten()
+            sums[filled] = totals.to_numpy().reshape(-1, DIMENSIONS)
+            sizes[filled] = sent["size"].to_numpy()
+        sums[sizes < 2] = sums.sum(axis=0)
+        cosines = np.empty(len(vectors))
+        for start in range(0, len(vectors), SLICE_ROWS):
+            part = slice(start, start + SLICE_ROWS)
+            own, group = vectors[part].astype(float), sums[places[part]]
+            if leave_out_own:
+                group -= own
+            lengths = np.sqrt(np.vecdot(own, own) * np.vecdot(group, group))
+            cosines[part] = np.vecdot(own, group) / lengths.clip(min=1e-12)
+        found = {"_neighbours": (sizes[places] - 1).clip(min=0), "_closeness": cosines.clip(0, 1)}
+        return pa.table({name: block[name] for name in names} | found)
+
+    blocks = _in_blocks(rows, groups)
+    sums = _sums_for_blocks(blocks, groups, survey, with_systems=leave_out_own)
+    schema = StructType([*identity, *StructType.fromDDL("_neighbours long, _closeness double")])
+    return blocks.cogroup(sums.groupBy(*_BLOCK)).applyInArrow(compare, schema)
+
+
+def _in_blocks(rows: DataFrame, groups: DataFrame) -> GroupedData:
+    """The rows by block, in one shuffle that serves both passes over them."""
+    load = groups.agg(F.sum("load")).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    large = groups.where("_blocks > 1").select(*PEER_GROUP, "_blocks")
+    block = F.pmod(F.xxhash64(*rows.drop(*_VECTOR_COLUMNS).columns), F.col("_blocks"))
+    return (
+        rows.join(F.broadcast(large), list(PEER_GROUP), "left")
+        .fillna({"_blocks": 1})
+        .withColumn("_block", block)
+        .repartition(max(2 * cores, int(load / _BLOCKS_PER_TASK)), *_BLOCK)
+        .groupBy(*_BLOCK)
+    )
 
 
-def _sum_and_size(vectors: str, size: Column) -> list[Column]:
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col(vectors))))
-    return [total.alias("group_sum"), F.sum(size).alias("group_size")]
+def _sums_for_blocks(
+    blocks: GroupedData, groups: DataFrame, survey: _Survey, with_systems: bool
+) -> DataFrame:
+    """For each block that needs rows beyond its own: the ``sum`` and ``size`` of each ``place``.
 
+    A whole system goes by place -1 of the ``source`` class null.
+    """
 
-def _closeness(leave_out_own: bool) -> Column:
-    """The embedding's cosine with its ``group_sum``; opposite or undefined directions give 0."""
+    def partial_sums(block: pa.Table) -> pa.Table:
+        first, found = block.select([*PEER_GROUP, "_blocks"]).slice(0, 1).to_pylist()[0], []
+        if with_systems or first["_blocks"] > 1:
+            _, _, sums, sizes = survey(block)
+            if with_systems:
+                found.append((None, -1, sums.sum(axis=0), sizes.sum()))
+            if first["_blocks"] > 1:
+                found += [(first["class"], i, sums[i], sizes[i]) for i in np.flatnonzero(sizes)]
+        records = [dict(zip(layout.names, (first["system"], *row))) for row in found]
+        return pa.Table.from_pylist(records, layout)
+
+    keys = groups.select("system", F.col("class").alias("source")).schema
+    schema = StructType([*keys, *StructType.fromDDL("place int, sum array<double>, size long")])
+    layout = to_arrow_schema(schema)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sum"))))
+    totals = (
+        blocks.applyInArrow(partial_sums, schema)
+        .groupBy(F.struct("system", "source").alias("source"), "place")
+        .agg(total.alias("sum"), F.sum("size").alias("size"))
+    )
+    source = F.struct("system", F.when(~F.col("peerless"), F.col("class")).alias("source"))
+    receivers = groups.where("_blocks > 1 OR peerless").withColumn("source", source)
+    return totals.join(receivers, "source").select(
+        *(F.col(name).alias(name) for name in PEER_GROUP),
+        F.expr("explode(sequence(0L, _blocks - 1)) AS _block"),
+        "place",
+        "sum",
+        "size",
+    )
 
-    @F.arrow_udf("double")
-    def cosines(embeddings: pa.Array, sums: pa.Array) -> pa.Array:
-        own, group = (
-            vectors.flatten().to_numpy().reshape(-1, DIMENSIONS).astype(float)
-            for vectors in (embeddings, sums)
-        )
-        group -= leave_out_own * own
-        lengths = np.sqrt((own * own).sum(axis=1) * (group * group).sum(axis=1))
-        return pa.array(((own * group).sum(axis=1) / lengths.clip(min=1e-12)).clip(0, 1))
 
-    return cosines("embedding", "group_sum")
+def _surveyor(model: WordVectors | None, components: Sequence[int]) -> _Survey:
+    """The `_Survey` whose neighbourhoods are the signs of these components."""
+    encode, components = model.encoder() if model else None, list(components)
+    bits = 1 << np.arange(len(components))
+
+    def survey(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        if encode:
+            vectors = encode(block["buckets"].combine_chunks())
+        else:
+            vectors = block["embedding"].combine_chunks().flatten().to_numpy()
+            vectors = vectors.reshape(-1, DIMENSIONS)
+        places = (vectors[:, components].astype(float) > NOISE) @ bits
+        sizes = np.bincount(places, minlength=1 << len(bits))
+        sums = np.zeros((len(sizes), DIMENSIONS))
+        for place in np.flatnonzero(sizes):
+            sums[place] = vectors[places == place].sum(axis=0, dtype=float)
+        return vectors, places, sums, sizes
+
+    return survey

@@ -27,6 +27,9 @@ DIMENSIONS = 256
 # A word's direction has one signed component in each of so many equal stretches of the dimensions.
 _STRETCHES = 8
 
+# The vectors of so many texts fit into a core's cache.
+SLICE_ROWS = 256
+
 
 def word_buckets(token_list: str = "tokens") -> Column:
     """The hash bucket of each token."""
@@ -48,16 +51,28 @@ class WordVectors:
 
     def embed(self, buckets: str = "buckets") -> Column:
         """Each text's embedding, as an array of unit length."""
-        axes, directions = np.ascontiguousarray(self.axes), _projector(self.idf)
+        encode = self.encoder()
 
         @F.arrow_udf("array<float>")
         def embeddings(texts: pa.Array) -> pa.Array:
-            vectors = (directions(texts) @ axes).astype(np.float32)
+            vectors = encode(texts)
             starts = np.arange(0, vectors.size + 1, DIMENSIONS, dtype=np.int32)
             return pa.ListArray.from_arrays(starts, vectors.ravel())
 
         return embeddings(buckets)
 
+    def encoder(self) -> Callable[[pa.Array], np.ndarray]:
+        """`embed` for use inside a task: from the texts' buckets to a matrix, a row per text."""
+        axes, directions = np.ascontiguousarray(self.axes), _projector(self.idf)
+
+        def encode(texts: pa.Array) -> np.ndarray:
+            vectors = np.empty((len(texts), DIMENSIONS), np.float32)
+            for rows, part in directions(texts):
+                vectors[rows] = part @ axes
+            return vectors
+
+        return encode
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table of one row."""
         table = pa.table({"idf": [self.idf], "axes": [self.axes.ravel()]})
@@ -70,23 +85,30 @@ class WordVectors:
         return cls(idf, axes.reshape(DIMENSIONS, DIMENSIONS))
 
 
-def _projector(idf: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
-    """A function from texts to the unit sums of their words' directions, a row per text."""
+def _projector(idf: np.ndarray) -> Callable[[pa.Array], Iterator[tuple[slice, np.ndarray]]]:
+    """A function from texts to the unit sums of their words' directions, a slice at a time."""
+    # A draw picks both a component of the stretch and its sign.
+    choices = 2 * DIMENSIONS // _STRETCHES
+    draws = np.random.RandomState(0).randint(0, choices, (_STRETCHES, HASH_BUCKETS), "u1").T.copy()
 
-    def directions(texts: pa.Array) -> np.ndarray:
-        owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-        cells = owners * HASH_BUCKETS + texts.flatten().to_numpy()
+    def project(texts: pa.Array) -> np.ndarray:
+        firsts = np.arange(len(texts), dtype=np.int32) * HASH_BUCKETS
+        cells = np.repeat(firsts, np.diff(texts.offsets.to_numpy())) + texts.flatten().to_numpy()
         filled, counts = np.unique(cells, return_counts=True)
-        owners, buckets = np.divmod(filled, HASH_BUCKETS)
-        weights = np.log1p(counts) * idf[buckets]
+        owners = filled // HASH_BUCKETS
+        buckets = filled - owners * HASH_BUCKETS
+        weights = np.tile(np.log1p(counts) * idf.take(buckets), _STRETCHES)
+
+        places = np.add.outer(np.arange(_STRETCHES) * choices, owners * np.intp(2 * DIMENSIONS))
+        places += draws.take(buckets, axis=0).T
+        sums = np.bincount(places.ravel(), weights, 2 * DIMENSIONS * len(texts))
+        vectors = (sums[::2] - sums[1::2]).reshape(len(texts), DIMENSIONS)
+        return vectors / np.sqrt(np.vecdot(vectors, vectors)).clip(min=1e-12)[:, None]
 
-        # A draw picks both a component of the stretch and its sign.
-        choices, stretches = 2 * DIMENSIONS // _STRETCHES, []
-        for draws in np.random.RandomState(0).randint(0, choices, (_STRETCHES, HASH_BUCKETS), "u1"):
-            sums = np.bincount(owners * choices + draws[buckets], weights, len(texts) * choices)
-            stretches.append((sums[::2] - sums[1::2]).reshape(len(texts), -1))
-        vectors = np.hstack(stretches)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
+    def directions(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        for start in range(0, len(texts), SLICE_ROWS):
+            rows = slice(start, start + SLICE_ROWS)
+            yield rows, project(texts[rows])
 
     return directions
 
@@ -109,8 +131,8 @@ def _gram_matrix(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((DIMENSIONS, DIMENSIONS))
         for batch in batches:
-            vectors = directions(batch["buckets"])
-            total += vectors.T @ vectors
+            for _, vectors in directions(batch["buckets"]):
+                total += vectors.T @ vectors
         yield pa.record_batch({"row": range(DIMENSIONS), "sums": list(total)})
 
     partial_sums = texts.select("buckets").mapInArrow(partial_sum, "row long, sums array<double>")
