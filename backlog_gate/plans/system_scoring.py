@@ -1,8 +1,9 @@
 """Jobs for the scorers that work per system: each one alone, and all three up to the gate."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 from operator import call
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,21 +57,29 @@ def system_scorers(
 
     Criticality uses the embedding model at ``model_path``. Without a path, a model is learned from
     the input and saved as ``embedding_model``; giving it to later runs keeps their scores
-    comparable. Volatility always uses embeddings that are made during the run.
+    comparable. Volatility always uses embeddings that are made during the run. Where both learn
+    from the same input, they share one embedding.
     """
+    embed_once, lock = cache(partial(embedding.embed_issues, row_id=row_id)), Lock()
+
+    def learn(scorer_input: DataFrame) -> tuple[DataFrame, WordVectors]:
+        with lock:
+            return embed_once(scorer_input)
 
     def score_criticality(scorer_input: DataFrame) -> DataFrame:
         spark = scorer_input.sparkSession
-        given = WordVectors.load(spark, model_path) if model_path else None
-        embedded, model = embedding.embed_issues(scorer_input, given, row_id)
-        if given is None:
+        if model_path:
+            given = WordVectors.load(spark, model_path)
+            embedded, model = embedding.embed_issues(scorer_input, given, row_id)
+        else:
+            embedded, model = learn(scorer_input)
             model.save(spark, f"{out_dir}/embedding_model")
-        return embedding.embedding_criticality(embedded)
+        return embedding.embedding_criticality(embedded, model)
 
     return {
         CRITICALITY.name: score_criticality,
         SPECIFICITY.name: partial(score_system_specificity, row_id=row_id),
-        VOLATILITY.name: partial(embedding.score_embedding_volatility, row_id=row_id),
+        VOLATILITY.name: lambda scorer_input: embedding.embedding_volatility(*learn(scorer_input)),
     }
 
 

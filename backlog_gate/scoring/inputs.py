@@ -13,6 +13,7 @@ from backlog_gate.operators.columns import number_in
 from backlog_gate.operators.ranking import leading_rows
 from backlog_gate.operators.text import filter_min_length
 from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN, RANK, SIGNALS
+from backlog_gate.storage import materialize
 
 DEFAULT_SYSTEM = "backlog"
 DEFAULT_SOURCE = "tracker_backlog"
@@ -20,6 +21,9 @@ DEFAULT_SOURCE = "tracker_backlog"
 # Scores compare an issue with its peers: the issues that agree with it in these columns.
 PEER_GROUP = ("system", "class")
 
+# The most repeated keys whose 64-bit hashes are broadcast.
+BROADCAST_KEYS = 2_000_000
+
 # Takes a scorer input; returns ``req_id`` and the score under one of its signal's accepted names.
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -51,11 +55,19 @@ def backlog_scoring_input(
 
 def scoring_selection(baseline: DataFrame, depth: int | None = DEFAULT_DEPTH) -> DataFrame:
     """The rows to score among the top ``depth``, or all: each key's best one, if it has tokens."""
-    if depth is None:
-        top = baseline.withColumn("position", number_in(baseline, RANK))
-    else:
-        top = leading_rows(baseline, RANK, depth)
-    return best_rows_with_tokens(top, "position")
+    if depth is not None:
+        return best_rows_with_tokens(leading_rows(baseline, RANK, depth), "position")
+
+    # Most keys have one row, and its text need not be shuffled to tell that it is the best.
+    rows = baseline.withColumn("position", number_in(baseline, RANK)).where("issue_key IS NOT NULL")
+    digest = F.xxhash64("issue_key")
+    counts = rows.groupBy(digest.alias("_digest")).count()
+    repeated = materialize(counts.where("count > 1").select("_digest"))
+    if repeated.count() > BROADCAST_KEYS:
+        return best_rows_with_tokens(rows, "position")
+    single = rows.join(F.broadcast(repeated), digest == F.col("_digest"), "anti")
+    contested = rows.join(F.broadcast(repeated), digest == F.col("_digest"), "semi")
+    return single.where(has_tokens("text")).union(best_rows_with_tokens(contested, "position"))
 
 
 def best_rows_with_tokens(ranked: DataFrame, rank: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,8 +4,9 @@ import csv
 import io
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -95,6 +96,19 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run ``df``, and return the tree of its physical plan as it ran."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> list[float]:
+    """Run ``df``, and return how many rows went through each of its shuffles."""
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan(df))))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a site."""
     with duckdb.connect() as connection:
