@@ -17,7 +17,7 @@ from backlog_gate.functions.text import has_min_length
 from backlog_gate.operators.columns import source_order, union_all
 from backlog_gate.operators.gate import gate_per_group
 from backlog_gate.operators.gate_reports import gate_summary, group_reports
-from backlog_gate.operators.ordering import first_rows_per_group, for_each_k, set_sizes
+from backlog_gate.operators.ordering import first_rows_per_group, set_sizes
 from backlog_gate.operators.ranking import priority_order, rankable
 from backlog_gate.operators.text import filter_min_length, with_text
 from backlog_gate.policy import Policy
@@ -31,14 +31,14 @@ from backlog_gate.schemas import (
     SIGNALS,
 )
 from backlog_gate.scoring.inputs import best_rows_with_tokens, prepare_scoring_input
-from backlog_gate.scoring.lexical import DEFAULT_SCORERS
+from backlog_gate.scoring.lexical import score_criticality, score_specificity, score_volatility
 from backlog_gate.sources.exports import RAW_ISSUES, parse_export_files, raw_issues
 from backlog_gate.sources.policies import load_gate_policy
 from backlog_gate.sources.tables import (
-    write_csv_per_k,
     write_report,
     write_stage_table,
     write_table,
+    write_top_sets_csv,
 )
 from backlog_gate.storage import materialize
 
@@ -46,6 +46,16 @@ FINISHED = "finished"
 
 _RUN_ORDER = ("file_id", RANK)
 
+# The most runs whose ids are broadcast.
+_BROADCAST_RUNS = 500_000
+
+# A run scores only its largest set, which bounds its peer groups.
+_SCORERS = {
+    "criticality": partial(score_criticality, small_groups=True),
+    "specificity": score_specificity,
+    "volatility": partial(score_volatility, small_groups=True),
+}
+
 
 @dataclass(frozen=True)
 class StrictRuns:
@@ -80,7 +90,8 @@ def run_exports_strictly(
     issues = filter_min_length(raw_issues(parsed), min_len)
     unknown = issues.where(sort_key_faults(priorities)["unknown_priority"])
     counts = unknown.groupBy("file_id", "priority").agg(F.count("*").alias("n_records"))
-    top = _tops(rankable(issues, 0, priorities), ks[-1]).join(finished, "file_id")
+    valid = F.broadcast(finished) if finished.count() <= _BROADCAST_RUNS else finished
+    top = _tops(rankable(issues.join(valid, "file_id", "semi"), 0, priorities), ks[-1])
     totals, _, _, passed = run_together(
         spark,
         lambda: _finish(materialize(top), finished, policy, ks, out_dir),
@@ -122,7 +133,7 @@ def _score(top: DataFrame, out_dir: str) -> DataFrame:
     identified = scorer_input.withColumn("issue", F.struct("file_id", "issue_key"))
     *outputs, _ = run_together(
         top.sparkSession,
-        *(partial(DEFAULT_SCORERS[signal.name], identified, "issue") for signal in SIGNALS),
+        *(partial(_SCORERS[signal.name], identified, "issue") for signal in SIGNALS),
         lambda: write_stage_table(scorer_input.orderBy(*_RUN_ORDER), f"{out_dir}/scorer_input.csv"),
     )
     signals = [output.select("issue", signal.column) for output, signal in zip(outputs, SIGNALS)]
@@ -138,7 +149,7 @@ def _finish(
     scores, _ = run_together(
         spark,
         lambda: _score(top, out_dir),
-        lambda: write_csv_per_k(for_each_k(top, ks, RANK), f"{out_dir}/sets.csv", *_RUN_ORDER),
+        lambda: write_top_sets_csv(top, ks, RANK, f"{out_dir}/sets.csv", *_RUN_ORDER),
     )
     limits, gate = gate_per_group(runs, scores, policy)
     sizes = scores.groupBy("file_id").agg(F.count("*").alias("scored_count"))
@@ -155,8 +166,7 @@ def _finish(
         write_report(reports, f"{out_dir}/gate_reports.json")
         return summary
 
-    ready = for_each_k(verdicts.where(gate.is_ready).drop(*limits.columns[1:]), ks, RANK)
-    summary, _ = run_together(
-        spark, report, lambda: write_csv_per_k(ready, f"{out_dir}/gated.csv", *_RUN_ORDER)
-    )
+    ready = verdicts.where(gate.is_ready).drop(*limits.columns[1:])
+    write_gated = partial(write_top_sets_csv, ready, ks, RANK, f"{out_dir}/gated.csv", *_RUN_ORDER)
+    summary, _ = run_together(spark, report, write_gated)
     return summary

@@ -2,11 +2,14 @@
 
 They are simple, explainable measures, not validated predictors of readiness. Each takes a scorer
 input with ``text``, and leaves out rows without tokens. ``row_id`` names a column that is unique.
+
+``small_groups`` promises that every peer group fits into a task. The texts are then shuffled once
+and their tokens never. It changes only the cost.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.text import squared_count_sum, tokens
@@ -24,6 +27,9 @@ CONCRETE_LENGTH = 8
 COMMON_TERMS = 500_000
 COMMON_TERM_BYTES = 100
 
+# The tokens of so much text are sorted within a task's memory.
+_TEXT_BYTES_PER_TASK = 1 << 22
+
 _TERM = (*PEER_GROUP, "token")
 
 
@@ -32,15 +38,22 @@ def identity_columns(row_id: str) -> list[str]:
     return list(dict.fromkeys([row_id, "req_id", *PEER_GROUP]))
 
 
-def tokenize(scorer_input: DataFrame, row_id: str) -> DataFrame:
+def tokenize(scorer_input: DataFrame, row_id: str, small_groups: bool = False) -> DataFrame:
     """The identity and the ``tokens`` of each row that has any. Null groups become Unknown."""
     grouped = scorer_input.withColumns({column: fill_default(column) for column in PEER_GROUP})
+    if small_groups:
+        size = scorer_input.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = scorer_input.sparkSession.sparkContext.defaultParallelism
+        grouped = grouped.repartition(max(cores, size // _TEXT_BYTES_PER_TASK), *PEER_GROUP)
     tokenized = with_costly_columns(grouped, tokens=tokens("text"))
     return tokenized.select(*identity_columns(row_id), "tokens").where("size(tokens) > 0")
 
 
 def score_criticality(
-    scorer_input: DataFrame, row_id: str = "req_id", common_terms: int = COMMON_TERMS
+    scorer_input: DataFrame,
+    row_id: str = "req_id",
+    common_terms: int = COMMON_TERMS,
+    small_groups: bool = False,
 ) -> DataFrame:
     """``c``: how central a row's wording is to its peers.
 
@@ -48,7 +61,32 @@ def score_criticality(
     frequent terms, which make up most of any text and would skew a join, are looked up in a
     broadcast. Only the tokens that aren't found there are shuffled to the rest of the vocabulary.
     """
-    rows = materialize(tokenize(scorer_input, row_id))
+    rows = tokenize(scorer_input, row_id, small_groups)
+    if small_groups:
+        products = _products_within_tasks(rows, row_id)
+    else:
+        products = _products_across_tasks(materialize(rows), row_id, common_terms)
+    return products.select(
+        *identity_columns(row_id), F.expr("least(dot / sqrt(row_square * group_square), 1d) AS c")
+    )
+
+
+def _products_within_tasks(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each row's ``dot`` with its group and both squares, for rows that lie with their peers."""
+    identity = identity_columns(row_id)
+    return (
+        rows.select(*identity, F.explode_outer("tokens").alias("token"))
+        .groupBy(*identity, "token")
+        .agg(F.count("*").cast("double").alias("in_row"))
+        .withColumn("in_group", F.sum("in_row").over(Window.partitionBy("token", *PEER_GROUP)))
+        .groupBy(*identity)
+        .agg(F.expr("sum(in_row * in_group) AS dot"), F.expr("sum(in_row * in_row) AS row_square"))
+        .withColumn("group_square", F.sum("dot").over(Window.partitionBy(*PEER_GROUP)))
+    )
+
+
+def _products_across_tasks(rows: DataFrame, row_id: str, common_terms: int) -> DataFrame:
+    """Each stored row's ``dot`` with its group and both squares, for groups of any size."""
     each_token = F.explode_outer("tokens").alias("token")
     vocabulary = materialize(
         rows.select(*PEER_GROUP, each_token)
@@ -70,9 +108,7 @@ def score_criticality(
         .groupBy(*row)
         .agg(F.expr("sum(coalesce(common_dot, in_row * in_group)) AS dot"))
     )
-    return balanced_join(dots, groups, PEER_GROUP).select(
-        *identity_columns(row_id), F.expr("least(dot / sqrt(row_square * group_square), 1d) AS c")
-    )
+    return balanced_join(dots, groups, PEER_GROUP)
 
 
 def _common_terms(vocabulary: DataFrame, limit: int) -> DataFrame:
@@ -107,7 +143,9 @@ def score_specificity(scorer_input: DataFrame, row_id: str = "req_id") -> DataFr
     return with_percent_rank(materialize(details), "detail", "s", by=["system"])
 
 
-def score_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFrame:
+def score_volatility(
+    scorer_input: DataFrame, row_id: str = "req_id", small_groups: bool = False
+) -> DataFrame:
     """``v``: the share of a row's distinct tokens that none of its peers uses.
 
     A token used once remembers its only user, so common tokens are never joined back to the rows.
@@ -116,14 +154,14 @@ def score_volatility(scorer_input: DataFrame, row_id: str = "req_id") -> DataFra
     """
     details = F.struct(*identity_columns(row_id), F.size("tokens").cast("long").alias("n_tokens"))
     return (
-        tokenize(scorer_input, row_id)
+        tokenize(scorer_input, row_id, small_groups)
         .withColumn("tokens", F.array_distinct("tokens"))
         .withColumn("details", details)
         .withColumn("token", F.expr("explode(array_append(tokens, string(NULL)))"))
         .groupBy(*_TERM, F.expr("if(token IS NULL, details, NULL) AS details"))
         .agg(F.count("*").alias("users"), F.min(row_id).alias("user"))
         .where("users = 1")
-        .groupBy("user")
+        .groupBy(*(PEER_GROUP if small_groups else ()), "user")
         .agg(F.max("details").alias("details"), F.count("token").alias("n_own"))
         .selectExpr("details.*", "n_own", "n_own / details.n_tokens AS v")
     )

@@ -33,7 +33,7 @@ from backlog_gate.operators.columns import (
     source_order,
     with_costly_columns,
 )
-from backlog_gate.operators.ordering import number_rows
+from backlog_gate.operators.ordering import for_each_k, number_rows
 from backlog_gate.storage import is_finished, materialize, replacing_writer
 
 # Columns that stages compute as integers, and that get their type back when read from CSV.
@@ -183,6 +183,14 @@ def write_csv_per_k(sets: DataFrame, path: str, *order: Column | str) -> None:
     write_stage_table(sets.orderBy("k", *order), path, partition_by=["k"])
 
 
+def write_top_sets_csv(
+    ranked: DataFrame, ks: Sequence[int], position: str, path: str, *order: Column | str
+) -> None:
+    """`write_csv_per_k` of the rows up to each ``position`` k. A row is shuffled only once."""
+    sets = for_each_k(ranked.repartitionByRange(*order), ks, position)
+    write_stage_table(sets.sortWithinPartitions("k", *order), path, partition_by=["k"])
+
+
 def write_csv_per_group(headers: DataFrame, records: DataFrame, group: str, path: str) -> None:
     """Write CSV files whose columns differ by ``group``, in folders ``GROUP=VALUE/part=N``.
 

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlog_gate.errors import DataCheckError
-from backlog_gate.plans import end_to_end
+from backlog_gate.plans import end_to_end, strict_runs
 from backlog_gate.plans.exports import ingest_exports, profile_export, profile_projects
 from backlog_gate.plans.strict_runs import run_exports_strictly
 from backlog_gate.policy import DECILE_POLICY, policy_json
 from backlog_gate.schemas import ISSUE_FIELDS, RANK
 from backlog_gate.sources.exports import export_loads, quarantined_files, read_export_files
-from backlog_gate.sources.tables import read_table
+from backlog_gate.sources.tables import read_table, write_top_sets_csv
 from tests.helpers import (
     export_text,
     file_times,
@@ -166,3 +166,26 @@ def test_a_bad_record_stops_only_the_run_of_its_own_file(spark, exports, tmp_pat
         assert [row[1:] for row in written] == [("a.csv", key) for key in keys]
     reports = json_documents(f"{out}/gate_reports.json")
     assert {r["file_id"]: r["9"]["ready_count"] for r in reports} == {"a.csv": 1, "blank.csv": 0}
+
+
+def test_the_records_of_stopped_runs_are_never_ranked(spark, exports, tmp_path, out, monkeypatch):
+    rank, ranked = strict_runs.first_rows_per_group, set()
+
+    def watched(records, *options):
+        ranked.update(values(records, "file_id"))
+        return rank(records, *options)
+
+    monkeypatch.setattr(strict_runs, "first_rows_per_group", watched)
+    (tmp_path / "policy.json").write_text(policy_json(DECILE_POLICY))
+    files = read_export_files(spark, str(exports)).withColumn("file_id", F.col("file_name"))
+    run_exports_strictly(files, str(tmp_path / "policy.json"), out, ks=[9])
+    assert ranked == {"a.csv"}
+
+
+def test_top_sets_stand_in_order_across_their_csv_files(spark, out, many_partitions):
+    ranked = spark.range(200).selectExpr("id % 10 AS run", "id div 10 + 1 AS place")
+    write_top_sets_csv(ranked, [3, 12], "place", out, "run", "place")
+    for k in (3, 12):
+        parts = sorted(Path(out, f"k={k}").glob("part-*.csv"))
+        lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
+        assert lines == [f'"{run}","{place + 1}"' for run in range(10) for place in range(k)]

@@ -34,6 +34,7 @@ from tests.helpers import (
     issue_table,
     json_documents,
     rows,
+    shuffled_rows,
     table,
     values,
 )
@@ -311,3 +312,12 @@ def test_a_restart_reuses_finished_signals_and_redoes_half_written_ones(spark, b
     again = score_selection(baseline, out)
     assert (again.ran, rows(again.scores, "issue_key", "c", "s")) == ([], first)
     assert file_times(f"{out}/signals") == signals
+
+
+@pytest.mark.parametrize("scorer", [score_criticality, score_volatility])
+def test_small_groups_get_the_same_scores_from_one_shuffle_of_texts(spark, random_issues, scorer):
+    odd = [("x", None, None, "the cache"), ("y", "Unknown", None, "the the"), ("z", "P", "a", "!")]
+    issues = scorer_input(spark, random_issues + odd)
+    scored = scorer(issues, small_groups=True)
+    assert shuffled_rows(scored) == [len(random_issues + odd)]
+    assert rows(scored) == rows(scorer(issues))
