@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 13
 
+_WORKING_BYTES = 1 << 24
+
 
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are ``values[bounds[i]:bounds[i + 1]]``."""
@@ -49,6 +51,7 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.StringAr
 
     Arrow holds on to the memory it has freed, so after a large run that is handed back.
     """
+    _keep_working_memory()
     ends = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
@@ -60,6 +63,15 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.StringAr
         start = rows.stop
 
 
+def _keep_working_memory() -> None:
+    """Let each slice reuse the pages of the last one's NumPy arrays without new page faults.
+
+    glibc keeps freed memory of up to twice the largest block it has seen freed. This block is never
+    touched, so it costs nothing, and other allocators ignore it.
+    """
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
 def split_words(texts: pa.StringArray) -> Words:
     """Split at runs of ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

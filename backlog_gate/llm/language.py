@@ -121,7 +121,7 @@ def _ngram_counts(texts: pa.StringArray) -> SparseRows:
     points, owners = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
     in_word = (points > 0x7F) | ((points >= ord("a")) & (points <= ord("z")))
     kept = in_word | np.append(True, in_word[:-1] | (owners[1:] != owners[:-1]))
-    points = np.where(in_word, points, ord(" "))
+    points = np.maximum(points * in_word, ord(" "))
     return count_ngrams(points[kept], owners[kept], len(texts), _NGRAM_SIZES)
 
 

@@ -11,6 +11,9 @@ BUCKETS = 1 << BUCKET_BITS
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# The key of an n-gram that runs past the end of its text. It sorts after all others.
+_NO_NGRAM = np.uint32(0xFFFFFFFF)
+
 
 class SparseRows(NamedTuple):
     """The non-zero cells of a matrix with ``height`` rows."""
@@ -36,13 +39,23 @@ class SparseRows(NamedTuple):
 
 def count_ngrams(points: np.ndarray, owners: np.ndarray, height: int, sizes: range) -> SparseRows:
     """Count each text's n-grams by hash bucket, from the ``code_points`` of one slice of texts."""
-    keys, hashes = [], np.ones(len(points) + 1, np.uint32)
-    row_bits = owners << BUCKET_BITS
+    keys = np.full((len(sizes), len(points) + 1), _NO_NGRAM)
+    hashes, row_bits = np.ones(len(points) + 1, np.uint32), owners << BUCKET_BITS
+    ends = np.append(np.flatnonzero(owners[1:] != owners[:-1]) + 1, len(points))
     for size in range(1, sizes.stop):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + points[size - 1 :]) * _MULTIPLIER
+        hashes = hashes[:-1]
+        hashes ^= hashes >> 15
+        hashes += points[size - 1 :]
+        hashes *= _MULTIPLIER
         if size in sizes:
-            starts = row_bits[: len(hashes)]
-            keys.append((starts | (hashes >> (32 - BUCKET_BITS)))[starts == row_bits[size - 1 :]])
-    cells, counts = np.unique(np.concatenate(keys), return_counts=True)
-    rows, columns = (cells >> BUCKET_BITS).astype(np.intp), (cells % BUCKETS).astype(np.intp)
-    return SparseRows(rows, columns, counts.astype(np.float32), height)
+            found = keys[sizes.index(size)]
+            buckets = hashes >> (32 - BUCKET_BITS)
+            np.bitwise_or(row_bits[: len(hashes)], buckets, out=found[: len(hashes)])
+            found[np.subtract.outer(ends, np.arange(1, size)).clip(min=0)] = _NO_NGRAM
+
+    keys = keys.ravel()
+    keys.sort()
+    lasts = np.flatnonzero(keys[1:] != keys[:-1])
+    cells, counts = keys.take(lasts), np.diff(lasts, prepend=-1)
+    rows, columns = cells >> BUCKET_BITS, cells & (BUCKETS - 1)
+    return SparseRows(rows.astype(np.intp), columns.astype(np.intp), counts.astype("f4"), height)

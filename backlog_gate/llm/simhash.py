@@ -7,12 +7,10 @@ bits. The search is exact. Only a spanning forest of the links leaves the compar
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +18,14 @@ from backlog_gate.llm.batches import expand, per_text, split_words, utf8_bytes
 from backlog_gate.llm.components import LINK_SCHEMA, contract, label_components
 from backlog_gate.llm.groups import block_pairs, lookup
 from backlog_gate.llm.hamming import plan_segments
+from backlog_gate.llm.hashing import hash_spans
 from backlog_gate.storage import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEGMENTS = 3
 BLOCK_SIZE = 1024
+BROADCAST_DUPLICATES = 500_000
 
 _HASH_SEED = 42
 # A bucket's number holds the segment's value below this bit, and its table from there up.
@@ -60,12 +60,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    broadcast_duplicates: int = BROADCAST_DUPLICATES,
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest ``doc_id``. Null ids come last, and a tie is settled by a hash
-    of the text.
+    of the text. Up to ``broadcast_duplicates`` rows to drop are broadcast, and only rows that agree
+    in both id and text are shuffled. With more of them, all texts are shuffled once.
     """
     identity = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
@@ -75,7 +79,17 @@ def drop_near_duplicates(
     # As a plain string the key needs no cast, so both steps share one shuffle of the rows.
     keepers = components.select(F.col("component").cast("string").alias("key")).distinct()
     rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(keepers, "key", "semi").select("row.*")
+    duplicates = materialize(
+        prints.groupBy(F.col("identity").cast("string").alias("key"))
+        .agg(F.count("*").alias("copies"))
+        .join(keepers.withColumn("kept", F.lit(True)), "key", "left")
+        .where("kept IS NULL OR copies > 1")
+    )
+    if duplicates.count() > broadcast_duplicates:
+        return rows.dropDuplicates(["key"]).join(keepers, "key", "semi").select("row.*")
+    single = rows.join(F.broadcast(duplicates), "key", "anti")
+    repeated = rows.join(F.broadcast(duplicates.where("kept")), "key", "semi")
+    return single.union(repeated.dropDuplicates(["key"])).select("row.*")
 
 
 def hamming_links(
@@ -142,9 +156,8 @@ def _fingerprints(texts: pa.StringArray, shingle_words: int) -> pa.Array:
 
     # With one space after every word, each shingle is a span of the same bytes.
     data, offsets = utf8_bytes(pc.binary_join_element_wise(words.values, "", " "))
-    spans = map(slice, offsets[first].data, (offsets[beyond] - 1).data)
-    spelled = map(data.tobytes().__getitem__, spans)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(_HASH_SEED)), "<u8")
+    starts = offsets[first]
+    hashes = hash_spans(data, starts, offsets[beyond] - 1 - starts, _HASH_SEED)
 
     # Counting the values of each byte is cheaper than adding up 64 single bits.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)

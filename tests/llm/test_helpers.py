@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from backlog_gate.llm.batches import lockstep, places_among, slices, split_words
+from backlog_gate.llm.batches import code_points, lockstep, places_among, slices, split_words
 from backlog_gate.llm.components import LINK_SCHEMA, label_components
 from backlog_gate.llm.fitting import bounded_sample, in_fold, minimize, sum_over_tasks
 from backlog_gate.llm.groups import block_pairs, lookup, matching_pairs
 from backlog_gate.llm.hamming import HammingIndex
+from backlog_gate.llm.ngrams import BUCKET_BITS, count_ngrams
 from tests.helpers import configured, evaluate, rows, table
 from tests.llm.graphs import smallest_reachable
 
@@ -142,3 +143,17 @@ def test_the_hamming_index_finds_exactly_the_fingerprints_within_its_radius(radi
     found = {pair for hits in index.search(np.array(queries, np.uint64)) for pair in zip(*hits)}
     pairs = product(enumerate(queries), enumerate(prints))
     assert found == {(i, j) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= radius}
+
+
+@settings(max_examples=300)
+@given(st.lists(st.text("ab é🔥", max_size=7), max_size=5), st.integers(1, 3), st.integers(1, 3))
+def test_ngrams_are_counted_within_each_text(texts, shortest, n_sizes):
+    sizes, expected = range(shortest, shortest + n_sizes), Counter()
+    for (row, text), size in product(enumerate(texts), sizes):
+        for start in range(len(text) - size + 1):
+            value = 1
+            for character in text[start : start + size]:
+                value = ((value ^ value >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            expected[row, value >> (32 - BUCKET_BITS)] += 1
+    found = count_ngrams(*code_points(pa.array(texts, pa.string())), len(texts), sizes)
+    assert list(zip(zip(found.rows, found.columns), found.values)) == sorted(expected.items())

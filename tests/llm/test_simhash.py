@@ -4,11 +4,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
+from backlog_gate.llm.hashing import hash_spans
 from backlog_gate.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.helpers import configured, rows, table
+from backlog_gate.storage import materialize
+from tests.helpers import configured, rows, shuffled_rows, table
 from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, prose
 from tests.llm.graphs import smallest_reachable
 
@@ -90,3 +93,27 @@ def test_dropping_shuffles_the_texts_once(spark, sites, capsys):
         drop_near_duplicates(docs).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
+
+
+def test_dropping_shuffles_only_repeated_rows_unless_duplicates_are_many(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, 30) for _ in range(40)]
+    docs = documents(spark, [*texts, *texts[:3], texts[2]], [*range(40), 0, None, 77, 77])
+    kept = drop_near_duplicates(materialize(docs))
+    assert 0 < sum(shuffled_rows(kept)) <= 2
+    assert rows(kept, "doc_id", "text") == list(enumerate(texts))
+    assert rows(drop_near_duplicates(docs, broadcast_duplicates=0)) == rows(kept)
+
+
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_only_spans_of_rare_lengths_are_hashed_one_by_one(monkeypatch, seed):
+    rng, digest, calls = np.random.default_rng(0), xxhash.xxh64_intdigest, []
+    data = rng.integers(0, 256, 5000, np.uint8)
+    lengths = rng.permutation(np.append(np.repeat(np.arange(1, 101), 800), [0, 255, 256, 4000]))
+    starts = rng.integers(0, len(data) - lengths + 1)
+    expected = [digest(data[i : i + n].tobytes(), seed) for i, n in zip(starts, lengths)]
+
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", lambda *a: calls.append(a) or digest(*a))
+    assert hash_spans(data, starts, lengths, seed).tolist() == expected
+    assert len(calls) == 4
+    assert hash_spans(data[:0], starts[:0], lengths[:0], seed).tolist() == []
