@@ -8,7 +8,6 @@ import pytest
 
 from backlog_gate.scoring import embedding
 from backlog_gate.scoring.word_vectors import DIMENSIONS
-from backlog_gate.storage import shared_folder
 from tests.helpers import rows, table
 
 INPUT = "req_id string, system string, class string, text string"
@@ -22,11 +21,12 @@ def backlog(spark, size: int):
     return table(spark, INPUT, issues)
 
 
-def test_scoring_stores_far_less_than_a_vector_per_issue(spark):
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    earlier = set(scratch.rglob("*.parquet"))
+def test_scoring_stores_far_less_than_a_vector_per_issue(spark, monkeypatch):
+    store, tables = embedding.materialize, []
+    monkeypatch.setattr(embedding, "materialize", lambda df: tables.append(store(df)) or tables[-1])
     assert len(embedding.score_embedding_volatility(backlog(spark, 3000)).collect()) == 3005
-    stored = sum(path.stat().st_size for path in set(scratch.rglob("*.parquet")) - earlier)
+    files = [Path(name.removeprefix("file:")) for df in tables for name in df.inputFiles()]
+    stored = sum(path.stat().st_size for path in files)
     assert 0 < stored < 3000 * DIMENSIONS / 2
 
 
