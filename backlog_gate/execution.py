@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -58,6 +58,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for a table of any size: it takes the executors' disks, not their memory."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def is_one_wave(scan: DataFrame) -> bool:
     """Whether a file scan has no more partitions than there are cores.
 

@@ -49,9 +49,12 @@ def latest_versions(versions: DataFrame, by: Sequence[str] = ("issue_key",)) ->
     )
 
 
-def current_issues(*sources: DataFrame) -> DataFrame:
-    """One row per key, with all issue fields, from an export, a change feed or both."""
-    versions = [as_versions(rows).select(*ISSUE_FIELDS, *_BOOKKEEPING) for rows in sources]
+def current_issues(*sources: DataFrame, fields: Sequence[str] = ISSUE_FIELDS) -> DataFrame:
+    """One row per key, from an export, a change feed or both.
+
+    All of the ``fields`` are read and shuffled, even those that no later step uses.
+    """
+    versions = [as_versions(rows).select(*fields, *_BOOKKEEPING) for rows in sources]
     return latest_versions(union_all(versions))
 
 

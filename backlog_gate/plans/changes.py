@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from backlog_gate.analysis.history import weekly_top_sets
-from backlog_gate.execution import run_together
+from backlog_gate.execution import cached_on_disk, run_together
 from backlog_gate.operators.backlog import (
     current_issues,
     current_ranks,
@@ -21,12 +21,15 @@ from backlog_gate.operators.backlog import (
 from backlog_gate.operators.columns import union_all
 from backlog_gate.operators.ranking import build_baseline
 from backlog_gate.operators.signals import latest_scores, upsert_scores
-from backlog_gate.schemas import DEFAULT_DEPTH, MIN_TEXT_LEN
+from backlog_gate.schemas import BASELINE_COLUMNS, DEFAULT_DEPTH, ISSUE_FIELDS, MIN_TEXT_LEN
 from backlog_gate.scoring.inputs import prepare_scoring_input
 from backlog_gate.sources.snapshots import KeyedTable, SnapshotTable
 from backlog_gate.sources.tables import write_table
 from backlog_gate.storage import materialize
 
+# The issue fields that a baseline keeps or makes its text from.
+_BASELINE_INPUTS = [name for name in ISSUE_FIELDS if name in (*BASELINE_COLUMNS, "summary")]
+
 
 def merge_updates(issues: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
     """Upsert ``updates`` into the stored ``backlog``, and return it with each key's outcome.
@@ -71,11 +74,14 @@ def refresh_baseline(
     """
     spark = issues.sparkSession
     baseline = SnapshotTable(spark, f"{out_dir}/baseline")
-    old, new = run_together(
-        spark,
-        lambda: current_ranks([issues], min_len),
-        lambda: baseline.commit(build_baseline(current_issues(issues, updates), min_len)),
-    )
+    merged = current_issues(issues, updates, fields=_BASELINE_INPUTS).select(*_BASELINE_INPUTS)
+    # Ranking reads its input twice, which would otherwise repeat the scans and the merge.
+    with cached_on_disk(merged):
+        old, new = run_together(
+            spark,
+            lambda: current_ranks([issues], min_len),
+            lambda: baseline.commit(build_baseline(merged, min_len)),
+        )
     return rank_changes(old, new)
 
 

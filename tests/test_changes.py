@@ -15,12 +15,21 @@ from backlog_gate.plans.changes import (
     write_rescoring_worklist,
 )
 from backlog_gate.queries.definitions import definition
-from backlog_gate.schemas import BASELINE_COLUMNS, ISSUE_FIELDS, RANK
+from backlog_gate.schemas import BASELINE_COLUMNS, ISSUE_FIELDS, ISSUE_SCHEMA, RANK
 from backlog_gate.scoring.inputs import preflight
 from backlog_gate.sources.snapshots import KeyedTable, SnapshotTable
 from backlog_gate.sources.tracker import Tracker
 from backlog_gate.storage import materialize
-from tests.helpers import assert_same_result, rows, run_sql, score_table, table, values
+from tests.helpers import (
+    assert_same_result,
+    issue,
+    issue_table,
+    rows,
+    run_sql,
+    score_table,
+    table,
+    values,
+)
 
 
 @pytest.fixture
@@ -52,6 +61,52 @@ def test_the_refreshed_baseline_is_stored_with_all_its_columns(spark, tracker, o
     assert rows(stored, RANK, "issue_key") == rows(moves, "new_rank", "issue_key")
 
 
+def update_table(spark, *updates: tuple):
+    """A change feed of ``(update_id, issue)`` messages."""
+    return table(spark, f"update_id long, {ISSUE_SCHEMA}", [(i, *fields) for i, fields in updates])
+
+
+def test_a_refresh_reads_the_change_feed_once(spark, out):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    feed = update_table(spark, (1, issue("B", priority="Blocker")), (2, issue("C")))
+    issues = issue_table(spark, issue("A"), issue("B"))
+    moves = refresh_baseline(issues, feed.mapInArrow(count_rows, feed.schema), out)
+    assert rows(moves, "issue_key", "movement") == [("A", "down"), ("B", "up"), ("C", "entered")]
+    assert n_read.value == 2
+
+
+def test_a_refresh_ranks_only_the_newest_version_of_each_key(spark, out):
+    issues = issue_table(
+        spark,
+        issue(None),
+        issue("A", priority="Minor"),
+        issue("A"),
+        issue("B", updated_ts="1"),
+        issue("C", updated_ts="5"),
+        issue("D", created_ts="soon"),
+    )
+    updates = update_table(
+        spark,
+        (1, issue(None)),
+        (2, issue("B", updated_ts="1", summary=None)),
+        (3, issue("C", updated_ts="later", priority="Blocker")),
+        *[(4, issue("D", priority="Trivial"))] * 2,
+    )
+    assert rows(refresh_baseline(issues, updates, out)) == [
+        ("A", 1, 1, "Major", "Major", "same"),
+        ("B", 2, None, "Major", None, "left"),
+        ("C", 3, 2, "Major", "Major", "up"),
+        ("D", None, 3, None, "Trivial", "entered"),
+    ]
+    assert refresh_baseline(issue_table(spark), update_table(spark), out).isEmpty()
+
+
 def test_the_worklist_is_a_scorer_input(spark, tracker, out):
     write_rescoring_worklist(tracker.issues(), tracker.updates(), tracker.scores(), out)
     stored = spark.read.parquet(f"{out}/scorer_input")
