stream_signal_merge: write one scores file per part

Symptom: The first batch left a small file from every task in every part of the scores table, so the cost of writing and reading it grew with the square of the partition count.
Evidence: A stateful stream ignores the rebalance hint, and the table was split by another hash than the state. At 211 partitions the run was stopped unfinished after 108 CPU seconds.
Fix: A new scores table is split by the hash that splits the state, so each task writes one part, with no added shuffle. The layout records its hash, and tables that are already stored keep theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 397 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1818 -> 842 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.45 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 1 GB of input CPU 1343 -> 391 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.26 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -22,6 +22,9 @@ from backlog_gate.storage import (
     write_text,
 )
 
+# Also the hash of every stored table whose layout names none.
+_DEFAULT_KEY_HASH = "xxhash64"
+
 
 class SnapshotTable:
     """A table whose every state is a folder ``version=N``; the newest finished one is current.
@@ -76,6 +79,7 @@ class KeyedTable:
     replaced; it never removes others.
 
     A change replaces the stored rows of its key, unless ``combine`` is given to reduce them to one.
+    ``key_hash`` names the SQL function that splits a new table; a stored table keeps its own.
     """
 
     def __init__(
@@ -86,8 +90,9 @@ class KeyedTable:
         schema: StructType | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         keep: int = 2,
+        key_hash: str = _DEFAULT_KEY_HASH,
     ):
-        self.spark, self.path, self.key = spark, path, key
+        self.spark, self.path, self.key, self.key_hash = spark, path, key, key_hash
         self.schema, self.combine, self.keep = schema, combine, keep
         self._written: set[str] = set()
         self._replaced: list[set[str]] = []
@@ -130,10 +135,12 @@ class KeyedTable:
         record = f"{self.path}/layout/version={version}/parts.json"
         stored = json.loads(read_text(self.spark, record))
         self.schema = StructType.fromJson(stored["schema"])
+        self.key_hash = stored.get("key_hash", _DEFAULT_KEY_HASH)
         return stored["parts"]
 
     def _part(self, layout: Sequence[str | None]) -> Column:
-        return F.pmod(F.xxhash64(self.key), len(layout)).cast("int").alias("part")
+        hashed = F.call_function(self.key_hash, self.key)
+        return F.pmod(hashed, len(layout)).cast("int").alias("part")
 
     def _scan(self, folders: Iterable[str | None]) -> DataFrame:
         if self.schema is None:
@@ -152,7 +159,7 @@ class KeyedTable:
         written = {n: f"{rows}/part={n}" for n in numbered_folders(self.spark, folder, "part")}
 
         layout = [written.get(number, earlier) for number, earlier in enumerate(layout)]
-        stored = {"parts": layout, "schema": parts.schema.jsonValue()}
+        stored = {"parts": layout, "key_hash": self.key_hash, "schema": parts.schema.jsonValue()}
         write_text(self.spark, f"{self.path}/{record}/parts.json", json.dumps(stored))
         mark_finished(self.spark, f"{self.path}/{record}")
 

@@ -22,7 +22,11 @@ def merge_signal_feeds(
     Keys that still await a signal are held in the stream's state for as long as it takes.
     """
     complete = latest_signals(signals).where(is_complete())
-    scores = KeyedTable(complete.sparkSession, f"{out_dir}/scores", schema=complete.schema)
+    # Spark splits the state by `hash`, and doesn't rebalance the batches of a stateful stream.
+    # With any other hash, every task would write a file into every part of the new table.
+    scores = KeyedTable(
+        complete.sparkSession, f"{out_dir}/scores", schema=complete.schema, key_hash="hash"
+    )
 
     def publish(batch: DataFrame, _: int) -> None:
         # A replayed batch is merged again: that changes nothing, and reading it saves its state.

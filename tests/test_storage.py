@@ -1,5 +1,6 @@
 """Scratch tables and the stored tables that survive a stopped writer."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -116,6 +117,25 @@ def test_an_upsert_of_one_key_reads_and_writes_one_part(spark, out, capsys):
     assert values(KeyedTable(spark, out, "id").read(), "id") == list(range(800))
 
 
+def test_a_table_keeps_the_hash_that_it_was_split_by(spark, out):
+    KeyedTable(spark, out, "id", key_hash="hash").create(spark.range(80))
+    reopened = KeyedTable(spark, out, "id")
+    reopened.upsert(spark.range(3))
+    assert values(reopened.read(), "id") == list(range(80))
+
+
+def test_a_layout_that_names_no_hash_was_split_by_xxhash64(spark, out):
+    KeyedTable(spark, out, "id", key_hash="xxhash64").create(spark.range(80))
+    record = f"{out}/layout/version=0/parts.json"
+    layout = json.loads(storage.read_text(spark, record))
+    del layout["key_hash"]
+    storage.write_text(spark, record, json.dumps(layout))
+
+    reopened = KeyedTable(spark, out, "id", key_hash="hash")
+    reopened.upsert(spark.range(3))
+    assert values(reopened.read(), "id") == list(range(80))
+
+
 def test_a_stopped_upsert_leaves_the_table_readable(spark, out):
     stored = KeyedTable(spark, out, "id")
     stored.create(spark.range(2))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from backlog_gate.queries import streams
 from backlog_gate.queries.definitions import definition
-from backlog_gate.schemas import SPECIFICITY, VOLATILITY
+from backlog_gate.schemas import SIGNALS, SPECIFICITY, VOLATILITY
 from backlog_gate.sources.feeds import read_export_feed
 from backlog_gate.sources.snapshots import SnapshotTable
 from backlog_gate.sources.tracker import TABLE_SCHEMAS, Tracker
@@ -29,6 +29,7 @@ from tests.helpers import (
     issue,
     rows,
     run_sql,
+    table,
     values,
 )
 
@@ -90,6 +91,26 @@ def test_thresholds_keep_their_count_and_bound_across_restarts(site, run_with_re
         assert_within_rank_error(found[signal.column].threshold, scores, q, 0.005)
 
 
+def test_merged_signals_are_stored_as_one_file_per_part(spark, tmp_path, out):
+    def deliver(*scores: tuple) -> DataFrame:
+        scored = table(spark, "req_id string, score double, second long", list(scores))
+        for signal, column in zip(SIGNALS, ("criticality", "s_final_sys", "v_final")):
+            scored.selectExpr(
+                "req_id", f"score AS {column}", "timestamp_seconds(second) AS scored_at"
+            ).write.parquet(f"{tmp_path}/{signal.name}_signal.parquet", "append")
+        return run_site_stream(Tracker(spark, str(tmp_path)), "signals", out)
+
+    keys = [f"A-{i:03}" for i in range(200)]
+    odd = [(None, 1.0, 1), ("", 1.0, 1), ("A-000", 0.75, 1), ("A-000", None, 2), ("B", None, 1)]
+    first = deliver(*[(key, 0.5, 1) for key in keys * 2], *odd)
+    assert len(first.inputFiles()) == 8
+    assert rows(first, "issue_key", "c") == [("A-000", 0.75), *((key, 0.5) for key in keys[1:])]
+
+    second = deliver(("A-000", 0.25, 3))
+    assert len(second.inputFiles()) == 8
+    assert rows(second, "issue_key", "c") == [("A-000", 0.25), *((key, 0.5) for key in keys[1:])]
+
+
 def test_a_hot_message_is_thinned_out_before_the_shuffle_by_id(spark):
     feed = spark.range(0, 18_000, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS update_id")
     shuffled = thin_out_copies(feed).repartition(8, "update_id")
