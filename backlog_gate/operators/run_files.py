@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlog_gate.functions.labels import absent_names, first_that_holds
-from backlog_gate.functions.values import null_if_missing, to_number_lenient
+from backlog_gate.functions.values import ColumnOrName, null_if_missing, to_number_lenient
 from backlog_gate.operators.gate import Gate
 from backlog_gate.operators.joins import balanced_join, balanced_left_join
 from backlog_gate.operators.stage_files import column_index
@@ -53,16 +53,15 @@ def describe_runs(run_ids: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def selection_records(parsed: DataFrame) -> DataFrame:
     """``run_id, record_no, issue_key`` and the further ``values`` of each selection record."""
-    return _records(parsed, SELECTION).drop("header", "record")
+    return _records(parsed, SELECTION)
 
 
 def score_records(parsed: DataFrame) -> DataFrame:
     """``run_id, score_record_no, issue_key``, the further ``score_values``, and ``c, s, v``."""
     return (
         _records(parsed, SCORES)
-        .withColumns({x: to_number_lenient(_value(F.lit(x.upper()))) for x in SCORE_COLUMNS})
+        .withColumns({x: to_number_lenient(x) for x in SCORE_COLUMNS})
         .withColumnsRenamed({"record_no": "score_record_no", "values": "score_values"})
-        .drop("header", "record")
     )
 
 
@@ -88,17 +87,20 @@ def run_verdicts(selection: DataFrame, scores: DataFrame, runs: DataFrame, gate:
 
 
 def _records(parsed: DataFrame, kind: str) -> DataFrame:
-    return (
-        parsed.where(F.col("kind") == kind)
-        .select("run_id", "header", F.posexplode("records").alias("index", "record"))
-        .select(
-            "run_id",
-            (F.col("index") + 1).cast("long").alias("record_no"),
-            _value(F.lit("issue_key")).alias("issue_key"),
-            F.transform(_further_columns(kind), _value).alias("values"),
-            "header",
-            "record",
-        )
+    """Names are looked up once per file; its records are then read by position."""
+    indexes = {name.lower(): column_index(F.lit(name)) for name in REQUIRED_COLUMNS[kind]}
+    located = parsed.where(F.col("kind") == kind).select(
+        "run_id",
+        "records",
+        *(index.alias(f"{name}_index") for name, index in indexes.items()),
+        F.transform(_further_columns(kind), column_index).alias("further_indexes"),
+    )
+    return located.select("*", F.posexplode("records").alias("index", "record")).select(
+        "run_id",
+        (F.col("index") + 1).cast("long").alias("record_no"),
+        _value("issue_key_index").alias("issue_key"),
+        F.transform("further_indexes", _value).alias("values"),
+        *(_value(f"{x}_index").alias(x) for x in SCORE_COLUMNS if x in indexes),
     )
 
 
@@ -106,5 +108,5 @@ def _further_columns(kind: str) -> Column:
     return F.array_except("header", F.lit(REQUIRED_COLUMNS[kind]))
 
 
-def _value(name: Column) -> Column:
-    return null_if_missing(F.get("record", column_index(name)))
+def _value(index: ColumnOrName) -> Column:
+    return null_if_missing(F.get("record", index))
